@@ -54,7 +54,8 @@ class Database:
         """
         name = self.qualified(table.spec.name)
         known = {column.lower() for column in self.spark.table(name).columns}
-        stored_schema = self.spark.read.option("mergeSchema", "true").parquet(table.path).schema
+        has_files = bool(table.read().inputFiles())
+        stored_schema = self.spark.read.parquet(table.path, mergeSchema=True).schema if has_files else []
         new_fields = [field for field in stored_schema if field.name.lower() not in known]
         if new_fields:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(new_fields)})")
