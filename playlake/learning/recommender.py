@@ -18,8 +18,8 @@ from playlake.sources.scratch import checkpoint, stage
 
 _PAIR = ["user_id", "song_id"]
 
-# The model remembers this many songs around each artist.
-NEIGHBOURHOOD = 40
+# The confidence from which "next to this artist comes that song" counts as a rule rather than as noise.
+MIN_CHANCE = 0.01
 # Added to an artist's sightings, so that a chance encounter of a rare artist counts for little.
 SHRINKAGE = 10
 POPULARITY_WEIGHT = 0.5
@@ -81,11 +81,11 @@ def _tastes(heard: DataFrame, listeners: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(history: DataFrame) -> DataFrame:
-    """For each artist, the songs most often heard directly before or after it, with that `chance`."""
+    """For each artist, every song whose `chance` of being heard directly before or after it makes a rule."""
     sides = F.array(F.struct("artist_id", "next.song_id"), F.struct("next.artist_id", "song_id"))
     steps = matched_sequence(history).where(F.col("song_id") != F.col("next.song_id"))
     counts = checkpoint(steps.select(F.inline(sides)).groupBy("artist_id", "song_id").count())
     totals = counts.groupBy("artist_id").agg(F.sum("count").alias("total"))
-    closest = top_per_key(counts, ["artist_id"], [F.desc("count"), "song_id"], NEIGHBOURHOOD, "place")
     chance = (F.col("count") / (F.col("total") + SHRINKAGE)).alias("chance")
-    return lookup(closest, totals, ["artist_id"], "inner").select("artist_id", "song_id", chance)
+    rules = lookup(counts, totals, ["artist_id"], "inner").select("artist_id", "song_id", chance)
+    return rules.where(F.col("chance") >= MIN_CHANCE)

@@ -5,11 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playlake.matching.coverage import heavy_tracks, match_rate, miss_reasons, unlisted_tracks
 from playlake.matching.identity import identity_groups
 from playlake.matching.tolerant import propose_songs
-from playlake.model.plays import TRACK_ATTRIBUTES
-from playlake.model.songs import match_tracks
 from playlake.model.star import Star
 from playlake.sources.archive import read_archive
-from playlake.sources.scratch import stage
 
 
 def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +17,7 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_play_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why plays miss the catalog, per month."""
     star = Star.from_archive(spark, data_dir)
-    tracks = stage(star.tracks)
-    return miss_reasons(match_tracks(star.plays(*TRACK_ATTRIBUTES), tracks), tracks)
+    return miss_reasons(star.identified_plays(), star.measured_tracks)
 
 
 def missing_catalog_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,3 +74,5 @@ TRACED_USERS = TableSpec(
     columns(USERS.schema, ts=LONG, sessionid=LONG, iteminsession=LONG),
     key=USERS.key,
 )
+
+TRACED_STAR = (SONGS, ARTISTS, TRACED_USERS, TIME, TRACED_SONGPLAYS)

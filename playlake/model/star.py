@@ -1,4 +1,4 @@
-"""The whole star over one catalog and one log, as lazy DataFrames."""
+"""The whole star over one catalog and one log."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,12 +14,14 @@ from playlake.model.plays import (
     user_dimension,
 )
 from playlake.model.songs import artist_dimension, match_tracks, song_dimension, track_lookup
+from playlake.operators.joins import broadcast_if_small
 from playlake.sources.archive import read_archive
+from playlake.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
 class Star:
-    """Derives each table from catalog `records` and log `events` on demand; nothing is stored."""
+    """Derives each table from catalog `records` and log `events` on demand, without publishing it."""
 
     records: DataFrame
     events: DataFrame
@@ -42,6 +44,11 @@ class Star:
     def tracks(self) -> DataFrame:
         return track_lookup(self.songs, self.artists)
 
+    @cached_property
+    def measured_tracks(self) -> DataFrame:
+        """The tracks, computed now and sized, so that a small catalog costs the log no second shuffle."""
+        return broadcast_if_small(checkpoint(self.tracks))
+
     @cached_property
     def deliveries(self) -> DataFrame:
         return play_deliveries(self.events)
@@ -56,7 +63,7 @@ class Star:
 
     @cached_property
     def songplays(self) -> DataFrame:
-        return songplay_fact(distinct_plays(self.events), self.tracks)
+        return songplay_fact(distinct_plays(self.events), self.measured_tracks)
 
     def plays(self, *attributes: str) -> DataFrame:
         """One row per play, as narrow as possible: who, when and only the named attributes."""
@@ -64,4 +71,4 @@ class Star:
 
     def identified_plays(self, *attributes: str) -> DataFrame:
         """Like `plays`, with the track as the client named it and the fact's song_id and artist_id."""
-        return match_tracks(self.plays(*TRACK_ATTRIBUTES, *attributes), self.tracks)
+        return match_tracks(self.plays(*TRACK_ATTRIBUTES, *attributes), self.measured_tracks)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import both_ways
-from playlake.operators.joins import lookup
+from playlake.operators.joins import Hint, hint_for_size_of, lookup
 from playlake.sources.scratch import checkpoint, stage
 
 
@@ -13,38 +13,46 @@ def communities(links: DataFrame, max_passes: int = 15, settled_share: float = 0
 
     Nodes move to the community to which they are tied most, beyond what its size explains; this
     keeps hubs from swallowing the graph. Passes end when `settled_share` of the nodes want to stay.
-    With whole-number weights, the result does not depend on partitioning.
+    With whole-number weights, the result does not depend on partitioning. `links` is read twice.
     """
-    edges = checkpoint(links.toDF("node", "neighbour", "weight").select(both_ways("node", "neighbour"), "weight"))
-    state = stage(edges.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("label", F.col("node")))
-    node_count, total_strength = state.agg(F.count("*"), F.sum("strength")).first()
-    for turn in range(max_passes if node_count else 0):
+    ends = links.toDF("node", "neighbour", "weight").select(both_ways("node", "neighbour"), "weight")
+    state = stage(ends.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("label", F.col("node")))
+    summary = state.agg(F.count("*"), F.sum("strength"), F.max_by("node", F.octet_length("node")))
+    node_count, total_strength, longest = summary.first()
+    if not node_count:
+        return state.select("node", "label")
+
+    # No pass has more to send than every node with the longest of all labels.
+    hint = hint_for_size_of(state.withColumn("label", F.lit(longest)))
+    edges = checkpoint(lookup(ends, hint(state.select("node", "strength")), ["node"], "inner"))
+    for turn in range(max_passes):
         # If all moved at once, neighbours would swap labels forever; one in eight sits each pass out.
-        rests = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(8)) == 0
+        rests = F.pmod(F.xxhash64("node", F.lit(str(turn))), F.lit(8)) == 0
         label = F.when(rests, F.col("current")).otherwise(F.col("best"))
-        state = stage(_preferences(edges, state, total_strength).withColumn("label", label))
+        state = stage(_preferences(edges, state, total_strength, hint).withColumn("label", label))
         if state.where(F.col("best") == F.col("current")).count() >= settled_share * node_count:
             break
     return state.select("node", "label")
 
 
-def _preferences(edges: DataFrame, state: DataFrame, total_strength: float) -> DataFrame:
+def _preferences(edges: DataFrame, state: DataFrame, total_strength: float, hint: Hint) -> DataFrame:
     """Each node's strength, its `current` label, and the `best` among its own and its neighbours'."""
     labels = state.select(F.col("node").alias("neighbour"), "label")
+    offered = lookup(edges, hint(labels), ["neighbour"], "inner").drop("neighbour").withColumn("stays", F.lit(False))
+    own = state.select("node", "strength", "label", F.lit(0).alias("weight"), F.lit(True).alias("stays"))
     ties = (
-        lookup(edges, labels, ["neighbour"], "inner")
-        .select("node", "label", "weight")
-        .unionByName(state.select("node", "label", F.lit(0).alias("weight")))
-        .groupBy("node", "label")
-        .agg(F.sum("weight").alias("weight"))
+        offered.unionByName(own)
+        .groupBy("node", "strength", "label")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("stays").alias("stays"))
     )
     volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
-    own = state.select("node", "strength", F.col("label").alias("current"))
-    stays = F.col("label") == F.col("current")
-    others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
+    others = F.col("volume") - F.when(F.col("stays"), F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * (others / total_strength)
     return (
-        lookup(lookup(ties, volumes, ["label"], "inner"), own, ["node"], "inner")
-        .groupBy("node", "strength", "current")
-        .agg(F.max_by("label", F.struct(gain, stays, "label")).alias("best"))
+        lookup(ties, hint(volumes), ["label"], "inner")
+        .groupBy("node", "strength")
+        .agg(
+            F.max_by("label", "stays").alias("current"),
+            F.max_by("label", F.struct(gain, "stays", "label")).alias("best"),
+        )
     )

@@ -1,8 +1,8 @@
 """Joins that hold up when one key owns a large share of the rows.
 
-Nothing here forces a broadcast, because catalogs and user tables grow with the log. Adaptive
-execution measures the smaller side and broadcasts it only below the session's threshold. Above it
-the join is shuffled, and the partitions of hot keys are split among many tasks.
+Catalogs and user tables grow with the log, so a side is broadcast only after it has been measured:
+by `broadcast_if_small`, or by adaptive execution. Otherwise the join is shuffled, and the partitions
+of hot keys are split among many tasks.
 
 Spark splits only joins that read both sides straight from a shuffle and whose layout no later step
 relies on. A side that was just grouped by the join key, as a dimension usually is, silently
@@ -10,13 +10,45 @@ disables that. Null-safe conditions are shuffled on derived expressions, which n
 shares, so the joins below can always be split.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import all_of, present
 
+Hint = Callable[[DataFrame], DataFrame]
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# What a value takes in a row apart from its text: its slot, its null bit and padding.
+_BYTES_PER_VALUE = 16
+
+
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether `rows`, which have no nested columns, take at most `max_bytes` uncompressed.
+
+    This reads them, so they should be stored or checkpointed. Never true if the session forbids broadcasts.
+    """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_bytes
+
+
+def hint_for_size_of(rows: DataFrame) -> Hint:
+    """For a loop: measure `rows` once, and return how to mark each join side that is no larger."""
+    return F.broadcast if fits_broadcast(rows) else lambda side: side
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark `rows` for broadcast if they fit.
+
+    Adaptive execution would decide the same, but only after it has begun to shuffle the large side.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -37,6 +69,15 @@ def without(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame
     return lookup(rows, known.select(*keys), keys, "anti", nulls_match=True)
 
 
+def prefiltered(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those `stored` rows whose key is among the `arriving`; nulls compare equal.
+
+    If the arriving keys fit a broadcast, a join that follows moves only the matches instead of the table.
+    """
+    wanted = arriving.select(*keys)
+    return lookup(stored, F.broadcast(wanted), keys, "semi", nulls_match=True) if fits_broadcast(wanted) else stored
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 2_000) -> DataFrame:
     """Inner join of two tables that may both have many rows for one key.
 

@@ -1,12 +1,16 @@
 """PageRank with a guaranteed relative error for every node."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.joins import lookup
+from playlake.operators.joins import hint_for_size_of, lookup
 from playlake.sources.scratch import checkpoint, stage
 
-_STEPS_PER_CHECK = 5
+log = logging.getLogger(__name__)
+
+_STEPS_PER_CHECK = 4
 
 
 def pagerank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
@@ -21,21 +25,31 @@ def pagerank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     moves = checkpoint(moves.toDF("node", "target", "probability"))
     ends = moves.select(F.posexplode(F.array("target", "node")).alias("exits", "node"))
     nodes = stage(ends.groupBy("node").agg(F.max("exits").alias("exits")))
+    hint = hint_for_size_of(nodes)
+
+    def inflow(scores: DataFrame, jump: float) -> DataFrame:
+        walked = lookup(moves, hint(scores.select("node", "score")), ["node"], "inner", nulls_match=True)
+        arriving = walked.select("target", damping * F.col("score") * F.col("probability")).toDF("node", "score")
+        return arriving.unionByName(nodes.withColumn("score", F.lit(jump)), allowMissingColumns=True)
+
     scores, jump = nodes.withColumns({"score": F.lit(1.0), "change": F.lit(0.0)}), 0.0
     while True:
-        # This jump returns exactly what a step loses, which spares waiting for the total to settle.
-        balancing_jump = F.avg(F.col("score") * (1 - damping * F.col("exits")))
-        total, next_jump, fall, rise = scores.agg(F.sum("score"), balancing_jump, F.min("change"), F.max("change")).first()
+        total, next_jump, fall, rise = scores.agg(
+            F.sum("score"),
+            # This jump returns exactly what a step loses, which spares waiting for the total to settle.
+            F.avg(F.col("score") * (1 - damping * F.col("exits"))),
+            F.min("change"),
+            F.max("change"),
+        ).first()
+        log.debug("scores changed by %s to %s at a jump of %s", fall, rise, jump)
         if total is None or jump - fall < (jump - rise) * (1 + tolerance):
             return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
         jump = next_jump
-        base = nodes.withColumn("score", F.lit(jump))
         for _ in range(_STEPS_PER_CHECK - 1):
-            scores = _inflow(moves, scores, base, damping).groupBy("node").agg(F.sum("score").alias("score"))
-        before = scores.select("node", F.col("score").alias("before"))
+            scores = inflow(scores, jump).groupBy("node").agg(F.sum("score").alias("score"))
         scores = stage(
-            _inflow(moves, scores, base, damping)
-            .unionByName(before, allowMissingColumns=True)
+            inflow(scores, jump)
+            .unionByName(scores.select("node", F.col("score").alias("before")), allowMissingColumns=True)
             .groupBy("node")
             .agg(
                 F.max("exits").alias("exits"),
@@ -43,9 +57,3 @@ def pagerank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
                 (F.sum("score") - F.sum("before")).alias("change"),
             )
         )
-
-
-def _inflow(moves: DataFrame, scores: DataFrame, base: DataFrame, damping: float) -> DataFrame:
-    walked = lookup(moves, scores.select("node", "score"), ["node"], "inner", nulls_match=True)
-    arriving = (damping * F.col("score") * F.col("probability")).alias("score")
-    return walked.select(F.col("target").alias("node"), arriving).unionByName(base, allowMissingColumns=True)

@@ -3,18 +3,30 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playlake.functions.keys import present
-from playlake.model.plays import distinct_plays, is_play, is_well_formed, songplay_fact, time_dimension, user_dimension
+from playlake.model.plays import (
+    distinct_plays,
+    is_play,
+    is_well_formed,
+    play_deliveries,
+    time_dimension,
+    traced_users,
+    with_fact_columns,
+)
 from playlake.model.songs import artist_dimension, song_dimension, track_lookup
-from playlake.model.specs import STAR
+from playlake.model.specs import ARTISTS, SONGPLAYS, SONGS, STAR, TIME, TRACED_STAR, USERS
+from playlake.operators.joins import broadcast_if_small
+from playlake.parallel import side_by_side
 from playlake.plans.lake import Lake
 from playlake.quality.gate import KeyCheck, enforce_keys
 from playlake.sources.quarantine import malformed_lines
 from playlake.sources.raw_zone import RawZone
-from playlake.sources.scratch import caching
+from playlake.sources.scratch import checkpoint, staging
+from playlake.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -29,34 +41,67 @@ class BuildReport:
 
 
 def build_lake(
-    spark: SparkSession, raw_root: str, lake_root: str, on_published: Callable[[str], None] | None = None
+    spark: SparkSession,
+    raw_root: str,
+    lake_root: str,
+    *,
+    traced: bool = False,
+    on_published: Callable[[str], None] | None = None,
 ) -> BuildReport:
     """Quarantine malformed log lines, model the star, check its keys and publish it.
 
     If a check fails, `QualityGateError` is raised and no table is touched; the quarantine is already
-    written by then, as evidence. `on_published` is called with each table's name once it is stored.
+    written by then, as evidence. The fact is published last, so no play appears before its dimensions.
 
     The build replaces the partitions it has rows for and the unpartitioned tables whole, so it needs
     the complete raw zone. In return it can simply be run again, also after a stop halfway.
+
+    With `traced`, the fact and the users keep the further columns that incremental loads need.
+    `on_published` is called with each table's name once it is stored.
     """
     raw, lake = RawZone(spark, raw_root), Lake(spark, lake_root)
-    with caching() as cached:
-        records = cached(raw.songs())
-        events = cached(raw.events().where(is_play() | ~is_well_formed()))
-        lake.quarantine.replace(malformed_lines(events))
-
-        songs, artists = cached(song_dimension(records)), cached(artist_dimension(records))
-        users = cached(user_dimension(events))
-        songplays = cached(songplay_fact(distinct_plays(events), track_lookup(songs, artists)))
-        tables = list(zip(STAR, (songs, artists, users, cached(time_dimension(songplays)), songplays)))
-
-        checks = enforce_keys({spec.name: (rows, spec.key) for spec, rows in tables})
-        report = BuildReport(checks, checks[-1].row_count, songplays.where(present("song_id")).count())
-        log.info("all key checks passed; %d of %d plays match the catalog", report.matched_plays, report.plays)
-
-        for spec, rows in tables:
-            lake.table(spec).overwrite(rows)
-            log.info("published %s", spec.name)
-            if on_published:
-                on_published(spec.name)
+    *dimensions, fact = TRACED_STAR if traced else STAR
+
+    def publish(spec: TableSpec, rows: DataFrame) -> None:
+        lake.table(spec).overwrite(rows)
+        log.info("published %s", spec.name)
+        if on_published:
+            on_published(spec.name)
+
+    with staging(spark) as stage:
+        # The JSON is parsed once; each later step reads only its own columns of the staged copy.
+        (songs, artists, tracks), events = side_by_side(
+            spark,
+            lambda: _model_catalog(raw.songs()),
+            lambda: stage(raw.events().where(is_play() | ~is_well_formed())),
+        )
+        _, users, time, songplays = side_by_side(
+            spark,
+            lambda: lake.quarantine.replace(malformed_lines(events)),
+            lambda: checkpoint(traced_users(events)),
+            lambda: checkpoint(time_dimension(play_deliveries(events))),
+            lambda: stage(with_fact_columns(distinct_plays(events), tracks).select(*fact.schema.names)),
+        )
+        tables = {SONGS.name: songs, ARTISTS.name: artists, USERS.name: users, TIME.name: time, fact.name: songplays}
+        report = _audit(spark, tables)
+        side_by_side(spark, *(partial(publish, spec, tables[spec.name]) for spec in dimensions))
+        publish(fact, songplays)
+    return report
+
+
+def _model_catalog(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The songs, the artists and the track lookup, each computed once."""
+    records = checkpoint(records)
+    songs, artists = checkpoint(song_dimension(records)), checkpoint(artist_dimension(records))
+    return songs, artists, broadcast_if_small(checkpoint(track_lookup(songs, artists)))
+
+
+def _audit(spark: SparkSession, tables: dict[str, DataFrame]) -> BuildReport:
+    checks, matched = side_by_side(
+        spark,
+        lambda: enforce_keys({spec.name: (tables[spec.name], spec.key) for spec in STAR}),
+        tables[SONGPLAYS.name].where(present("song_id")).count,
+    )
+    report = BuildReport(checks, checks[-1].row_count, matched)
+    log.info("%d of %d plays match the catalog", report.matched_plays, report.plays)
     return report

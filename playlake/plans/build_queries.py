@@ -1,7 +1,6 @@
 """Full builds of a lake in the scratch folder, from the raw files archived in `data_dir`."""
 
 from contextlib import suppress
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +16,8 @@ from playlake.sources.archive import read_archive, restore_lines, restore_raw_zo
 from playlake.sources.literals import literal_rows
 from playlake.sources.quarantine import malformed_lines
 from playlake.sources.raw_zone import LOG_DATA, RawZone
-from playlake.sources.schemas import LONG, TEXT, columns
-from playlake.sources.scratch import caching, checkpoint, unique_name
+from playlake.sources.schemas import INT, LONG, TEXT, columns
+from playlake.sources.scratch import checkpoint, staging, unique_name
 
 
 class _PlannedStop(Exception):
@@ -99,8 +98,9 @@ def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
         return lake.inventory().withColumn("column_count", F.lit(0))
     database = lake.register(unique_name("lake"))
     tables = [(spec, spark.table(database.qualified(spec.name))) for spec in STAR]
-    sizes = [partition_sizes(spec, rows).withColumn("column_count", F.lit(len(rows.columns))) for spec, rows in tables]
-    return reduce(DataFrame.unionByName, sizes)
+    widths = [(spec.name, len(rows.columns)) for spec, rows in tables]
+    described = literal_rows(spark, widths, columns(table_name=TEXT, column_count=INT))
+    return lookup(partition_sizes(tables), described, ["table_name"])
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +108,8 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = restore_raw_zone(spark, data_dir, "log_lines")
     lake = Lake.in_scratch(spark)
     key = ("userid", "sessionid", "iteminsession", "ts")
-    with caching() as cached:
-        events = cached(raw.events().select(*key, "page", "corrupt_record"))
+    with staging(spark) as stage:
+        events = stage(raw.events().select(*key, "page", "corrupt_record"))
         lake.quarantine.replace(malformed_lines(events))
         replay_quarantine(lake, events)
     return lake.table(RECOVERED_PLAYS).read().select(*key, "song", "artist", "length", "level", "status")

@@ -26,6 +26,7 @@ def compact(table: ParquetTable) -> list[Partition]:
     The new files are published only if every partition still has exactly its number of rows.
     """
     table.recover()
+    table = table.as_stored()
     fragmented = {
         tuple(partition): rows
         for *partition, rows, files in file_census(table).collect()

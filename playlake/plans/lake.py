@@ -1,5 +1,6 @@
 """The curated zone: five Parquet tables and a quarantine below one root."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -7,21 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.instants import MONTH
-from playlake.model.specs import STAR
-from playlake.sources.files import child
+from playlake.functions.keys import present
+from playlake.model.songs import track_lookup
+from playlake.model.specs import ARTISTS, SONGS, STAR
+from playlake.operators.joins import broadcast_if_small
+from playlake.sources.files import child, exists
+from playlake.sources.literals import literal_rows
 from playlake.sources.quarantine import Quarantine, log_quarantine
-from playlake.sources.scratch import new_folder
+from playlake.sources.schemas import TEXT, columns
+from playlake.sources.scratch import checkpoint, new_folder
 from playlake.sources.sql_catalog import Database
-from playlake.sources.tables import ParquetTable, TableSpec
+from playlake.sources.tables import ParquetTable, TableError, TableSpec
 
-QUARANTINE = "quarantine"
+_QUARANTINE = TableSpec("quarantine", columns(line=TEXT))
 
 
-def partition_sizes(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """`table_name`, `year`, `month` and `row_count` per partition; null where the table has no such level."""
-    levels = [(F.col(name) if name in spec.partition_by else F.lit(None).cast("int")).alias(name) for name in MONTH]
-    sizes = rows.groupBy(*spec.partition_by).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 0)
-    return sizes.select(F.lit(spec.name).alias("table_name"), *levels, "row_count")
+def partition_sizes(tables: Iterable[tuple[TableSpec, DataFrame]]) -> DataFrame:
+    """`table_name`, `year`, `month` and `row_count` per partition; null where a table has no such level."""
+
+    def placed(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        levels = [name if name in spec.partition_by else F.lit(None).cast("int").alias(name) for name in MONTH]
+        return rows.select(F.lit(spec.name).alias("table_name"), *levels)
+
+    everything = reduce(DataFrame.unionByName, (placed(spec, rows) for spec, rows in tables))
+    return everything.groupBy("table_name", *MONTH).agg(F.count("*").alias("row_count"))
 
 
 @dataclass(frozen=True)
@@ -37,34 +47,50 @@ class Lake:
     def table(self, spec: TableSpec) -> ParquetTable:
         return ParquetTable(self.spark, self.root, spec)
 
+    def existing(self, spec: TableSpec) -> ParquetTable:
+        """Like `table`, for jobs to which an absent table means a wrong root rather than no rows."""
+        table = self.table(spec)
+        if not exists(self.spark, table.path):
+            raise TableError(f"{table.path} does not exist; build the lake first")
+        return table
+
     @property
     def quarantine(self) -> Quarantine:
         return log_quarantine(self.spark, self.root)
 
-    def register(self, name: str, specs: tuple[TableSpec, ...] = STAR) -> Database:
-        """Make the tables available to SQL in the database `name`. The quarantine is left out."""
+    def tracks(self) -> DataFrame:
+        """The track lookup of the stored songs and artists, computed now and sized for joining."""
+        tracks = track_lookup(self.existing(SONGS).read(), self.existing(ARTISTS).read())
+        return broadcast_if_small(checkpoint(tracks))
+
+    def database(self, name: str) -> Database:
+        """The SQL database `name`, created if need be."""
         database = Database(self.spark, name)
         # Dropping a database removes its location, so that must not be the lake itself.
         database.create(child(self.root, "_database"))
+        return database
+
+    def register(self, name: str, specs: tuple[TableSpec, ...] = STAR) -> Database:
+        """Make the tables available to SQL in the database `name`. The quarantine is left out."""
+        database = self.database(name)
         for spec in specs:
             database.register(self.table(spec))
         return database
 
     def inventory(self) -> DataFrame:
         """The rows now stored in each partition of the five tables."""
-        return reduce(DataFrame.unionByName, (partition_sizes(spec, self.table(spec).read()) for spec in STAR))
+        return partition_sizes((spec, self.table(spec).read()) for spec in STAR)
 
     def totals(self) -> DataFrame:
         """`stored_rows` and `stored_partitions` of each table and of the quarantine; zeros if empty."""
-        sizes = {spec.name: (self.table(spec).read(), spec.partition_by) for spec in STAR}
-        sizes[QUARANTINE] = (self.quarantine.read(), ())
-        return reduce(DataFrame.unionByName, (_total(name, *stored) for name, stored in sizes.items()))
-
-
-def _total(name: str, rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
-    partitions = F.count("*") if partition_by else F.lit(0).cast("bigint")
-    return rows.groupBy(*partition_by).count().agg(
-        F.lit(name).alias("table_name"),
-        F.zeroifnull(F.sum("count")).alias("stored_rows"),
-        partitions.alias("stored_partitions"),
-    )
+        names = literal_rows(self.spark, [(spec.name,) for spec in (*STAR, _QUARANTINE)], columns(table_name=TEXT))
+        sizes = self.inventory().unionByName(partition_sizes([(_QUARANTINE, self.quarantine.read())]))
+        partitioned = F.col("table_name").isin([spec.name for spec in STAR if spec.partition_by])
+        return (
+            names.unionByName(sizes, allowMissingColumns=True)
+            .groupBy("table_name")
+            .agg(
+                F.zeroifnull(F.sum("row_count")).alias("stored_rows"),
+                F.count_if(partitioned & present("row_count")).alias("stored_partitions"),
+            )
+        )

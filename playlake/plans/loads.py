@@ -1,8 +1,9 @@
 """Incremental loads: apply one delivery to a stored table without reading the old log again."""
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.instants import MONTH, instant, month_parts
@@ -10,7 +11,7 @@ from playlake.functions.keys import present
 from playlake.model.plays import distinct_plays, with_fact_columns
 from playlake.model.songs import match_tracks, song_dimension
 from playlake.model.specs import RECENCY, SONGPLAYS
-from playlake.operators.joins import lookup
+from playlake.operators.joins import broadcast_if_small
 from playlake.operators.ranking import first_per_key, nulls_last
 from playlake.plans.upserts import exchange_rows, unseen_rows, upsert
 from playlake.sources.schemas import DATE, INT, LONG, columns
@@ -20,6 +21,17 @@ from playlake.sources.tables import ParquetTable, Partition
 LOAD_REPORT = columns(file_date=DATE, year=INT, month=INT, added_plays=LONG, added_matched=LONG, stored_plays=LONG)
 
 
+class MonthGrowth(NamedTuple):
+    """What the files of one day added to one month of the fact; a row of `LOAD_REPORT`."""
+
+    file_date: date
+    year: int | None
+    month: int | None
+    added_plays: int
+    added_matched: int
+    stored_plays: int
+
+
 def append_plays(fact: ParquetTable, plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Add to a traced fact the plays it lacks, each in its own month, and return the added rows.
 
@@ -30,12 +42,14 @@ def append_plays(fact: ParquetTable, plays: DataFrame, tracks: DataFrame) -> Dat
     return added
 
 
-def load_day(fact: ParquetTable, events: DataFrame, tracks: DataFrame, day: date) -> list[Row]:
-    """Load the log files of one day into a traced fact. Returns a `LOAD_REPORT` row per month that grew."""
+def load_day(fact: ParquetTable, events: DataFrame, tracks: DataFrame, day: date) -> list[MonthGrowth]:
+    """Load the log files of one day into a traced fact, and report the months that grew."""
+    fact.require_columns()
     added = append_plays(fact, distinct_plays(events.where(F.col("file_date") == day)), tracks)
-    growth = added.groupBy(*MONTH).agg(F.count("*").alias("added_plays"), F.count("song_id").alias("added_matched"))
-    sizes = fact.read(fact.spec.rows_per_partition(added)).groupBy(*MONTH).agg(F.count("*").alias("stored_plays"))
-    return lookup(growth, sizes, MONTH, nulls_match=True).select(F.lit(day).alias("file_date"), "*").collect()
+    counts = added.groupBy(*MONTH).agg(F.count("*"), F.count("song_id")).collect()
+    growth = {(year, month): added_counts for year, month, *added_counts in counts}
+    sizes = fact.spec.rows_per_partition(fact.read(growth))
+    return [MonthGrowth(day, *month, *growth[month], sizes[month]) for month in growth]
 
 
 def one_row_per_id(songplays: DataFrame) -> DataFrame:
@@ -46,6 +60,7 @@ def one_row_per_id(songplays: DataFrame) -> DataFrame:
 
 def merge_plays(fact: ParquetTable, songplays: DataFrame) -> DataFrame:
     """Merge fact rows into a fact with unique ids: resent plays replace stored ones, new ones are added."""
+    fact.require_columns()
     source = checkpoint(one_row_per_id(songplays))
     return upsert(fact, source, within=_months_of_equal_ids(source))
 
@@ -56,12 +71,13 @@ def apply_users(users: ParquetTable, latest: DataFrame) -> DataFrame:
     def is_later(new: Column, old: Column) -> Column:
         return F.array(*(new[name] for name in RECENCY)) > F.array(*(old[name] for name in RECENCY))
 
-    return upsert(users, latest.where(present("user_id")), replaces=is_later)
+    users.require_columns()
+    return upsert(users, checkpoint(latest.where(present("user_id"))), replaces=is_later)
 
 
 def apply_songs(songs: ParquetTable, records: DataFrame) -> DataFrame:
     """Upsert a catalog delivery. A song with a corrected year leaves its old partition."""
-    return upsert(songs, song_dimension(records))
+    return upsert(songs, checkpoint(song_dimension(records)))
 
 
 def rematch(fact: ParquetTable, tracks: DataFrame) -> DataFrame:
@@ -69,9 +85,9 @@ def rematch(fact: ParquetTable, tracks: DataFrame) -> DataFrame:
 
     Plays that already have ids keep them, whatever `tracks` says.
     """
-    fact.recover()
+    fact.require_columns()
     unmatched = fact.read().where(F.isnull("song_id")).drop("song_id", "artist_id")
-    found = checkpoint(match_tracks(unmatched, tracks, "inner"))
+    found = checkpoint(match_tracks(unmatched, broadcast_if_small(checkpoint(tracks)), "inner"))
     exchange_rows(fact, leaving=found, arriving=found)
     return found
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.instants import MONTH
 from playlake.functions.keys import present
-from playlake.model.plays import distinct_plays, traced_users, with_fact_columns
+from playlake.model.plays import distinct_plays, songplay_fact, traced_users, with_fact_columns
 from playlake.model.songs import artist_dimension, track_lookup
 from playlake.model.specs import ARTISTS, SONGPLAYS, SONGS, TRACED_SONGPLAYS, TRACED_USERS, USERS
 from playlake.model.star import Star
@@ -15,7 +15,7 @@ from playlake.plans.loads import LOAD_REPORT, apply_songs, apply_users, load_day
 from playlake.plans.upserts import UNCHANGED, UPDATED, with_change_type
 from playlake.sources.archive import delivery_days, read_archive
 from playlake.sources.literals import literal_rows
-from playlake.sources.scratch import new_folder, stage
+from playlake.sources.scratch import new_folder
 from playlake.sources.tables import ParquetTable, scratch_table
 from playlake.sources.versions import VersionedTable
 
@@ -41,7 +41,7 @@ def overwrite_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     star = Star.from_archive(spark, data_dir)
     fact = scratch_table(SONGPLAYS, star.songplays)
-    fact.overwrite(Star(star.records, read_archive(spark, data_dir, "log_increment")).songplays)
+    fact.overwrite(_later_songplays(spark, data_dir, star.measured_tracks))
     return fact.read().groupBy(*MONTH).agg(
         F.count("*").alias("plays"),
         F.count("song_id").alias("matched_plays"),
@@ -58,7 +58,7 @@ def scan_one_month(spark: SparkSession, data_dir: str, year: int = 2026, month:
 def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, load the later log one day at a time, and report what each day added."""
     star, increment = Star.from_archive(spark, data_dir), read_archive(spark, data_dir, "log_increment")
-    tracks = stage(star.tracks)
+    tracks = star.measured_tracks
     fact = scratch_table(TRACED_SONGPLAYS, with_fact_columns(distinct_plays(star.events), tracks))
     growth = [month for day in delivery_days(increment) for month in load_day(fact, increment, tracks, day)]
     return literal_rows(spark, growth, LOAD_REPORT)
@@ -68,8 +68,7 @@ def merge_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, merge the later log into it by play id, and mark each row's change."""
     star = Star.from_archive(spark, data_dir)
     fact = scratch_table(SONGPLAYS, one_row_per_id(star.songplays))
-    later = Star(star.records, read_archive(spark, data_dir, "log_increment"))
-    return with_change_type(fact, merge_plays(fact, later.songplays))
+    return with_change_type(fact, merge_plays(fact, _later_songplays(spark, data_dir, star.measured_tracks)))
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +101,11 @@ def artists_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def rematch_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, and return the plays that get their ids from the later catalog delivery."""
     star, later = Star.from_archive(spark, data_dir), Star.from_archive(spark, data_dir, records="song_updates")
-    fact = scratch_table(TRACED_SONGPLAYS, with_fact_columns(distinct_plays(star.events), star.tracks))
+    fact = scratch_table(TRACED_SONGPLAYS, with_fact_columns(distinct_plays(star.events), star.measured_tracks))
     songs = without(star.songs, later.songs, SONGS.key).unionByName(later.songs)
     tracks = track_lookup(songs, artist_dimension(star.records.unionByName(later.records)))
     return rematch(fact, tracks).select("songplay_id", "start_time", "user_id", "song_id", "artist_id")
+
+
+def _later_songplays(spark: SparkSession, data_dir: str, tracks: DataFrame) -> DataFrame:
+    return songplay_fact(distinct_plays(read_archive(spark, data_dir, "log_increment")), tracks)

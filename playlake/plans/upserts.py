@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import all_of
-from playlake.operators.joins import lookup, without
+from playlake.operators.joins import broadcast_if_small, lookup, prefiltered, without
 from playlake.sources.scratch import checkpoint
 from playlake.sources.tables import ParquetTable, Partition
 
@@ -20,7 +20,8 @@ def unseen_rows(table: ParquetTable, rows: DataFrame) -> DataFrame:
     """
     table.recover()
     rows = checkpoint(rows)
-    return without(rows, table.read(table.spec.rows_per_partition(rows)), table.spec.key)
+    stored = table.read(table.spec.rows_per_partition(rows))
+    return without(rows, prefiltered(stored, rows, table.spec.key), table.spec.key)
 
 
 def differs(new: Column, old: Column) -> Column:
@@ -36,14 +37,14 @@ def upsert(
 ) -> DataFrame:
     """Insert the `rows` with a new key, and let the others replace the stored row if `replaces` holds.
 
-    `rows` has one row per key, and `replaces` gets the new and the stored row as structs. Stored
-    keys are searched in the partitions `within`, by default in all; only those that change are
-    rewritten. Returns the changed keys with a `change_type`: inserted, moved or updated.
+    `rows` has one row per key and is read several times. `replaces` gets the new and the stored row
+    as structs. Stored keys are searched in the partitions `within`, by default in all; only those that
+    change are rewritten. Returns the changed keys with a `change_type`: inserted, moved or updated.
     """
     spec = table.spec
     table.recover()
     whole_row, new, old = F.struct(*spec.schema.names), F.col("new"), F.col("old")
-    stored = table.read(within).select(*spec.key, whole_row.alias("old"))
+    stored = prefiltered(table.read(within), rows, spec.key).select(*spec.key, whole_row.alias("old"))
     compared = lookup(rows.select(*spec.key, whole_row.alias("new")), stored, spec.key, nulls_match=True)
     changes = checkpoint(compared.where(old.isNull() | replaces(new, old)))
 
@@ -57,13 +58,15 @@ def upsert(
 
 def exchange_rows(table: ParquetTable, leaving: DataFrame, arriving: DataFrame, label: str | None = None) -> None:
     """Remove the stored rows `leaving` and add `arriving`, rewriting only the partitions of either."""
+    spec = table.spec
     table.recover()
-    touched = table.spec.rows_per_partition(leaving.unionByName(arriving))
+    touched = spec.rows_per_partition(leaving.unionByName(arriving))
     if touched:
-        staying = without(table.read(touched), leaving, table.spec.key)
+        staying = without(table.read(touched), broadcast_if_small(leaving.select(*spec.key)), spec.key)
         table.rewrite(touched, staying.unionByName(arriving), label=label)
 
 
 def with_change_type(table: ParquetTable, changes: DataFrame) -> DataFrame:
     """The stored rows, each with what the `upsert` that returned `changes` did to it."""
-    return lookup(table.read(), changes, table.spec.key, nulls_match=True).fillna(UNCHANGED, "change_type")
+    marked = lookup(table.read(), broadcast_if_small(changes), table.spec.key, nulls_match=True)
+    return marked.fillna(UNCHANGED, "change_type")

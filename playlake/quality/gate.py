@@ -1,5 +1,6 @@
 """The checks that a table must pass before it is published: it has rows, and its key is one."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from playlake.functions.keys import present
 
+log = logging.getLogger(__name__)
+
 PASS, FAIL, SKIPPED = "PASS", "FAIL", "SKIPPED"
 
 KeyedTables = Mapping[str, tuple[DataFrame, Sequence[str]]]
@@ -53,8 +56,9 @@ def enforce_keys(tables: KeyedTables) -> list[KeyCheck]:
     by_name = {row.table_name: KeyCheck(**row.asDict()) for row in key_report(tables).collect()}
     checks = []
     for name in tables:
-        checks.append(by_name[name])
-        if by_name[name].status == FAIL:
+        checks.append(check := by_name[name])
+        log.info("key check of %s, %d rows: %s", name, check.row_count, check.status)
+        if check.status == FAIL:
             raise QualityGateError(checks)
     return checks
 

@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.model.plays import songplay_id
 from playlake.model.specs import SONGPLAYS, STAR
 from playlake.model.star import Star
 from playlake.quality.gate import key_report
@@ -16,9 +17,11 @@ from playlake.sources.tables import scratch_table
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key check of each star table, and of the plays by user, session and time."""
     star = Star.from_archive(spark, data_dir)
-    modelled = (star.songs, star.artists, star.users, star.time, star.songplays)
+    plays = star.plays()
+    # The fact has one row per play, so its ids can be checked without attributes or catalog.
+    modelled = (star.songs, star.artists, star.users, star.time, plays.withColumn("songplay_id", songplay_id()))
     tables = {spec.name: (rows, spec.key) for spec, rows in zip(STAR, modelled)}
-    return key_report({**tables, "plays": (star.plays(), ("user_id", "sessionid", "ts"))})
+    return key_report({**tables, "plays": (plays, ("user_id", "sessionid", "ts"))})
 
 
 def gate_offenders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,63 @@
-"""The named queries: every public function of the query modules, each taking a session and an archive."""
+"""The queries, reports and streaming jobs that the command line offers by name."""
 
 import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.learning import affinity
 from playlake.learning import queries as learning
+from playlake.matching import coverage
 from playlake.matching import queries as matching
 from playlake.model import queries as model
+from playlake.model.specs import ARTISTS, SONGPLAYS, SONGS
 from playlake.plans import build_queries, table_queries
 from playlake.quality import queries as quality
+from playlake.quality import star_audit
+from playlake.reports import audience, charts, payouts, sessions, volumes
 from playlake.reports import queries as reports
 from playlake.sources import queries as sources
+from playlake.streaming import hourly, ingest, spells, star, trending
 from playlake.streaming import queries as streaming
 
 _MODULES = (sources, model, quality, build_queries, table_queries, matching, reports, streaming, learning)
 
+# Every public function of the query modules; each takes a session and an archive.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# The reports that need nothing but the curated tables: each function, followed by the tables it takes.
+LAKE_REPORTS = {
+    "plays_by_level": (volumes.by_level, SONGPLAYS),
+    "plays_by_weekday_hour": (volumes.by_hour_of_week, SONGPLAYS),
+    "plays_rollup": (volumes.rollup_by_month_and_level, SONGPLAYS),
+    "plays_by_release_decade": (volumes.by_release_decade, SONGPLAYS, SONGS),
+    "location_top_titles": (charts.top_titles_by_location, SONGPLAYS, SONGS),
+    "monthly_top_artists": (charts.top_artists_by_month, SONGPLAYS, ARTISTS),
+    "weekly_song_chart": (charts.top_songs_by_week, SONGPLAYS),
+    "artist_payout_shares": (payouts.payout_shares, SONGPLAYS),
+    "active_users": (audience.activity, SONGPLAYS),
+    "cohort_retention": (audience.retention, SONGPLAYS),
+    "user_listening_profile": (audience.profiles, SONGPLAYS),
+    "approx_session_quantiles": (sessions.duration_quantiles, SONGPLAYS),
+    "concurrent_sessions": (sessions.concurrency, SONGPLAYS),
+    "match_coverage": (coverage.match_rate, SONGPLAYS),
+    "songplays_control_totals": (star_audit.control_totals, SONGPLAYS),
+    "related_artists": (affinity.closest_artists, SONGPLAYS),
+    "approx_twin_listeners": (affinity.twin_listeners, SONGPLAYS),
+}
+
+# Each takes a stream of events and a lake, and is named after the table that it keeps.
+STREAMS = {
+    "events": ingest.ingest_events,
+    "songplays": star.maintain_songplays,
+    "users": star.maintain_users,
+    "hourly_plays": hourly.count_hours,
+    "untimely_plays": hourly.set_untimely_aside,
+    "listening_spells": spells.maintain_spells,
+    "trending_songs": trending.maintain_trending,
+}

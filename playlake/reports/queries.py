@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlake.functions.instants import MONTH
 from playlake.model.specs import SONGPLAYS, SONGS
 from playlake.model.star import Star
+from playlake.parallel import side_by_side
 from playlake.plans.lake import Lake
 from playlake.reports import audience, charts, payouts, reach, sessions, subscriptions, volumes, wide
 from playlake.sources.archive import read_archive
@@ -19,8 +20,11 @@ from playlake.sources.tables import scratch_table
 def top_titles_in_month(spark: SparkSession, data_dir: str, year: int = 2026, month: int = 9) -> DataFrame:
     """Store and register the fact and the songs, and ask SQL for a month's ten most-played titles."""
     star, lake = Star.from_archive(spark, data_dir), Lake.in_scratch(spark)
-    lake.table(SONGS).overwrite(star.songs)
-    lake.table(SONGPLAYS).overwrite(star.songplays)
+    side_by_side(
+        spark,
+        lambda: lake.table(SONGS).overwrite(star.songs),
+        lambda: lake.table(SONGPLAYS).overwrite(star.songplays),
+    )
     return charts.top_titles(lake.register(unique_name("lake"), (SONGS, SONGPLAYS)), year, month)
 
 

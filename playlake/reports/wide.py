@@ -7,8 +7,9 @@ from playlake.functions.instants import MONTH, calendar_parts
 from playlake.model.plays import TRACK_ATTRIBUTES, songplay_id
 from playlake.model.songs import match_tracks
 from playlake.model.star import Star
-from playlake.operators.joins import lookup
+from playlake.operators.joins import broadcast_if_small, lookup
 from playlake.sources.schemas import INT, TEXT, TIMESTAMP, columns
+from playlake.sources.scratch import checkpoint
 from playlake.sources.tables import TableSpec
 
 WIDE_PLAYS = TableSpec(
@@ -43,11 +44,11 @@ def wide_plays(star: Star) -> DataFrame:
     """
     songs = star.songs.select("song_id", "title", F.col("year").alias("release_year"))
     artists = star.artists.selectExpr("artist_id", "name AS artist_name", "location AS artist_location")
-    users = star.users.select("user_id", "gender", F.col("level").alias("current_level"))
-    tracks = lookup(lookup(star.tracks, songs, ["song_id"]), artists, ["artist_id"])
-    plays = lookup(star.plays(*TRACK_ATTRIBUTES, "level", "location"), users, ["user_id"])
+    users = checkpoint(star.users.select("user_id", "gender", F.col("level").alias("current_level")))
+    tracks = checkpoint(lookup(lookup(star.tracks, songs, ["song_id"]), artists, ["artist_id"]))
+    plays = lookup(star.plays(*TRACK_ATTRIBUTES, "level", "location"), broadcast_if_small(users), ["user_id"])
     return (
-        match_tracks(plays, tracks)
+        match_tracks(plays, broadcast_if_small(tracks))
         .withColumns({"songplay_id": songplay_id(), **calendar_parts("start_time")})
         .withColumnsRenamed({"level": "level_at_play", "location": "listener_location"})
         .select(*WIDE_PLAYS.schema.names)

@@ -15,6 +15,14 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Compared with the measured size of a join side, never with an estimate.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    # Streaming state spills to disk instead of filling the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A long-running stream would otherwise keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -4,9 +4,11 @@ The named queries of every package take such a folder as their `data_dir`.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.parallel import side_by_side
 from playlake.sources.files import child
 from playlake.sources.raw_zone import LOG_DATA, SONG_DATA, RawZone
 from playlake.sources.schemas import ARCHIVED_LINE, DELIVERED_EVENT, SONG_RECORD
@@ -36,8 +38,8 @@ def delivery_days(events: DataFrame) -> list[date]:
 
 def restore_lines(raw: RawZone, data_dir: str, *names: str) -> None:
     """Add the files of the named line tables to a raw zone."""
-    for name in names:
-        raw.land(read_archive(raw.spark, data_dir, name), LINE_TABLES[name], delivery=name)
+    landings = [partial(raw.land, read_archive(raw.spark, data_dir, name), LINE_TABLES[name], name) for name in names]
+    side_by_side(raw.spark, *landings)
 
 
 def restore_raw_zone(spark: SparkSession, data_dir: str, *names: str) -> RawZone:

@@ -1,5 +1,9 @@
 """Small file operations through Hadoop, so that they work wherever Spark can write."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -53,6 +57,18 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, unique name below `parent`, and remove just that folder afterwards."""
+    path = child(parent, f"temporary_{uuid.uuid4().hex}")
+    system, made = _locate(spark, path)
+    system.mkdirs(made)
+    try:
+        yield path
+    finally:
+        system.delete(made, True)
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

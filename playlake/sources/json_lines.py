@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playlake.sources.schemas import EVENT_JSON, SONG_RECORD, TEXT, columns
+from playlake.sources.schemas import EVENT, EVENT_JSON, SONG_RECORD, TEXT, columns
 
 _FAULT = "_corrupt_record"
 
@@ -30,30 +30,32 @@ def parse_songs(lines: DataFrame) -> DataFrame:
     A wrongly typed value nulls its own field. An unreadable line gives an all-null record, which
     later fails the key check of the artists, so that a damaged catalog is never published.
     """
-    records = _objects(lines, SONG_RECORD).select(F.explode("objects").alias("record"))
-    return records.select(*(f"record.{name}" for name in SONG_RECORD.names))
+    return _non_blank(lines).select(F.inline(_objects(SONG_RECORD))).drop(_FAULT)
 
 
-def parse_events(lines: DataFrame) -> DataFrame:
-    """One event per JSON object in the column `line`, with lower-case column names.
+def parse_events(lines: DataFrame, *keep: str) -> DataFrame:
+    """One event per JSON object in the column `line`, with lower-case names and the columns to `keep`.
 
     A line with bad syntax or a wrongly typed value gives a single row that is null except for its
     exact text in `corrupt_record`. One faulty element makes a whole array malformed.
     """
-    malformed = F.exists("objects", is_faulty)
-    events = _objects(lines, EVENT_JSON).select(
-        F.when(malformed, F.col("line")).alias("corrupt_record"),
-        F.when(malformed, F.array(F.lit(None))).otherwise(F.col("objects")).alias("objects"),
-    )
-    return events.select(F.explode("objects").alias("event"), "corrupt_record").select(
-        *(F.col("event")[name].alias(name.lower()) for name in EVENT_JSON.names), "corrupt_record"
-    )
-
-
-def _objects(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Each non-blank line with the array of its parsed objects: its elements, or else itself."""
+    no_fields = [F.lit(None).alias(name) for name in EVENT_JSON.names]
+    malformed = F.array(F.struct(*no_fields, F.col("line").alias(_FAULT)))
+
+    def judged(objects: Column) -> Column:
+        return F.when(F.exists(objects, is_faulty), malformed).otherwise(objects)
+
+    # Passing the objects through a lambda names them, so the line is parsed once and not per use.
+    events = F.flatten(F.transform(F.array(_objects(EVENT_JSON)), judged))
+    return _non_blank(lines).select(F.inline(events), *keep).toDF(*EVENT.names, "corrupt_record", *keep)
+
+
+def _non_blank(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line").rlike(r"\S"))
+
+
+def _objects(schema: StructType) -> Column:
+    """The array of a line's parsed objects: its elements, or else the line itself."""
     line = F.col("line")
     elements = F.when(line.rlike(r"\A\s*\["), F.from_json(line, "array<string>"))
-    objects = F.transform(F.coalesce(elements, F.array(line)), lambda text: parse_object(text, schema))
-    # Exploding a one-element array pins the parse here; a projection would be copied into each filter.
-    return lines.where(line.rlike(r"\S")).select(line, F.explode(F.array(objects)).alias("objects"))
+    return F.transform(F.coalesce(elements, F.array(line)), lambda text: parse_object(text, schema))

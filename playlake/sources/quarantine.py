@@ -30,9 +30,9 @@ class Quarantine:
         """Make `lines` the whole content, even if there are none: it describes the latest run."""
         lines.select("line").hint("rebalance").write.mode("overwrite").text(self.path)
 
-    def add_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Add the lines of one stream batch; a repeated batch replaces its own earlier attempt."""
-        Quarantine(self.spark, files.child(self.path, f"batch-{batch_id}")).replace(lines)
+    def add_part(self, lines: DataFrame, name: str) -> None:
+        """Add the lines of one day or stream batch; repeating it replaces its own earlier attempt."""
+        Quarantine(self.spark, files.child(self.path, name)).replace(lines)
 
 
 def log_quarantine(spark: SparkSession, root: str) -> Quarantine:

@@ -1,10 +1,12 @@
 """The raw zone: JSON-lines files at any depth below `song_data/` and `log_data/`."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.functions.instants import utc_date
 from playlake.sources.files import child
 from playlake.sources.json_lines import parse_events, parse_songs
 
@@ -22,10 +24,10 @@ class RawZone:
     spark: SparkSession
     root: str
 
-    def lines(self, feed: str) -> DataFrame:
-        """Every `line` of a feed, with its `file_path`."""
-        text = self.spark.read.options(**_TEXT_OPTIONS).text(child(self.root, feed))
-        return text.select("_metadata.file_path", F.col("value").alias("line"))
+    def lines(self, feed: str, file_names: str = "*") -> DataFrame:
+        """Every `line` of the feed's files whose names match the glob, with its `file_path` and `file_date`."""
+        reader = self.spark.read.options(**_TEXT_OPTIONS, pathGlobFilter=file_names)
+        return _with_origin(reader.text(child(self.root, feed)))
 
     def songs(self) -> DataFrame:
         return parse_songs(self.lines(SONG_DATA))
@@ -33,12 +35,16 @@ class RawZone:
     def events(self) -> DataFrame:
         return parse_events(self.lines(LOG_DATA))
 
+    def events_of(self, day: date) -> DataFrame:
+        """The events in the log files named after `day`, with `file_date`. No other file is opened."""
+        return parse_events(self.lines(LOG_DATA, f"*{day}*"), "file_date")
+
     def event_stream(self, bytes_per_batch: int | None = None) -> DataFrame:
-        """The events as a stream that picks up new log files."""
+        """The events, with `file_date`, as a stream that picks up new log files."""
         reader = self.spark.readStream.options(**_TEXT_OPTIONS)
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        return parse_events(reader.text(child(self.root, LOG_DATA)).toDF("line"))
+        return parse_events(_with_origin(reader.text(child(self.root, LOG_DATA))), "file_date")
 
     def land(self, archived: DataFrame, feed: str, delivery: str) -> None:
         """Restore archived lines as text files, in one subfolder of `delivery` per original folder.
@@ -49,3 +55,10 @@ class RawZone:
         archived.select("line", folder.alias("folder")).write.partitionBy("folder").text(
             child(self.root, feed, delivery)
         )
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    """A file's date is the one in its name, as in `2026-09-14-events.json`, or else the day it was written."""
+    named_day = F.regexp_substr("_metadata.file_name", F.lit(r"\d{4}-\d\d-\d\d")).try_cast("date")
+    file_date = F.coalesce(named_day, utc_date("_metadata.file_modification_time"))
+    return text.select("_metadata.file_path", file_date.alias("file_date"), F.col("value").alias("line"))

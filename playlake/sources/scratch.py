@@ -1,17 +1,17 @@
 """Intermediate results that survive the loss of any executor.
 
-Everything lives in the shared folder that the cluster names in `spark.checkpoint.dir`. Results are
-read from there lazily, so clearing that folder is left to its retention rule.
+Everything lives in the shared folder that the cluster names in `spark.checkpoint.dir`. Returned
+DataFrames read from there lazily, so what they need is left to that folder's retention rule.
 """
 
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.sources.files import child
+from playlake.sources.files import child, temporary_folder
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -51,18 +51,16 @@ def stage(rows: DataFrame) -> DataFrame:
     Loops that join a table to itself need this: a checkpoint inherits its plan's size estimate,
     which would be squared in every pass.
     """
-    path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through_parquet(rows, new_folder(rows.sparkSession, "stage"))
 
 
 @contextmanager
-def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that persists DataFrames until the block ends."""
-    with ExitStack() as releases:
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like `stage`, for results that are needed only until the block ends."""
+    with temporary_folder(spark, scratch_root(spark)) as folder:
+        yield lambda rows: _through_parquet(rows, child(folder, unique_name("stage")))
 
-        def cached(rows: DataFrame) -> DataFrame:
-            releases.callback(rows.unpersist)
-            return rows.persist()
 
-        yield cached
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

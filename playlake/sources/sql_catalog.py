@@ -36,6 +36,9 @@ class Database:
     def create(self, location: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} LOCATION {_string(location)}")
 
+    def has(self, table: ParquetTable) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(table.spec.name))
+
     def register(self, table: ParquetTable) -> None:
         """Make the folder a table and discover its partitions. Registering again is harmless."""
         spec, name = table.spec, self.qualified(table.spec.name)
@@ -54,9 +57,7 @@ class Database:
         """
         name = self.qualified(table.spec.name)
         known = {column.lower() for column in self.spark.table(name).columns}
-        has_files = bool(table.read().inputFiles())
-        stored_schema = self.spark.read.parquet(table.path, mergeSchema=True).schema if has_files else []
-        new_fields = [field for field in stored_schema if field.name.lower() not in known]
+        new_fields = [field for field in table.as_stored().spec.schema if field.name.lower() not in known]
         if new_fields:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(new_fields)})")
         listed, stored = self.partitions(table), table.partitions()

@@ -9,7 +9,7 @@ import math
 import secrets
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 ROWS_PER_FILE = 2_000_000
 
 
-class RowCountMismatch(RuntimeError):
-    """A prepared rewrite does not have the expected rows, so it was not published."""
+class TableError(RuntimeError):
+    """A table is absent, lacks columns, or would lose rows in a rewrite. It has been left as it was."""
 
 
 @dataclass(frozen=True)
@@ -81,6 +81,24 @@ class ParquetTable:
         stored = self.spark.read.schema(self.spec.schema).option("basePath", self.path).parquet(*paths)
         return stored.select(*self.spec.schema.names)
 
+    def as_stored(self) -> "ParquetTable":
+        """This table with the further columns that any of its files has, so that a rewrite keeps them."""
+        declared = {name.lower() for name in self.spec.schema.names}
+        further = [field for field in self._file_schema(every_file=True) if field.name.lower() not in declared]
+        return replace(self, spec=replace(self.spec, schema=StructType([*self.spec.schema, *further])))
+
+    def require_columns(self) -> None:
+        """Recover the table, and raise `TableError` unless it was written with exactly the declared columns.
+
+        Absent key columns would read as null and make every stored row look new, and undeclared ones
+        would be lost in a rewrite. One file is taken to speak for all.
+        """
+        self.recover()
+        declared, stored = set(self.spec.schema.names), set(self._file_schema(every_file=False).names)
+        if stored and stored != declared:
+            lacking, further = sorted(declared - stored), sorted(stored - declared)
+            raise TableError(f"{self.path} does not suit this job: it lacks {lacking} and has in addition {further}")
+
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder."""
         found = [()]
@@ -129,7 +147,7 @@ class ParquetTable:
         rows.select(*self.spec.schema.names).write.mode("overwrite").parquet(self._pending("rows"))
         counts = self.spec.rows_per_partition(self._pending_rows())
         if expect is not None and counts != dict(expect):
-            raise RowCountMismatch(f"{self.spec.name}: expected rows {dict(expect)}, prepared {counts}")
+            raise TableError(f"{self.spec.name}: expected rows {dict(expect)}, prepared {counts}")
         sizes = [[partition, counts.get(partition, 0)] for partition in {*partitions, *counts}]
         intent = {"id": uuid.uuid4().hex, "label": label, "sizes": sizes}
         files.write_note(self.spark, self._pending("intent.json"), json.dumps(intent))
@@ -152,6 +170,11 @@ class ParquetTable:
     def files_needed(self, row_count: int) -> int:
         return math.ceil(row_count / self.rows_per_file)
 
+    def _file_schema(self, every_file: bool) -> StructType:
+        if not self.read().inputFiles():
+            return StructType()
+        return self.spark.read.parquet(self.path, mergeSchema=every_file).schema
+
     def _publish(self, sizes: Mapping[Partition, int]) -> None:
         file_counts = {partition: self.files_needed(count) for partition, count in sizes.items() if count}
         if file_counts:

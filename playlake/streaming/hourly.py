@@ -30,7 +30,7 @@ def is_timely() -> Column:
     return F.datediff("file_date", utc_date("start_time")).between(0, LATENESS_DAYS).eqNullSafe(True)
 
 
-def count_hours(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def count_hours(events: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:
     """Keep exact counts of timely plays and their listeners in `HOURLY_PLAYS`.
 
     Files must arrive in date order. Untimely rows are removed ahead of the watermark, so a wrong
@@ -58,7 +58,7 @@ def count_hours(events: DataFrame, lake: Lake, every: str | None = None) -> Stre
     return start(counts.writeStream.outputMode("update").foreachBatch(store), lake.root, HOURLY_PLAYS.name, every)
 
 
-def set_untimely_aside(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def set_untimely_aside(events: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:
     """Append to `UNTIMELY_PLAYS` the rows that `count_hours` leaves out."""
     untimely = play_deliveries(events).where(~is_timely()).select(*UNTIMELY_PLAYS.schema.names)
     writer = untimely.writeStream.format("parquet").option("path", lake.table(UNTIMELY_PLAYS).path)

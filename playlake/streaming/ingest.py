@@ -9,7 +9,6 @@ from playlake.model.plays import is_well_formed
 from playlake.plans.lake import Lake
 from playlake.sources.quarantine import malformed_lines
 from playlake.sources.schemas import EVENT, INT, columns
-from playlake.sources.scratch import caching
 from playlake.sources.tables import TableSpec
 from playlake.streaming.runner import start
 
@@ -18,14 +17,16 @@ from playlake.streaming.runner import start
 EVENTS = TableSpec("events", columns(EVENT, year=INT, month=INT, batch=INT), partition_by=(*MONTH, "batch"))
 
 
-def ingest_events(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def ingest_events(events: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:
     """Append the well-formed events of a parsed stream to `EVENTS`, and the other lines to the quarantine."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with caching() as cached:
-            parsed = cached(batch)
+        parsed = batch.persist()
+        try:
             placement = {**month_parts(instant(F.col("ts"))), "batch": F.lit(batch_id)}
             lake.table(EVENTS).overwrite(parsed.where(is_well_formed()).withColumns(placement))
-            lake.quarantine.add_batch(malformed_lines(parsed), batch_id)
+            lake.quarantine.add_part(malformed_lines(parsed), f"batch-{batch_id}")
+        finally:
+            parsed.unpersist()
 
     return start(events.writeStream.foreachBatch(store), lake.root, EVENTS.name, every)

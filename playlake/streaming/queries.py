@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.instants import MONTH
-from playlake.model.specs import SONGPLAYS, TRACED_USERS, USERS
+from playlake.model.plays import TRACK_ATTRIBUTES, USER_ATTRIBUTES
+from playlake.model.specs import PLAY_KEY, SONGPLAYS, TRACED_USERS, USERS
 from playlake.model.star import Star
 from playlake.plans.lake import Lake
 from playlake.sources.archive import read_archive, restore_raw_zone
 from playlake.sources.files import size_in_bytes
-from playlake.sources.scratch import stage
 from playlake.streaming.hourly import HOURLY_PLAYS, count_hours, set_untimely_aside
 from playlake.streaming.ingest import EVENTS, ingest_events
 from playlake.streaming.runner import await_all, replay
@@ -35,15 +35,14 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play fact as the stream leaves it: each play from the day on which it first arrived."""
     star, lake = Star.from_archive(spark, data_dir), Lake.in_scratch(spark)
-    tracks = stage(star.tracks)
-    replay(star.events, lambda events: await_all(maintain_songplays(events, tracks, lake)))
+    replay(star.events, lambda events: await_all(maintain_songplays(events, lake, star.measured_tracks)))
     return lake.table(SONGPLAYS).read()
 
 
 def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension as the stream leaves it, with the time of each user's latest play."""
     lake = Lake.in_scratch(spark)
-    replay(read_archive(spark, data_dir, "log_events"), lambda events: await_all(maintain_users(events, lake)))
+    replay(_narrow_log(spark, data_dir, *USER_ATTRIBUTES), lambda events: await_all(maintain_users(events, lake)))
     return lake.table(TRACED_USERS).read().select(*USERS.schema.names, F.col("ts").alias("last_ts"))
 
 
@@ -60,13 +59,19 @@ def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's spells of listening, corrected for late plays."""
     lake = Lake.in_scratch(spark)
-    replay(read_archive(spark, data_dir, "log_events"), lambda events: await_all(maintain_spells(events, lake)))
+    replay(_narrow_log(spark, data_dir), lambda events: await_all(maintain_spells(events, lake)))
     return lake.table(SPELLS).read().drop(*MONTH)
 
 
 def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten songs with most listeners in each sliding day, corrected for late plays."""
-    star, lake = Star.from_archive(spark, data_dir), Lake.in_scratch(spark)
-    tracks = stage(star.tracks)
-    replay(star.events, lambda events: await_all(maintain_trending(events, tracks, lake)))
+    lake, tracks = Lake.in_scratch(spark), Star.from_archive(spark, data_dir).measured_tracks
+    log = _narrow_log(spark, data_dir, *TRACK_ATTRIBUTES)
+    replay(log, lambda events: await_all(maintain_trending(events, lake, tracks)))
     return lake.table(TRENDING).read().drop(*MONTH)
+
+
+def _narrow_log(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    """Every log row, with just the columns that tell a play and the named `attributes`."""
+    log = read_archive(spark, data_dir, "log_events")
+    return log.select(*PLAY_KEY, "page", "corrupt_record", "file_date", *attributes)

@@ -1,16 +1,15 @@
-"""Starting the streaming jobs, and feeding them from a folder of event files."""
+"""Starting the streaming jobs, and feeding them from an archived log."""
 
 from collections.abc import Callable
 from itertools import batched
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playlake.sources.archive import delivery_days
 from playlake.sources.files import child
-from playlake.sources.schemas import DELIVERED_EVENT
 from playlake.sources.scratch import new_folder
 
 
@@ -33,11 +32,6 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def event_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The typed events in the Parquet files that arrive at any depth below `inbox`."""
-    return spark.readStream.schema(DELIVERED_EVENT).option("recursiveFileLookup", "true").parquet(inbox)
-
-
 def replay(events: DataFrame, catch_up: Callable[[DataFrame], None], deliveries: int = 3) -> None:
     """Feed an archived log to a streaming job, as a backfill would.
 
@@ -49,4 +43,4 @@ def replay(events: DataFrame, catch_up: Callable[[DataFrame], None], deliveries:
     days = delivery_days(events)
     for run in batched(days, max(1, ceil(len(days) / deliveries))):
         events.where(F.col("file_date").between(run[0], run[-1])).write.parquet(child(inbox, run[0].isoformat()))
-        catch_up(event_stream(spark, inbox))
+        catch_up(spark.readStream.schema(events.schema).parquet(inbox, recursiveFileLookup=True))

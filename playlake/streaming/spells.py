@@ -32,7 +32,7 @@ COUNTED_PLAYS = TableSpec(
 )
 
 
-def maintain_spells(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def maintain_spells(events: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:
     """Keep `SPELLS` current. A play counts however late it is, and may join two stored spells."""
 
     def load(batch: DataFrame, batch_id: int) -> None:

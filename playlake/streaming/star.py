@@ -15,21 +15,29 @@ from playlake.plans.loads import append_plays
 from playlake.streaming.runner import start
 
 
-def maintain_songplays(events: DataFrame, tracks: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append each play to the traced fact when it first arrives, and drop its later deliveries."""
+def maintain_songplays(
+    events: DataFrame, lake: Lake, tracks: DataFrame | None = None, *, every: str | None = None
+) -> StreamingQuery:
+    """Append each play to the traced fact when it first arrives, and drop its later deliveries.
+
+    Plays are matched to `tracks`, by default the lake's own as of the start.
+    """
+    fact = lake.table(TRACED_SONGPLAYS)
+    fact.require_columns()
+    tracks = lake.tracks() if tracks is None else tracks
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        append_plays(lake.table(TRACED_SONGPLAYS), distinct_plays(batch, earliest_file_wins=True), tracks)
+        append_plays(fact, distinct_plays(batch, earliest_file_wins=True), tracks)
 
     return start(events.writeStream.foreachBatch(load), lake.root, TRACED_SONGPLAYS.name, every)
 
 
-def maintain_users(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def maintain_users(events: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:
     """Upsert the traced users. Every delivery competes, so the order of arrival does not matter."""
+    users = lake.table(TRACED_USERS)
+    users.require_columns()
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        users = lake.table(TRACED_USERS)
-        users.recover()
         arriving = user_rows(play_deliveries(batch)).where(present("user_id"))
         users.rewrite([()], latest_user_rows(users.read().unionByName(arriving)))
 

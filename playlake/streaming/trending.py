@@ -34,8 +34,14 @@ TRENDING = TableSpec(
 )
 
 
-def maintain_trending(events: DataFrame, tracks: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep `TRENDING` current. A row counts however late it is, and corrects the charts of its windows."""
+def maintain_trending(
+    events: DataFrame, lake: Lake, tracks: DataFrame | None = None, *, every: str | None = None
+) -> StreamingQuery:
+    """Keep `TRENDING` current. A row counts however late it is, and corrects the charts of its windows.
+
+    Plays are matched to `tracks`, by default the lake's own as of the start.
+    """
+    tracks = lake.tracks() if tracks is None else tracks
 
     def load(batch: DataFrame, batch_id: int) -> None:
         plays = play_deliveries(batch).where(present("user_id", "start_time"))
