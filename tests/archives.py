@@ -1,4 +1,4 @@
-"""Small archives built by the tests. Every value in them, the broken lines included, is made up."""
+"""Small archives and raw zones built by the tests. Every value, the broken lines included, is made up."""
 
 import json
 import random
@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from playlake.functions.instants import DAY_MS, MINUTE_MS
 from playlake.sources.archive import ARCHIVE_TABLES
-from tests.rows import arrow_table, event, event_json, ms, record
+from tests.rows import arrow_table, event, event_json, ms, record, write_lines
 
 # Few values per column, so that keys collide and every tie-break is exercised.
 TITLES = ["Tide", "tide", " Tide ", "Tides", "Ride", "", " ", "Té ", "Ж🎵", "Harbour Lights", "Harbor Light", None]
@@ -17,7 +17,18 @@ NAMES = ["Ebb", "ebb ", "Flow", "Öde", "Reef", "Kelp", "Surf", "", None]
 DURATIONS = [1.005, 1.01, 180.0, 180.004, 180.006, 182.0, 178.0, 184.5, 0.0, float("nan"), None]
 USER_IDS = ["1", "01", " 1\t", "+2", "2", "3", "4", "5", "-6", "guest-7", "1.7", "3000000000", "", " ", None]
 ODD_TIMES = [None, 0, -1, 7, 2**63 - 1, -(2**63), ms("1500-03-01"), ms("2004-02-29T23:59:59.999"), ms("2039-01-01")]
-BROKEN_LINES = ["", "  ", "404", "null", "{}", "[]", '{"page": "NextSong", "ts": 17', " WARN lost\t3 bytes "]
+CUT_OFF_LINE = '{"page": "NextSong", "ts": 17'
+BROKEN_LINES = ["", "  ", "404", "null", "{}", "[]", CUT_OFF_LINE, " WARN lost\t3 bytes "]
+
+
+def write_raw_zone(root: Path) -> Path:
+    songs = [record(), record(song_id="S2", title="Undertow", year=0)]
+    write_lines(root / "song_data/A/B/C/songs.json", *map(json.dumps, songs))
+    september = [event_json(), event_json(), event_json(page="Home"), CUT_OFF_LINE]
+    write_lines(root / "log_data/2026/09/2026-09-14-events.json", *september)
+    october = [event_json(ts=ms("2026-10-02"), level="paid"), event_json(ts=ms("2026-10-02"), userid="13", song="Hum")]
+    write_lines(root / "log_data/2026/10/2026-10-02-events.json", *october)
+    return root
 
 
 def write_archive(folder: Path, **tables: list) -> str:
@@ -40,9 +51,10 @@ def write_awkward_archive(folder: Path, seed: int) -> str:
     later = _log(chance, catalog + updates, 150, ["2026-12-01", "2027-01-01"]) + chance.sample(events, 80)
     increment = [{**_resent(chance, row), "file_date": date(2027, 1, chance.randint(1, 2))} for row in later]
 
+    starts = [ms("2026-11-29") + n * 200 * MINUTE_MS for n in range(30)]
     plays = [
-        event_json(ts=ms("2026-11-29") + n * 200 * MINUTE_MS, userid=chance.choice(["1", 2]), song=f"Song {n}", artist="Act 3")
-        for n in range(30)
+        event_json(ts=ts, userid=chance.choice(["1", 2]), song=f"Song {n}", artist="Act 3")
+        for n, ts in enumerate(starts)
     ]
     repairable = [
         event_json(status="200", ts=ms("2026-11-29"), userid=user, level=level) for user in "12" for level in ("b", "a")

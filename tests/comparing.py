@@ -2,11 +2,15 @@
 
 from math import isclose, isnan
 from pathlib import Path
+from string import Template
 
 import duckdb
 import pyarrow as pa
 
 from playlake.sources.archive import ARCHIVE_TABLES
+from playlake.sql_twins import load_statements
+
+STATEMENTS = load_statements()
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -17,6 +21,12 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """The ordered rows of a statement that may include the library's own as `${name}`."""
+    inclusions = {name: f"({text})" for name, text in STATEMENTS.items()}
+    return tuples(run_sql(data_dir, Template(statement).substitute(inclusions)))
+
+
 def tuples(rows) -> list[tuple]:
     """The rows of a DataFrame or Arrow table in a canonical order, with timestamps as epoch milliseconds."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()

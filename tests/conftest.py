@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from playlake.plans.lake import Lake
 from playlake.session import create_session
-from tests.archives import write_archive, write_awkward_archive
+from tests.archives import write_archive, write_awkward_archive, write_raw_zone
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,26 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def unbroadcast_spark(spark):
+    """A session in which nothing counts as small, so that every join takes the way it takes at scale."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def raw(tmp_path):
+    """A raw zone with two songs, and log files of two days that hold three plays and one broken line."""
+    return write_raw_zone(tmp_path / "raw")
+
+
 @pytest.fixture(scope="session")
 def test_data():
     return Path(os.environ["TEST_DATA_DIR"])

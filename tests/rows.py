@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from playlake.model.star import Star
 from playlake.sources.schemas import DELIVERED_EVENT, EVENT_JSON, SONG_RECORD
 
 
@@ -78,6 +79,10 @@ def records_frame(spark, *rows: dict):
     return frame(spark, list(rows), SONG_RECORD)
 
 
+def tracks_frame(spark, *rows: dict):
+    return Star(records_frame(spark, *rows), events_frame(spark)).tracks
+
+
 def events_frame(spark, *rows: dict):
     return frame(spark, list(rows), DELIVERED_EVENT)
 

@@ -5,30 +5,35 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from playlake.registry import QUERIES
-from playlake.sql_twins import load_statements
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import STATEMENTS, assert_same_table, run_sql
 
-STATEMENTS = load_statements()
-ARCHIVES = ("sample_archive", "awkward_archive", "empty_archive")
+# The fixtures that give each setting its session and its archive.
+SETTINGS = {
+    "sample": ("spark", "sample_archive"),
+    "awkward": ("spark", "awkward_archive"),
+    "unbroadcast": ("unbroadcast_spark", "awkward_archive"),
+    "empty": ("spark", "empty_archive"),
+}
+
+
+def compare(name: str, session, data_dir: str) -> None:
+    assert_same_table(QUERIES[name](session, data_dir), run_sql(data_dir, STATEMENTS[name]))
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The selected comparisons, started side by side: on inputs this small, each keeps just one core busy."""
-
-    def compare(name: str, data_dir: str) -> None:
-        assert_same_table(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
-    yield {
-        (case["name"], case["archive"]): pool.submit(compare, case["name"], request.getfixturevalue(case["archive"]))
-        for case in selected
-    }
+    started = {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, setting = item.callspec.params["name"], item.callspec.params["setting"]
+            started[name, setting] = pool.submit(compare, name, *map(request.getfixturevalue, SETTINGS[setting]))
+    yield started
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("archive", ARCHIVES)
+@pytest.mark.parametrize("setting", SETTINGS)
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-def test_query_equals_its_sql(comparisons, name, archive):
-    comparisons[name, archive].result()
+def test_query_equals_its_sql(comparisons, name, setting):
+    comparisons[name, setting].result()
