@@ -1,15 +1,12 @@
 """PageRank with a guaranteed relative error for every node."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.keys import present
 from playlake.operators.joins import hint_for_size_of, lookup
 from playlake.sources.scratch import checkpoint, stage
 
-log = logging.getLogger(__name__)
-
 _STEPS_PER_CHECK = 4
 
 
@@ -24,14 +21,12 @@ def pagerank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     """
     moves = checkpoint(moves.toDF("node", "target", "probability"))
     ends = moves.select(F.posexplode(F.array("target", "node")).alias("exits", "node"))
-    nodes = stage(ends.groupBy("node").agg(F.max("exits").alias("exits")))
+    nodes = checkpoint(ends.groupBy("node").agg(F.max("exits").alias("exits")))
+    # A move to itself that is never taken keeps each node in every step, beside its previous score.
+    idle = nodes.withColumns({"target": F.col("node"), "probability": F.lit(0.0)})
+    moves = checkpoint(moves.unionByName(idle, allowMissingColumns=True).hint("rebalance", "target"))
     hint = hint_for_size_of(nodes)
 
-    def inflow(scores: DataFrame, jump: float) -> DataFrame:
-        walked = lookup(moves, hint(scores.select("node", "score")), ["node"], "inner", nulls_match=True)
-        arriving = walked.select("target", damping * F.col("score") * F.col("probability")).toDF("node", "score")
-        return arriving.unionByName(nodes.withColumn("score", F.lit(jump)), allowMissingColumns=True)
-
     scores, jump = nodes.withColumns({"score": F.lit(1.0), "change": F.lit(0.0)}), 0.0
     while True:
         total, next_jump, fall, rise = scores.agg(
@@ -41,19 +36,19 @@ def pagerank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
             F.min("change"),
             F.max("change"),
         ).first()
-        log.debug("scores changed by %s to %s at a jump of %s", fall, rise, jump)
         if total is None or jump - fall < (jump - rise) * (1 + tolerance):
             return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
         jump = next_jump
-        for _ in range(_STEPS_PER_CHECK - 1):
-            scores = inflow(scores, jump).groupBy("node").agg(F.sum("score").alias("score"))
-        scores = stage(
-            inflow(scores, jump)
-            .unionByName(scores.select("node", F.col("score").alias("before")), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("exits").alias("exits"),
-                F.sum("score").alias("score"),
-                (F.sum("score") - F.sum("before")).alias("change"),
-            )
-        )
+        for _ in range(_STEPS_PER_CHECK):
+            scores = _step(moves, hint(scores.select("node", "score")), jump, damping)
+        scores = stage(scores)
+
+
+def _step(moves: DataFrame, scores: DataFrame, jump: float, damping: float) -> DataFrame:
+    score = jump + damping * F.sum(F.col("score") * F.col("probability"))
+    previous = F.max(F.when(present("exits"), F.col("score")))
+    return (
+        lookup(moves, scores, ["node"], "inner", nulls_match=True)
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.max("exits").alias("exits"), score.alias("score"), (score - previous).alias("change"))
+    )
