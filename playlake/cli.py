@@ -15,7 +15,7 @@ from playlake.plans.lake import Lake
 from playlake.plans.repair import RECOVERED_PLAYS, replay_quarantine
 from playlake.quality.gate import QualityGateError
 from playlake.registry import LAKE_REPORTS, QUERIES, STREAMS
-from playlake.session import create_session
+from playlake.session import create_session, size_shuffles
 from playlake.sources.files import with_s3a_scheme
 from playlake.sources.raw_zone import RawZone
 from playlake.sources.tables import TableError
@@ -53,6 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _build(spark: SparkSession, options: Options) -> None:
     """Build the five tables from the whole raw zone."""
+    size_shuffles(spark, options.raw)
     build_lake(spark, options.raw, options.lake, traced=options.traced)
 
 
@@ -97,6 +98,7 @@ def _register(spark: SparkSession, options: Options) -> None:
 
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run a Spark SQL query on songs, artists, users, time and songplays."""
+    size_shuffles(spark, options.lake)
     for spec in STAR:
         Lake(spark, options.lake).existing(spec).read().createOrReplaceTempView(spec.name)
     _deliver(spark.sql(options.statement), options)
@@ -104,6 +106,7 @@ def _sql(spark: SparkSession, options: Options) -> None:
 
 def _report(spark: SparkSession, options: Options) -> None:
     """Run a report on the stored tables."""
+    size_shuffles(spark, options.lake)
     report, *specs = LAKE_REPORTS[options.name]
     lake = Lake(spark, options.lake)
     _deliver(report(*(lake.existing(spec).read() for spec in specs)), options)
@@ -111,6 +114,7 @@ def _report(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a named query on an archive."""
+    size_shuffles(spark, options.archive)
     _deliver(QUERIES[options.name](spark, options.archive), options)
 
 

@@ -5,11 +5,10 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.functions.instants import MONTH
 from playlake.model.specs import SONGPLAYS, STAR, USERS
 from playlake.operators.joins import lookup
 from playlake.plans.build import build_lake
-from playlake.plans.lake import Lake, partition_sizes
+from playlake.plans.lake import Lake, partition_sizes, size_changes
 from playlake.plans.repair import RECOVERED_PLAYS, replay_quarantine
 from playlake.quality.gate import FAIL, SKIPPED, KeyCheck, QualityGateError
 from playlake.sources.archive import read_archive, restore_lines, restore_raw_zone
@@ -81,13 +80,8 @@ def lake_reload_late_data(spark: SparkSession, data_dir: str, first_late_file: s
         _try_build(raw, lake)
         return lake.inventory()
 
-    before = checkpoint(reload("early", lines.where(early)).withColumnRenamed("row_count", "rows_before"))
-    after = reload("late", lines.where(~early)).withColumnRenamed("row_count", "rows_after")
-    return (
-        before.unionByName(after, allowMissingColumns=True)
-        .groupBy("table_name", *MONTH)
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after")))
-    )
+    before = checkpoint(reload("early", lines.where(early)))
+    return size_changes(before, reload("late", lines.where(~early)))
 
 
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:

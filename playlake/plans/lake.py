@@ -34,8 +34,21 @@ def partition_sizes(tables: Iterable[tuple[TableSpec, DataFrame]]) -> DataFrame:
     return everything.groupBy("table_name", *MONTH).agg(F.count("*").alias("row_count"))
 
 
+def size_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two `partition_sizes` side by side as `rows_before` and `rows_after`; 0 where a partition is absent."""
+    sides = {"rows_before": before, "rows_after": after}
+    earlier, later = (sizes.withColumnRenamed("row_count", name) for name, sizes in sides.items())
+    return (
+        earlier.unionByName(later, allowMissingColumns=True)
+        .groupBy("table_name", *MONTH)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sides))
+    )
+
+
 @dataclass(frozen=True)
 class Lake:
+    """The tables below `root`, a folder or URI."""
+
     spark: SparkSession
     root: str
 

@@ -1,5 +1,7 @@
 """Storing and updating single tables in the scratch folder, from the archive in `data_dir`."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,13 @@ from playlake.model.specs import ARTISTS, SONGPLAYS, SONGS, TRACED_SONGPLAYS, TR
 from playlake.model.star import Star
 from playlake.operators.diff import changed_rows
 from playlake.operators.joins import without
+from playlake.plans.erasure import dormant_users, erase_users
+from playlake.plans.lake import partition_sizes, size_changes
 from playlake.plans.loads import LOAD_REPORT, apply_songs, apply_users, load_day, merge_plays, one_row_per_id, rematch
 from playlake.plans.upserts import UNCHANGED, UPDATED, with_change_type
 from playlake.sources.archive import delivery_days, read_archive
 from playlake.sources.literals import literal_rows
-from playlake.sources.scratch import new_folder
+from playlake.sources.scratch import checkpoint, new_folder
 from playlake.sources.tables import ParquetTable, scratch_table
 from playlake.sources.versions import VersionedTable
 
@@ -107,5 +111,19 @@ def rematch_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return rematch(fact, tracks).select("songplay_id", "start_time", "user_id", "song_id", "artist_id")
 
 
+def purge_dormant_users(spark: SparkSession, data_dir: str, since: date = date(2026, 10, 1)) -> DataFrame:
+    """Store the users and the fact, erase everyone without a play `since` a date, and compare partitions."""
+    star = Star.from_archive(spark, data_dir)
+    users, fact = scratch_table(USERS, star.users), scratch_table(SONGPLAYS, star.songplays)
+
+    def sizes() -> DataFrame:
+        return partition_sizes((table.spec, table.read()) for table in (users, fact))
+
+    before = checkpoint(sizes())
+    # The fact tells who is dormant, so it goes last: a run that stops halfway finds them again.
+    erase_users(dormant_users(fact.read(), since), users, fact)
+    return size_changes(before, sizes())
+
+
 def _later_songplays(spark: SparkSession, data_dir: str, tracks: DataFrame) -> DataFrame:
     return songplay_fact(distinct_plays(read_archive(spark, data_dir, "log_increment")), tracks)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.instants import instant, utc_date
 from playlake.functions.keys import present
-from playlake.model.plays import is_logged_in, is_play, is_play_page, is_well_formed, songplay_id
+from playlake.model.plays import ATTRIBUTES, is_logged_in, is_play, is_play_page, is_well_formed, songplay_id
 from playlake.model.specs import PLAY_KEY
 from playlake.operators.joins import lookup
 from playlake.sources.schemas import EVENT_JSON
@@ -43,6 +43,52 @@ def row_accounting(events: DataFrame) -> DataFrame:
     )
 
 
+def delivery_volumes(events: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+    """Each day from the first file to the last, its rows, and whether they are 'missing', 'low', 'high' or 'ok'.
+
+    A day is held against `typical_rows`, the median delivery on the same weekday of the previous
+    `weeks`. Lost or doubled files pass every key check, so only their volume gives them away.
+    """
+    # The windows see one row per day, however large the log is.
+    day, rows, typical = F.col("file_date"), F.col("row_count"), F.col("typical_rows")
+    by_day = Window.orderBy(day)
+    until = F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), day)
+    calendar = (
+        events.groupBy(day)
+        .count()
+        .withColumn("until", until)
+        .select(F.posexplode(F.sequence(day, F.col("until"))).alias("gap", "file_date"), "count")
+        .select(day, F.when(F.col("gap") == 0, F.col("count")).alias("row_count"))
+    )
+    earlier = F.array(*(F.lag(rows, 7 * week).over(by_day) for week in range(1, weeks + 1)))
+    verdict = F.when(rows == 0, "missing").when(rows * factor < typical, "low").when(rows > typical * factor, "high")
+    return (
+        calendar.withColumn("earlier", earlier)
+        .select(day, F.zeroifnull(rows).alias("row_count"), F.explode("earlier").alias("earlier"))
+        .groupBy(day, rows)
+        .agg(F.median("earlier").alias("typical_rows"))
+        .withColumn("verdict", verdict.otherwise("ok"))
+    )
+
+
+def delivery_conflicts(events: DataFrame) -> DataFrame:
+    """Each field in which the deliveries of some play differ, with the number of such plays.
+
+    Cleaning picks one delivery silently. Values are compared by 64-bit hash, so no text is shuffled.
+    """
+    differs = [(F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))).alias(name) for name in ATTRIBUTES]
+    return (
+        events.where(is_play())
+        .groupBy(*PLAY_KEY)
+        .agg(F.count("*").alias("deliveries"), *differs)
+        .where(F.col("deliveries") > 1)
+        .agg(F.count("*").alias("redelivered_plays"), *(F.count_if(name).alias(name) for name in ATTRIBUTES))
+        .unpivot("redelivered_plays", list(ATTRIBUTES), "field", "conflicting_plays")
+        .where(F.col("conflicting_plays") > 0)
+        .select("field", "redelivered_plays", "conflicting_plays")
+    )
+
+
 def arrival_delays(events: DataFrame) -> DataFrame:
     """Plays by the days between their start and their first arrival; negative for a clock ahead.
 

@@ -8,7 +8,14 @@ from playlake.model.plays import songplay_id
 from playlake.model.specs import SONGPLAYS, STAR
 from playlake.model.star import Star
 from playlake.quality.gate import key_report
-from playlake.quality.log_audit import arrival_delays, field_census, key_offenders, row_accounting
+from playlake.quality.log_audit import (
+    arrival_delays,
+    delivery_conflicts,
+    delivery_volumes,
+    field_census,
+    key_offenders,
+    row_accounting,
+)
 from playlake.quality.star_audit import control_totals, orphan_counts, record_conflicts
 from playlake.sources.archive import read_archive
 from playlake.sources.tables import scratch_table
@@ -34,6 +41,16 @@ def log_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_accounting(read_archive(spark, data_dir, "log_events"))
 
 
+def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery day against the usual volume of its weekday, to catch lost and doubled files."""
+    return delivery_volumes(read_archive(spark, data_dir, "log_events"))
+
+
+def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that change when a play is delivered again."""
+    return delivery_conflicts(read_archive(spark, data_dir, "log_events"))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late plays arrive, to choose how far back a reload must reach."""
     return arrival_delays(read_archive(spark, data_dir, "log_events"))

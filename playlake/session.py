@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from playlake.sources.files import size_in_bytes
+
+INPUT_BYTES_PER_PARTITION = 256 * 2**20
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -21,6 +25,9 @@ DEFAULTS = {
     ),
     # A long-running stream would otherwise keep the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and stream batches repeat their plans; with these two, they reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,3 +37,14 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session with `DEFAULTS`, overridden by `settings`."""
     builder = SparkSession.builder.appName("playlake").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, path: str) -> None:
+    """Start shuffles with enough partitions for the input below `path`, unless a number was chosen.
+
+    Adaptive execution merges partitions that turn out small, but cannot add any.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if not (spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions", None)):
+        needed = size_in_bytes(spark, path) // INPUT_BYTES_PER_PARTITION
+        spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))

@@ -24,9 +24,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files below `path`."""
+    """The size of all files below `path`; 0 if it does not exist."""
     system, target = _locate(spark, path)
-    return system.getContentSummary(target).getLength()
+    return system.getContentSummary(target).getLength() if system.exists(target) else 0
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:

@@ -7,9 +7,10 @@ import pytest
 from playlake.model.plays import distinct_plays, songplay_fact, traced_users, with_fact_columns
 from playlake.model.songs import song_dimension
 from playlake.model.specs import SONGPLAYS, SONGS, TRACED_SONGPLAYS, TRACED_USERS
+from playlake.plans.erasure import erase_users
 from playlake.plans.loads import apply_songs, apply_users, load_day, merge_plays, rematch
 from tests.comparing import tuples
-from tests.rows import data_files, event, events_frame, ms, record, records_frame, tracks_frame
+from tests.rows import data_files, event, events_frame, frame, ms, record, records_frame, tracks_frame
 
 AUGUST = event(ts=ms("2026-08-03"), sessionid=8)
 
@@ -83,6 +84,14 @@ def test_a_song_with_a_new_year_leaves_no_row_behind(spark, lake):
     assert apply_songs(songs, delivery).count() == 0
 
 
+def test_erasure_keeps_other_users_other_months_and_traced_columns(spark, lake, traced_fact):
+    fact = traced_fact(AUGUST, event(), event(userid="13"), event(userid="013", ts=None), event(userid="guest"))
+    august = august_files(fact)
+    erase_users(frame(spark, [(13,), (None,)], "user_id int"), lake.table(SONGPLAYS))
+    assert tuples(fact.read().select("userid", "month")) == [("12", 8), ("12", 9), ("guest", 9)]
+    assert august_files(fact) == august
+
+
 def test_a_rematch_fills_gaps_and_keeps_earlier_matches(spark, traced_fact):
     fact = traced_fact(AUGUST, event(song="Undertow"), event(song="Hum", iteminsession=1))
     august = august_files(fact)
