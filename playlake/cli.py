@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.model.specs import STAR
@@ -35,7 +36,7 @@ _PLACES = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data failed a check or a table is not fit for the job."""
+    """Run one command. The exit status is 1 if the data failed a check, or a path, table or statement is wrong."""
     options = _parser().parse_args(arguments)
     if options.s3a:
         for name in _PLACES:
@@ -45,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("playlake").setLevel(logging.INFO)
     try:
         options.run(create_session(options.master, dict(options.conf)), options)
-    except (QualityGateError, TableError) as failure:
+    except (QualityGateError, TableError, AnalysisException) as failure:
         log.error("%s", failure)
         return 1
     return 0

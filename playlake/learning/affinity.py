@@ -25,13 +25,16 @@ def scenes(plays: DataFrame) -> DataFrame:
     Two artists are tied by each session in which one directly follows the other. Unlike all pairs of
     a session, these ties grow no faster than the plays, and a looped playlist counts once.
     """
-    ends = F.least("artist_id", "next.artist_id").alias("first"), F.greatest("artist_id", "next.artist_id").alias("second")
+    step = ("artist_id", "next.artist_id")
+    ends = F.least(*step).alias("first"), F.greatest(*step).alias("second")
     ties = checkpoint(matched_sequence(plays).select(*SESSION, *ends).distinct().groupBy("first", "second").count())
     labels = communities(ties.where(F.col("first") != F.col("second"))).withColumnRenamed("node", "artist_id")
 
     artists = ties.select(F.explode(F.array("first", "second")).alias("artist_id")).distinct()
     members = lookup(artists, labels, ["artist_id"]).withColumn("label", F.coalesce("label", "artist_id"))
-    groups = members.groupBy("label").agg(F.min("artist_id").alias("community_id"), F.count("*").alias("community_size"))
+    groups = members.groupBy("label").agg(
+        F.min("artist_id").alias("community_id"), F.count("*").alias("community_size")
+    )
     return lookup(members, groups, ["label"], nulls_match=True).drop("label")
 
 

@@ -45,5 +45,5 @@ def _hourly_counts(plays: DataFrame, since_ms: int, until_ms: int) -> DataFrame:
     """The `count` of plays in every hour of the span, silent ones included."""
     within = plays.where(F.unix_millis("start_time").between(since_ms, until_ms - 1))
     counts = within.groupBy(period_start("start_time", HOUR_MS).alias("hour_start")).count()
-    hours = plays.sparkSession.range(since_ms, until_ms, HOUR_MS, 1).select(F.timestamp_millis("id").alias("hour_start"))
-    return lookup(hours, counts, ["hour_start"]).fillna(0)
+    hours = plays.sparkSession.range(since_ms, until_ms, HOUR_MS, numPartitions=1)
+    return lookup(hours.select(F.timestamp_millis("id").alias("hour_start")), counts, ["hour_start"]).fillna(0)

@@ -116,10 +116,12 @@ def _predict(snapshots: DataFrame, month: Month, features: list[Column], baselin
     probability = _fit(examples.where(~current), features)
     scored = examples.where(current).withColumns({"probability": probability, "baseline": baseline.cast("double")})
 
-    quality = scored.agg(F.avg("probability").alias("mean_probability"), F.avg("label").alias("true_share")).first().asDict()
-    both_outcomes = 0 < (quality["true_share"] or 0) < 1
+    mean_probability, true_share = scored.agg(F.avg("probability"), F.avg("label")).first()
+    quality = {"mean_probability": mean_probability, "true_share": true_share}
+    both_outcomes = 0 < (true_share or 0) < 1
     for name, score in {"auc": "probability", "baseline_auc": "baseline"}.items():
-        quality[name] = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(scored) if both_outcomes else None
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score)
+        quality[name] = evaluator.evaluate(scored) if both_outcomes else None
     return Prediction(scored, quality)
 
 

@@ -19,25 +19,27 @@ _NEAR_MISSES = {
 _TRACK = ("artist_key", "title_key")
 
 
-def match_rate(songplays: DataFrame) -> DataFrame:
-    """One row: all plays, those with a song, and their ratio; null without plays."""
-    plays, matched = F.count("*"), F.count("song_id")
+def song_demand(songplays: DataFrame) -> DataFrame:
+    """The `plays` of each song id in a fact, null included."""
+    return songplays.groupBy("song_id").agg(F.count("*").alias("plays"))
+
+
+def match_rate(demand: DataFrame) -> DataFrame:
+    """One row from counts of `plays` with their `song_id`: all plays, those with a song, and their ratio."""
+    plays = F.zeroifnull(F.sum("plays"))
+    matched = F.zeroifnull(F.sum(F.when(present("song_id"), F.col("plays"))))
     rate = F.try_divide(matched, plays)
-    return songplays.agg(plays.alias("plays"), matched.alias("matched_plays"), rate.alias("match_rate"))
+    return demand.agg(plays.alias("plays"), matched.alias("matched_plays"), rate.alias("match_rate"))
 
 
-def miss_reasons(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+def miss_reasons(monthly_demand: DataFrame, tracks: DataFrame) -> DataFrame:
     """The unmatched plays of each month, each counted under the first reason that explains it."""
-    misses = (
-        plays.where(~present("song_id"))
-        .withColumns(match_keys(F.trim("song"), F.trim("artist"), "length"))
-        .groupBy(*MONTH, *MATCH_KEYS)
-        .count()
-    )
+    trimmed_keys = match_keys(F.trim("song"), F.trim("artist"), "length")
+    misses = monthly_demand.where(~present("song_id")).withColumns(trimmed_keys)
     for reason, keys in _NEAR_MISSES.items():
         misses = lookup(misses, tracks.select(*keys).distinct().withColumn(reason, F.lit(reason)), keys)
     reason = F.coalesce(F.when(~present(*MATCH_KEYS), "missing_field"), *_NEAR_MISSES, F.lit("not_in_catalog"))
-    return misses.groupBy(*MONTH, reason.alias("reason")).agg(F.sum("count").alias("plays"))
+    return misses.groupBy(*MONTH, reason.alias("reason")).agg(F.sum("plays").alias("plays"))
 
 
 def unlisted_tracks(plays: DataFrame, records: DataFrame) -> DataFrame:

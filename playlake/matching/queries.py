@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.functions.instants import MONTH
 from playlake.matching.coverage import heavy_tracks, match_rate, miss_reasons, unlisted_tracks
 from playlake.matching.identity import identity_groups
 from playlake.matching.tolerant import propose_songs
@@ -11,13 +12,13 @@ from playlake.sources.archive import read_archive
 
 def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many plays match a catalog song."""
-    return match_rate(Star.from_archive(spark, data_dir).identified_plays())
+    return match_rate(Star.from_archive(spark, data_dir).demand())
 
 
 def unmatched_play_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why plays miss the catalog, per month."""
     star = Star.from_archive(spark, data_dir)
-    return miss_reasons(star.identified_plays(), star.measured_tracks)
+    return miss_reasons(star.demand(*MONTH), star.measured_tracks)
 
 
 def missing_catalog_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def tolerant_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed song for the unmatched plays that come close to one."""
     star = Star.from_archive(spark, data_dir)
-    return propose_songs(star.identified_plays(), star.songs, star.records)
+    return propose_songs(star.demand(), star.songs, star.records)
 
 
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,14 +21,14 @@ MAX_SECONDS_APART = 2.0
 _BAND_SECONDS = 8
 
 
-def propose_songs(plays: DataFrame, songs: DataFrame, records: DataFrame) -> DataFrame:
-    """The best song for each unmatched song, artist and length that has one, with its edits and plays.
+def propose_songs(demand: DataFrame, songs: DataFrame, records: DataFrame) -> DataFrame:
+    """The best song for each unmatched track of `Star.demand` that has one, with its edits and plays.
 
     A song qualifies if its artist has ever had the play's credit, its duration is within two seconds
     and its title within two edits. Fewest edits win, then the closest duration, then the lowest id.
     """
     hubs = stage(_credit_hubs(artist_credits(records)))
-    wanted = stage(_wanted(plays, hubs))
+    wanted = stage(_wanted(demand, hubs))
     offered = stage(_offered(songs, hubs))
     titled = lookup(wanted, _close_titles(wanted, offered), ["hub", "band", "heard"], "inner")
     candidates = _closest_durations(titled, offered)
@@ -50,10 +50,9 @@ def _credit_hubs(credits: DataFrame) -> DataFrame:
     return counted.select("artist_id", "credit", hub.alias("hub"))
 
 
-def _wanted(plays: DataFrame, hubs: DataFrame) -> DataFrame:
+def _wanted(demand: DataFrame, hubs: DataFrame) -> DataFrame:
     """The distinct unmatched tracks, at each hub of their credit."""
-    misses = plays.where(~present("song_id") & present(*TRACK_ATTRIBUTES))
-    tracks = misses.groupBy(*TRACK_ATTRIBUTES).agg(F.count("*").alias("plays"))
+    tracks = demand.where(~present("song_id") & present(*TRACK_ATTRIBUTES)).select(*TRACK_ATTRIBUTES, "plays")
     keyed = tracks.withColumns({"credit": folded("artist"), "heard": folded("song"), "band": _band(F.col("length"))})
     return lookup(keyed, hubs.select("credit", "hub").distinct(), ["credit"], "inner").drop("credit")
 

@@ -18,6 +18,7 @@ PLAY_PAGE = "NextSong"
 ATTRIBUTES = tuple(name for name in EVENT.names if name not in PLAY_KEY)
 TRACK_ATTRIBUTES = ("song", "artist", "length")
 USER_ATTRIBUTES = ("firstname", "lastname", "gender", "level")
+FACT_ATTRIBUTES = (*TRACK_ATTRIBUTES, "level", "location", "useragent")
 
 # Of differing deliveries of a play, the first by these columns counts.
 _DELIVERY_ORDER = (*ATTRIBUTES, "file_date")

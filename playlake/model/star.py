@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlake.model.plays import (
     TRACK_ATTRIBUTES,
@@ -72,3 +73,11 @@ class Star:
     def identified_plays(self, *attributes: str) -> DataFrame:
         """Like `plays`, with the track as the client named it and the fact's song_id and artist_id."""
         return match_tracks(self.plays(*TRACK_ATTRIBUTES, *attributes), self.measured_tracks)
+
+    def demand(self, *per: str) -> DataFrame:
+        """The `plays` of each track as clients named it, overall or `per` further columns, with its catalog ids.
+
+        Counting before the match sends a hit to the join once rather than with every play.
+        """
+        counts = self.plays(*TRACK_ATTRIBUTES).groupBy(*per, *TRACK_ATTRIBUTES).agg(F.count("*").alias("plays"))
+        return match_tracks(counts, self.measured_tracks)

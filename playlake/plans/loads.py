@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.instants import MONTH, instant, month_parts
 from playlake.functions.keys import present
-from playlake.model.plays import distinct_plays, with_fact_columns
+from playlake.model.plays import FACT_ATTRIBUTES, distinct_plays, with_fact_columns
 from playlake.model.songs import match_tracks, song_dimension
 from playlake.model.specs import RECENCY, SONGPLAYS
 from playlake.operators.joins import broadcast_if_small
@@ -32,20 +32,17 @@ class MonthGrowth(NamedTuple):
     stored_plays: int
 
 
-def append_plays(fact: ParquetTable, plays: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Add to a traced fact the plays it lacks, each in its own month, and return the added rows.
-
-    Stored plays never change. After a stop, the same call adds just what is still missing.
-    """
-    added = checkpoint(with_fact_columns(unseen_rows(fact, plays), tracks))
-    fact.append(added)
-    return added
+def missing_plays(fact: ParquetTable, plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The rows that a traced fact lacks for `plays`. Appending just these makes a load safe to repeat."""
+    return with_fact_columns(unseen_rows(fact, plays), tracks).select(*fact.spec.schema.names)
 
 
 def load_day(fact: ParquetTable, events: DataFrame, tracks: DataFrame, day: date) -> list[MonthGrowth]:
-    """Load the log files of one day into a traced fact, and report the months that grew."""
+    """Add the new plays in one day's files to a traced fact, each in its own month. Stored plays never change."""
     fact.require_columns()
-    added = append_plays(fact, distinct_plays(events.where(F.col("file_date") == day)), tracks)
+    plays = distinct_plays(events.where(F.col("file_date") == day), FACT_ATTRIBUTES)
+    added = checkpoint(missing_plays(fact, plays, tracks))
+    fact.append(added)
     counts = added.groupBy(*MONTH).agg(F.count("*"), F.count("song_id")).collect()
     growth = {(year, month): added_counts for year, month, *added_counts in counts}
     sizes = fact.spec.rows_per_partition(fact.read(growth))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from playlake.functions.keys import all_of
-from playlake.model.plays import distinct_plays, is_play
+from playlake.model.plays import distinct_plays
 from playlake.model.specs import PLAY_KEY
-from playlake.operators.joins import without
+from playlake.operators.joins import prefiltered, without
 from playlake.plans.lake import Lake
 from playlake.sources.json_lines import is_faulty, parse_object
 from playlake.sources.quarantine import Quarantine, malformed_lines
@@ -44,8 +44,8 @@ def replay_quarantine(lake: Lake, events: DataFrame) -> Quarantine:
     with just the lines that still need a person's attention.
     """
     repaired = checkpoint(repair_lines(lake.quarantine.read()))
-    recovered = without(distinct_plays(repaired), events.where(is_play()), PLAY_KEY)
-    lake.table(RECOVERED_PLAYS).overwrite(recovered)
+    known = distinct_plays(prefiltered(events, repaired, PLAY_KEY), ())
+    lake.table(RECOVERED_PLAYS).overwrite(without(distinct_plays(repaired), known, PLAY_KEY))
     unrepairable = Quarantine(lake.spark, f"{lake.quarantine.path}_unrepairable")
     unrepairable.replace(malformed_lines(repaired))
     return unrepairable

@@ -72,7 +72,7 @@ def star_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     later = Star.from_archive(spark, data_dir, "song_updates", "log_increment")
     links = [
         orphan_counts("songplays_users", full.plays(), later.users, "user_id"),
-        orphan_counts("songplays_artists", full.identified_plays(), later.artists, "artist_id"),
+        orphan_counts("songplays_artists", full.demand(), later.artists, "artist_id", weight="plays"),
         orphan_counts("songs_artists", full.songs, later.artists, "artist_id"),
     ]
     return reduce(DataFrame.unionByName, links)

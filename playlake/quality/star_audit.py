@@ -30,9 +30,14 @@ def record_conflicts(records: DataFrame) -> DataFrame:
     )
 
 
-def orphan_counts(link: str, referring: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """One row: how many rows refer to `dimension` by `key`, and how many rows and keys find nothing."""
-    uses = referring.where(present(key)).groupBy(key).count()
+def orphan_counts(
+    link: str, referring: DataFrame, dimension: DataFrame, key: str, weight: str | None = None
+) -> DataFrame:
+    """One row: how many rows refer to `dimension` by `key`, and how many rows and keys find nothing.
+
+    If the referring rows have already been counted, `weight` names the column with their number.
+    """
+    uses = referring.where(present(key)).groupBy(key).agg(F.sum(weight or F.lit(1)).alias("count"))
     orphan = F.isnull("found")
     return lookup(uses, dimension.select(key, F.lit(True).alias("found")), [key]).agg(
         F.lit(link).alias("link"),

@@ -35,7 +35,11 @@ LAKE_REPORTS = {
     "plays_by_level": (volumes.by_level, SONGPLAYS),
     "plays_by_weekday_hour": (volumes.by_hour_of_week, SONGPLAYS),
     "plays_rollup": (volumes.rollup_by_month_and_level, SONGPLAYS),
-    "plays_by_release_decade": (volumes.by_release_decade, SONGPLAYS, SONGS),
+    "plays_by_release_decade": (
+        lambda songplays, songs: volumes.by_release_decade(coverage.song_demand(songplays), songs),
+        SONGPLAYS,
+        SONGS,
+    ),
     "location_top_titles": (charts.top_titles_by_location, SONGPLAYS, SONGS),
     "monthly_top_artists": (charts.top_artists_by_month, SONGPLAYS, ARTISTS),
     "weekly_song_chart": (charts.top_songs_by_week, SONGPLAYS),
@@ -45,7 +49,7 @@ LAKE_REPORTS = {
     "user_listening_profile": (audience.profiles, SONGPLAYS),
     "approx_session_quantiles": (sessions.duration_quantiles, SONGPLAYS),
     "concurrent_sessions": (sessions.concurrency, SONGPLAYS),
-    "match_coverage": (coverage.match_rate, SONGPLAYS),
+    "match_coverage": (lambda songplays: coverage.match_rate(coverage.song_demand(songplays)), SONGPLAYS),
     "songplays_control_totals": (star_audit.control_totals, SONGPLAYS),
     "related_artists": (affinity.closest_artists, SONGPLAYS),
     "approx_twin_listeners": (affinity.twin_listeners, SONGPLAYS),

@@ -63,7 +63,7 @@ def plays_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each decade's catalog is played."""
     star = Star.from_archive(spark, data_dir)
-    return volumes.by_release_decade(star.identified_plays(), star.songs)
+    return volumes.by_release_decade(star.demand(), star.songs)
 
 
 def plays_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,10 +69,11 @@ def funnel(events: DataFrame) -> DataFrame:
         later = lookup(visits.where(step), reached[-1], ["user_id"], "inner").where(F.col("ts") > F.col("at"))
         reached.append(later.groupBy("user_id", "entered").agg(F.min("ts").alias("at")))
 
-    arrivals = reduce(DataFrame.unionByName, (rows.withColumn("step", F.lit(name)) for name, rows in zip(steps, reached)))
+    arrivals = [rows.withColumn("step", F.lit(name)) for name, rows in zip(steps, reached)]
     hours = F.when(F.col("step") == "played_paid", (F.col("at") - F.col("entered")) / HOUR_MS)
     return (
-        arrivals.withColumns(month_parts(F.timestamp_millis("entered")))
+        reduce(DataFrame.unionByName, arrivals)
+        .withColumns(month_parts(F.timestamp_millis("entered")))
         .groupBy(*MONTH)
         .agg(*(F.count_if(F.col("step") == name).alias(name) for name in steps), F.avg(hours).alias("mean_hours"))
     )

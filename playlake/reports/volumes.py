@@ -62,17 +62,20 @@ def rollup_by_month_and_level(songplays: DataFrame) -> DataFrame:
     )
 
 
-def by_release_decade(songplays: DataFrame, songs: DataFrame) -> DataFrame:
-    """How much of each decade's catalog is played, and for how many seconds of catalog duration."""
-    demand = songplays.groupBy("song_id").count()
+def by_release_decade(demand: DataFrame, songs: DataFrame) -> DataFrame:
+    """How much of each decade's catalog is played, and for how many seconds of catalog duration.
+
+    `demand` holds counts of `plays` with their `song_id`.
+    """
+    per_song = demand.groupBy("song_id").agg(F.sum("plays").alias("plays"))
     decade = F.col("year") - F.pmod("year", F.lit(10))
     return (
-        lookup(songs, demand, ["song_id"])
+        lookup(songs, per_song, ["song_id"])
         .groupBy(decade.alias("decade"))
         .agg(
             F.count("*").alias("songs"),
-            F.count("count").alias("played_songs"),
-            F.zeroifnull(F.sum("count")).alias("plays"),
-            F.zeroifnull(F.sum(F.col("count") * F.col("duration"))).alias("seconds"),
+            F.count("plays").alias("played_songs"),
+            F.zeroifnull(F.sum("plays")).alias("plays"),
+            F.zeroifnull(F.sum(F.col("plays") * F.col("duration"))).alias("seconds"),
         )
     )

@@ -42,11 +42,11 @@ def parse_events(lines: DataFrame, *keep: str) -> DataFrame:
     no_fields = [F.lit(None).alias(name) for name in EVENT_JSON.names]
     malformed = F.array(F.struct(*no_fields, F.col("line").alias(_FAULT)))
 
-    def judged(objects: Column) -> Column:
+    def all_or_nothing(objects: Column) -> Column:
         return F.when(F.exists(objects, is_faulty), malformed).otherwise(objects)
 
     # Passing the objects through a lambda names them, so the line is parsed once and not per use.
-    events = F.flatten(F.transform(F.array(_objects(EVENT_JSON)), judged))
+    events = F.flatten(F.transform(F.array(_objects(EVENT_JSON)), all_or_nothing))
     return _non_blank(lines).select(F.inline(events), *keep).toDF(*EVENT.names, "corrupt_record", *keep)
 
 

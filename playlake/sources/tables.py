@@ -74,8 +74,7 @@ class ParquetTable:
 
         With `partitions`, other folders are neither listed nor read.
         """
-        names = [""] if partitions is None else sorted(map(self.spec.folder, partitions))
-        paths = [path for name in names if files.exists(self.spark, path := files.child(self.path, name))]
+        paths = self._existing_folders(partitions)
         if not paths:
             return literal_rows(self.spark, [], self.spec.schema)
         stored = self.spark.read.schema(self.spec.schema).option("basePath", self.path).parquet(*paths)
@@ -84,7 +83,7 @@ class ParquetTable:
     def as_stored(self) -> "ParquetTable":
         """This table with the further columns that any of its files has, so that a rewrite keeps them."""
         declared = {name.lower() for name in self.spec.schema.names}
-        further = [field for field in self._file_schema(every_file=True) if field.name.lower() not in declared]
+        further = [field for field in self._file_schema(None, every_file=True) if field.name.lower() not in declared]
         return replace(self, spec=replace(self.spec, schema=StructType([*self.spec.schema, *further])))
 
     def require_columns(self) -> None:
@@ -94,7 +93,8 @@ class ParquetTable:
         would be lost in a rewrite. One file is taken to speak for all.
         """
         self.recover()
-        declared, stored = set(self.spec.schema.names), set(self._file_schema(every_file=False).names)
+        one_partition = list(self.partitions())[:1] or None
+        declared, stored = set(self.spec.schema.names), set(self._file_schema(one_partition, every_file=False).names)
         if stored and stored != declared:
             lacking, further = sorted(declared - stored), sorted(stored - declared)
             raise TableError(f"{self.path} does not suit this job: it lacks {lacking} and has in addition {further}")
@@ -143,18 +143,18 @@ class ParquetTable:
         The rows are first written beside the table and compared with the counts in `expect`. A stop
         before that leaves the table as it was; after it, `recover` completes the change.
         """
-        self.recover()
+        previous_label = self.recover()
         rows.select(*self.spec.schema.names).write.mode("overwrite").parquet(self._pending("rows"))
         counts = self.spec.rows_per_partition(self._pending_rows())
         if expect is not None and counts != dict(expect):
             raise TableError(f"{self.spec.name}: expected rows {dict(expect)}, prepared {counts}")
         sizes = [[partition, counts.get(partition, 0)] for partition in {*partitions, *counts}]
-        intent = {"id": uuid.uuid4().hex, "label": label, "sizes": sizes}
+        intent = {"id": uuid.uuid4().hex, "label": label or previous_label, "sizes": sizes}
         files.write_note(self.spark, self._pending("intent.json"), json.dumps(intent))
         self.recover()
 
     def recover(self) -> str | None:
-        """Complete an interrupted `rewrite`, and return the label of the latest one.
+        """Complete an interrupted `rewrite`, and return the latest label that one was given.
 
         Jobs that change the table call this before they read it.
         """
@@ -170,10 +170,16 @@ class ParquetTable:
     def files_needed(self, row_count: int) -> int:
         return math.ceil(row_count / self.rows_per_file)
 
-    def _file_schema(self, every_file: bool) -> StructType:
-        if not self.read().inputFiles():
+    def _existing_folders(self, partitions: Collection[Partition] | None) -> list[str]:
+        names = [""] if partitions is None else sorted(map(self.spec.folder, partitions))
+        paths = [files.child(self.path, name) for name in names]
+        return [path for path in paths if files.exists(self.spark, path)]
+
+    def _file_schema(self, partitions: Collection[Partition] | None, every_file: bool) -> StructType:
+        if not self.read(partitions).inputFiles():
             return StructType()
-        return self.spark.read.parquet(self.path, mergeSchema=every_file).schema
+        reader = self.spark.read.options(basePath=self.path, mergeSchema=every_file)
+        return reader.parquet(*self._existing_folders(partitions)).schema
 
     def _publish(self, sizes: Mapping[Partition, int]) -> None:
         file_counts = {partition: self.files_needed(count) for partition, count in sizes.items() if count}

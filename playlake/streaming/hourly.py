@@ -8,10 +8,9 @@ from playlake.functions.instants import HOUR_MS, MONTH, month_parts, period_star
 from playlake.model.plays import play_deliveries
 from playlake.model.specs import PLAY_KEY
 from playlake.plans.lake import Lake
-from playlake.plans.upserts import exchange_rows
 from playlake.sources.schemas import DELIVERED_EVENT, INT, LONG, TIMESTAMP, columns
 from playlake.sources.scratch import checkpoint
-from playlake.sources.tables import TableSpec
+from playlake.sources.tables import ParquetTable, TableSpec
 from playlake.streaming.runner import start
 
 LATENESS_DAYS = 3
@@ -43,19 +42,21 @@ def count_hours(events: DataFrame, lake: Lake, *, every: str | None = None) -> S
         F.struct(F.struct(*PLAY_KEY).alias("play"), F.lit(None).alias("listener")),
         F.struct(F.lit(None).alias("play"), F.col("user_id").alias("listener")),
     )
-    counts = (
+    # Unlike `dropDuplicates`, an aggregation folds a flood of copies before the shuffle. The current
+    # time is fixed per batch, also on a replay, so it tells the sightings that no earlier batch had.
+    is_new = F.min("batch_time") == F.max("batch_time")
+    sighted = (
         timely.select(period_start("start_time", HOUR_MS).alias("hour_start"), F.inline(sightings))
+        .withColumn("batch_time", F.current_timestamp())
         .withWatermark("hour_start", f"{LATENESS_DAYS + 1} days")
-        .dropDuplicates()
-        .groupBy("hour_start")
-        .agg(F.count("play").alias("plays"), F.count("listener").alias("listeners"))
+        .groupBy("hour_start", "play", "listener")
+        .agg(is_new.alias("is_new"))
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(batch.withColumns(month_parts("hour_start")))
-        exchange_rows(lake.table(HOURLY_PLAYS), leaving=changed, arriving=changed)
+        _add_sightings(lake.table(HOURLY_PLAYS), batch.where("is_new"), f"batch {batch_id}")
 
-    return start(counts.writeStream.outputMode("update").foreachBatch(store), lake.root, HOURLY_PLAYS.name, every)
+    return start(sighted.writeStream.outputMode("update").foreachBatch(store), lake.root, HOURLY_PLAYS.name, every)
 
 
 def set_untimely_aside(events: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:
@@ -63,3 +64,13 @@ def set_untimely_aside(events: DataFrame, lake: Lake, *, every: str | None = Non
     untimely = play_deliveries(events).where(~is_timely()).select(*UNTIMELY_PLAYS.schema.names)
     writer = untimely.writeStream.format("parquet").option("path", lake.table(UNTIMELY_PLAYS).path)
     return start(writer, lake.root, UNTIMELY_PLAYS.name, every)
+
+
+def _add_sightings(hours: ParquetTable, sightings: DataFrame, label: str) -> None:
+    """Raise the stored counts. The `label` is committed with them, so a replayed batch is not added twice."""
+    counts = sightings.groupBy("hour_start").agg(F.count("play").alias("plays"), F.count("listener").alias("listeners"))
+    gained = checkpoint(counts.withColumns(month_parts("hour_start")))
+    months = hours.spec.rows_per_partition(gained)
+    if hours.recover() != label and months:
+        totals = hours.read(months).unionByName(gained).groupBy("hour_start", *MONTH)
+        hours.rewrite(months, totals.agg(*(F.sum(name).alias(name) for name in ("plays", "listeners"))), label=label)

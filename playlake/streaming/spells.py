@@ -82,12 +82,16 @@ def join_spells(spells: DataFrame) -> DataFrame:
 
 
 def _near(spells: DataFrame, plays: DataFrame) -> DataFrame:
-    """The spells that come within a pause of the time in which their user has new plays."""
+    """The spells that come within a pause of the time in which their user has new plays.
+
+    That time is taken per month, or one play from a wrong clock would touch a user's whole history.
+    """
     start_ms = F.unix_millis("start_time")
-    spans = plays.groupBy("user_id").agg(F.min(start_ms).alias("since"), F.max(start_ms).alias("until"))
+    spans = plays.groupBy("user_id", *MONTH).agg(F.min(start_ms).alias("since"), F.max(start_ms).alias("until"))
     return (
-        lookup(spells, spans, ["user_id"], "inner")
+        lookup(spells, spans.drop(*MONTH), ["user_id"], "inner")
         .where(F.unix_millis("last_start") >= F.col("since") - PAUSE_MS)
         .where(F.unix_millis("first_start") <= F.col("until") + PAUSE_MS)
         .select(*spells.columns)
+        .distinct()
     )

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.functions.keys import present
-from playlake.model.plays import distinct_plays, latest_user_rows, play_deliveries, user_rows
+from playlake.model.plays import FACT_ATTRIBUTES, distinct_plays, latest_user_rows, play_deliveries, user_rows
 from playlake.model.specs import TRACED_SONGPLAYS, TRACED_USERS
 from playlake.plans.lake import Lake
-from playlake.plans.loads import append_plays
+from playlake.plans.loads import missing_plays
 from playlake.streaming.runner import start
 
 
@@ -27,7 +27,7 @@ def maintain_songplays(
     tracks = lake.tracks() if tracks is None else tracks
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        append_plays(fact, distinct_plays(batch, earliest_file_wins=True), tracks)
+        fact.append(missing_plays(fact, distinct_plays(batch, FACT_ATTRIBUTES, earliest_file_wins=True), tracks))
 
     return start(events.writeStream.foreachBatch(load), lake.root, TRACED_SONGPLAYS.name, every)
 

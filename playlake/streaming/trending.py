@@ -1,29 +1,33 @@
-"""The songs with most listeners over a sliding day."""
+"""The songs with most listeners over a sliding day.
 
-from pyspark.sql import Column, DataFrame
+Time is cut into slots, numbered from the epoch. A window is a run of slots, and is numbered by its first.
+"""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.functions.instants import DAY_MS, HOUR_MS, MONTH, month_parts, period_start
+from playlake.functions.instants import HOUR_MS, MONTH, month_of, month_parts, period_index
 from playlake.functions.keys import present
 from playlake.model.plays import play_deliveries
 from playlake.model.songs import match_tracks
-from playlake.operators.joins import lookup
 from playlake.operators.ranking import top_per_key
 from playlake.plans.lake import Lake
+from playlake.reports.charts import CHART_SIZE
 from playlake.sources.schemas import INT, LONG, TEXT, TIMESTAMP, columns
 from playlake.sources.scratch import checkpoint
 from playlake.sources.tables import Partition, TableSpec
 from playlake.streaming.runner import start
 
-WINDOW_MS = DAY_MS
-SLIDE_MS = 6 * HOUR_MS
-CHART_SIZE = 10
+SLOT_MS = 6 * HOUR_MS
+SLOTS_PER_WINDOW = 4
 
-# Who heard what in each slide-long slot. Only distinct listeners are counted, so repeats do no harm.
+# Who heard what in each slot. Only distinct listeners are counted, so a replayed batch does no harm.
 HEARINGS = TableSpec(
     "trending_hearings",
-    columns(slot=TIMESTAMP, song_id=TEXT, user_id=INT, year=INT, month=INT),
+    columns(slot=LONG, song_id=TEXT, user_id=INT, year=INT, month=INT),
     partition_by=MONTH,
 )
 TRENDING = TableSpec(
@@ -51,39 +55,51 @@ def maintain_trending(
 
 
 def add_hearings(lake: Lake, plays: DataFrame) -> None:
-    """Record matched plays, recount their songs in their windows, and update those charts.
-
-    Counts only ever grow, so a song that is neither on a chart nor among `plays` cannot enter it.
-    """
+    """Record matched plays, and draw up anew the charts of the windows they fall in."""
     hearings, chart = lake.table(HEARINGS), lake.table(TRENDING)
-    heard = checkpoint(plays.select(period_start("start_time", SLIDE_MS).alias("slot"), "song_id", "user_id").distinct())
-    hearings.append(heard.withColumns(month_parts("slot")))
-
-    entry = ["window_start", "song_id"]
-    reach_ms = WINDOW_MS - SLIDE_MS
-    nearby = _per_window(hearings.read(_months(heard, -reach_ms, reach_ms)))
-    recounted = (
-        lookup(nearby, _per_window(heard).select(*entry).distinct(), entry, "semi")
-        .groupBy(*entry)
-        .agg(F.count_distinct("user_id").alias("listeners"))
+    slotted = plays.withColumn("slot", period_index("start_time", SLOT_MS))
+    heard = checkpoint(slotted.select(*HEARINGS.schema.names).distinct())
+    # There are four slots a day, however many rows arrive.
+    slots = [slot for (slot,) in heard.select("slot").distinct().collect()]
+    if not slots:
+        return
+    hearings.append(heard)
+
+    windows = {slot - step for slot in slots for step in range(SLOTS_PER_WINDOW)}
+    covered = {window + step for window in windows for step in range(SLOTS_PER_WINDOW)}
+    counts = _listeners_per_window(hearings.read(_months(covered)).where(_among("slot", covered)))
+    order = [F.desc("listeners"), "song_id"]
+    redrawn = (
+        top_per_key(counts.where(_among("window", windows)), ["window"], order, CHART_SIZE, "chart_rank")
+        .withColumn("window_start", F.timestamp_millis(F.col("window") * SLOT_MS))
+        .withColumns(month_parts("window_start"))
     )
     chart.recover()
-    months = _months(heard, -reach_ms, 0)
-    contenders = chart.read(months).select(*recounted.columns).unionByName(recounted)
-    scores = contenders.groupBy(*entry).agg(F.max("listeners").alias("listeners"))
-    ranked = top_per_key(scores, ["window_start"], [F.desc("listeners"), "song_id"], CHART_SIZE, "chart_rank")
-    chart.rewrite(months, ranked.withColumns(month_parts("window_start")))
+    stored = chart.read(_months(windows)).withColumn("window", period_index("window_start", SLOT_MS))
+    chart.rewrite(_months(windows), stored.where(~_among("window", windows)).unionByName(redrawn))
 
 
-def _shifted_slots(*offsets_ms: int) -> Column:
-    return F.explode(F.array(*(F.timestamp_millis(F.unix_millis("slot") + offset) for offset in offsets_ms)))
+def _listeners_per_window(hearings: DataFrame) -> DataFrame:
+    """The distinct `listeners` per `window` and song.
+
+    A hearing counts in those of its windows that its listener's previous hearing of the song does not
+    reach. So each hearing is shuffled once, where a distinct count would shuffle it for every window.
+    """
+    slot = F.col("slot")
+    gap = slot - F.lag(slot).over(Window.partitionBy("user_id", "song_id").orderBy(slot))
+    return (
+        hearings.withColumn("reach", F.least(gap, F.lit(SLOTS_PER_WINDOW)))
+        .where(F.col("reach") > 0)
+        .select("song_id", F.explode(F.sequence(slot - F.col("reach") + 1, slot)).alias("window"))
+        .groupBy("window", "song_id")
+        .agg(F.count("*").alias("listeners"))
+    )
 
 
-def _per_window(hearings: DataFrame) -> DataFrame:
-    return hearings.withColumn("window_start", _shifted_slots(*range(0, -WINDOW_MS, -SLIDE_MS)))
+def _among(name: str, slots: Collection[int]) -> Column:
+    # `isin` would cost a call into the JVM for each of thousands of values.
+    return F.expr(f"`{name}` IN ({', '.join(map(str, slots))})")
 
 
-def _months(hearings: DataFrame, *offsets_ms: int) -> set[Partition]:
-    """The months that the slots fall in when shifted by each of the offsets."""
-    moments = hearings.select(_shifted_slots(*offsets_ms).alias("moment"))
-    return set(HEARINGS.rows_per_partition(moments.withColumns(month_parts("moment"))))
+def _months(slots: Collection[int]) -> set[Partition]:
+    return {month_of(slot * SLOT_MS) for slot in slots}

@@ -128,7 +128,8 @@ def test_upgrades_are_calibrated_and_rank_better_than_offer_views(spark, large_a
 
 
 def test_the_forecast_beats_last_months_mean(spark, large_archive):
-    counts = dict(select(large_archive, "SELECT date_trunc('hour', start_time), count(*) FROM ${clean_plays} GROUP BY 1"))
+    per_hour = "SELECT date_trunc('hour', start_time), count(*) FROM ${clean_plays} GROUP BY ALL"
+    counts = dict(select(large_archive, per_hour))
     forecast = dict(tuples(queries.forecast_hourly_plays(spark, large_archive)))
     assert list(forecast) == list(range(CUTOFF, ms("2027-01-01"), HOUR_MS))
     actual = np.array([counts.get(hour, 0) for hour in forecast])
@@ -192,9 +193,10 @@ def test_flow_scores_solve_the_chain_of_transitions(spark, awkward_archive):
 
 @pytest.mark.parametrize("query", PREDICTIONS)
 def test_events_from_the_cutoff_on_do_not_affect_a_prediction(spark, awkward_archive, tmp_path, query):
-    records, events = (pq.read_table(Path(awkward_archive, f"{name}.parquet")) for name in ("song_records", "log_events"))
-    earlier = [row for row in events.to_pylist() if (row["ts"] or 0) < CUTOFF]
-    blind = write_archive(tmp_path, song_records=records.to_pylist(), log_events=earlier)
+    tables = (Path(awkward_archive, f"{name}.parquet") for name in ("song_records", "log_events"))
+    records, events = (pq.read_table(path).to_pylist() for path in tables)
+    earlier = [row for row in events if (row["ts"] or 0) < CUTOFF]
+    blind = write_archive(tmp_path, song_records=records, log_events=earlier)
     expected = tuples(query(spark, blind))
     assert expected
     assert_same_rows(tuples(query(spark, awkward_archive)), expected)

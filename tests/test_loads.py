@@ -98,6 +98,7 @@ def test_a_rematch_fills_gaps_and_keeps_earlier_matches(spark, traced_fact):
     tracks = tracks_frame(spark, record(song_id="S0"), record(song_id="S2", title="Undertow"))
 
     assert tuples(rematch(fact, tracks).select("song_id")) == [("S2",)]
-    assert tuples(fact.read().select("song", "song_id")) == [("Harbour Lights", "S1"), ("Hum", None), ("Undertow", "S2")]
+    expected = [("Harbour Lights", "S1"), ("Hum", None), ("Undertow", "S2")]
+    assert tuples(fact.read().select("song", "song_id")) == expected
     assert august_files(fact) == august
     assert rematch(fact, tracks).count() == 0

@@ -88,9 +88,9 @@ def test_repeats_order_and_partitioning_change_nothing(spark, awkward_archive, t
 
 def test_null_counts_as_a_key_value(spark):
     rows = frame(spark, [(1, 1), (1, 2), (None, 3), (None, 4)], "a int, b int")
-    report = key_report({"a": (rows, ["a"]), "ab": (rows, ["a", "b"]), "b": (rows, ["b"]), "no": (rows.limit(0), ["b"])})
+    tables = {"a": (rows, ["a"]), "ab": (rows, ["a", "b"]), "b": (rows, ["b"]), "no": (rows.limit(0), ["b"])}
     expected = [("a", 4, 2, 2, "FAIL"), ("ab", 4, 0, 2, "FAIL"), ("b", 4, 0, 0, "PASS"), ("no", 0, 0, 0, "FAIL")]
-    assert tuples(report) == expected
+    assert tuples(key_report(tables)) == expected
 
 
 def test_the_gate_names_the_first_failing_table_and_all_its_problems(spark):

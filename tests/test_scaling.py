@@ -55,7 +55,9 @@ def test_narrow_plays_read_only_the_key(spark, sample_archive, final_plan):
     assert set(re.findall(r"(\w+)#", scanned[1])) == expected
 
 
-@pytest.mark.parametrize("name", ["song_transitions", "song_skip_rates", "monthly_level_changes", "concurrent_sessions"])
+@pytest.mark.parametrize(
+    "name", ["song_transitions", "song_skip_rates", "monthly_level_changes", "concurrent_sessions"]
+)
 def test_both_halves_of_a_timeline_share_one_shuffle(spark, sample_archive, final_plan, name):
     plan = final_plan(QUERIES[name](spark, sample_archive))
     assert sum("_slice" in shuffle for shuffle in shuffles(plan)) == 1

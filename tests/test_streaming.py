@@ -22,7 +22,7 @@ from playlake.streaming.trending import TRENDING, maintain_trending
 from tests.archives import CUT_OFF_LINE
 from tests.comparing import tuples
 from tests.faults import crash_at
-from tests.rows import arrow_table, event, event_json, ms, record, tracks_frame, write_lines
+from tests.rows import arrow_table, data_files, event, event_json, ms, record, tracks_frame, write_lines
 
 NOON = ms("2026-09-14T12:00")
 
@@ -88,6 +88,24 @@ def test_hours_accept_three_days_of_lateness_and_ignore_wrong_clocks(lake, deliv
     assert lake.table(UNTIMELY_PLAYS).read().count() == 3
 
 
+@pytest.mark.parametrize("step", [(files, "write_note"), (ParquetTable, "_publish")])
+def test_a_replayed_batch_raises_the_hourly_counts_once(lake, deliver, step):
+    await_all(count_hours(deliver(event(ts=NOON)), lake))
+    events = deliver(event(ts=NOON), event(ts=NOON + 1), *[event(ts=NOON, userid="13")] * 3)
+    with crash_at(*step):
+        await_all(count_hours(events, lake))
+    await_all(count_hours(events, lake))
+    await_all(count_hours(deliver(event(ts=NOON + 1)), lake))
+    assert tuples(lake.table(HOURLY_PLAYS).read().drop("year", "month")) == [(NOON, 3, 2)]
+
+
+def test_a_wrong_clock_does_not_rewrite_the_spells_in_between(lake, deliver):
+    await_all(maintain_spells(deliver(event(ts=ms("2026-08-03"))), lake))
+    august = data_files(lake.table(SPELLS).path)
+    await_all(maintain_spells(deliver(event(ts=ms("2004-01-01")), event(ts=NOON)), lake))
+    assert august < data_files(lake.table(SPELLS).path)
+
+
 @pytest.mark.parametrize("step", [(files, "write_note"), (ParquetTable, "_publish"), (ParquetTable, "append")])
 def test_a_late_play_joins_two_spells_exactly_once(lake, deliver, step):
     def at(minutes: int, extra_ms: int = 0) -> int:
