@@ -7,11 +7,14 @@ from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playlake.model.specs import STAR
+from playlake.functions.keys import integer_id
+from playlake.model.specs import SONGPLAYS, STAR, USERS
 from playlake.plans.build import build_lake
 from playlake.plans.compaction import compact
 from playlake.plans.daily import load_raw_day
+from playlake.plans.erasure import erase_users
 from playlake.plans.lake import Lake
 from playlake.plans.repair import RECOVERED_PLAYS, replay_quarantine
 from playlake.quality.gate import QualityGateError
@@ -31,6 +34,7 @@ _PLACES = {
     "raw": "the raw zone, with song_data/ and log_data/",
     "lake": "the root of the curated tables",
     "archive": "the folder of archived deliveries in Parquet",
+    "accounts": "text files with one user id per line",
     "save_to": "a new folder for the whole result as Parquet; without it, the first rows are shown",
 }
 
@@ -76,6 +80,13 @@ def _compact(spark: SparkSession, options: Options) -> None:
         compact(Lake(spark, options.lake).existing(spec))
 
 
+def _erase(spark: SparkSession, options: Options) -> None:
+    """Remove accounts from the users and the play fact."""
+    lake = Lake(spark, options.lake)
+    accounts = spark.read.text(options.accounts).select(integer_id(F.col("value")).alias("user_id"))
+    erase_users(accounts, lake.existing(SONGPLAYS), lake.existing(USERS))
+
+
 def _replay_quarantine(spark: SparkSession, options: Options) -> None:
     """Recover plays from quarantined lines whose only fault is a number in quotes."""
     lake = Lake(spark, options.lake)
@@ -87,6 +98,8 @@ def _replay_quarantine(spark: SparkSession, options: Options) -> None:
 
 def _register(spark: SparkSession, options: Options) -> None:
     """Register the tables in the session's metastore, or refresh them after a load."""
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("no metastore is configured, so the tables are registered only until this command ends")
     lake = Lake(spark, options.lake)
     database = lake.database(options.database)
     for table in map(lake.existing, STAR):
@@ -157,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; by default catch up once")
     command("compact", _compact, "lake")
+    command("erase", _erase, "lake", "accounts")
     command("replay-quarantine", _replay_quarantine, "raw", "lake")
     command("register", _register, "lake").add_argument("database")
     command("sql", _sql, "lake", "save_to").add_argument("statement")

@@ -19,19 +19,20 @@ from playlake.functions.keys import all_of, present
 
 Hint = Callable[[DataFrame], DataFrame]
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+# The session setting that limits the uncompressed size of a broadcast, and its default.
+BROADCAST_LIMIT = "spark.playlake.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # What a value takes in a row apart from its text: its slot, its null bit and padding.
 _BYTES_PER_VALUE = 16
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Whether `rows`, which have no nested columns, take at most `max_bytes` uncompressed.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows`, which have no nested columns, are within the `BROADCAST_LIMIT`.
 
-    This reads them, so they should be stored or checkpointed. Never true if the session forbids broadcasts.
+    This reads them, so they should be stored or checkpointed.
     """
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
+    max_bytes = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
     row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_bytes

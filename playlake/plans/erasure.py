@@ -3,6 +3,7 @@
 The raw zone is not changed, so a later full build brings an account back unless it is erased there too.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from playlake.operators.joins import broadcast_if_small, lookup
 from playlake.sources.scratch import checkpoint
 from playlake.sources.tables import ParquetTable
 
+log = logging.getLogger(__name__)
+
 
 def dormant_users(songplays: DataFrame, since: date) -> DataFrame:
     """The `user_id` of everyone whose latest play started before `since`."""
@@ -30,3 +33,4 @@ def erase_users(accounts: DataFrame, *tables: ParquetTable) -> None:
         touched = stored.spec.rows_per_partition(lookup(stored.read(), accounts, ["user_id"], "semi"))
         if touched:
             stored.rewrite(touched, lookup(stored.read(touched), accounts, ["user_id"], "anti"))
+        log.info("erased %d rows from %s", sum(touched.values()), table.spec.name)

@@ -16,7 +16,7 @@ from playlake.operators.joins import without
 from playlake.plans.erasure import dormant_users, erase_users
 from playlake.plans.lake import partition_sizes, size_changes
 from playlake.plans.loads import LOAD_REPORT, apply_songs, apply_users, load_day, merge_plays, one_row_per_id, rematch
-from playlake.plans.upserts import UNCHANGED, UPDATED, with_change_type
+from playlake.plans.upserts import MOVED, UNCHANGED, UPDATED, with_change_type
 from playlake.sources.archive import delivery_days, read_archive
 from playlake.sources.literals import literal_rows
 from playlake.sources.scratch import checkpoint, new_folder
@@ -72,7 +72,8 @@ def merge_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, merge the later log into it by play id, and mark each row's change."""
     star = Star.from_archive(spark, data_dir)
     fact = scratch_table(SONGPLAYS, one_row_per_id(star.songplays))
-    return with_change_type(fact, merge_plays(fact, _later_songplays(spark, data_dir, star.measured_tracks)))
+    changes = merge_plays(fact, _later_songplays(spark, data_dir, star.measured_tracks))
+    return with_change_type(fact, changes).replace(MOVED, UPDATED, subset="change_type")
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:

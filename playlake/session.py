@@ -17,6 +17,7 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Compared with the measured size of a join side, never with an estimate.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Streaming state spills to disk instead of filling the heap.

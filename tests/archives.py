@@ -50,6 +50,9 @@ def write_awkward_archive(folder: Path, seed: int) -> str:
     events = _log(chance, catalog + updates + sound * 6, 1500, ["2026-09-01", "2026-10-01", "2026-11-02", "2026-12-01"])
     later = _log(chance, catalog + updates, 150, ["2026-12-01", "2027-01-01"]) + chance.sample(events, 80)
     increment = [{**_resent(chance, row), "file_date": date(2027, 1, chance.randint(1, 2))} for row in later]
+    # Null parts are left out of an id, so these two plays share one across partitions.
+    events.append(event(userid="77", sessionid=None, ts=44))
+    increment.append(event(userid="77", sessionid=44, ts=None, file_date=date(2027, 1, 1)))
 
     starts = [ms("2026-11-29") + n * 200 * MINUTE_MS for n in range(30)]
     plays = [

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from playlake.operators.joins import BROADCAST_LIMIT
 from playlake.plans.lake import Lake
 from playlake.session import create_session
 from tests.archives import write_archive, write_awkward_archive, write_raw_zone
@@ -25,15 +26,30 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def unbroadcast_spark(spark):
+def without_broadcasts(spark):
     """A session in which nothing counts as small, so that every join takes the way it takes at scale."""
     session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     return session
 
 
+@pytest.fixture(scope="session")
+def unbroadcast_spark(spark):
+    return without_broadcasts(spark)
+
+
+@pytest.fixture(scope="session")
+def skew_sensitive_spark(spark):
+    """A session that takes a few kilobytes for a large partition."""
+    session = without_broadcasts(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    return session
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

@@ -3,7 +3,7 @@
 import pytest
 
 from playlake import cli
-from playlake.model.specs import ARTISTS, SONGPLAYS, SONGS, TRACED_SONGPLAYS
+from playlake.model.specs import ARTISTS, SONGPLAYS, SONGS, TRACED_SONGPLAYS, USERS
 from playlake.model.star import Star
 from playlake.plans.lake import Lake
 from playlake.plans.repair import RECOVERED_PLAYS
@@ -27,7 +27,7 @@ def stored_star(spark, awkward_archive):
     return lake
 
 
-def test_the_life_of_a_lake(spark, run, raw, lake, capsys):
+def test_the_life_of_a_lake(spark, run, raw, lake, tmp_path, capsys):
     zones, database = ("--raw", raw, "--lake", lake.root), unique_name("music")
     assert run("build", *zones, "--traced") == 0
     assert run("register", database, "--lake", lake.root) == 0
@@ -46,6 +46,11 @@ def test_the_life_of_a_lake(spark, run, raw, lake, capsys):
     assert run("replay-quarantine", *zones) == 0
     assert tuples(lake.table(RECOVERED_PLAYS).read().select("ts")) == [(77,)]
 
+    write_lines(tmp_path / "accounts.txt", "13", "")
+    assert run("erase", "--lake", lake.root, "--accounts", tmp_path / "accounts.txt") == 0
+    for spec in (SONGPLAYS, USERS):
+        assert tuples(lake.table(spec).read().select("user_id").distinct()) == [(12,)]
+
     titles = "SELECT title, count(*) AS n FROM songplays JOIN songs USING (song_id) WHERE month = 11 GROUP BY title"
     assert run("sql", titles, "--lake", lake.root) == 0
     assert "|Harbour Lights|  2|" in capsys.readouterr().out
@@ -60,6 +65,8 @@ def test_a_failed_check_is_named_and_gives_status_one(run, raw, lake, caplog):
 def test_a_wrong_root_is_not_taken_for_an_empty_lake(run, tmp_path, caplog):
     assert run("report", "plays_by_level", "--lake", tmp_path) == 1
     assert "build the lake first" in caplog.text
+    assert run("build", "--raw", tmp_path, "--lake", tmp_path / "lake") == 1
+    assert "song_data" in caplog.text
 
 
 def test_a_named_query_runs_on_an_archive(run, awkward_archive, capsys):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlake.model.star import Star
-from playlake.operators.joins import fits_broadcast, lookup
+from playlake.operators.joins import BROADCAST_LIMIT, fits_broadcast, lookup
 from playlake.parallel import side_by_side
 from playlake.registry import QUERIES
 from playlake.sources.scratch import checkpoint, scratch_root, stage
@@ -38,9 +38,11 @@ def test_a_catalog_that_does_not_fit_is_not_broadcast(unbroadcast_spark, sample_
     assert "Broadcast" not in final_plan(Star.from_archive(unbroadcast_spark, sample_archive).songplays)
 
 
-def test_the_broadcast_check_counts_bytes_rather_than_rows(spark):
-    rows = frame(spark, [(1, "é" * 1_000), (2, None)], "id int, text string")
-    assert fits_broadcast(rows, max_bytes=2_100) and not fits_broadcast(rows, max_bytes=2_000)
+@pytest.mark.parametrize(("limit", "fits"), [("2100", True), ("2000", False)])
+def test_the_broadcast_check_counts_bytes_rather_than_rows(spark, limit, fits):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, limit)
+    assert fits_broadcast(frame(session, [(1, "é" * 1_000), (2, None)], "id int, text string")) == fits
 
 
 @pytest.mark.parametrize("name", ["clean_plays", "dim_users", "dim_songs", "dim_artists"])
@@ -63,13 +65,8 @@ def test_both_halves_of_a_timeline_share_one_shuffle(spark, sample_archive, fina
     assert sum("_slice" in shuffle for shuffle in shuffles(plan)) == 1
 
 
-def test_a_hot_key_is_split_even_against_a_freshly_grouped_dimension(spark, final_plan):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+def test_a_hot_key_is_split_even_against_a_freshly_grouped_dimension(skew_sensitive_spark, final_plan):
+    session = skew_sensitive_spark
     rows = session.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
     dimension = session.range(60_000).groupBy(F.col("id").alias("key")).count()
     assert "skew=true" in final_plan(lookup(rows, dimension, ["key"]))
