@@ -29,6 +29,7 @@ def match_keys(title: Column | str, artist: Column | str, seconds: Column | str)
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of `conditions`; true if there are none."""
     return reduce(and_, conditions, F.lit(True))
 
 

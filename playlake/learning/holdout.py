@@ -14,6 +14,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Month:
+    """A calendar month in UTC, from `start_ms` up to but not including `end_ms`."""
+
     year: int
     month: int
 
@@ -34,6 +36,7 @@ class Month:
         return F.unix_millis(moment) < self.start_ms
 
     def contains(self, moment: str) -> Column:
+        """True where the timestamp column lies within this month."""
         return F.unix_millis(moment).between(self.start_ms, self.end_ms - 1)
 
 

@@ -38,6 +38,7 @@ def is_logged_in() -> Column:
 
 
 def is_play() -> Column:
+    """True for the log rows that report a play: well-formed song events of a logged-in user."""
     return is_well_formed() & is_play_page() & is_logged_in()
 
 
@@ -103,6 +104,7 @@ def traced_users(events: DataFrame) -> DataFrame:
 
 
 def user_dimension(events: DataFrame) -> DataFrame:
+    """One row per user who has played, a null id included, as of their latest play."""
     return traced_users(events).select(*USERS.schema.names)
 
 

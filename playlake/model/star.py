@@ -31,6 +31,7 @@ class Star:
     def from_archive(
         cls, spark: SparkSession, data_dir: str, records: str = "song_records", events: str = "log_events"
     ) -> "Star":
+        """The star over two named tables of the archive in `data_dir`."""
         return cls(read_archive(spark, data_dir, records), read_archive(spark, data_dir, events))
 
     @cached_property

@@ -57,6 +57,9 @@ def lookup(
     """Join `rows`, however skewed, to a dimension that has one or a few rows per key.
 
     `how` is 'left', 'inner', 'semi' or 'anti'. A null key finds nothing unless `nulls_match`.
+
+    Also pass `nulls_match` when the dimension is an aggregate of `rows` with no null keys. It spares
+    the null filter on one side, which would keep the two from sharing the work they have in common.
     """
     if not nulls_match:
         dimension = dimension.where(present(*keys))

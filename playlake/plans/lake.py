@@ -58,6 +58,7 @@ class Lake:
         return cls(spark, new_folder(spark, "lake"))
 
     def table(self, spec: TableSpec) -> ParquetTable:
+        """The table `spec` of this lake, whether or not it has been written yet."""
         return ParquetTable(self.spark, self.root, spec)
 
     def existing(self, spec: TableSpec) -> ParquetTable:

@@ -25,6 +25,7 @@ def unseen_rows(table: ParquetTable, rows: DataFrame) -> DataFrame:
 
 
 def differs(new: Column, old: Column) -> Column:
+    """The default rule of `upsert`: any changed value replaces the row. Nulls compare equal."""
     return ~new.eqNullSafe(old)
 
 

@@ -19,6 +19,8 @@ KeyedTables = Mapping[str, tuple[DataFrame, Sequence[str]]]
 
 @dataclass(frozen=True)
 class KeyCheck:
+    """One table's result. `duplicate_keys` is its rows minus its distinct keys."""
+
     table_name: str
     row_count: int
     duplicate_keys: int

@@ -121,7 +121,7 @@ def key_offenders(plays: DataFrame) -> DataFrame:
         "shared_songplay_id": F.isnotnull("count"),
     }
     found = F.array_compact(F.array(*(F.when(applies, problem) for problem, applies in problems.items())))
-    return lookup(identified, shared_ids, ["songplay_id"]).select(
+    return lookup(identified, shared_ids, ["songplay_id"], nulls_match=True).select(
         "userid", "sessionid", "iteminsession", "ts", F.explode(found).alias("problem"), "songplay_id"
     )
 

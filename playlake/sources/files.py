@@ -49,6 +49,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the content of a small file."""
     system, target = _locate(spark, path)
     stream = system.create(target, True)
     try:

@@ -18,10 +18,13 @@ def malformed_lines(events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Quarantine:
+    """The text files at any depth below `path`."""
+
     spark: SparkSession
     path: str
 
     def read(self) -> DataFrame:
+        """Every stored `line`; none if nothing was written."""
         if not files.exists(self.spark, self.path):
             return literal_rows(self.spark, [], columns(line=TEXT))
         return self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True).toDF("line")

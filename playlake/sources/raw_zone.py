@@ -30,9 +30,11 @@ class RawZone:
         return _with_origin(reader.text(child(self.root, feed)))
 
     def songs(self) -> DataFrame:
+        """Every catalog record, repeats included."""
         return parse_songs(self.lines(SONG_DATA))
 
     def events(self) -> DataFrame:
+        """Every event, and a row with `corrupt_record` for every malformed line."""
         return parse_events(self.lines(LOG_DATA))
 
     def events_of(self, day: date) -> DataFrame:
