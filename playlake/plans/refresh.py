@@ -1,6 +1,7 @@
 """Refreshing a registered table after a load, with a report of what SQL users now see."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlake.operators.joins import lookup
@@ -10,11 +11,12 @@ from playlake.sources.sql_catalog import Database
 from playlake.sources.tables import ParquetTable
 
 
-def refresh_and_count(database: Database, table: ParquetTable, *counts: Column) -> DataFrame:
-    """Refresh a partitioned table, and return each listed partition with its `state` and `counts`.
+def refresh_and_count(database: Database, table: ParquetTable, *awaited: str) -> DataFrame:
+    """Refresh a partitioned table, and return each listed partition with its `state` and `row_count`.
 
-    The state is 'added', 'kept' or 'missing'. The counts are taken by table name after the refresh,
-    so they may use new columns; a missing partition counts zero.
+    The state is 'added', 'kept' or 'missing'. For each `awaited` column, `rows_with_<column>` tells how
+    many rows have a value in it. Counts are taken by table name after the refresh, and are zero for a
+    missing partition and for a column that no file has brought yet.
     """
     spec, spark = table.spec, table.spark
     found = database.refresh(table)
@@ -24,6 +26,8 @@ def refresh_and_count(database: Database, table: ParquetTable, *counts: Column)
         [(*partition, state) for state, partitions in states.items() for partition in partitions],
         columns(StructType([spec.schema[name] for name in spec.partition_by]), state=TEXT),
     )
-    readable = spark.table(database.qualified(spec.name)).groupBy(*spec.partition_by).agg(*counts)
-    count_names = readable.columns[len(spec.partition_by) :]
-    return lookup(listing, readable, spec.partition_by, nulls_match=True).fillna(0, count_names)
+    readable = spark.table(database.qualified(spec.name))
+    readable = readable.withColumns({name: F.lit(None) for name in awaited if name not in readable.columns})
+    counts = {"row_count": F.count("*"), **{f"rows_with_{name}": F.count(name) for name in awaited}}
+    counted = readable.groupBy(*spec.partition_by).agg(*(count.alias(name) for name, count in counts.items()))
+    return lookup(listing, counted, spec.partition_by, nulls_match=True).fillna(0, list(counts))
