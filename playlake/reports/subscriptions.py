@@ -11,7 +11,7 @@ from playlake.model.specs import PLAY_KEY
 from playlake.operators.joins import lookup
 from playlake.operators.timeline import Timeline, max_before, sum_before, sum_overall
 from playlake.reports.audience import by_listeners
-from playlake.sources.scratch import checkpoint
+from playlake.sources.scratch import checkpoint, stage
 
 OFFER_PAGE = "Upgrade"
 CONFIRMATION_PAGE = "ConfirmUpgrade"
@@ -63,10 +63,19 @@ def funnel(events: DataFrame) -> DataFrame:
         "confirmed": F.col("page") == CONFIRMATION_PAGE,
         "played_paid": _played_at("paid"),
     }
-    entry, *further = steps.values()
-    reached = [visits.where(entry).groupBy("user_id").agg(F.min("ts").alias("entered"), F.min("ts").alias("at"))]
-    for step in further:
-        later = lookup(visits.where(step), reached[-1], ["user_id"], "inner").where(F.col("ts") > F.col("at"))
+    entry, *further = steps
+    step = F.col("step")
+    # Repeats are folded before any join, and of a user's free plays only the first is kept.
+    moments = stage(
+        visits.withColumn("step", F.coalesce(*(F.when(applies, name) for name, applies in steps.items())))
+        .where(step.isNotNull())
+        .groupBy("user_id", step, F.when(step != entry, F.col("ts")))
+        .agg(F.min("ts").alias("ts"))
+        .select("user_id", step, "ts")
+    )
+    reached = [moments.where(step == entry).selectExpr("user_id", "ts AS entered", "ts AS at")]
+    for name in further:
+        later = lookup(moments.where(step == name), reached[-1], ["user_id"], "inner").where(F.col("ts") > F.col("at"))
         reached.append(later.groupBy("user_id", "entered").agg(F.min("ts").alias("at")))
 
     arrivals = [rows.withColumn("step", F.lit(name)) for name, rows in zip(steps, reached)]
