@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.keys import MATCH_KEYS, match_keys, present
 from playlake.functions.text import blank_to_null
-from playlake.operators.joins import lookup
+from playlake.operators.joins import lookup, row_bytes
 from playlake.operators.ranking import first_per_key, nulls_last
 
 
@@ -61,6 +61,18 @@ def track_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
     return first_per_key(tracks, MATCH_KEYS, ["song_id"])
 
 
+def max_track_bytes(records: DataFrame) -> int:
+    """A size that the track lookup of `records` cannot exceed, from one scan of them.
+
+    Each track stems from a record of its own, except for the artist's name, which may be the longest
+    of all. Lower case makes a text at most half as long again.
+    """
+    fields = records.select("title", "artist_name", "duration", "song_id", "artist_id")
+    name_bytes = F.zeroifnull(F.octet_length("artist_name"))
+    total = F.sum(row_bytes(fields) - name_bytes) + F.count("*") * F.max(name_bytes)
+    return fields.agg(F.zeroifnull(total)).first()[0] * 3 // 2
+
+
 def match_tracks(plays: DataFrame, tracks: DataFrame, how: str = "left") -> DataFrame:
     """Add the columns of the track that has the play's song, artist and length; nulls on a miss."""
     keyed = plays.withColumns(match_keys("song", "artist", "length"))

@@ -14,8 +14,8 @@ from playlake.model.plays import (
     time_dimension,
     user_dimension,
 )
-from playlake.model.songs import artist_dimension, match_tracks, song_dimension, track_lookup
-from playlake.operators.joins import broadcast_if_small
+from playlake.model.songs import artist_dimension, match_tracks, max_track_bytes, song_dimension, track_lookup
+from playlake.operators.joins import broadcast_if_small, broadcast_limit
 from playlake.sources.archive import read_archive
 from playlake.sources.scratch import checkpoint
 
@@ -48,9 +48,15 @@ class Star:
 
     @cached_property
     def measured_tracks(self) -> DataFrame:
-        """The tracks, computed now and sized, so that a small catalog costs the log no second shuffle."""
+        """The tracks, computed now and sized, for jobs that join them again and again."""
         return broadcast_if_small(checkpoint(self.tracks))
 
+    @cached_property
+    def bounded_tracks(self) -> DataFrame:
+        """The tracks for a single join: still lazy, but broadcast if they cannot be too large for it."""
+        fits = max_track_bytes(self.records) <= broadcast_limit(self.records.sparkSession)
+        return F.broadcast(self.tracks) if fits else self.tracks
+
     @cached_property
     def deliveries(self) -> DataFrame:
         return play_deliveries(self.events)
@@ -65,7 +71,7 @@ class Star:
 
     @cached_property
     def songplays(self) -> DataFrame:
-        return songplay_fact(distinct_plays(self.events), self.measured_tracks)
+        return songplay_fact(distinct_plays(self.events), self.bounded_tracks)
 
     def plays(self, *attributes: str) -> DataFrame:
         """One row per play, as narrow as possible: who, when and only the named attributes."""
@@ -73,7 +79,7 @@ class Star:
 
     def identified_plays(self, *attributes: str) -> DataFrame:
         """Like `plays`, with the track as the client named it and the fact's song_id and artist_id."""
-        return match_tracks(self.plays(*TRACK_ATTRIBUTES, *attributes), self.measured_tracks)
+        return match_tracks(self.plays(*TRACK_ATTRIBUTES, *attributes), self.bounded_tracks)
 
     def demand(self, *per: str) -> DataFrame:
         """The `plays` of each track as clients named it, overall or `per` further columns, with its catalog ids.
@@ -81,4 +87,4 @@ class Star:
         Counting before the match sends a hit to the join once rather than with every play.
         """
         counts = self.plays(*TRACK_ATTRIBUTES).groupBy(*per, *TRACK_ATTRIBUTES).agg(F.count("*").alias("plays"))
-        return match_tracks(counts, self.measured_tracks)
+        return match_tracks(counts, self.tracks)

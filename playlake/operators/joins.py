@@ -1,7 +1,7 @@
 """Joins that hold up when one key owns a large share of the rows.
 
-Catalogs and user tables grow with the log, so a side is broadcast only after it has been measured:
-by `broadcast_if_small`, or by adaptive execution. Otherwise the join is shuffled, and the partitions
+Catalogs and user tables grow with the log, so a side is broadcast only after its size was checked:
+against `broadcast_limit`, or by adaptive execution. Otherwise the join is shuffled, and the partitions
 of hot keys are split among many tasks.
 
 Spark splits only joins that read both sides straight from a shuffle and whose layout no later step
@@ -12,7 +12,7 @@ shares, so the joins below can always be split.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import all_of, present
@@ -27,15 +27,20 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 16
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows`, which have no nested columns, are within the `BROADCAST_LIMIT`.
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a join side may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
 
-    This reads them, so they should be stored or checkpointed.
-    """
-    max_bytes = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
+
+def row_bytes(rows: DataFrame) -> Column:
+    """The uncompressed size of each of `rows`, which have no nested columns."""
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
-    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_bytes
+    return sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are within the limit. This reads them, so they should be stored or checkpointed."""
+    return rows.agg(F.zeroifnull(F.sum(row_bytes(rows)))).first()[0] <= broadcast_limit(rows.sparkSession)
 
 
 def hint_for_size_of(rows: DataFrame) -> Hint:

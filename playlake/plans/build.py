@@ -62,8 +62,9 @@ def build_lake(
     raw, lake = RawZone(spark, raw_root), Lake(spark, lake_root)
     *dimensions, fact = TRACED_STAR if traced else STAR
 
-    def publish(spec: TableSpec, rows: DataFrame) -> None:
-        lake.table(spec).overwrite(rows)
+    def publish(spec: TableSpec, rows: DataFrame, row_count: int) -> None:
+        table = lake.table(spec)
+        table.overwrite(rows, max_files=None if spec.partition_by else table.files_needed(row_count))
         log.info("published %s", spec.name)
         if on_published:
             on_published(spec.name)
@@ -84,8 +85,9 @@ def build_lake(
         )
         tables = {SONGS.name: songs, ARTISTS.name: artists, USERS.name: users, TIME.name: time, fact.name: songplays}
         report = _audit(spark, tables)
-        side_by_side(spark, *(partial(publish, spec, tables[spec.name]) for spec in dimensions))
-        publish(fact, songplays)
+        sizes = {check.table_name: check.row_count for check in report.checks}
+        side_by_side(spark, *(partial(publish, spec, tables[spec.name], sizes[spec.name]) for spec in dimensions))
+        publish(fact, songplays, report.plays)
     return report
 
 

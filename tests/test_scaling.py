@@ -6,12 +6,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from playlake.model.songs import max_track_bytes
 from playlake.model.star import Star
-from playlake.operators.joins import BROADCAST_LIMIT, fits_broadcast, lookup
+from playlake.operators.joins import BROADCAST_LIMIT, fits_broadcast, lookup, row_bytes
 from playlake.parallel import side_by_side
 from playlake.registry import QUERIES
 from playlake.sources.scratch import checkpoint, scratch_root, stage
-from tests.rows import frame
+from tests.rows import events_frame, frame, record, records_frame
 
 
 @pytest.fixture
@@ -30,7 +31,9 @@ def shuffles(plan: str) -> list[str]:
 
 def test_with_a_small_catalog_the_log_is_shuffled_once(spark, sample_archive, final_plan):
     plan = final_plan(Star.from_archive(spark, sample_archive).songplays)
-    assert len(shuffles(plan)) == 1 and "BroadcastHashJoin" in plan
+    log_side, _, catalog_side = plan.partition("BroadcastQueryStage")
+    assert len(shuffles(log_side)) == 1 and "BroadcastHashJoin" in log_side
+    assert "userid" in log_side and "userid" not in catalog_side
     assert "EqualTo(page,NextSong)" in plan and "Python" not in plan
 
 
@@ -45,6 +48,12 @@ def test_the_broadcast_check_counts_bytes_rather_than_rows(spark, limit, fits):
     assert fits_broadcast(frame(session, [(1, "é" * 1_000), (2, None)], "id int, text string")) == fits
 
 
+def test_the_bound_on_the_tracks_covers_borrowed_names_and_growing_lower_case(spark):
+    unplaced = [record(song_id=f"S{n}", title=f"İ{n}", artist_name="A", artist_location=None) for n in range(20)]
+    star = Star(records_frame(spark, record(song_id=None, artist_name="İ" * 500), *unplaced), events_frame(spark))
+    assert 30_000 < star.tracks.agg(F.sum(row_bytes(star.tracks))).first()[0] <= max_track_bytes(star.records)
+
+
 @pytest.mark.parametrize("name", ["clean_plays", "dim_users", "dim_songs", "dim_artists"])
 def test_copies_of_a_hot_key_are_dropped_before_the_shuffle(spark, sample_archive, final_plan, name):
     first_stage = final_plan(QUERIES[name](spark, sample_archive)).rpartition("- Exchange")[2]
