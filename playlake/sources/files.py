@@ -18,6 +18,12 @@ def with_s3a_scheme(uri: str) -> str:
     return f"s3a://{rest}" if separator and scheme == "s3" else uri
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and from the root, as readers and writers understand it."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _locate(spark, path)
     return system.exists(target)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField
 
+from playlake.sources.files import absolute
 from playlake.sources.tables import ParquetTable, Partition, parse_folder
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,7 @@ class Database:
         return f"{_identifier(self.name)}.{_identifier(table_name)}"
 
     def create(self, location: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} LOCATION {_string(location)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} {self._location(location)}")
 
     def has(self, table: ParquetTable) -> bool:
         return self.spark.catalog.tableExists(self.qualified(table.spec.name))
@@ -45,7 +46,7 @@ class Database:
         layout = f"PARTITIONED BY ({', '.join(map(_identifier, spec.partition_by))})" if spec.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(spec.schema)}) "
-            f"USING parquet {layout} LOCATION {_string(table.path)}"
+            f"USING parquet {layout} {self._location(table.path)}"
         )
         self._discover(table)
 
@@ -73,6 +74,10 @@ class Database:
         listing = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table.spec.name)}").collect()
         return {parse_folder(folder) for (folder,) in listing}
 
+    def _location(self, path: str) -> str:
+        # SQL would resolve a relative path against the warehouse rather than the working directory.
+        return f"LOCATION {_string(absolute(self.spark, path))}"
+
     def _discover(self, table: ParquetTable) -> None:
         name = self.qualified(table.spec.name)
         if table.spec.partition_by:

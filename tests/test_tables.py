@@ -1,12 +1,14 @@
 """Parquet tables: layout, rewrites that survive a stop, compaction, versions and the SQL catalog."""
 
 from dataclasses import replace
+from os.path import relpath
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from playlake.plans.compaction import compact, file_census
+from playlake.plans.lake import Lake
 from playlake.sources import files
 from playlake.sources.schemas import INT, TEXT, columns
 from playlake.sources.scratch import unique_name
@@ -138,6 +140,13 @@ def test_registering_twice_copies_nothing_and_dropping_the_database_loses_nothin
     assert data_files(lake.root) == before
 
 
+def test_a_lake_at_a_relative_path_with_a_space_and_a_quote_can_be_registered(spark, notes, tmp_path):
+    lake = Lake(spark, relpath(tmp_path / "Sam's lake"))
+    lake.table(NOTES).overwrite(notes(*ROWS))
+    database = lake.register(unique_name("notes"), (NOTES,))
+    assert tuples(spark.table(database.qualified("notes")).select(*NOTES.schema.names)) == ROWS
+
+
 def test_refresh_adds_partitions_and_columns_and_keeps_vanished_ones_listed(spark, lake, table, tmp_path, caplog):
     database = lake.register(unique_name("notes"), (NOTES,))
     lake.table(SIGNED_NOTES).append(frame(spark, [(4, 2002, "d", "Sam")], SIGNED_NOTES.schema))
