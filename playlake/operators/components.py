@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import lookup
-from playlake.sources.scratch import stage
+from playlake.sources.scratch import Stages
 
 
 def lowest_connected(links: DataFrame) -> DataFrame:
@@ -13,10 +13,11 @@ def lowest_connected(links: DataFrame) -> DataFrame:
     Chains shrink geometrically, and a pass never adds links, whatever the size of a hub.
     """
     first, second = links.columns
+    stage = Stages(links.sparkSession)
     edges = links.where(F.col(first) != F.col(second))
     edges = stage(edges.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low")).distinct())
     while not _is_star_forest(edges):
-        edges = stage(_small_star(_large_star(edges)).distinct())
+        edges = stage.replace(edges, _small_star(_large_star(edges)).distinct())
     return edges.toDF("node", "lowest")
 
 

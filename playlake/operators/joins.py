@@ -26,6 +26,12 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # What a value takes in a row apart from its text: its slot, its null bit and padding.
 _BYTES_PER_VALUE = 16
 
+# Only this many of the most frequent keys are split, so their list is always small enough to broadcast.
+# Any other key holds less than the reciprocal share of the rows.
+_HOT_KEYS = 10_000
+_ROWS_PER_SHARE = 128
+_MAX_SHARES = 4_096
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a join side may have to be broadcast."""
@@ -73,6 +79,52 @@ def lookup(
     return rows.join(dimension.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """For `spread_lookup`: the hashes of the most frequent keys, and into how many shares to split each.
+
+    A row counts once, or as often as its `weight` says.
+    """
+    shares = F.ceil((F.sum(weight) if weight else F.count("*")) / _ROWS_PER_SHARE)
+    counted = rows.groupBy(F.xxhash64(*keys).alias("_hot")).agg(shares.alias("_shares")).where(F.col("_shares") > 1)
+    hottest = counted.orderBy(F.desc("_shares"), "_hot").limit(_HOT_KEYS)
+    return hottest.withColumn("_shares", F.least("_shares", F.lit(_MAX_SHARES)))
+
+
+def spread_lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    by: Sequence[str],
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Like `lookup`, but splits hot keys itself: their rows are dealt to many tasks `by` other columns.
+
+    Adaptive execution goes by compressed bytes, and so overlooks a flood of narrow, similar rows. Rows with a
+    null key are scattered too. The keys must have the same types on both sides. Unless the `hot_keys` are
+    given, `rows` are read twice.
+    """
+    hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
+    shares = F.nvl(F.col("_shares"), F.lit(1))
+
+    def with_share(side: DataFrame, share: Column) -> DataFrame:
+        return side.join(hot, F.xxhash64(*keys) == F.col("_hot"), "left").select(*side.columns, share.alias("_share"))
+
+    dealt = with_share(rows, F.pmod(F.xxhash64(*by), F.when(present(*keys), shares).otherwise(_MAX_SHARES)))
+    copied = with_share(dimension, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return lookup(dealt, copied, [*keys, "_share"], how).drop("_share")
+
+
+def sized_lookup(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", *, by: Sequence[str]
+) -> DataFrame:
+    """A broadcast `lookup` if the stored `dimension` is within the limit, and otherwise a `spread_lookup`."""
+    if fits_broadcast(dimension):
+        return lookup(rows, F.broadcast(dimension), keys, how)
+    return spread_lookup(rows, dimension, keys, how, by=by)
+
+
 def without(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `known`; nulls compare equal."""
     return lookup(rows, known.select(*keys), keys, "anti", nulls_match=True)

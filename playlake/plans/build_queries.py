@@ -12,11 +12,12 @@ from playlake.plans.lake import Lake, partition_sizes, size_changes
 from playlake.plans.repair import RECOVERED_PLAYS, replay_quarantine
 from playlake.quality.gate import FAIL, SKIPPED, KeyCheck, QualityGateError
 from playlake.sources.archive import read_archive, restore_lines, restore_raw_zone
+from playlake.sources.files import unique_name
 from playlake.sources.literals import literal_rows
 from playlake.sources.quarantine import malformed_lines
 from playlake.sources.raw_zone import LOG_DATA, RawZone
 from playlake.sources.schemas import INT, LONG, TEXT, columns
-from playlake.sources.scratch import checkpoint, staging, unique_name
+from playlake.sources.scratch import checkpoint, staging
 
 
 class _PlannedStop(Exception):

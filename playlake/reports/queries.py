@@ -13,7 +13,7 @@ from playlake.parallel import side_by_side
 from playlake.plans.lake import Lake
 from playlake.reports import audience, charts, payouts, reach, sessions, subscriptions, volumes, wide
 from playlake.sources.archive import read_archive
-from playlake.sources.scratch import unique_name
+from playlake.sources.files import unique_name
 from playlake.sources.tables import scratch_table
 
 

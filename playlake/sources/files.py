@@ -1,8 +1,6 @@
 """Small file operations through Hadoop, so that they work wherever Spark can write."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,16 +62,34 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a folder with a new, unique name below `parent`, and remove just that folder afterwards."""
-    path = child(parent, f"temporary_{uuid.uuid4().hex}")
-    system, made = _locate(spark, path)
-    system.mkdirs(made)
-    try:
-        yield path
-    finally:
-        system.delete(made, True)
+def unique_name(purpose: str) -> str:
+    """A name for a folder or database that no other run uses."""
+    return f"{purpose}_{uuid.uuid4().hex}"
+
+
+class OwnFolders:
+    """Makes folders with new names below `parent`. It can remove these again, and nothing else."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.spark = spark
+        self.parent = parent
+        self._made = {}
+
+    def make(self, purpose: str) -> str:
+        """The path of a new, empty folder."""
+        path = child(self.parent, unique_name(purpose))
+        system, made = self._made[path] = _locate(self.spark, path)
+        system.mkdirs(made)
+        return path
+
+    def release(self, *paths: str) -> None:
+        """Remove those of `paths` that this object made; all others are left alone."""
+        for path in self._made.keys() & paths:
+            system, made = self._made.pop(path)
+            system.delete(made, True)
+
+    def release_all(self) -> None:
+        self.release(*self._made)
 
 
 def _locate(spark: SparkSession, path: str):

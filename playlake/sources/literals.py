@@ -1,5 +1,6 @@
 """Tiny DataFrames made of summary values, such as one row per table or partition."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,3 +17,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     one_row = spark.range(1, numPartitions=1)
     table = one_row.select(F.inline(F.array(*structs).cast(ArrayType(schema))))
     return table if structs else table.where(F.lit(False))
+
+
+def json_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """Like `literal_rows`, for up to some thousand rows of numbers, texts and lists. They travel as one constant."""
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))

@@ -5,15 +5,18 @@ DataFrames read from there lazily, so what they need is left to that folder's re
 """
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.sources.files import child, temporary_folder
+from playlake.sources.files import OwnFolders, child, unique_name
 
 _SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Small row groups keep readers and writers light even where single values run to megabytes.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 4}
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -29,11 +32,6 @@ def scratch_root(spark: SparkSession) -> str:
     return root
 
 
-def unique_name(purpose: str) -> str:
-    """A name for a folder or database that no other run uses."""
-    return f"{purpose}_{uuid.uuid4().hex}"
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
     return child(scratch_root(spark), unique_name(purpose))
@@ -54,13 +52,54 @@ def stage(rows: DataFrame) -> DataFrame:
     return _through_parquet(rows, new_folder(rows.sparkSession, "stage"))
 
 
+class Stages:
+    """Called like `stage`, for results that can be released as soon as their last reader has finished."""
+
+    def __init__(self, spark: SparkSession):
+        self._folders = OwnFolders(spark, scratch_root(spark))
+        self._paths: dict[DataFrame, str] = {}
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        path = self._folders.make("stage")
+        staged = _through_parquet(rows, path)
+        self._paths[staged] = path
+        return staged
+
+    def replace(self, previous: DataFrame, rows: DataFrame) -> DataFrame:
+        """For a loop: stage the `rows` of this pass, then release those of the `previous` one."""
+        staged = self(rows)
+        self.release(previous)
+        return staged
+
+    def release(self, *staged: DataFrame) -> None:
+        """Remove the files of results that this object staged; any other DataFrame is ignored."""
+        self._folders.release(*(self._paths.pop(rows) for rows in staged if rows in self._paths))
+
+    def release_all(self) -> None:
+        self._folders.release_all()
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stages]:
+    """Yield `Stages` for results that are needed only until the block ends."""
+    stages = Stages(spark)
+    try:
+        yield stages
+    finally:
+        stages.release_all()
+
+
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function like `stage`, for results that are needed only until the block ends."""
-    with temporary_folder(spark, scratch_root(spark)) as folder:
-        yield lambda rows: _through_parquet(rows, child(folder, unique_name("stage")))
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a job's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**COMPACT_PARQUET).parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -12,9 +12,10 @@ from playlake.plans.lake import Lake
 from playlake.plans.repair import RECOVERED_PLAYS, replay_quarantine
 from playlake.quality.gate import QualityGateError
 from playlake.reports.charts import top_titles
+from playlake.sources.files import unique_name
 from playlake.sources.quarantine import malformed_lines
 from playlake.sources.raw_zone import RawZone
-from playlake.sources.scratch import scratch_root, unique_name
+from playlake.sources.scratch import scratch_root
 from playlake.sources.tables import ParquetTable, TableError
 from tests.archives import CUT_OFF_LINE, write_raw_zone
 from tests.comparing import ordered, tuples
@@ -75,10 +76,11 @@ def test_top_titles_reads_only_its_month(built):
 )
 def test_a_failed_check_writes_the_quarantine_and_no_table(spark, raw, lake, feed, line, table):
     write_lines(raw / feed / "unvetted.json", line)
+    staged_before = set(Path(scratch_root(spark)).glob("stage_*"))
     with pytest.raises(QualityGateError, match=f"^{table} failed"):
         build_lake(spark, str(raw), lake.root)
     assert (data_files(lake.root), lake.quarantine.read().count()) == (set(), 1)
-    assert list(Path(scratch_root(spark)).glob("temporary_*")) == []
+    assert set(Path(scratch_root(spark)).glob("stage_*")) == staged_before
 
 
 @pytest.mark.parametrize("table", ["songs", "users", "songplays"])

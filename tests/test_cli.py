@@ -8,7 +8,7 @@ from playlake.model.star import Star
 from playlake.plans.lake import Lake
 from playlake.plans.repair import RECOVERED_PLAYS
 from playlake.registry import LAKE_REPORTS, QUERIES
-from playlake.sources.scratch import unique_name
+from playlake.sources.files import unique_name
 from tests.comparing import STATEMENTS, assert_same_table, run_sql, tuples
 from tests.rows import data_files, event_json, ms, write_lines
 

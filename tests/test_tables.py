@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from playlake.plans.compaction import compact, file_census
 from playlake.plans.lake import Lake
 from playlake.sources import files
+from playlake.sources.files import unique_name
 from playlake.sources.schemas import INT, TEXT, columns
-from playlake.sources.scratch import unique_name
 from playlake.sources.tables import ParquetTable, TableError, TableSpec
 from playlake.sources.versions import VersionedTable
 from tests.comparing import tuples
