@@ -41,3 +41,25 @@ def padded(data: np.ndarray) -> np.ndarray:
 def overlapping(data: np.ndarray, dtype: str) -> np.ndarray:
     """A view of bytes as the value of `dtype` that starts at each position where one fits."""
     return np.ndarray(max(len(data) - np.dtype(dtype).itemsize + 1, 0), dtype, data, strides=(1,))
+
+
+class HashTable:
+    """Maps unsigned 64-bit `keys` to `values`, for lookups of which most find nothing."""
+
+    _SLOT_BITS = 20
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self._keys, self._values = keys[order], values[order]
+        self._occupied = np.zeros(2**self._SLOT_BITS, bool)
+        self._occupied[self._slots(keys)] = True
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the `wanted` keys that the table has, and their values."""
+        likely = np.flatnonzero(self._occupied[self._slots(wanted)])
+        entries = np.minimum(np.searchsorted(self._keys, wanted[likely]), len(self._keys) - 1)
+        found = self._keys[entries] == wanted[likely]
+        return likely[found], self._values[entries[found]]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * GOLDEN >> np.uint64(64 - self._SLOT_BITS)).view(np.int64)
