@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.llm.byte_bpe import Tokenizer, decode_documents, encode_documents
-from playlake.llm.corpus import read_documents, read_table
+from playlake.llm.corpus import pick, read_documents, read_table
+from playlake.llm.decontamination import find_leaks
+from playlake.llm.exact_dedup import find_copies
 from playlake.llm.license_scan import scan_licenses
+from playlake.llm.near_dedup import find_near_copies
 from playlake.llm.secret_scan import SHAPES, UNGUESSABLE, corpus_dictionary, find_secrets
+from playlake.llm.substring_dedup import remove_repeats
+from playlake.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
 from playlake.llm.url_filter import (
     ALLOW,
     BLOCK,
@@ -31,6 +36,18 @@ URL_RULES = (
 )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much goes when every 200-byte string that occurs twice is removed, and a digest of what is left."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each shape counted, their spans as a digest, and all `spans` as text.
 
@@ -60,6 +77,23 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `score` and `predicted` label, and whether the document's own label was `held_out` from training."""
+    return score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.size("clauses").cast("long").alias("n_clauses"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that two thirds of the labels train. The rest is held out to measure it."""
+    labels = pick(read_table(spark, data_dir, "labels"), "doc_id", "toxic").where(~_is_held_out())
+    return train_toxicity(read_documents(spark, data_dir), labels)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens, and digests of their ids and of the bytes that these decode to."""
     return summarize_tokens(read_documents(spark, data_dir)).drop("ids")
@@ -77,6 +111,23 @@ def summarize_tokens(documents: DataFrame) -> DataFrame:
     )
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents linked by 75% of their five-word shingles, and the one of each that is `kept`."""
+    return find_near_copies(read_documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a document is `contaminated`, by how many items, and the score, item and place of its best leak."""
+    best = F.get("leaks", 0)
+    return find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        best.isNotNull().alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.coalesce(best["score"], F.lit(0.0)).alias("score"),
+        *(best[name].alias(name) for name in ("item_id", "first_word", "last_word")),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each page's URL, by `URL_RULES` or else by a classifier that the pages themselves train."""
     pages = read_table(spark, data_dir, "pages")
@@ -97,3 +148,13 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of texts that are equal but for white space, the one of each that is `kept`, and its digest."""
+    copies = find_copies(read_documents(spark, data_dir))
+    return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
