@@ -39,9 +39,10 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The uncompressed size of each of `rows`, which have no nested columns."""
+    """The uncompressed size of each of `rows`, whose only nested columns are arrays of numbers."""
+    arrays = [8 * F.zeroifnull(F.array_size(name)) for name, kind in rows.dtypes if kind.startswith("array")]
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    return sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
+    return sum(texts + arrays, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
