@@ -44,7 +44,7 @@ def anchored_pieces(data: np.ndarray, offsets: np.ndarray, width: int, anchor_by
     for base in range(0, len(data) - width + 1, _BLOCK_WINDOWS):
         hashes = substring_hashes(data[base : base + _BLOCK_WINDOWS + width - 1], anchor_bytes)
         ranked = hashes >> _POSITION_BITS << _POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
-        lowest = _over_spans(ranked, anchor_bytes, width, np.minimum)
+        lowest = _over_spans(ranked, 1, width - anchor_bytes + 1, np.minimum)
 
         continues = lowest[1:] == lowest[:-1]
         continues[cuts[(cuts > base) & (cuts < base + len(lowest))] - base - 1] = False
@@ -66,7 +66,7 @@ def all_pieces(data: np.ndarray, offsets: np.ndarray, width: int, anchor_bytes:
 
 
 def _over_spans(values: np.ndarray, span: int, wanted: int, combine: Callable) -> np.ndarray:
-    """From values that each stand for `span` bytes, those that stand for `wanted` bytes, by doubling."""
+    """From values that each stand for `span` positions, those that stand for `wanted` positions, by doubling."""
     while span < wanted:
         step = min(span, wanted - span)
         values, span = combine(values[:-step], values[step:]), span + step

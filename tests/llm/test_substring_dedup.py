@@ -48,6 +48,11 @@ def test_every_window_is_in_one_piece_and_equal_windows_share_their_anchor(texts
     assert all(anchors.setdefault(bytes(data[at : at + width]), anchor) == anchor for at, anchor in windows)
 
 
+def test_a_piece_spans_about_half_the_places_that_an_anchor_can_take():
+    pieces = all_pieces(*flat([Random(0).randbytes(200_000)]), width=200, anchor_bytes=25)
+    assert pieces.windows.mean() == pytest.approx(88, rel=0.1)
+
+
 @settings(deadline=None, database=None)
 @given(BYTE_TEXTS, st.integers(1, 12))
 def test_a_scanned_array_holds_each_window_once_in_order_and_survives_storage(texts, width):
