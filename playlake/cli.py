@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.functions.instants import MONTH
 from playlake.functions.keys import integer_id
 from playlake.model.specs import SONGPLAYS, STAR, USERS
 from playlake.plans.build import build_lake
@@ -17,12 +18,18 @@ from playlake.plans.daily import load_raw_day
 from playlake.plans.erasure import erase_users
 from playlake.plans.lake import Lake
 from playlake.plans.repair import RECOVERED_PLAYS, replay_quarantine
+from playlake.plans.user_changes import fold_user_changes
+from playlake.quality.comparison import compare_lakes
 from playlake.quality.gate import QualityGateError
+from playlake.quality.profile import column_profile
 from playlake.registry import LAKE_REPORTS, QUERIES, STREAMS
+from playlake.reports.charts import top_titles
 from playlake.session import create_session, size_shuffles
 from playlake.sources.files import with_s3a_scheme
 from playlake.sources.raw_zone import RawZone
+from playlake.sources.sql_catalog import Database
 from playlake.sources.tables import TableError
+from playlake.streaming.ingest import EVENTS
 from playlake.streaming.runner import await_all
 
 log = logging.getLogger(__name__)
@@ -33,6 +40,7 @@ Options = argparse.Namespace
 _PLACES = {
     "raw": "the raw zone, with song_data/ and log_data/",
     "lake": "the root of the curated tables",
+    "other": "the root of the lake to compare with",
     "archive": "the folder of archived deliveries in Parquet",
     "accounts": "text files with one user id per line",
     "save_to": "a new folder for the whole result as Parquet; without it, the first rows are shown",
@@ -59,31 +67,51 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _build(spark: SparkSession, options: Options) -> None:
     """Build the five tables from the whole raw zone."""
     size_shuffles(spark, options.raw)
-    build_lake(spark, options.raw, options.lake, traced=options.traced)
+    build_lake(spark, options.raw, options.lake, traced=options.traced, database=options.database)
 
 
 def _load_day(spark: SparkSession, options: Options) -> None:
     """Add one day of log files to a lake built with --traced."""
-    growth = load_raw_day(spark, options.raw, options.lake, options.day)
+    growth = load_raw_day(spark, options.raw, options.lake, options.day, options.database)
     log.info("added %d plays to %d months", sum(month.added_plays for month in growth), len(growth))
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep a table current as log files arrive."""
-    job = STREAMS[options.name]
-    await_all(job(RawZone(spark, options.raw).event_stream(), Lake(spark, options.lake), every=options.every))
+    job, lake = STREAMS[options.name], Lake(spark, options.lake)
+    await_all(job(RawZone(spark, options.raw).event_stream(), lake, every=options.every))
+    if options.name == USERS.name:
+        fold_user_changes(lake)
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Merge the small files of the five tables."""
-    for spec in STAR:
-        compact(Lake(spark, options.lake).existing(spec))
+    """Merge the small files of the five tables and of the streamed events."""
+    lake = Lake(spark, options.lake)
+    fold_user_changes(lake)
+    for table in (*map(lake.existing, STAR), lake.table(EVENTS)):
+        compact(table)
+
+
+def _compare(spark: SparkSession, options: Options) -> None:
+    """List the keys on which the five tables of two lakes differ."""
+    for root in (options.lake, options.other):
+        Lake(spark, root).existing(SONGPLAYS)
+    size_shuffles(spark, options.lake)
+    _deliver(compare_lakes(spark, options.lake, options.other), options)
+
+
+def _profile(spark: SparkSession, options: Options) -> None:
+    """Profile every column of a stored table."""
+    size_shuffles(spark, options.lake)
+    (spec,) = (spec for spec in STAR if spec.name == options.table)
+    _deliver(column_profile(spec.name, Lake(spark, options.lake).existing(spec).read()), options)
 
 
 def _erase(spark: SparkSession, options: Options) -> None:
     """Remove accounts from the users and the play fact."""
     lake = Lake(spark, options.lake)
     accounts = spark.read.text(options.accounts).select(integer_id(F.col("value")).alias("user_id"))
+    fold_user_changes(lake)
     erase_users(accounts, lake.existing(SONGPLAYS), lake.existing(USERS))
 
 
@@ -100,21 +128,19 @@ def _register(spark: SparkSession, options: Options) -> None:
     """Register the tables in the session's metastore, or refresh them after a load."""
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         log.warning("no metastore is configured, so the tables are registered only until this command ends")
-    lake = Lake(spark, options.lake)
-    database = lake.database(options.database)
-    for table in map(lake.existing, STAR):
-        if database.has(table):
-            database.refresh(table)
-        else:
-            database.register(table.as_stored())
-        log.info("%s is up to date", database.qualified(table.spec.name))
+    Lake(spark, options.lake).refresh(options.database)
+
+
+def _top_titles(spark: SparkSession, options: Options) -> None:
+    """Report the ten most-played titles of a month, from a database or a lake."""
+    database = Database(spark, options.database) if options.database else Lake(spark, options.lake).views()
+    _deliver(top_titles(database, options.year, options.month), options)
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run a Spark SQL query on songs, artists, users, time and songplays."""
     size_shuffles(spark, options.lake)
-    for spec in STAR:
-        Lake(spark, options.lake).existing(spec).read().createOrReplaceTempView(spec.name)
+    Lake(spark, options.lake).views()
     _deliver(spark.sql(options.statement), options)
 
 
@@ -165,15 +191,25 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build, "raw", "lake")
     build.add_argument("--traced", action="store_true", help="keep the columns that load-day and streams need")
     load_day = command("load-day", _load_day, "raw", "lake")
-    load_day.add_argument("day", type=date.fromisoformat, help="the date in the names of the files, as YYYY-MM-DD")
+    load_day.add_argument("day", type=date.fromisoformat, help="the date that begins the file names, as YYYY-MM-DD")
+    for load in (build, load_day):
+        load.add_argument("--database", help="register or refresh the tables in this database after the load")
     stream = command("stream", _stream, "raw", "lake")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; by default catch up once")
     command("compact", _compact, "lake")
+    command("compare", _compare, "lake", "other", "save_to")
+    command("profile", _profile, "lake", "save_to").add_argument("table", choices=[spec.name for spec in STAR])
     command("erase", _erase, "lake", "accounts")
     command("replay-quarantine", _replay_quarantine, "raw", "lake")
     command("register", _register, "lake").add_argument("database")
     command("sql", _sql, "lake", "save_to").add_argument("statement")
+    chart = command("top-titles", _top_titles, "save_to")
+    source = chart.add_mutually_exclusive_group(required=True)
+    source.add_argument("--database", help="the database in which the tables are registered")
+    source.add_argument("--lake", metavar="URI", help=_PLACES["lake"])
+    for part in MONTH:
+        chart.add_argument(part, type=int)
     report = command("report", _report, "lake", "save_to")
     report.add_argument("name", choices=LAKE_REPORTS, metavar="NAME", help="one of %(choices)s")
     query = command("query", _query, "archive", "save_to")

@@ -5,7 +5,6 @@ Parts are derived from the epoch value, so the session's time zone never changes
 
 from datetime import date
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,12 +20,6 @@ def midnight_ms(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY_MS
 
 
-def month_of(epoch_ms: int) -> tuple[int, int]:
-    """The UTC year and month of `epoch_ms`, also outside the years that `date` can hold."""
-    years, month_index = divmod(int(np.datetime64(epoch_ms, "ms").astype("datetime64[M]").astype(int)), 12)
-    return 1970 + years, month_index + 1
-
-
 def instant(epoch_ms: Column) -> Column:
     """The exact timestamp of `epoch_ms`; null outside the years 1 to 9999."""
     representable = epoch_ms.between(midnight_ms(date.min), midnight_ms(date.max) + DAY_MS - 1)
@@ -43,8 +36,13 @@ def period_start(moment: Column | str, width_ms: int) -> Column:
     return F.timestamp_millis(period_index(moment, width_ms) * width_ms)
 
 
+def epoch_day(moment: Column | str) -> Column:
+    """The number of the UTC day that contains `moment`, counted from 1970."""
+    return period_index(moment, DAY_MS).cast("int")
+
+
 def utc_date(moment: Column | str) -> Column:
-    return F.date_from_unix_date(period_index(moment, DAY_MS).cast("int"))
+    return F.date_from_unix_date(epoch_day(moment))
 
 
 def utc_hour(moment: Column | str) -> Column:

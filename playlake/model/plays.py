@@ -18,7 +18,6 @@ PLAY_PAGE = "NextSong"
 ATTRIBUTES = tuple(name for name in EVENT.names if name not in PLAY_KEY)
 TRACK_ATTRIBUTES = ("song", "artist", "length")
 USER_ATTRIBUTES = ("firstname", "lastname", "gender", "level")
-FACT_ATTRIBUTES = (*TRACK_ATTRIBUTES, "level", "location", "useragent")
 
 # Of differing deliveries of a play, the first by these columns counts.
 _DELIVERY_ORDER = (*ATTRIBUTES, "file_date")
@@ -113,14 +112,22 @@ def time_dimension(plays: DataFrame) -> DataFrame:
     return plays.select("start_time").distinct().withColumns(calendar_parts("start_time"))
 
 
-def with_fact_columns(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+def with_fact_columns(plays: DataFrame, tracks: DataFrame, demand: DataFrame | None = None) -> DataFrame:
     """Add the fact's remaining columns to `plays`, keeping the raw fields that a traced fact stores."""
-    return match_tracks(plays, tracks).withColumns({"songplay_id": songplay_id(), "user_agent": F.col("useragent")})
+    matched = match_tracks(plays, tracks, demand=demand)
+    return matched.withColumns({"songplay_id": songplay_id(), "user_agent": F.col("useragent")})
 
 
-def songplay_fact(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+def songplay_fact(plays: DataFrame, tracks: DataFrame, demand: DataFrame | None = None) -> DataFrame:
     """Exactly one row per play, with a stable id and the catalog's ids where a track matches."""
-    return with_fact_columns(plays, tracks).select(*SONGPLAYS.schema.names)
+    return with_fact_columns(plays, tracks, demand).select(*SONGPLAYS.schema.names)
+
+
+def as_deliveries(traced_fact: DataFrame) -> DataFrame:
+    """The log rows from which the rows of a traced fact were made."""
+    raw = traced_fact.withColumnsRenamed({"session_id": "sessionid", "user_agent": "useragent"})
+    constants = {"page": F.lit(PLAY_PAGE), "corrupt_record": F.lit(None).cast("string")}
+    return raw.withColumns(constants).select(*EVENT.names, "corrupt_record")
 
 
 def _deciding(attributes: Sequence[str]) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.keys import MATCH_KEYS, match_keys, present
 from playlake.functions.text import blank_to_null
-from playlake.operators.joins import lookup, row_bytes
+from playlake.operators.joins import hot_keys, is_broadcast, lookup, row_bytes, spread_lookup
 from playlake.operators.ranking import first_per_key, nulls_last
 
 
@@ -65,15 +65,27 @@ def max_track_bytes(records: DataFrame) -> int:
     """A size that the track lookup of `records` cannot exceed, from one scan of them.
 
     Each track stems from a record of its own, except for the artist's name, which may be the longest
-    of all. Lower case makes a text at most half as long again.
+    that its artist has. Lower case makes a text at most half as long again.
     """
     fields = records.select("title", "artist_name", "duration", "song_id", "artist_id")
     name_bytes = F.zeroifnull(F.octet_length("artist_name"))
     total = F.sum(row_bytes(fields) - name_bytes) + F.count("*") * F.max(name_bytes)
-    return fields.agg(F.zeroifnull(total)).first()[0] * 3 // 2
+    return fields.groupBy("artist_id").agg(total.alias("total")).agg(F.zeroifnull(F.sum("total"))).first()[0] * 3 // 2
 
 
-def match_tracks(plays: DataFrame, tracks: DataFrame, how: str = "left") -> DataFrame:
-    """Add the columns of the track that has the play's song, artist and length; nulls on a miss."""
-    keyed = plays.withColumns(match_keys("song", "artist", "length"))
-    return lookup(keyed, tracks, MATCH_KEYS, how).drop(*MATCH_KEYS)
+def with_match_keys(plays: DataFrame) -> DataFrame:
+    """Add the columns by which a play's song, artist and length are matched."""
+    return plays.withColumns(match_keys("song", "artist", "length"))
+
+
+def match_tracks(plays: DataFrame, tracks: DataFrame, how: str = "left", demand: DataFrame | None = None) -> DataFrame:
+    """Add the columns of the track that has the play's song, artist and length; nulls on a miss.
+
+    Unless the tracks are marked for broadcast, the plays of each hit song are dealt to many tasks. The hits
+    are counted in `plays`, or in `demand` if that is cheaper to read.
+    """
+    keyed = with_match_keys(plays)
+    if is_broadcast(tracks):
+        return lookup(keyed, tracks, MATCH_KEYS, how).drop(*MATCH_KEYS)
+    hits = hot_keys(keyed if demand is None else with_match_keys(demand), MATCH_KEYS)
+    return spread_lookup(keyed, tracks, MATCH_KEYS, how, by=("ts", "userid"), hot=hits).drop(*MATCH_KEYS)

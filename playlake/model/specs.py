@@ -1,7 +1,7 @@
 """Columns, keys and folder layout of the curated tables."""
 
 from playlake.functions.instants import MONTH
-from playlake.sources.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, columns
+from playlake.sources.schemas import DOUBLE, EVENT, INT, LONG, TEXT, TIMESTAMP, columns
 from playlake.sources.tables import TableSpec
 
 # Log rows equal in these raw fields are deliveries of one play. The most selective comes first,
@@ -59,11 +59,14 @@ SONGPLAYS = TableSpec(
 # In the order in which the tables are checked and published.
 STAR = (SONGS, ARTISTS, USERS, TIME, SONGPLAYS)
 
-# The fact as incremental jobs keep it. The raw key recognizes a play that is delivered again, and
-# the track as the client named it lets a later catalog match it, both without the old log.
+# The fields of a play's delivery that the fact has under another name, or that are the same for every play.
+_IMPLIED = {*SONGPLAYS.schema.names, "sessionid", "useragent", "page"}
+
+# The fact as incremental jobs keep it: with the rest of each play's delivery. Without the old log, they can
+# thus recognize a play that is delivered again, tell which delivery counts, and match it to a later catalog.
 TRACED_SONGPLAYS = TableSpec(
     "songplays",
-    columns(SONGPLAYS.schema, ts=LONG, iteminsession=LONG, userid=TEXT, song=TEXT, artist=TEXT, length=DOUBLE),
+    columns(SONGPLAYS.schema, **{field.name: field.dataType for field in EVENT if field.name not in _IMPLIED}),
     key=("ts", "session_id", "iteminsession", "userid"),
     partition_by=MONTH,
 )

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.functions.keys import MATCH_KEYS
 from playlake.model.plays import (
     TRACK_ATTRIBUTES,
     distinct_plays,
@@ -14,10 +15,19 @@ from playlake.model.plays import (
     time_dimension,
     user_dimension,
 )
-from playlake.model.songs import artist_dimension, match_tracks, max_track_bytes, song_dimension, track_lookup
-from playlake.operators.joins import broadcast_if_small, broadcast_limit
+from playlake.model.songs import (
+    artist_dimension,
+    match_tracks,
+    max_track_bytes,
+    song_dimension,
+    track_lookup,
+    with_match_keys,
+)
+from playlake.model.specs import STAR
+from playlake.operators.joins import broadcast_if_small, broadcast_limit, lookup
 from playlake.sources.archive import read_archive
 from playlake.sources.scratch import checkpoint
+from playlake.sources.tables import TableSpec
 
 
 @dataclass(frozen=True)
@@ -71,7 +81,11 @@ class Star:
 
     @cached_property
     def songplays(self) -> DataFrame:
-        return songplay_fact(distinct_plays(self.events), self.bounded_tracks)
+        return songplay_fact(distinct_plays(self.events), self.bounded_tracks, self.deliveries)
+
+    def tables(self) -> list[tuple[TableSpec, DataFrame]]:
+        """The five tables, each after its spec."""
+        return list(zip(STAR, (self.songs, self.artists, self.users, self.time, self.songplays)))
 
     def plays(self, *attributes: str) -> DataFrame:
         """One row per play, as narrow as possible: who, when and only the named attributes."""
@@ -79,7 +93,7 @@ class Star:
 
     def identified_plays(self, *attributes: str) -> DataFrame:
         """Like `plays`, with the track as the client named it and the fact's song_id and artist_id."""
-        return match_tracks(self.plays(*TRACK_ATTRIBUTES, *attributes), self.bounded_tracks)
+        return match_tracks(self.plays(*TRACK_ATTRIBUTES, *attributes), self.bounded_tracks, demand=self.deliveries)
 
     def demand(self, *per: str) -> DataFrame:
         """The `plays` of each track as clients named it, overall or `per` further columns, with its catalog ids.
@@ -87,4 +101,4 @@ class Star:
         Counting before the match sends a hit to the join once rather than with every play.
         """
         counts = self.plays(*TRACK_ATTRIBUTES).groupBy(*per, *TRACK_ATTRIBUTES).agg(F.count("*").alias("plays"))
-        return match_tracks(counts, self.tracks)
+        return lookup(with_match_keys(counts), self.tracks, MATCH_KEYS).drop(*MATCH_KEYS)

@@ -63,6 +63,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether the last thing done to `rows` was to mark them for broadcast."""
+    return "strategy=broadcast" in rows._jdf.queryExecution().analyzed().simpleString(1)
+
+
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:

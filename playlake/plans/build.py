@@ -46,6 +46,7 @@ def build_lake(
     lake_root: str,
     *,
     traced: bool = False,
+    database: str | None = None,
     on_published: Callable[[str], None] | None = None,
 ) -> BuildReport:
     """Quarantine malformed log lines, model the star, check its keys and publish it.
@@ -57,6 +58,7 @@ def build_lake(
     the complete raw zone. In return it can simply be run again, also after a stop halfway.
 
     With `traced`, the fact and the users keep the further columns that incremental loads need.
+    With a `database`, a build that passes registers or refreshes the tables there.
     `on_published` is called with each table's name once it is stored.
     """
     raw, lake = RawZone(spark, raw_root), Lake(spark, lake_root)
@@ -74,11 +76,11 @@ def build_lake(
         (songs, artists, tracks), events = side_by_side(
             spark,
             lambda: _model_catalog(raw.songs()),
-            lambda: stage(raw.events().where(is_play() | ~is_well_formed())),
+            lambda: stage(raw.located_events().where(is_play() | ~is_well_formed())),
         )
         _, users, time, songplays = side_by_side(
             spark,
-            lambda: lake.quarantine.replace(malformed_lines(events)),
+            lambda: lake.quarantine.replace_by_day(malformed_lines(events, "file_date")),
             lambda: checkpoint(traced_users(events)),
             lambda: checkpoint(time_dimension(play_deliveries(events))),
             lambda: stage(with_fact_columns(distinct_plays(events), tracks).select(*fact.schema.names)),
@@ -88,6 +90,8 @@ def build_lake(
         sizes = {check.table_name: check.row_count for check in report.checks}
         side_by_side(spark, *(partial(publish, spec, tables[spec.name], sizes[spec.name]) for spec in dimensions))
         publish(fact, songplays, report.plays)
+    if database:
+        lake.refresh(database)
     return report
 
 

@@ -1,23 +1,35 @@
 """Full builds of a lake in the scratch folder, from the raw files archived in `data_dir`."""
 
 from contextlib import suppress
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.model.specs import SONGPLAYS, STAR, USERS
-from playlake.operators.joins import lookup
+from playlake.model.plays import is_play
+from playlake.model.specs import SONGPLAYS, STAR, TIME, USERS
+from playlake.model.star import Star
+from playlake.operators.joins import lookup, sized_lookup
+from playlake.parallel import side_by_side
 from playlake.plans.build import build_lake
+from playlake.plans.daily import load_raw_day
 from playlake.plans.lake import Lake, partition_sizes, size_changes
 from playlake.plans.repair import RECOVERED_PLAYS, replay_quarantine
+from playlake.quality.comparison import compare_lakes
 from playlake.quality.gate import FAIL, SKIPPED, KeyCheck, QualityGateError
+from playlake.reports.charts import MONTHLY_TITLES, top_titles_by_month
 from playlake.sources.archive import read_archive, restore_lines, restore_raw_zone
 from playlake.sources.files import unique_name
 from playlake.sources.literals import literal_rows
 from playlake.sources.quarantine import malformed_lines
-from playlake.sources.raw_zone import LOG_DATA, RawZone
+from playlake.sources.raw_zone import LOG_DATA, RawZone, day_in_name
 from playlake.sources.schemas import INT, LONG, TEXT, columns
 from playlake.sources.scratch import checkpoint, staging
+from playlake.sources.sql_catalog import Database
+
+_NEW_DAYS = tuple(date(2027, 1, day) for day in range(1, 6))
+_RELOADED_DAY = date(2026, 12, 29)
 
 
 class _PlannedStop(Exception):
@@ -110,10 +122,66 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.table(RECOVERED_PLAYS).read().select(*key, "song", "artist", "length", "level", "status")
 
 
-def _try_build(raw: RawZone, lake: Lake) -> list[KeyCheck]:
+def lake_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build without the first five days of 2027, load them one by one and an old one again, and return the plays.
+
+    Each play has its user's and its instant's stored attributes, and the sizes of those tables and of the
+    quarantine. A run that fails a check ends the sequence.
+    """
+    raw, lake = restore_raw_zone(spark, data_dir, "song_lines"), Lake.in_scratch(spark)
+    lines = read_archive(spark, data_dir, "log_lines")
+    is_new = day_in_name(F.col("file_path")).isin(*_NEW_DAYS).eqNullSafe(True)
+    raw.land_by_day(lines.where(~is_new), "built")
+    with suppress(QualityGateError):
+        build_lake(spark, raw.root, lake.root, traced=True)
+        raw.land_by_day(lines.where(is_new), "daily")
+        for day in (*_NEW_DAYS, _RELOADED_DAY):
+            load_raw_day(spark, raw.root, lake.root, day)
+
+    plays, users, time = (lake.table(spec).read() for spec in (SONGPLAYS, USERS, TIME))
+    wholes = {"user_rows": users, "time_rows": time, "quarantined_lines": lake.quarantine.read()}
+    described = sized_lookup(plays, users.withColumnRenamed("level", "current_level"), USERS.key, by=SONGPLAYS.key)
+    described = sized_lookup(described, time.select(*TIME.key, "week", "weekday"), TIME.key, by=SONGPLAYS.key)
+    return described.withColumns({name: F.lit(rows.count()).cast(LONG) for name, rows in wholes.items()})
+
+
+def lake_load_to_report(spark: SparkSession, data_dir: str, first_late_file: str = "log_data/2026/10") -> DataFrame:
+    """Load before and after the log files from `first_late_file` on arrive, and chart every month after each load.
+
+    Each load refreshes the catalog itself, and the charts read by table name only.
+    """
+    raw, lake = restore_raw_zone(spark, data_dir, "song_lines"), Lake.in_scratch(spark)
+    database = Database(spark, unique_name("lake"))
+    lines, early = read_archive(spark, data_dir, "log_lines"), F.col("file_path") < first_late_file
+
+    def load(number: int, arriving: DataFrame) -> DataFrame:
+        raw.land(arriving, LOG_DATA, f"load-{number}")
+        _try_build(raw, lake, database.name)
+        loaded = database.has(lake.table(SONGPLAYS))
+        charts = top_titles_by_month(database) if loaded else literal_rows(spark, [], MONTHLY_TITLES)
+        return checkpoint(charts.select(F.lit(number).alias("load_no"), "*"))
+
+    return load(1, lines.where(early)).unionByName(load(2, lines.where(~early)))
+
+
+def lake_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the five tables without and with the backfill, unchecked, and list the keys on which they differ."""
+
+    def stored(*deliveries: str) -> str:
+        raw, lake = restore_raw_zone(spark, data_dir, *deliveries), Lake.in_scratch(spark)
+        with staging(spark) as stage:
+            star = Star(stage(raw.songs()), stage(raw.events().where(is_play())))
+            side_by_side(spark, *(partial(lake.table(spec).overwrite, rows) for spec, rows in star.tables()))
+        return lake.root
+
+    vetted, backfill = ("song_lines", "log_lines"), ("song_backfill", "log_backfill")
+    return compare_lakes(spark, *side_by_side(spark, partial(stored, *vetted), partial(stored, *vetted, *backfill)))
+
+
+def _try_build(raw: RawZone, lake: Lake, database: str | None = None) -> list[KeyCheck]:
     """Run a build and return its checks, up to and including one that failed."""
     try:
-        return build_lake(lake.spark, raw.root, lake.root).checks
+        return build_lake(lake.spark, raw.root, lake.root, database=database).checks
     except QualityGateError as failure:
         return failure.checks
 

@@ -1,35 +1,88 @@
 """The daily run: one day of raw log files into a lake that was built with `traced=True`."""
 
+import logging
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playlake.model.plays import distinct_plays, play_deliveries, songplay_id, time_dimension, traced_users
-from playlake.model.specs import SONGPLAYS, TIME, TRACED_SONGPLAYS, TRACED_USERS, USERS
+from playlake.model.plays import (
+    as_deliveries,
+    distinct_plays,
+    latest_user_rows,
+    time_dimension,
+    user_rows,
+    with_fact_columns,
+)
+from playlake.model.specs import RECENCY, SONGPLAYS, TIME, TRACED_SONGPLAYS, TRACED_USERS, USERS
+from playlake.operators.joins import lookup, prefiltered, without
+from playlake.parallel import side_by_side
 from playlake.plans.lake import Lake
-from playlake.plans.loads import MonthGrowth, apply_users, load_day
-from playlake.plans.upserts import unseen_rows
+from playlake.plans.loads import MonthGrowth, month_growth
+from playlake.plans.upserts import differs, exchange_rows, unseen_rows, upsert
 from playlake.quality.gate import enforce_keys
 from playlake.sources.quarantine import malformed_lines
 from playlake.sources.raw_zone import RawZone
 from playlake.sources.scratch import checkpoint, staging
 
+log = logging.getLogger(__name__)
 
-def load_raw_day(spark: SparkSession, raw_root: str, lake_root: str, day: date) -> list[MonthGrowth]:
-    """Add the log files named after `day` to the quarantine, the users, the time dimension and the fact.
 
-    The day's own rows must pass the key checks, so a day without files fails as well. Each step skips
-    what is already stored: a day can be run again, also after a stop halfway.
+def load_raw_day(
+    spark: SparkSession, raw_root: str, lake_root: str, day: date, database: str | None = None
+) -> list[MonthGrowth]:
+    """Add the log files of `day`, leaving quarantine and tables as a full build of all files so far would.
+
+    The day's malformed lines are quarantined first. If its plays, together with the stored ones, fail a key check,
+    `QualityGateError` is raised and no table has changed. A day without files changes nothing, and a day can be
+    run again, also after a stop halfway. With a `database`, the tables are refreshed there afterwards.
     """
-    lake = Lake(spark, lake_root)
+    lake, events = Lake(spark, lake_root), RawZone(spark, raw_root).events_of(day)
+    for spec in (TRACED_USERS, TRACED_SONGPLAYS):
+        lake.existing(spec).require_columns()
+    if not events.inputFiles():
+        log.warning("there are no log files of %s", day)
+        return []
     with staging(spark) as stage:
-        events = stage(RawZone(spark, raw_root).events_of(day))
-        lake.quarantine.add_part(malformed_lines(events), f"day-{day}")
+        events, tracks = side_by_side(spark, lambda: stage(events), lake.tracks)
+        _, plays = side_by_side(
+            spark,
+            lambda: lake.quarantine.add_day(malformed_lines(events), day),
+            lambda: stage(_fact_rows(events, tracks)),
+        )
+        growth = [] if plays.isEmpty() else _store(lake, plays, tracks, day)
+    if database:
+        lake.refresh(database)
+    return growth
+
+
+def _fact_rows(events: DataFrame, tracks: DataFrame) -> DataFrame:
+    return with_fact_columns(distinct_plays(events), tracks).select(*TRACED_SONGPLAYS.schema.names)
+
+
+def _store(lake: Lake, plays: DataFrame, tracks: DataFrame, day: date) -> list[MonthGrowth]:
+    """Settle the day's plays against the stored ones with the same ids, check the keys, and store what changes.
+
+    An id ends in the play's time, so only the months of the day's plays can hold it.
+    """
+    fact, time = lake.table(TRACED_SONGPLAYS), lake.table(TIME)
+    nearby = prefiltered(fact.read(fact.spec.rows_per_partition(plays)), plays, SONGPLAYS.key)
+    stored = checkpoint(lookup(nearby, plays.select(*SONGPLAYS.key), SONGPLAYS.key, "semi"))
+    settled = checkpoint(_fact_rows(as_deliveries(plays.unionByName(stored)), tracks))
+    users = checkpoint(latest_user_rows(user_rows(settled.withColumnRenamed("session_id", "sessionid"))))
+    instants = time_dimension(settled)
+    touched = (USERS, users), (TIME, instants), (SONGPLAYS, settled)
+    enforce_keys({spec.name: (rows, spec.key) for spec, rows in touched})
+
+    side_by_side(
+        lake.spark,
+        lambda: upsert(lake.table(TRACED_USERS), users, replaces=_is_current),
+        lambda: time.append(unseen_rows(time, instants)),
+    )
+    exchange_rows(fact, checkpoint(stored.subtract(settled)), checkpoint(settled.subtract(stored)))
+    return month_growth(fact, without(settled, stored, SONGPLAYS.key), day)
 
-        users, time = checkpoint(traced_users(events)), checkpoint(time_dimension(play_deliveries(events)))
-        ids = distinct_plays(events, ()).select(songplay_id().alias("songplay_id"))
-        enforce_keys({spec.name: (rows, spec.key) for spec, rows in ((USERS, users), (TIME, time), (SONGPLAYS, ids))})
 
-        apply_users(lake.table(TRACED_USERS), users)
-        lake.table(TIME).append(unseen_rows(lake.table(TIME), time))
-        return load_day(lake.table(TRACED_SONGPLAYS), events, lake.tracks(), day)
+def _is_current(new: Column, old: Column) -> Column:
+    """A user's row gives way to a later play, and to another delivery that now counts for the same play."""
+    return differs(new, old) & (F.array(*(new[name] for name in RECENCY)) >= F.array(*(old[name] for name in RECENCY)))

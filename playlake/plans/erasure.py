@@ -19,9 +19,10 @@ log = logging.getLogger(__name__)
 
 
 def dormant_users(songplays: DataFrame, since: date) -> DataFrame:
-    """The `user_id` of everyone whose latest play started before `since`."""
-    latest = songplays.where(present("user_id")).groupBy("user_id").agg(F.max("start_time").alias("latest"))
-    return latest.where(F.unix_millis("latest") < midnight_ms(since)).select("user_id")
+    """The `user_id` of everyone without a play that is known to have started on or after `since`."""
+    recent = F.count_if(F.unix_millis("start_time") >= midnight_ms(since)).alias("recent")
+    accounts = songplays.where(present("user_id")).groupBy("user_id").agg(recent)
+    return accounts.where(F.col("recent") == 0).select("user_id")
 
 
 def erase_users(accounts: DataFrame, *tables: ParquetTable) -> None:

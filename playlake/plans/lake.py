@@ -17,7 +17,7 @@ from playlake.sources.literals import literal_rows
 from playlake.sources.quarantine import Quarantine, log_quarantine
 from playlake.sources.schemas import TEXT, columns
 from playlake.sources.scratch import checkpoint, new_folder
-from playlake.sources.sql_catalog import Database
+from playlake.sources.sql_catalog import Database, Views
 from playlake.sources.tables import ParquetTable, TableError, TableSpec
 
 _QUARANTINE = TableSpec("quarantine", columns(line=TEXT))
@@ -91,6 +91,22 @@ class Lake:
             database.register(self.table(spec))
         return database
 
+    def refresh(self, name: str) -> Database:
+        """Bring the database `name` up to date with the five stored tables, registering those that it lacks."""
+        database = self.database(name)
+        for table in map(self.existing, STAR):
+            if database.has(table):
+                database.refresh(table)
+            else:
+                database.register(table.as_stored())
+        return database
+
+    def views(self) -> Views:
+        """Make the five stored tables available to this session's SQL under their bare names."""
+        for spec in STAR:
+            self.existing(spec).read().createOrReplaceTempView(spec.name)
+        return Views(self.spark)
+
     def inventory(self) -> DataFrame:
         """The rows now stored in each partition of the five tables."""
         return partition_sizes((spec, self.table(spec).read()) for spec in STAR)

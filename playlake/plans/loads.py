@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.instants import MONTH, instant, month_parts
 from playlake.functions.keys import present
-from playlake.model.plays import FACT_ATTRIBUTES, distinct_plays, with_fact_columns
+from playlake.model.plays import distinct_plays, with_fact_columns
 from playlake.model.songs import match_tracks, song_dimension
 from playlake.model.specs import RECENCY, SONGPLAYS
 from playlake.operators.joins import broadcast_if_small
@@ -40,9 +40,14 @@ def missing_plays(fact: ParquetTable, plays: DataFrame, tracks: DataFrame) -> Da
 def load_day(fact: ParquetTable, events: DataFrame, tracks: DataFrame, day: date) -> list[MonthGrowth]:
     """Add the new plays in one day's files to a traced fact, each in its own month. Stored plays never change."""
     fact.require_columns()
-    plays = distinct_plays(events.where(F.col("file_date") == day), FACT_ATTRIBUTES)
+    plays = distinct_plays(events.where(F.col("file_date") == day))
     added = checkpoint(missing_plays(fact, plays, tracks))
     fact.append(added)
+    return month_growth(fact, added, day)
+
+
+def month_growth(fact: ParquetTable, added: DataFrame, day: date) -> list[MonthGrowth]:
+    """What the rows that were just `added` to the fact mean for each of their months."""
     counts = added.groupBy(*MONTH).agg(F.count("*"), F.count("song_id")).collect()
     growth = {(year, month): added_counts for year, month, *added_counts in counts}
     sizes = fact.spec.rows_per_partition(fact.read(growth))

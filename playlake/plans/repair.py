@@ -9,14 +9,16 @@ from playlake.model.plays import distinct_plays
 from playlake.model.specs import PLAY_KEY
 from playlake.operators.joins import prefiltered, without
 from playlake.plans.lake import Lake
-from playlake.sources.json_lines import is_faulty, parse_object
-from playlake.sources.quarantine import Quarantine, malformed_lines
+from playlake.sources.json_lines import FAULT, read_objects
+from playlake.sources.quarantine import Quarantine
 from playlake.sources.schemas import DOUBLE, EVENT, EVENT_JSON, LONG, TEXT, columns
-from playlake.sources.scratch import checkpoint
+from playlake.sources.scratch import checkpoint, new_folder
 from playlake.sources.tables import TableSpec
 
 RECOVERED_PLAYS = TableSpec("recovered_plays", EVENT, PLAY_KEY)
 
+_AS_TEXT = columns(**dict.fromkeys(EVENT_JSON.names, TEXT))
+
 # The JSON grammar of an integer and of any number.
 _NUMBER_SYNTAX = {
     LONG: r"\A-?(0|[1-9][0-9]*)\z",
@@ -24,17 +26,17 @@ _NUMBER_SYNTAX = {
 }
 
 
-def repair_lines(lines: DataFrame) -> DataFrame:
-    """Parse each `line` as an event, accepting quoted numbers. A line beyond that stays malformed."""
-    as_text = columns(**dict.fromkeys(EVENT_JSON.names, TEXT))
-    texts = lines.withColumn("fields", parse_object(F.col("line"), as_text))
-    fields = F.col("fields")
-    values = {field.name: _typed(fields[field.name], field.dataType) for field in EVENT_JSON}
-    nothing_lost = all_of(fields[name].isNull() | value.isNotNull() for name, value in values.items())
-    return texts.select(
-        *(value.alias(name.lower()) for name, value in values.items()),
-        F.when(is_faulty(fields) | ~nothing_lost, F.col("line")).alias("corrupt_record"),
-    )
+def is_repairable(line: Column) -> Column:
+    """True if the line is one JSON object whose numeric fields all hold numbers, quoted or not."""
+    parsed = F.from_json(line, columns(_AS_TEXT, **{FAULT: TEXT}), {"columnNameOfCorruptRecord": FAULT})
+
+    def is_sound(fields: Column) -> Column:
+        texts = [(fields[field.name], field.dataType) for field in EVENT_JSON]
+        nothing_lost = all_of(text.isNull() | _typed(text, kind).isNotNull() for text, kind in texts)
+        return fields.isNotNull() & fields[FAULT].isNull() & nothing_lost
+
+    # Passing the object through a lambda names it, so the line is parsed once and not per field.
+    return F.exists(F.array(parsed), is_sound)
 
 
 def replay_quarantine(lake: Lake, events: DataFrame) -> Quarantine:
@@ -43,13 +45,22 @@ def replay_quarantine(lake: Lake, events: DataFrame) -> Quarantine:
     The quarantine is left as it is, so a replay can be repeated. Returned is a second one beside it,
     with just the lines that still need a person's attention.
     """
-    repaired = checkpoint(repair_lines(lake.quarantine.read()))
+    lines = checkpoint(lake.quarantine.read().withColumn("repairable", is_repairable(F.col("line"))))
+    repaired = checkpoint(_read_leniently(lines.where("repairable").select("line")))
     known = distinct_plays(prefiltered(events, repaired, PLAY_KEY), ())
     lake.table(RECOVERED_PLAYS).overwrite(without(distinct_plays(repaired), known, PLAY_KEY))
     unrepairable = Quarantine(lake.spark, f"{lake.quarantine.path}_unrepairable")
-    unrepairable.replace(malformed_lines(repaired))
+    unrepairable.replace(lines.where(~F.col("repairable")))
     return unrepairable
 
 
+def _read_leniently(lines: DataFrame) -> DataFrame:
+    """The events of repairable lines. They pass through files, as only that reader leaves text values as written."""
+    folder = new_folder(lines.sparkSession, "repairable")
+    lines.write.text(folder)
+    values = (_typed(F.col(field.name), field.dataType).alias(field.name.lower()) for field in EVENT_JSON)
+    return read_objects(lines.sparkSession.read, folder, _AS_TEXT).select(*values, F.col(FAULT).alias("corrupt_record"))
+
+
 def _typed(text: Column, kind: DataType) -> Column:
     return F.when(text.rlike(_NUMBER_SYNTAX[kind]), text.try_cast(kind)) if kind in _NUMBER_SYNTAX else text

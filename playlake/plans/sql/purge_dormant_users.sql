@@ -1,6 +1,8 @@
 WITH songplays AS ${fact_songplays},
 dormant AS (
-    SELECT user_id FROM songplays WHERE user_id IS NOT NULL GROUP BY user_id HAVING max(start_time) < '2026-10-01'
+    SELECT user_id FROM songplays WHERE user_id IS NOT NULL
+    EXCEPT
+    SELECT user_id FROM songplays WHERE start_time >= '2026-10-01'
 ),
 stored AS (
     SELECT 'songplays' AS table_name, year, month, user_id FROM songplays

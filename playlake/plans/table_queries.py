@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.instants import MONTH
 from playlake.functions.keys import present
-from playlake.model.plays import distinct_plays, songplay_fact, traced_users, with_fact_columns
+from playlake.model.plays import distinct_plays, play_deliveries, songplay_fact, traced_users, with_fact_columns
 from playlake.model.songs import artist_dimension, track_lookup
 from playlake.model.specs import ARTISTS, SONGPLAYS, SONGS, TRACED_SONGPLAYS, TRACED_USERS, USERS
 from playlake.model.star import Star
@@ -43,9 +43,9 @@ def overwrite_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This shows why an overwrite is no merge: a single late play replaces its whole month.
     """
-    star = Star.from_archive(spark, data_dir)
-    fact = scratch_table(SONGPLAYS, star.songplays)
-    fact.overwrite(_later_songplays(spark, data_dir, star.measured_tracks))
+    stored, later = _both_facts(spark, data_dir)
+    fact = scratch_table(SONGPLAYS, stored)
+    fact.overwrite(later)
     return fact.read().groupBy(*MONTH).agg(
         F.count("*").alias("plays"),
         F.count("song_id").alias("matched_plays"),
@@ -70,9 +70,9 @@ def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, merge the later log into it by play id, and mark each row's change."""
-    star = Star.from_archive(spark, data_dir)
-    fact = scratch_table(SONGPLAYS, one_row_per_id(star.songplays))
-    changes = merge_plays(fact, _later_songplays(spark, data_dir, star.measured_tracks))
+    stored, later = _both_facts(spark, data_dir)
+    fact = scratch_table(SONGPLAYS, one_row_per_id(stored))
+    changes = merge_plays(fact, later)
     return with_change_type(fact, changes).replace(MOVED, UPDATED, subset="change_type")
 
 
@@ -126,5 +126,8 @@ def purge_dormant_users(spark: SparkSession, data_dir: str, since: date = date(2
     return size_changes(before, sizes())
 
 
-def _later_songplays(spark: SparkSession, data_dir: str, tracks: DataFrame) -> DataFrame:
-    return songplay_fact(distinct_plays(read_archive(spark, data_dir, "log_increment")), tracks)
+def _both_facts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The fact rows of the log and of the later log, matched with one lookup."""
+    tracks = Star.from_archive(spark, data_dir).measured_tracks
+    logs = (read_archive(spark, data_dir, name) for name in ("log_events", "log_increment"))
+    return [songplay_fact(distinct_plays(log), tracks, play_deliveries(log)) for log in logs]

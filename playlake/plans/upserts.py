@@ -24,6 +24,24 @@ def unseen_rows(table: ParquetTable, rows: DataFrame) -> DataFrame:
     return without(rows, prefiltered(stored, rows, table.spec.key), table.spec.key)
 
 
+def append_unseen(table: ParquetTable, rows: DataFrame) -> Collection[Partition]:
+    """Append the `unseen_rows` among distinct `rows`, which are read several times, and return their partitions."""
+    table.recover()
+    partitions = table.spec.rows_per_partition(rows)
+    if partitions:
+        table.append(without(rows, prefiltered(table.read(partitions), rows, table.spec.key), table.spec.key))
+    return partitions
+
+
+def replace_groups(table: ParquetTable, groups: DataFrame, rows: DataFrame) -> None:
+    """Put `rows` in the place of all stored rows that agree with one of `groups`, whose columns give the partition."""
+    table.recover()
+    touched = table.spec.rows_per_partition(groups)
+    if touched:
+        staying = without(table.read(touched), groups, groups.columns)
+        table.rewrite(touched, staying.unionByName(rows.select(*staying.columns)))
+
+
 def differs(new: Column, old: Column) -> Column:
     """The default rule of `upsert`: any changed value replaces the row. Nulls compare equal."""
     return ~new.eqNullSafe(old)
@@ -58,13 +76,19 @@ def upsert(
 
 
 def exchange_rows(table: ParquetTable, leaving: DataFrame, arriving: DataFrame, label: str | None = None) -> None:
-    """Remove the stored rows `leaving` and add `arriving`, rewriting only the partitions of either."""
+    """Remove the stored rows `leaving` and add `arriving`, touching only the partitions of either.
+
+    A partition that loses no row just gains a file. With a `label`, all are rewritten in one recoverable step.
+    """
     spec = table.spec
     table.recover()
-    touched = spec.rows_per_partition(leaving.unionByName(arriving))
-    if touched:
-        staying = without(table.read(touched), broadcast_if_small(leaving.select(*spec.key)), spec.key)
-        table.rewrite(touched, staying.unionByName(arriving), label=label)
+    gaining = spec.rows_per_partition(arriving).keys()
+    rewritten = spec.rows_per_partition(leaving).keys() | (gaining if label else set())
+    if rewritten:
+        staying = without(table.read(rewritten), broadcast_if_small(leaving.select(*spec.key)), spec.key)
+        table.rewrite(rewritten, staying.unionByName(arriving.where(spec.within(rewritten))), label=label)
+    if gaining - rewritten:
+        table.append(arriving.where(~spec.within(rewritten)))
 
 
 def with_change_type(table: ParquetTable, changes: DataFrame) -> DataFrame:

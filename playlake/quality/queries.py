@@ -16,6 +16,7 @@ from playlake.quality.log_audit import (
     key_offenders,
     row_accounting,
 )
+from playlake.quality.profile import column_profile
 from playlake.quality.star_audit import control_totals, orphan_counts, record_conflicts
 from playlake.sources.archive import read_archive
 from playlake.sources.tables import scratch_table
@@ -81,3 +82,9 @@ def star_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def songplays_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the play fact and take its monthly control totals from the files."""
     return control_totals(scratch_table(SONGPLAYS, Star.from_archive(spark, data_dir).songplays).read())
+
+
+def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, skew and range of every column of the five tables."""
+    star = Star.from_archive(spark, data_dir)
+    return reduce(DataFrame.unionByName, (column_profile(spec.name, rows) for spec, rows in star.tables()))

@@ -9,8 +9,9 @@ from playlake.functions.text import folded
 from playlake.model.specs import SONGPLAYS, SONGS
 from playlake.operators.joins import lookup
 from playlake.operators.ranking import top_per_key
+from playlake.sources.schemas import INT, LONG, TEXT, columns
 from playlake.sources.scratch import checkpoint
-from playlake.sources.sql_catalog import Database
+from playlake.sources.sql_catalog import Database, Views
 
 CHART_SIZE = 10
 
@@ -29,11 +30,31 @@ TOP_TITLES_OF_MONTH = """
     LIMIT :size
 """
 
+TOP_TITLES_BY_MONTH = """
+    WITH played AS (
+        SELECT year, month, song_id, count(*) AS plays FROM IDENTIFIER(:songplays) GROUP BY year, month, song_id
+    ), titles AS (
+        SELECT played.year, played.month, songs.title, sum(played.plays) AS plays
+        FROM played JOIN IDENTIFIER(:songs) AS songs USING (song_id)
+        GROUP BY played.year, played.month, songs.title
+    ), ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY plays DESC, title NULLS LAST) AS chart_rank
+        FROM titles
+    )
+    SELECT year, month, chart_rank, title, plays FROM ranked WHERE chart_rank <= :size
+"""
+MONTHLY_TITLES = columns(year=INT, month=INT, chart_rank=INT, title=TEXT, plays=LONG)
 
-def top_titles(database: Database, year: int, month: int, size: int = CHART_SIZE) -> DataFrame:
+
+def top_titles(database: Database | Views, year: int, month: int, size: int = CHART_SIZE) -> DataFrame:
     """The most-played titles of a month in a registered lake. Songs that share a title count together."""
-    tables = {spec.name: database.qualified(spec.name) for spec in (SONGPLAYS, SONGS)}
-    return database.spark.sql(TOP_TITLES_OF_MONTH, args={**tables, "year": year, "month": month, "size": size})
+    arguments = {**_table_names(database), "year": year, "month": month, "size": size}
+    return database.spark.sql(TOP_TITLES_OF_MONTH, args=arguments)
+
+
+def top_titles_by_month(database: Database | Views, size: int = CHART_SIZE) -> DataFrame:
+    """The `top_titles` of every month in a registered lake, from one scan of the fact."""
+    return database.spark.sql(TOP_TITLES_BY_MONTH, args={**_table_names(database), "size": size})
 
 
 def top_titles_by_location(songplays: DataFrame, songs: DataFrame, size: int = CHART_SIZE) -> DataFrame:
@@ -93,3 +114,7 @@ def top_songs_by_week(songplays: DataFrame, size: int = CHART_SIZE) -> DataFrame
 
 def _audience(songplays: DataFrame, *keys: str) -> DataFrame:
     return songplays.groupBy(*keys).agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
+
+
+def _table_names(database: Database | Views) -> dict[str, str]:
+    return {spec.name: database.qualified(spec.name) for spec in (SONGPLAYS, SONGS)}

@@ -11,7 +11,7 @@ from playlake.model.specs import SONGPLAYS, SONGS
 from playlake.model.star import Star
 from playlake.parallel import side_by_side
 from playlake.plans.lake import Lake
-from playlake.reports import audience, charts, payouts, reach, sessions, subscriptions, volumes, wide
+from playlake.reports import audience, charts, clients, payouts, reach, sessions, subscriptions, volumes, wide
 from playlake.sources.archive import read_archive
 from playlake.sources.files import unique_name
 from playlake.sources.tables import scratch_table
@@ -135,3 +135,8 @@ def monthly_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far free listeners get on the way to their first paid play."""
     return subscriptions.funnel(read_archive(spark, data_dir, "log_events"))
+
+
+def client_usage_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, users and failed requests per app, version, device and operating system."""
+    return clients.usage_and_errors(read_archive(spark, data_dir, "log_events"))

@@ -48,7 +48,7 @@ def wide_plays(star: Star) -> DataFrame:
     tracks = checkpoint(lookup(lookup(star.tracks, songs, ["song_id"]), artists, ["artist_id"]))
     plays = lookup(star.plays(*TRACK_ATTRIBUTES, "level", "location"), broadcast_if_small(users), ["user_id"])
     return (
-        match_tracks(plays, broadcast_if_small(tracks))
+        match_tracks(plays, broadcast_if_small(tracks), demand=star.deliveries)
         .withColumns({"songplay_id": songplay_id(), **calendar_parts("start_time")})
         .withColumnsRenamed({"level": "level_at_play", "location": "listener_location"})
         .select(*WIDE_PLAYS.schema.names)

@@ -33,11 +33,29 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength() if system.exists(target) else 0
 
 
+def entries(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """The names directly below `path` that readers do not hide, and whether each is a folder."""
+    system, target = _locate(spark, path)
+    listing = system.listStatus(target) if system.exists(target) else []
+    named = ((entry.getPath().getName(), entry) for entry in listing)
+    return sorted((name, entry.isDirectory()) for name, entry in named if not name.startswith(("_", ".")))
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly below `path`; none if it does not exist."""
-    system, target = _locate(spark, path)
-    entries = system.listStatus(target) if system.exists(target) else []
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    return [name for name, is_folder in entries(spark, path) if is_folder]
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files below `source` to the same places below `target`, where none may exist yet."""
+    system, folder = _locate(spark, target)
+    system.mkdirs(folder)
+    for name, is_folder in entries(spark, source):
+        old, new = child(source, name), child(target, name)
+        if is_folder:
+            move_files(spark, old, new)
+        elif exists(spark, new) or not system.rename(_locate(spark, old)[1], _locate(spark, new)[1]):
+            raise OSError(f"cannot move {old} to {new}")
 
 
 def read_note(spark: SparkSession, path: str) -> str:

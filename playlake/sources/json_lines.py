@@ -1,61 +1,49 @@
-"""Typed rows from lines of JSON, for batches and streams alike.
+"""Typed rows from files of JSON lines, for batches and streams alike.
 
-Spark's JSON file reader parses only the fields that a query selects, so whether a line counts as
-malformed would depend on the query unless the whole log were cached. Parsing the text with
-`from_json` validates every declared field, whatever happens downstream.
+Spark's JSON file reader hands a text field any other value exactly as it is written. But it parses only the
+fields that a query selects, so whether a line counts as malformed would depend on the query. Passing all
+fields through a generator keeps the optimizer from pruning any, without the cost of caching the log.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from playlake.sources.schemas import EVENT, EVENT_JSON, SONG_RECORD, TEXT, columns
 
-_FAULT = "_corrupt_record"
+Reader = DataFrameReader | DataStreamReader
 
+FAULT = "_corrupt_record"
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """A struct of the declared fields, with the mark that `is_faulty` reads."""
-    return F.from_json(text, columns(schema, **{_FAULT: TEXT}), {"columnNameOfCorruptRecord": _FAULT})
+# Splitting at line feeds only keeps a stray carriage return inside its line.
+LINE_FILES = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
-def is_faulty(parsed: Column) -> Column:
-    """True if the text was no JSON object or gave a field a value of the wrong type."""
-    return parsed.isNull() | parsed[_FAULT].isNotNull()
+def read_objects(reader: Reader, paths: str | list[str], schema: StructType, **origin: Column) -> DataFrame:
+    """One row per JSON object: its declared fields, all validated, a faulty line as `FAULT`, and `origin`."""
+    marked = columns(schema, **{FAULT: TEXT})
+    parsed = reader.schema(marked).options(**LINE_FILES, columnNameOfCorruptRecord=FAULT).json(paths)
+    fields = F.inline(F.array(F.struct(*marked.names)))
+    rows = parsed.select(fields, *(column.alias(name) for name, column in origin.items()))
+    return rows.where(F.isnull(FAULT) | F.col(FAULT).rlike(r"\S"))
 
 
-def parse_songs(lines: DataFrame) -> DataFrame:
-    """One catalog record per JSON object in the column `line`.
+def read_songs(reader: Reader, paths: str | list[str]) -> DataFrame:
+    """One catalog record per JSON object in the files below `paths`.
 
     A wrongly typed value nulls its own field. An unreadable line gives an all-null record, which
     later fails the key check of the artists, so that a damaged catalog is never published.
     """
-    return _non_blank(lines).select(F.inline(_objects(SONG_RECORD))).drop(_FAULT)
+    return read_objects(reader, paths, SONG_RECORD).drop(FAULT)
 
 
-def parse_events(lines: DataFrame, *keep: str) -> DataFrame:
-    """One event per JSON object in the column `line`, with lower-case names and the columns to `keep`.
+def read_events(reader: Reader, paths: str | list[str], **origin: Column) -> DataFrame:
+    """One event per JSON object in the files below `paths`, with lower-case names and the `origin` columns.
 
-    A line with bad syntax or a wrongly typed value gives a single row that is null except for its
-    exact text in `corrupt_record`. One faulty element makes a whole array malformed.
+    A line with bad syntax or a wrongly typed value gives a row that is null except for its exact text
+    in `corrupt_record`.
     """
-    no_fields = [F.lit(None).alias(name) for name in EVENT_JSON.names]
-    malformed = F.array(F.struct(*no_fields, F.col("line").alias(_FAULT)))
-
-    def all_or_nothing(objects: Column) -> Column:
-        return F.when(F.exists(objects, is_faulty), malformed).otherwise(objects)
-
-    # Passing the objects through a lambda names them, so the line is parsed once and not per use.
-    events = F.flatten(F.transform(F.array(_objects(EVENT_JSON)), all_or_nothing))
-    return _non_blank(lines).select(F.inline(events), *keep).toDF(*EVENT.names, "corrupt_record", *keep)
-
-
-def _non_blank(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line").rlike(r"\S"))
-
-
-def _objects(schema: StructType) -> Column:
-    """The array of a line's parsed objects: its elements, or else the line itself."""
-    line = F.col("line")
-    elements = F.when(line.rlike(r"\A\s*\["), F.from_json(line, "array<string>"))
-    return F.transform(F.coalesce(elements, F.array(line)), lambda text: parse_object(text, schema))
+    fields = (F.when(F.isnull(FAULT), F.col(name)) for name in EVENT_JSON.names)
+    events = read_objects(reader, paths, EVENT_JSON, **origin).select(*fields, FAULT, *origin)
+    return events.toDF(*EVENT.names, "corrupt_record", *origin)

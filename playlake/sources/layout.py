@@ -1,20 +1,25 @@
 """Exact control over which rows are written by the same task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def position_among(keys: Sequence[str], values: Iterable[tuple]) -> Column:
+    """Where a row's integer or date `keys` stand among `values`, from 1; 0 if they are not among them."""
+    labels = "".join("/".join(map(str, value)) + ". " for value in values)
+    label = F.concat_ws("/", *(F.nvl(F.col(name).cast("string"), F.lit(str(None))) for name in keys))
+    return F.array_position(F.split(F.lit(labels), " "), F.concat(label, F.lit("."))).cast("int")
+
+
 def deal(rows: DataFrame, keys: Sequence[str], tasks: Mapping[tuple, int], lot: Column) -> DataFrame:
     """Give each value of the integer or date `keys` its own number of `tasks`, and spread its rows by `lot`.
 
     Hash partitioning would let a small group share tasks with a large one and be split along with it.
     """
-    labels = ["/".join(map(str, values)) for values in tasks]
-    label = F.concat_ws("/", *(F.nvl(F.col(name).cast("string"), F.lit(str(None))) for name in keys))
-    position = F.array_position(F.lit(labels), label).cast("int")
+    position = position_among(keys, tasks)
     *first_tasks, total = accumulate(tasks.values(), initial=0)
     offset = F.pmod(lot, F.element_at(F.lit(list(tasks.values())), position))
     return rows.repartitionById(total, F.element_at(F.lit(first_tasks), position) + offset)

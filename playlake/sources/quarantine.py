@@ -1,19 +1,21 @@
 """Malformed log lines, kept as plain text for inspection and replay."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.sources import files
+from playlake.sources.json_lines import LINE_FILES
 from playlake.sources.literals import literal_rows
 from playlake.sources.raw_zone import LOG_DATA
 from playlake.sources.schemas import TEXT, columns
 
 
-def malformed_lines(events: DataFrame) -> DataFrame:
-    """The exact text of each malformed event, once per occurrence, as `line`."""
-    return events.select(F.col("corrupt_record").alias("line")).where(F.col("line").isNotNull())
+def malformed_lines(events: DataFrame, *keep: str) -> DataFrame:
+    """The exact text of each malformed event, once per occurrence, as `line`, and the columns to `keep`."""
+    return events.select(F.col("corrupt_record").alias("line"), *keep).where(F.col("line").isNotNull())
 
 
 @dataclass(frozen=True)
@@ -27,12 +29,21 @@ class Quarantine:
         """Every stored `line`; none if nothing was written."""
         if not files.exists(self.spark, self.path):
             return literal_rows(self.spark, [], columns(line=TEXT))
-        return self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True).toDF("line")
+        return self.spark.read.options(**LINE_FILES).text(self.path).toDF("line")
 
     def replace(self, lines: DataFrame) -> None:
         """Make `lines` the whole content, even if there are none: it describes the latest run."""
         lines.select("line").hint("rebalance").write.mode("overwrite").text(self.path)
 
+    def replace_by_day(self, lines: DataFrame) -> None:
+        """Like `replace`, with one part per `file_date`, so that `add_day` never doubles a day."""
+        days = lines.select("line", F.col("file_date").alias("day")).hint("rebalance", "day")
+        days.write.partitionBy("day").option("partitionOverwriteMode", "static").mode("overwrite").text(self.path)
+
+    def add_day(self, lines: DataFrame, day: date) -> None:
+        """Make `lines` the part of `day`."""
+        self.add_part(lines, f"day={day}")
+
     def add_part(self, lines: DataFrame, name: str) -> None:
         """Add the lines of one day or stream batch; repeating it replaces its own earlier attempt."""
         Quarantine(self.spark, files.child(self.path, name)).replace(lines)

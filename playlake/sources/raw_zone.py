@@ -1,20 +1,27 @@
-"""The raw zone: JSON-lines files at any depth below `song_data/` and `log_data/`."""
+"""The raw zone: JSON-lines files at any depth below `song_data/` and `log_data/`.
 
+A log file's day is the date that begins its name, as in `2026-09-14-events.json`, or else that of the folder
+`day=2026-09-14` that holds it.
+"""
+
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.instants import utc_date
-from playlake.sources.files import child
-from playlake.sources.json_lines import parse_events, parse_songs
+from playlake.sources.files import child, entries
+from playlake.sources.json_lines import read_events, read_songs
 
 SONG_DATA = "song_data"
 LOG_DATA = "log_data"
 
-# Splitting at line feeds only keeps a stray carriage return inside its line.
-_TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_DATE = r"\d{4}-\d\d-\d\d"
+# The end of a path that names a year, or a year and a month.
+_PERIOD = re.compile(r"/(\d{4}(?:/\d\d)?)\Z")
 
 
 @dataclass(frozen=True)
@@ -24,29 +31,33 @@ class RawZone:
     spark: SparkSession
     root: str
 
-    def lines(self, feed: str, file_names: str = "*") -> DataFrame:
-        """Every `line` of the feed's files whose names match the glob, with its `file_path` and `file_date`."""
-        reader = self.spark.read.options(**_TEXT_OPTIONS, pathGlobFilter=file_names)
-        return _with_origin(reader.text(child(self.root, feed)))
-
     def songs(self) -> DataFrame:
         """Every catalog record, repeats included."""
-        return parse_songs(self.lines(SONG_DATA))
+        return read_songs(self.spark.read, child(self.root, SONG_DATA))
 
     def events(self) -> DataFrame:
         """Every event, and a row with `corrupt_record` for every malformed line."""
-        return parse_events(self.lines(LOG_DATA))
+        return read_events(self.spark.read, child(self.root, LOG_DATA))
+
+    def located_events(self) -> DataFrame:
+        """Like `events`, with the `file_date` of each malformed line; null if its file names no day."""
+        events = read_events(self.spark.read, child(self.root, LOG_DATA), file_date=F.col("_metadata.file_path"))
+        return events.withColumn("file_date", F.when(F.isnotnull("corrupt_record"), _day_of(F.col("file_date"))))
 
     def events_of(self, day: date) -> DataFrame:
-        """The events in the log files named after `day`, with `file_date`. No other file is opened."""
-        return parse_events(self.lines(LOG_DATA, f"*{day}*"), "file_date")
+        """The events in the log files of `day`, with `file_date`.
+
+        No other file is opened, and folders named after another year or month, like `2026/09`, are not even listed.
+        """
+        return read_events(self.spark.read, list(self._paths_of(day)), file_date=F.lit(day))
 
     def event_stream(self, bytes_per_batch: int | None = None) -> DataFrame:
-        """The events, with `file_date`, as a stream that picks up new log files."""
-        reader = self.spark.readStream.options(**_TEXT_OPTIONS)
+        """The events as a stream that picks up new log files. Without a day, `file_date` is when one was written."""
+        reader = self.spark.readStream
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        return parse_events(_with_origin(reader.text(child(self.root, LOG_DATA))), "file_date")
+        file_date = F.coalesce(_day_of(F.col("_metadata.file_path")), utc_date("_metadata.file_modification_time"))
+        return read_events(reader, child(self.root, LOG_DATA), file_date=file_date)
 
     def land(self, archived: DataFrame, feed: str, delivery: str) -> None:
         """Restore archived lines as text files, in one subfolder of `delivery` per original folder.
@@ -58,9 +69,28 @@ class RawZone:
             child(self.root, feed, delivery)
         )
 
+    def land_by_day(self, archived: DataFrame, delivery: str) -> None:
+        """Like `land` for log lines, in one subfolder per day, so that each file keeps the day it had."""
+        days = archived.select("line", day_in_name(F.col("file_path")).alias("day"))
+        days.write.partitionBy("day").text(child(self.root, LOG_DATA, delivery))
+
+    def _paths_of(self, day: date, below: str = "") -> Iterator[str]:
+        folder = child(self.root, LOG_DATA) + below
+        for name, is_folder in entries(self.spark, folder):
+            if is_folder:
+                period = _PERIOD.search(f"{below}/{name}")
+                other_period = period and not f"{day:%Y/%m}".startswith(period[1])
+                if not (other_period or name.startswith("day=") and name != f"day={day}"):
+                    yield from self._paths_of(day, f"{below}/{name}")
+            elif name.startswith(str(day)) if re.match(_DATE, name) else below.endswith(f"/day={day}"):
+                yield child(folder, name)
+
+
+def day_in_name(path: Column) -> Column:
+    """The date that begins the name of the file at `path`; null if there is none."""
+    return F.regexp_substr(F.substring_index(path, "/", -1), F.lit(rf"\A{_DATE}")).try_cast("date")
+
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    """A file's date is the one in its name, as in `2026-09-14-events.json`, or else the day it was written."""
-    named_day = F.regexp_substr("_metadata.file_name", F.lit(r"\d{4}-\d\d-\d\d")).try_cast("date")
-    file_date = F.coalesce(named_day, utc_date("_metadata.file_modification_time"))
-    return text.select("_metadata.file_path", file_date.alias("file_date"), F.col("value").alias("line"))
+def _day_of(path: Column) -> Column:
+    folder = F.regexp_extract(F.substring_index(path, "/", -2), rf"\Aday=({_DATE})/", 1)
+    return F.coalesce(day_in_name(path), F.nullif(folder, F.lit("")).try_cast("date"))

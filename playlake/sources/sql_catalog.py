@@ -23,6 +23,16 @@ class Refresh:
     new_columns: list[str]
 
 
+@dataclass(frozen=True)
+class Views:
+    """The session's temporary views, which SQL finds without a metastore."""
+
+    spark: SparkSession
+
+    def qualified(self, table_name: str) -> str:
+        return _identifier(table_name)
+
+
 @dataclass(frozen=True)
 class Database:
     """A database in the session's catalog. Its tables point at folders; no data is copied."""

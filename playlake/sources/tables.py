@@ -5,21 +5,24 @@ grow with the calendar, not with the number of rows.
 """
 
 import json
+import logging
 import math
 import secrets
-import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlake.sources import files
-from playlake.sources.layout import deal
+from playlake.sources.layout import deal, position_among
 from playlake.sources.literals import literal_rows
 from playlake.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 Partition = tuple[int | None, ...]
 
 NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -44,6 +47,10 @@ class TableSpec:
         values = (NULL_FOLDER_VALUE if value is None else value for value in partition)
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))
 
+    def within(self, partitions: Collection[Partition]) -> Column:
+        """True for the rows that belong in one of `partitions`."""
+        return position_among(self.partition_by, partitions) > 0
+
     def rows_per_partition(self, rows: DataFrame) -> dict[Partition, int]:
         """How many of `rows` belong in each partition; those without rows are absent."""
         counts = rows.groupBy(*self.partition_by).count().collect()
@@ -143,18 +150,24 @@ class ParquetTable:
         The rows are first written beside the table and compared with the counts in `expect`. A stop
         before that leaves the table as it was; after it, `recover` completes the change.
         """
-        previous_label = self.recover()
-        rows.select(*self.spec.schema.names).write.mode("overwrite").parquet(self._pending("rows"))
-        counts = self.spec.rows_per_partition(self._pending_rows())
-        if expect is not None and counts != dict(expect):
-            raise TableError(f"{self.spec.name}: expected rows {dict(expect)}, prepared {counts}")
-        sizes = [[partition, counts.get(partition, 0)] for partition in {*partitions, *counts}]
-        intent = {"id": uuid.uuid4().hex, "label": label or previous_label, "sizes": sizes}
-        files.write_note(self.spark, self._pending("intent.json"), json.dumps(intent))
-        self.recover()
+        with self._preparing(label) as (folder, intent):
+            rows.select(*self.spec.schema.names).write.parquet(folder, mode="append")
+            counts = self.spec.rows_per_partition(self._prepared_rows(folder))
+            if expect is not None and counts != dict(expect):
+                raise TableError(f"{self.spec.name}: expected rows {dict(expect)}, prepared {counts}")
+            intent["sizes"] = [[partition, counts.get(partition, 0)] for partition in {*partitions, *counts}]
+
+    def append_once(self, rows: DataFrame, label: str) -> None:
+        """Add `rows`, unless the latest change had this `label`. A stream batch that is replayed thus counts once.
+
+        The files are written beside the table in their final layout, and published by renaming.
+        """
+        if self.recover() != label:
+            with self._preparing(label) as (folder, _):
+                self._writer(self._balanced(rows.select(*self.spec.schema.names))).parquet(folder, mode="append")
 
     def recover(self) -> str | None:
-        """Complete an interrupted `rewrite`, and return the latest label that one was given.
+        """Complete an interrupted `rewrite` or `append_once`, and return the latest label that one was given.
 
         Jobs that change the table call this before they read it.
         """
@@ -163,8 +176,8 @@ class ParquetTable:
             return None
         intent = json.loads(note)
         if files.read_note(self.spark, self._pending("published")) != intent["id"]:
-            self._publish({tuple(partition): count for partition, count in intent["sizes"]})
-            files.write_note(self.spark, self._pending("published"), intent["id"])
+            self._publish(intent)
+            log.warning("completed a stopped change of %s; %s can be removed", self.path, self._pending(intent["id"]))
         return intent["label"]
 
     def files_needed(self, row_count: int) -> int:
@@ -181,12 +194,36 @@ class ParquetTable:
         reader = self.spark.read.options(basePath=self.path, mergeSchema=every_file)
         return reader.parquet(*self._existing_folders(partitions)).schema
 
-    def _publish(self, sizes: Mapping[Partition, int]) -> None:
+    @contextmanager
+    def _preparing(self, label: str | None) -> Iterator[tuple[str, dict]]:
+        """Yield a new folder for a change's rows, and its intent. Then record that, publish, and drop the folder."""
+        previous_label = self.recover()
+        own = files.OwnFolders(self.spark, self._pending())
+        folder = own.make("rows")
+        intent = {"id": folder.rpartition("/")[2], "label": label or previous_label}
+        try:
+            yield folder, intent
+        except Exception:
+            own.release(folder)
+            raise
+        files.write_note(self.spark, self._pending("intent.json"), json.dumps(intent))
+        self._publish(intent)
+        own.release(folder)
+
+    def _publish(self, intent: dict) -> None:
+        folder = self._pending(intent["id"])
+        if "sizes" in intent:
+            self._replace_from(folder, {tuple(partition): count for partition, count in intent["sizes"]})
+        else:
+            files.move_files(self.spark, folder, self.path)
+        files.write_note(self.spark, self._pending("published"), intent["id"])
+
+    def _replace_from(self, folder: str, sizes: Mapping[Partition, int]) -> None:
         file_counts = {partition: self.files_needed(count) for partition, count in sizes.items() if count}
         if file_counts:
             # A row's place in its file tells identical rows apart and is the same when a task is retried.
             lot = F.hash("_metadata.file_path", "_metadata.row_index")
-            self._replace(deal(self._pending_rows(), self.spec.partition_by, file_counts, lot))
+            self._replace(deal(self._prepared_rows(folder), self.spec.partition_by, file_counts, lot))
         no_rows = literal_rows(self.spark, [], self.spec.schema).drop(*self.spec.partition_by)
         for emptied in sizes.keys() - file_counts.keys():
             no_rows.write.mode("overwrite").parquet(files.child(self.path, self.spec.folder(emptied)))
@@ -200,11 +237,11 @@ class ParquetTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(list(self.spec.partition_by))
 
-    def _pending(self, name: str) -> str:
-        return files.child(self.root, "_pending", self.spec.name, name)
+    def _pending(self, *names: str) -> str:
+        return files.child(self.root, "_pending", self.spec.name, *names)
 
-    def _pending_rows(self) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(self._pending("rows"))
+    def _prepared_rows(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.spec.schema).parquet(folder)
 
 
 def scratch_table(spec: TableSpec, rows: DataFrame) -> ParquetTable:

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.functions.instants import HOUR_MS, MONTH, month_parts, period_start, utc_date
+from playlake.functions.instants import HOUR_MS, MONTH, epoch_day, month_parts, period_start, utc_date
 from playlake.model.plays import play_deliveries
 from playlake.model.specs import PLAY_KEY
+from playlake.operators.joins import broadcast_if_small, lookup
 from playlake.plans.lake import Lake
-from playlake.sources.schemas import DELIVERED_EVENT, INT, LONG, TIMESTAMP, columns
+from playlake.plans.upserts import append_unseen, replace_groups
+from playlake.sources.schemas import DELIVERED_EVENT, INT, LONG, TEXT, TIMESTAMP, columns
 from playlake.sources.scratch import checkpoint
-from playlake.sources.tables import ParquetTable, TableSpec
+from playlake.sources.tables import TableSpec
 from playlake.streaming.runner import start
 
 LATENESS_DAYS = 3
@@ -21,6 +23,12 @@ HOURLY_PLAYS = TableSpec(
     key=("hour_start",),
     partition_by=MONTH,
 )
+TIMELY_PLAYS = TableSpec(
+    "hourly_plays_counted",
+    columns(ts=LONG, sessionid=LONG, iteminsession=LONG, userid=TEXT, user_id=INT, hour_start=TIMESTAMP, day=INT),
+    key=PLAY_KEY,
+    partition_by=("day",),
+)
 UNTIMELY_PLAYS = TableSpec("untimely_plays", DELIVERED_EVENT)
 
 
@@ -32,31 +40,14 @@ def is_timely() -> Column:
 def count_hours(events: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:
     """Keep exact counts of timely plays and their listeners in `HOURLY_PLAYS`.
 
-    Files must arrive in date order. Untimely rows are removed ahead of the watermark, so a wrong
-    clock cannot advance it. It trails by a day more than the lateness, which counts in whole dates;
-    no timely row is dropped, and the state of older hours is released.
+    Timeliness goes by a row's own file, so the order in which files arrive does not matter. A watermark would
+    drop the rows of a file that comes after a later one; the counted plays are kept in a table by day instead.
     """
-    timely = play_deliveries(events).where(is_timely())
-    # Each row is a sighting of a play and of a listener, so that one operator deduplicates both.
-    sightings = F.array(
-        F.struct(F.struct(*PLAY_KEY).alias("play"), F.lit(None).alias("listener")),
-        F.struct(F.lit(None).alias("play"), F.col("user_id").alias("listener")),
-    )
-    # Unlike `dropDuplicates`, an aggregation folds a flood of copies before the shuffle. The current
-    # time is fixed per batch, also on a replay, so it tells the sightings that no earlier batch had.
-    is_new = F.min("batch_time") == F.max("batch_time")
-    sighted = (
-        timely.select(period_start("start_time", HOUR_MS).alias("hour_start"), F.inline(sightings))
-        .withColumn("batch_time", F.current_timestamp())
-        .withWatermark("hour_start", f"{LATENESS_DAYS + 1} days")
-        .groupBy("hour_start", "play", "listener")
-        .agg(is_new.alias("is_new"))
-    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _add_sightings(lake.table(HOURLY_PLAYS), batch.where("is_new"), f"batch {batch_id}")
+        _add_plays(lake, play_deliveries(batch).where(is_timely()))
 
-    return start(sighted.writeStream.outputMode("update").foreachBatch(store), lake.root, HOURLY_PLAYS.name, every)
+    return start(events.writeStream.foreachBatch(store), lake.root, HOURLY_PLAYS.name, every)
 
 
 def set_untimely_aside(events: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:
@@ -66,11 +57,15 @@ def set_untimely_aside(events: DataFrame, lake: Lake, *, every: str | None = Non
     return start(writer, lake.root, UNTIMELY_PLAYS.name, every)
 
 
-def _add_sightings(hours: ParquetTable, sightings: DataFrame, label: str) -> None:
-    """Raise the stored counts. The `label` is committed with them, so a replayed batch is not added twice."""
-    counts = sightings.groupBy("hour_start").agg(F.count("play").alias("plays"), F.count("listener").alias("listeners"))
-    gained = checkpoint(counts.withColumns(month_parts("hour_start")))
-    months = hours.spec.rows_per_partition(gained)
-    if hours.recover() != label and months:
-        totals = hours.read(months).unionByName(gained).groupBy("hour_start", *MONTH)
-        hours.rewrite(months, totals.agg(*(F.sum(name).alias(name) for name in ("plays", "listeners"))), label=label)
+def _add_plays(lake: Lake, timely: DataFrame) -> None:
+    """Record the plays and count their hours anew, reading only their own days. Repeating this changes nothing."""
+    placed = timely.withColumns({"hour_start": period_start("start_time", HOUR_MS), "day": epoch_day("start_time")})
+    plays, counted = checkpoint(placed.select(*TIMELY_PLAYS.schema.names).distinct()), lake.table(TIMELY_PLAYS)
+    days = append_unseen(counted, plays)
+    hours = checkpoint(plays.select("hour_start").distinct())
+    counts = (
+        lookup(counted.read(days), broadcast_if_small(hours), ["hour_start"], "semi")
+        .groupBy("hour_start")
+        .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
+    )
+    replace_groups(lake.table(HOURLY_PLAYS), *(rows.withColumns(month_parts("hour_start")) for rows in (hours, counts)))

@@ -12,9 +12,7 @@ from playlake.sources.schemas import EVENT, INT, columns
 from playlake.sources.tables import TableSpec
 from playlake.streaming.runner import start
 
-# Repeats are kept, so a replayed batch cannot be recognized by its rows. Each batch therefore owns a
-# subfolder in the months it adds to, and a replay overwrites just that.
-EVENTS = TableSpec("events", columns(EVENT, year=INT, month=INT, batch=INT), partition_by=(*MONTH, "batch"))
+EVENTS = TableSpec("events", columns(EVENT, year=INT, month=INT), partition_by=MONTH)
 
 
 def ingest_events(events: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:
@@ -23,8 +21,9 @@ def ingest_events(events: DataFrame, lake: Lake, *, every: str | None = None) ->
     def store(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.persist()
         try:
-            placement = {**month_parts(instant(F.col("ts"))), "batch": F.lit(batch_id)}
-            lake.table(EVENTS).overwrite(parsed.where(is_well_formed()).withColumns(placement))
+            # Repeats are kept, so a replayed batch is recognized by its number and not by its rows.
+            placed = parsed.where(is_well_formed()).withColumns(month_parts(instant(F.col("ts"))))
+            lake.table(EVENTS).append_once(placed, f"batch {batch_id}")
             lake.quarantine.add_part(malformed_lines(parsed), f"batch-{batch_id}")
         finally:
             parsed.unpersist()

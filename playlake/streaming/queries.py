@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from playlake.functions.instants import MONTH
 from playlake.model.plays import TRACK_ATTRIBUTES, USER_ATTRIBUTES
-from playlake.model.specs import PLAY_KEY, SONGPLAYS, TRACED_USERS, USERS
+from playlake.model.specs import PLAY_KEY, SONGPLAYS, USERS
 from playlake.model.star import Star
 from playlake.plans.lake import Lake
+from playlake.plans.user_changes import current_users
 from playlake.sources.archive import read_archive, restore_raw_zone
 from playlake.sources.files import size_in_bytes
 from playlake.streaming.hourly import HOURLY_PLAYS, count_hours, set_untimely_aside
 from playlake.streaming.ingest import EVENTS, ingest_events
 from playlake.streaming.runner import await_all, replay
-from playlake.streaming.spells import SPELLS, maintain_spells
+from playlake.streaming.spells import REACH, SPELLS, maintain_spells
 from playlake.streaming.star import maintain_songplays, maintain_users
 from playlake.streaming.trending import TRENDING, maintain_trending
 
@@ -43,7 +44,7 @@ def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension as the stream leaves it, with the time of each user's latest play."""
     lake = Lake.in_scratch(spark)
     replay(_narrow_log(spark, data_dir, *USER_ATTRIBUTES), lambda events: await_all(maintain_users(events, lake)))
-    return lake.table(TRACED_USERS).read().select(*USERS.schema.names, F.col("ts").alias("last_ts"))
+    return current_users(lake).select(*USERS.schema.names, F.col("ts").alias("last_ts"))
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's spells of listening, corrected for late plays."""
     lake = Lake.in_scratch(spark)
     replay(_narrow_log(spark, data_dir), lambda events: await_all(maintain_spells(events, lake)))
-    return lake.table(SPELLS).read().drop(*MONTH)
+    return lake.table(SPELLS).read().drop(*REACH)
 
 
 def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Spells of listening: each user's plays, cut wherever they pause for more than half an hour."""
 
+from bisect import bisect, bisect_left
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.functions.instants import MINUTE_MS, MONTH, month_parts, period_index
+from playlake.functions.instants import MINUTE_MS, epoch_day, period_index
 from playlake.functions.keys import present
 from playlake.model.plays import distinct_plays
 from playlake.model.specs import PLAY_KEY
@@ -18,17 +20,20 @@ from playlake.streaming.runner import start
 
 PAUSE_MS = 30 * MINUTE_MS
 
+# The first and last day on which a play would touch the spell. The folders thus tell where a batch must look.
+REACH = ("first_day", "last_day")
+
 SPELLS = TableSpec(
     "listening_spells",
-    columns(user_id=INT, first_start=TIMESTAMP, last_start=TIMESTAMP, plays=LONG, year=INT, month=INT),
+    columns(user_id=INT, first_start=TIMESTAMP, last_start=TIMESTAMP, plays=LONG, first_day=INT, last_day=INT),
     key=("user_id", "first_start"),
-    partition_by=MONTH,
+    partition_by=REACH,
 )
 COUNTED_PLAYS = TableSpec(
     "listening_spells_counted",
-    columns(ts=LONG, sessionid=LONG, iteminsession=LONG, userid=TEXT, year=INT, month=INT),
+    columns(ts=LONG, sessionid=LONG, iteminsession=LONG, userid=TEXT, day=INT),
     key=PLAY_KEY,
-    partition_by=MONTH,
+    partition_by=("day",),
 )
 
 
@@ -48,12 +53,14 @@ def add_plays(lake: Lake, plays: DataFrame, label: str) -> None:
     not count the plays again.
     """
     spells, counted = lake.table(SPELLS), lake.table(COUNTED_PLAYS)
-    fresh = checkpoint(unseen_rows(counted, plays))
+    fresh = checkpoint(unseen_rows(counted, plays.withColumn("day", epoch_day("start_time"))))
     if spells.recover() != label:
-        nearby = checkpoint(_near(spells.read(), fresh))
+        days = sorted(day for (day,) in COUNTED_PLAYS.rows_per_partition(fresh))
+        reached = [reach for reach in spells.partitions() if bisect_left(days, reach[0]) < bisect(days, reach[1])]
+        nearby = checkpoint(_near(spells.read(reached), fresh))
         single = fresh.selectExpr("user_id", "start_time AS first_start", "start_time AS last_start", "1L AS plays")
-        joined = join_spells(single.unionByName(nearby.drop(*MONTH)))
-        exchange_rows(spells, nearby, checkpoint(joined.withColumns(month_parts("first_start"))), label)
+        joined = join_spells(single.unionByName(nearby.drop(*REACH)))
+        exchange_rows(spells, nearby, checkpoint(_with_reach(joined)), label)
     counted.append(fresh)
 
 
@@ -81,15 +88,17 @@ def join_spells(spells: DataFrame) -> DataFrame:
     )
 
 
-def _near(spells: DataFrame, plays: DataFrame) -> DataFrame:
-    """The spells that come within a pause of the time in which their user has new plays.
+def _with_reach(spells: DataFrame) -> DataFrame:
+    ends = F.unix_millis("first_start") - PAUSE_MS, F.unix_millis("last_start") + PAUSE_MS
+    return spells.withColumns({name: epoch_day(F.timestamp_millis(end)) for name, end in zip(REACH, ends)})
 
-    That time is taken per month, or one play from a wrong clock would touch a user's whole history.
-    """
+
+def _near(spells: DataFrame, plays: DataFrame) -> DataFrame:
+    """The spells that come within a pause of the time in which their user has new plays on some day."""
     start_ms = F.unix_millis("start_time")
-    spans = plays.groupBy("user_id", *MONTH).agg(F.min(start_ms).alias("since"), F.max(start_ms).alias("until"))
+    spans = plays.groupBy("user_id", "day").agg(F.min(start_ms).alias("since"), F.max(start_ms).alias("until"))
     return (
-        lookup(spells, spans.drop(*MONTH), ["user_id"], "inner")
+        lookup(spells.withColumn("day", F.explode(F.sequence(*REACH))), spans, ["user_id", "day"], "inner")
         .where(F.unix_millis("last_start") >= F.col("since") - PAUSE_MS)
         .where(F.unix_millis("first_start") <= F.col("until") + PAUSE_MS)
         .select(*spells.columns)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.functions.keys import present
-from playlake.model.plays import FACT_ATTRIBUTES, distinct_plays, latest_user_rows, play_deliveries, user_rows
+from playlake.model.plays import distinct_plays, play_deliveries, user_rows
 from playlake.model.specs import TRACED_SONGPLAYS, TRACED_USERS
 from playlake.plans.lake import Lake
 from playlake.plans.loads import missing_plays
+from playlake.plans.user_changes import add_user_changes
 from playlake.streaming.runner import start
 
 
@@ -27,18 +28,19 @@ def maintain_songplays(
     tracks = lake.tracks() if tracks is None else tracks
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        fact.append(missing_plays(fact, distinct_plays(batch, FACT_ATTRIBUTES, earliest_file_wins=True), tracks))
+        fact.append(missing_plays(fact, distinct_plays(batch, earliest_file_wins=True), tracks))
 
     return start(events.writeStream.foreachBatch(load), lake.root, TRACED_SONGPLAYS.name, every)
 
 
 def maintain_users(events: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:
-    """Upsert the traced users. Every delivery competes, so the order of arrival does not matter."""
-    users = lake.table(TRACED_USERS)
-    users.require_columns()
+    """Upsert the traced users. Every delivery competes, so the order of arrival does not matter.
+
+    A batch is stored as changes, which `current_users` applies at once and the table itself takes up when folded.
+    """
+    lake.table(TRACED_USERS).require_columns()
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        arriving = user_rows(play_deliveries(batch)).where(present("user_id"))
-        users.rewrite([()], latest_user_rows(users.read().unionByName(arriving)))
+        add_user_changes(lake, user_rows(play_deliveries(batch)).where(present("user_id")))
 
     return start(events.writeStream.foreachBatch(load), lake.root, TRACED_USERS.name, every)

@@ -3,32 +3,33 @@
 Time is cut into slots, numbered from the epoch. A window is a run of slots, and is numbered by its first.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.functions.instants import HOUR_MS, MONTH, month_of, month_parts, period_index
+from playlake.functions.instants import HOUR_MS, MONTH, epoch_day, month_parts, period_index
 from playlake.functions.keys import present
 from playlake.model.plays import play_deliveries
 from playlake.model.songs import match_tracks
+from playlake.operators.joins import hint_for_size_of, lookup
 from playlake.operators.ranking import top_per_key
 from playlake.plans.lake import Lake
+from playlake.plans.upserts import append_unseen, replace_groups
 from playlake.reports.charts import CHART_SIZE
 from playlake.sources.schemas import INT, LONG, TEXT, TIMESTAMP, columns
 from playlake.sources.scratch import checkpoint
-from playlake.sources.tables import Partition, TableSpec
+from playlake.sources.tables import TableSpec
 from playlake.streaming.runner import start
 
 SLOT_MS = 6 * HOUR_MS
 SLOTS_PER_WINDOW = 4
 
-# Who heard what in each slot. Only distinct listeners are counted, so a replayed batch does no harm.
+# Who heard what in each slot, once however often it is reported.
 HEARINGS = TableSpec(
     "trending_hearings",
-    columns(slot=LONG, song_id=TEXT, user_id=INT, year=INT, month=INT),
-    partition_by=MONTH,
+    columns(slot=LONG, song_id=TEXT, user_id=INT, day=INT),
+    key=("slot", "song_id", "user_id"),
+    partition_by=("day",),
 )
 TRENDING = TableSpec(
     "trending_songs",
@@ -55,28 +56,20 @@ def maintain_trending(
 
 
 def add_hearings(lake: Lake, plays: DataFrame) -> None:
-    """Record matched plays, and draw up anew the charts of the windows they fall in."""
-    hearings, chart = lake.table(HEARINGS), lake.table(TRENDING)
-    slotted = plays.withColumn("slot", period_index("start_time", SLOT_MS))
+    """Record matched plays, and draw up anew the charts of their windows from just the days that these cover."""
+    hearings = lake.table(HEARINGS)
+    slotted = plays.withColumns({"slot": period_index("start_time", SLOT_MS), "day": epoch_day("start_time")})
     heard = checkpoint(slotted.select(*HEARINGS.schema.names).distinct())
-    # There are four slots a day, however many rows arrive.
-    slots = [slot for (slot,) in heard.select("slot").distinct().collect()]
-    if not slots:
-        return
-    hearings.append(heard)
-
-    windows = {slot - step for slot in slots for step in range(SLOTS_PER_WINDOW)}
-    covered = {window + step for window in windows for step in range(SLOTS_PER_WINDOW)}
-    counts = _listeners_per_window(hearings.read(_months(covered)).where(_among("slot", covered)))
+    append_unseen(hearings, heard)
+
+    windows = checkpoint(_runs(heard, "slot", -1, "window"))
+    covered = _runs(windows, "window", 1, "slot")
+    hint = hint_for_size_of(covered)
+    days = HEARINGS.rows_per_partition(covered.withColumn("day", epoch_day(_start_of("slot"))))
+    counts = _listeners_per_window(lookup(hearings.read(days), hint(covered), ["slot"], "semi"))
     order = [F.desc("listeners"), "song_id"]
-    redrawn = (
-        top_per_key(counts.where(_among("window", windows)), ["window"], order, CHART_SIZE, "chart_rank")
-        .withColumn("window_start", F.timestamp_millis(F.col("window") * SLOT_MS))
-        .withColumns(month_parts("window_start"))
-    )
-    chart.recover()
-    stored = chart.read(_months(windows)).withColumn("window", period_index("window_start", SLOT_MS))
-    chart.rewrite(_months(windows), stored.where(~_among("window", windows)).unionByName(redrawn))
+    charts = top_per_key(lookup(counts, hint(windows), ["window"], "semi"), ["window"], order, CHART_SIZE, "chart_rank")
+    replace_groups(lake.table(TRENDING), _dated(windows), _dated(charts))
 
 
 def _listeners_per_window(hearings: DataFrame) -> DataFrame:
@@ -96,10 +89,15 @@ def _listeners_per_window(hearings: DataFrame) -> DataFrame:
     )
 
 
-def _among(name: str, slots: Collection[int]) -> Column:
-    # `isin` would cost a call into the JVM for each of thousands of values.
-    return F.expr(f"`{name}` IN ({', '.join(map(str, slots))})")
+def _runs(rows: DataFrame, first: str, direction: int, name: str) -> DataFrame:
+    """The distinct numbers in the runs of a window's length that lead up or down from each `first`."""
+    run = F.sequence(F.col(first), F.col(first) + direction * (SLOTS_PER_WINDOW - 1))
+    return rows.select(F.explode(run).alias(name)).distinct()
+
+
+def _start_of(slot: str) -> Column:
+    return F.timestamp_millis(F.col(slot) * SLOT_MS)
 
 
-def _months(slots: Collection[int]) -> set[Partition]:
-    return {month_of(slot * SLOT_MS) for slot in slots}
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("window_start", _start_of("window")).withColumns(month_parts("window_start")).drop("window")

@@ -87,10 +87,6 @@ def events_frame(spark, *rows: dict):
     return frame(spark, list(rows), DELIVERED_EVENT)
 
 
-def lines_frame(spark, *lines: str):
-    return frame(spark, [(line,) for line in lines], "line string")
-
-
 def write_lines(path: Path, *lines: str) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())

@@ -108,6 +108,39 @@ def test_a_daily_run_that_is_stopped_and_repeated_ends_like_a_full_build(spark,
     assert content(lake, TRACED_STAR) == content(rebuilt, TRACED_STAR)
 
 
+def test_a_redelivery_that_ranks_first_replaces_the_stored_play_and_its_user(spark, raw, lake, tmp_path):
+    build_lake(spark, str(raw), lake.root, traced=True)
+    september = {name for name in data_files(lake.root) if "month=9" in name}
+    winner = event_json(ts=ms("2026-10-02"), auth="Guest", firstname="Zed", song="Undertow")
+    deliver(raw, winner, event_json(level="paid"), event_json(ts=ms("2026-10-02"), userid="13", auth=None, level="a"))
+    with crash_at(ParquetTable, "_publish", on_table("songplays")):
+        load_raw_day(spark, str(raw), lake.root, NEXT_DAY)
+    load_raw_day(spark, str(raw), lake.root, NEXT_DAY)
+
+    rebuilt = Lake(spark, str(tmp_path / "rebuilt"))
+    build_lake(spark, str(raw), rebuilt.root, traced=True)
+    assert content(lake, TRACED_STAR) == content(rebuilt, TRACED_STAR)
+    assert content(lake)["users"][0][:2] == (12, "Zed") and september < data_files(lake.root)
+
+
+def test_an_id_clash_with_a_stored_play_fails_before_any_table_changes(spark, raw, lake):
+    build_lake(spark, str(raw), lake.root, traced=True)
+    before = data_files(lake.root)
+    deliver(raw, event_json(iteminsession=1), event_json(userid="14"), "404")
+    with pytest.raises(QualityGateError, match="songplays failed its key check: 1 duplicate keys"):
+        load_raw_day(spark, str(raw), lake.root, NEXT_DAY)
+    assert (data_files(lake.root), lake.quarantine.read().count()) == (before, 2)
+
+
+def test_a_built_day_a_day_without_files_and_one_without_plays_change_nothing(spark, raw, lake):
+    build_lake(spark, str(raw), lake.root, traced=True)
+    before = data_files(lake.root)
+    deliver(raw, event_json(page="Home"))
+    for day in (date(2026, 9, 14), date(2026, 9, 15), NEXT_DAY):
+        assert load_raw_day(spark, str(raw), lake.root, day) == []
+    assert (data_files(lake.root), tuples(lake.quarantine.read())) == (before, [(CUT_OFF_LINE,)])
+
+
 def test_a_daily_run_refuses_a_lake_that_cannot_recognize_redeliveries(spark, raw, built):
     lake, before = built[0], data_files(built[0].root)
     deliver(raw, event_json(), event_json(ts=ms("2026-11-05")))
@@ -119,10 +152,10 @@ def test_a_daily_run_refuses_a_lake_that_cannot_recognize_redeliveries(spark, ra
 def test_replay_recovers_quoted_numbers_once_and_keeps_the_rest(spark, raw, lake):
     hopeless = [event_json(status="OK"), event_json(status="200.5")]
     already_played = event_json(status="200")
-    deliver(raw, event_json(ts="77"), event_json(ts="77"), already_played, *hopeless)
+    deliver(raw, *[event_json(ts="77").replace('"Eastfield"', "1.50")] * 2, already_played, *hopeless)
     events = RawZone(spark, str(raw)).events()
     lake.quarantine.replace(malformed_lines(events))
     for _ in range(2):
         unrepairable = replay_quarantine(lake, events)
-    assert tuples(lake.table(RECOVERED_PLAYS).read().select("ts", "status")) == [(77, 200)]
+    assert tuples(lake.table(RECOVERED_PLAYS).read().select("ts", "status", "location")) == [(77, 200, "1.50")]
     assert tuples(unrepairable.read()) == ordered((line,) for line in [*hopeless, CUT_OFF_LINE])

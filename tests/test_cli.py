@@ -34,7 +34,7 @@ def test_the_life_of_a_lake(spark, run, raw, lake, tmp_path, capsys):
 
     write_lines(raw / "log_data/2026-11-05.json", event_json(ts=ms("2026-11-05")), event_json(ts="77"))
     assert run("load-day", "2026-11-05", *zones) == 0
-    assert run("load-day", "2026-11-06", *zones) == 1
+    assert run("load-day", "2026-11-06", *zones) == 0
     write_lines(raw / "log_data/2026-11-06.json", event_json(ts=ms("2026-11-06")))
     assert run("stream", "songplays", *zones) == 0
     assert run("compact", "--lake", lake.root) == 0
@@ -56,6 +56,26 @@ def test_the_life_of_a_lake(spark, run, raw, lake, tmp_path, capsys):
     assert "|Harbour Lights|  2|" in capsys.readouterr().out
 
 
+def test_a_load_makes_its_new_month_reportable_by_table_name(run, raw, lake, capsys):
+    zones, database = ("--raw", raw, "--lake", lake.root), ("--database", unique_name("music"))
+    assert run("build", *zones, "--traced", *database) == 0
+    write_lines(raw / "log_data/2026-11-05.json", event_json(ts=ms("2026-11-05"), song="Undertow"))
+    assert run("load-day", "2026-11-05", *zones, *database) == 0
+    for source in (database, ("--lake", lake.root)):
+        assert run("top-titles", 2026, 11, *source) == 0
+        assert "|Undertow|    1|" in capsys.readouterr().out
+
+
+def test_stored_lakes_are_compared_and_profiled(run, raw, lake, stored_star, capsys):
+    assert run("build", "--raw", raw, "--lake", lake.root) == 0
+    assert run("compare", "--lake", lake.root, "--other", lake.root) == 0
+    assert "songs|" not in capsys.readouterr().out
+    assert run("compare", "--lake", lake.root, "--other", stored_star.root) == 0
+    assert "songs|" in capsys.readouterr().out
+    assert run("profile", "users", "--lake", lake.root) == 0
+    assert "first_name|" in capsys.readouterr().out
+
+
 def test_a_failed_check_is_named_and_gives_status_one(run, raw, lake, caplog):
     write_lines(raw / "log_data/unvetted.json", event_json(userid="guest"))
     assert run("build", "--raw", raw, "--lake", lake.root) == 1

@@ -7,7 +7,8 @@ import pytest
 from playlake.model.plays import distinct_plays, songplay_fact, traced_users, with_fact_columns
 from playlake.model.songs import song_dimension
 from playlake.model.specs import SONGPLAYS, SONGS, TRACED_SONGPLAYS, TRACED_USERS
-from playlake.plans.erasure import erase_users
+from playlake.plans.compaction import compact_fact
+from playlake.plans.erasure import dormant_users, erase_users
 from playlake.plans.loads import apply_songs, apply_users, load_day, merge_plays, rematch
 from tests.comparing import tuples
 from tests.rows import data_files, event, events_frame, frame, ms, record, records_frame, tracks_frame
@@ -102,3 +103,26 @@ def test_a_rematch_fills_gaps_and_keeps_earlier_matches(spark, traced_fact):
     assert tuples(fact.read().select("song", "song_id")) == expected
     assert august_files(fact) == august
     assert rematch(fact, tracks).count() == 0
+
+
+def test_a_month_that_only_gains_plays_keeps_its_files(spark, lake):
+    fact, tracks = lake.table(SONGPLAYS), tracks_frame(spark, record())
+    stored, later = (distinct_plays(events_frame(spark, {**AUGUST, "sessionid": number})) for number in (1, 2))
+    fact.overwrite(songplay_fact(stored, tracks))
+    before = data_files(fact.path)
+    merge_plays(fact, songplay_fact(later, tracks))
+    assert before < data_files(fact.path) and fact.read().count() == 2
+
+
+def test_an_account_is_dormant_unless_a_play_is_known_to_be_recent(traced_fact):
+    since = ms("2026-10-01")
+    times = {"1": [since - 1], "2": [since - 1, since], "3": [None], "4": [None, since], "guest": [0]}
+    fact = traced_fact(*(event(userid=user, ts=ts) for user, own in times.items() for ts in own))
+    assert tuples(dormant_users(fact.read(), date(2026, 10, 1))) == [(1,), (3,)]
+
+
+def test_compacting_the_fact_keeps_every_play_and_leaves_one_file_per_month(lake, traced_fact):
+    fact = traced_fact(AUGUST, event(), event(sessionid=31, song="Hum"))
+    fact.append(fact.read([(2026, 9)]).where("song_id IS NOT NULL"))
+    assert tuples(compact_fact(fact)) == [(2026, 8, 1, 1, 1, 1, 1), (2026, 9, 3, 2, 2, 2, 1)]
+    assert len(data_files(lake.root)) == 2

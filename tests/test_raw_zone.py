@@ -2,19 +2,20 @@
 
 import json
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from playlake.sources import raw_zone
 from playlake.sources.archive import restore_raw_zone
 from playlake.sources.files import child, with_s3a_scheme
-from playlake.sources.json_lines import parse_events, parse_songs
 from playlake.sources.quarantine import malformed_lines
-from playlake.sources.raw_zone import LOG_DATA, RawZone
+from playlake.sources.raw_zone import LOG_DATA, SONG_DATA, RawZone
 from playlake.sources.schemas import EVENT, EVENT_JSON, SONG_RECORD, TEXT, columns
 from tests.archives import CUT_OFF_LINE
 from tests.comparing import ordered, tuples
-from tests.rows import event_json, lines_frame, record, write_lines
+from tests.rows import event_json, record, write_lines
 
 MALFORMED = [
     CUT_OFF_LINE,
@@ -31,14 +32,26 @@ MALFORMED = [
 ]
 
 
-def test_a_malformed_line_gives_one_row_with_nothing_but_its_text(spark):
+@pytest.fixture
+def zone(spark, tmp_path):
+    """A function that makes a raw zone whose two feeds hold the given lines."""
+
+    def holding(*lines: str) -> RawZone:
+        for feed in (SONG_DATA, LOG_DATA):
+            write_lines(tmp_path / feed / "lines.json", *lines)
+        return RawZone(spark, str(tmp_path))
+
+    return holding
+
+
+def test_a_malformed_line_gives_one_row_with_nothing_but_its_text(zone):
     no_fields = (None,) * len(EVENT)
-    assert tuples(parse_events(lines_frame(spark, *MALFORMED))) == ordered((*no_fields, line) for line in MALFORMED)
+    assert tuples(zone(*MALFORMED).events()) == ordered((*no_fields, line) for line in MALFORMED)
 
 
-def test_untidy_lines_that_are_not_malformed(spark):
+def test_untidy_lines_that_are_not_malformed(zone):
     lines = ["", " \t", "[]", "{}", '{"userId": 5, "extra": {"a": 1}}', '{"userid": "6"}', '[{"userId": "7"}, {}]\r']
-    parsed = parse_events(lines_frame(spark, *lines)).select("userid", "corrupt_record")
+    parsed = zone(*lines, "\x0b\x0c").events().select("userid", "corrupt_record")
     assert tuples(parsed) == [("5", None), ("7", None), *[(None, None)] * 3]
 
 
@@ -48,11 +61,18 @@ def test_fields_that_a_query_does_not_read_are_validated_too(spark, tmp_path):
     assert events.where(F.col("page") == "NextSong").select("userid").count() == 1
 
 
-def test_a_faulty_song_value_nulls_its_field_and_an_unreadable_line_all(spark):
-    songs = parse_songs(lines_frame(spark, json.dumps(record(num_songs="1", year=2**31)), "{cut", ""))
+def test_a_faulty_song_value_nulls_its_field_and_an_unreadable_line_all(zone):
+    songs = zone(json.dumps(record(num_songs="1", year=2**31)), json.dumps(record(year="1"))[:-1], "").songs()
     assert tuples(songs) == [tuple(record(num_songs=None, year=None).values()), (None,) * len(SONG_RECORD)]
 
 
+@pytest.mark.parametrize("value", ["1.50", "1e2", "12345678901234567890.123", '{"é": 1.10}', "[1.0, true]"])
+def test_a_text_field_takes_any_other_value_as_it_is_written(zone, value):
+    both = f'{{"artist": "Ж🎵", "song": {value}, "title": {value}}}'
+    raw = zone(both, f"[{both}, {both}]")
+    assert tuples(raw.events().select("song")) == tuples(raw.songs().select("title")) == [(value,)] * 3
+
+
 def test_the_parse_agrees_with_a_full_read_by_sparks_json_source(spark, sample_archive):
     raw = restore_raw_zone(spark, sample_archive, "log_lines", "log_backfill")
     schema = columns(EVENT_JSON, _corrupt_record=TEXT)
@@ -78,6 +98,16 @@ def test_a_day_is_read_from_its_own_files(spark, raw):
     assert len(events.inputFiles()) == 1
 
 
+def test_finding_a_day_lists_no_folder_of_another_month_or_day(spark, raw, monkeypatch):
+    for path in ("2025/10/x.json", "in/day=2026-10-02/a.json", "in/day=2026-10-03/b.json", "in/of-2026-10-02.json"):
+        write_lines(raw / LOG_DATA / path, event_json())
+    listing = Mock(side_effect=raw_zone.entries)
+    monkeypatch.setattr(raw_zone, "entries", listing)
+    assert RawZone(spark, str(raw)).events_of(date(2026, 10, 2)).count() == 3
+    listed = [call.args[1].partition(LOG_DATA)[2] for call in listing.call_args_list]
+    assert listed == ["", "/2026", "/2026/10", "/in", "/in/day=2026-10-02"]
+
+
 @pytest.mark.parametrize(
     ("uri", "expected"),
     [("s3://bucket/raw", "s3a://bucket/raw"), ("hdfs://cluster/s3", "hdfs://cluster/s3"), ("s3", "s3")],

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from playlake.model.songs import max_track_bytes
 from playlake.model.star import Star
+from playlake.operators import joins
 from playlake.operators.joins import BROADCAST_LIMIT, fits_broadcast, lookup, row_bytes
 from playlake.parallel import side_by_side
 from playlake.registry import QUERIES
 from playlake.sources.scratch import checkpoint, scratch_root, stage
-from tests.rows import events_frame, frame, record, records_frame
+from tests.archives import write_archive
+from tests.comparing import tuples
+from tests.rows import event, events_frame, frame, record, records_frame
 
 
 @pytest.fixture
@@ -25,6 +28,15 @@ def final_plan(capsys):
     return run
 
 
+@pytest.fixture(scope="module")
+def hit_archive(tmp_path_factory):
+    """A third of the plays are of one song, and another third name none."""
+    records = [record(song_id=f"S{n}", title=str(n)) for n in range(500)]
+    titles = [title for n in range(6_000) for title in ("0", None, str(n % 500))]
+    events = [event(ts=n, userid=str(n % 50), level="paid", song=title) for n, title in enumerate(titles)]
+    return write_archive(tmp_path_factory.mktemp("hit"), song_records=records, log_events=events)
+
+
 def shuffles(plan: str) -> list[str]:
     return re.findall(r"- Exchange (.*)", plan)
 
@@ -38,7 +50,32 @@ def test_with_a_small_catalog_the_log_is_shuffled_once(spark, sample_archive, fi
 
 
 def test_a_catalog_that_does_not_fit_is_not_broadcast(unbroadcast_spark, sample_archive, final_plan):
-    assert "Broadcast" not in final_plan(Star.from_archive(unbroadcast_spark, sample_archive).songplays)
+    plan = final_plan(Star.from_archive(unbroadcast_spark, sample_archive).songplays)
+    assert re.search("SortMergeJoin.*title_key", plan)
+    assert all("[_hot#" in join for join in re.findall("BroadcastHashJoin.*", plan))
+
+
+@pytest.mark.parametrize(
+    "name",
+    "fact_songplays monthly_top_artists approx_artist_listeners approx_twin_listeners artist_payout_shares".split(),
+)
+def test_a_song_with_a_third_of_the_plays_is_matched_by_many_tasks(unbroadcast_spark, hit_archive, monkeypatch, name):
+    recording = Mock(side_effect=lookup)
+    monkeypatch.setattr(joins, "lookup", recording)
+    QUERIES[name](unbroadcast_spark, hit_archive)
+    ((plays, _, keys, _),) = (call.args for call in recording.call_args_list if "title_key" in call.args[2])
+    per_task = plays.repartition(32, *keys).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count") / F.sum("count")).first()[0] < 0.1
+
+
+def test_splitting_the_hit_changes_no_play(spark, unbroadcast_spark, hit_archive):
+    split, broadcast = (tuples(QUERIES["fact_songplays"](own, hit_archive)) for own in (unbroadcast_spark, spark))
+    assert split == broadcast
+
+
+def test_one_huge_artist_name_is_charged_to_that_artist_alone(spark):
+    records = [record(song_id=f"S{n}", artist_id=f"A{n}", artist_name="x" * (9 if n else 10_000)) for n in range(100)]
+    assert max_track_bytes(records_frame(spark, *records)) < 40_000
 
 
 @pytest.mark.parametrize(("limit", "fits"), [("2100", True), ("2000", False)])

@@ -1,5 +1,6 @@
 """Streams that die between or within their writes resume without losing or doubling a row."""
 
+from collections import defaultdict
 from datetime import date
 from itertools import count
 
@@ -8,6 +9,7 @@ import pytest
 
 from playlake.functions.instants import HOUR_MS, MINUTE_MS
 from playlake.model.specs import SONGPLAYS, USERS
+from playlake.plans.user_changes import USER_CHANGES, current_users, fold_user_changes
 from playlake.sources import files
 from playlake.sources.quarantine import Quarantine
 from playlake.sources.raw_zone import RawZone
@@ -18,7 +20,7 @@ from playlake.streaming.ingest import EVENTS, ingest_events
 from playlake.streaming.runner import await_all
 from playlake.streaming.spells import SPELLS, maintain_spells
 from playlake.streaming.star import maintain_songplays, maintain_users
-from playlake.streaming.trending import TRENDING, maintain_trending
+from playlake.streaming.trending import HEARINGS, TRENDING, maintain_trending
 from tests.archives import CUT_OFF_LINE
 from tests.comparing import tuples
 from tests.faults import crash_at
@@ -40,6 +42,20 @@ def deliver(spark, tmp_path):
     return add
 
 
+@pytest.fixture
+def files_read(monkeypatch):
+    """The files that have been read so far, by table name."""
+    seen, read = defaultdict(set), ParquetTable.read
+
+    def recording(table, partitions=None):
+        rows = read(table, partitions)
+        seen[table.spec.name].update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(ParquetTable, "read", recording)
+    return seen
+
+
 def test_ingest_resumes_between_its_two_outputs(spark, raw, lake):
     events = RawZone(spark, str(raw)).event_stream()
     with crash_at(Quarantine, "add_part"):
@@ -49,6 +65,7 @@ def test_ingest_resumes_between_its_two_outputs(spark, raw, lake):
         await_all(ingest_events(events, lake))
     assert tuples(lake.table(EVENTS).read().groupBy("month").count()) == [(10, 2), (9, 4), (None, 1)]
     assert tuples(lake.quarantine.read()) == [(CUT_OFF_LINE,)] * 2
+    assert {name.count("/") for name in data_files(lake.table(EVENTS).path)} == {2}
 
 
 def test_the_fact_keeps_the_first_arrival_of_each_play(spark, lake, deliver):
@@ -72,6 +89,23 @@ def test_a_late_row_never_replaces_a_newer_user(lake, deliver):
     assert tuples(lake.table(USERS).read().select("user_id", "level")) == [(12, "paid"), (13, "free")]
 
 
+def test_a_small_batch_leaves_the_files_of_many_users_alone(lake, deliver):
+    await_all(maintain_users(deliver(*(event(userid=str(user), ts=user) for user in range(5_000))), lake))
+    users, before = lake.table(USERS), data_files(lake.table(USERS).path)
+    await_all(maintain_users(deliver(event(userid="7", level="paid")), lake))
+    assert data_files(users.path) == before
+    assert tuples(current_users(lake).groupBy("level").count()) == [("free", 4_999), ("paid", 1)]
+    fold_user_changes(lake)
+    assert tuples(users.read().groupBy("level").count()) == [("free", 4_999), ("paid", 1)]
+    assert lake.table(USER_CHANGES).read().isEmpty()
+
+
+def test_a_file_that_arrives_after_later_ones_is_still_counted(lake, deliver):
+    for day in (20, 21, 14):
+        await_all(count_hours(deliver(event(ts=ms(f"2026-09-{day}"), file_date=date(2026, 9, day))), lake))
+    assert tuples(lake.table(HOURLY_PLAYS).read().select("plays")) == [(1,)] * 3
+
+
 def test_hours_accept_three_days_of_lateness_and_ignore_wrong_clocks(lake, deliver):
     def catch_up(*events):
         stream = deliver(*events)
@@ -99,6 +133,24 @@ def test_a_replayed_batch_raises_the_hourly_counts_once(lake, deliver, step):
     assert tuples(lake.table(HOURLY_PLAYS).read().drop("year", "month")) == [(NOON, 3, 2)]
 
 
+def test_a_batch_reads_only_the_spells_within_reach_even_from_an_earlier_month(lake, deliver, files_read):
+    october = ms("2026-10-01")
+    days = [ms(f"2026-{day}T12:00") for day in ("08-03", "09-29", "09-30", "10-02")]
+    await_all(maintain_spells(deliver(*(event(ts=ts) for ts in (*days, october - MINUTE_MS))), lake))
+    await_all(maintain_spells(deliver(event(ts=october + MINUTE_MS)), lake))
+    assert len(files_read[SPELLS.name]) == 1
+    assert tuples(lake.table(SPELLS).read().select("plays")) == [(1,)] * 4 + [(2,)]
+
+
+def test_a_hearing_is_stored_once_and_reopens_only_the_days_around_it(spark, lake, deliver, files_read):
+    tracks, plays = tracks_frame(spark, record()), [event(ts=ms(f"2026-09-{day}T12:00")) for day in range(10, 20)]
+    await_all(maintain_trending(deliver(*plays), lake, tracks))
+    files_read.clear()
+    await_all(maintain_trending(deliver(plays[5]), lake, tracks))
+    assert len(files_read[HEARINGS.name]) == 3
+    assert lake.table(HEARINGS).read().count() == 10
+
+
 def test_a_wrong_clock_does_not_rewrite_the_spells_in_between(lake, deliver):
     await_all(maintain_spells(deliver(event(ts=ms("2026-08-03"))), lake))
     august = data_files(lake.table(SPELLS).path)

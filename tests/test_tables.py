@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playlake.plans.compaction import compact, file_census
 from playlake.plans.lake import Lake
+from playlake.plans.refresh import refresh_and_count
 from playlake.sources import files
 from playlake.sources.files import unique_name
 from playlake.sources.schemas import INT, TEXT, columns
@@ -87,6 +88,21 @@ def test_a_rewrite_that_dies_with_a_partition_gone_is_completed_by_recover(table
     assert tuples(table.read()) == [(1, 2000, "A"), *ROWS[1:]]
 
 
+def test_no_prepared_file_stays_behind_whether_a_rewrite_succeeds_or_not(lake, table, notes):
+    table.rewrite([(2000,)], table.read([(2000,)]))
+    with pytest.raises(TableError):
+        table.rewrite([(2000,)], notes(*ROWS), expect={})
+    assert data_files(Path(lake.root, "_pending")) == set()
+
+
+def test_a_labelled_append_that_dies_between_two_partitions_counts_once(table, notes):
+    with crash_at(files, "move_files", lambda spark, source, target: target.endswith("year=2001")):
+        table.append_once(notes(*ROWS), "batch 1")
+    for _ in range(2):
+        table.append_once(notes(*ROWS), "batch 1")
+    assert tuples(table.read().groupBy("id").count()) == [(1, 2), (2, 2), (3, 2)]
+
+
 def test_a_finished_rewrite_is_never_applied_again(table, notes):
     table.rewrite([(2000,)], notes((1, 2000, "old")))
     table.overwrite(notes(ROWS[0]))
@@ -159,3 +175,15 @@ def test_refresh_adds_partitions_and_columns_and_keeps_vanished_ones_listed(spar
 
     again = database.refresh(table)
     assert (again.added, again.missing, again.new_columns) == (set(), {(2000,)}, [])
+
+
+def test_a_refresh_is_reported_with_the_rows_that_sql_now_sees(spark, lake, table, tmp_path):
+    database = lake.register(unique_name("notes"), (NOTES,))
+    lake.table(SIGNED_NOTES).append(frame(spark, [(4, 2002, "d", "Sam"), (5, 2002, "e", None)], SIGNED_NOTES.schema))
+    Path(table.path, "year=2000").rename(tmp_path / "lost")
+    assert tuples(refresh_and_count(database, table, "author", "mood")) == [
+        (2000, "missing", 0, 0, 0),
+        (2001, "kept", 1, 0, 0),
+        (2002, "added", 2, 1, 0),
+        (None, "kept", 1, 0, 0),
+    ]
