@@ -43,11 +43,12 @@ def row_accounting(events: DataFrame) -> DataFrame:
     )
 
 
-def delivery_volumes(events: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+def delivery_volumes(events: DataFrame, weeks: int = 4, factor: float = 1.4) -> DataFrame:
     """Each day from the first file to the last, its rows, and whether they are 'missing', 'low', 'high' or 'ok'.
 
     A day is held against `typical_rows`, the median delivery on the same weekday of the previous
-    `weeks`. Lost or doubled files pass every key check, so only their volume gives them away.
+    `weeks`; without any it is 'unknown'. Lost or doubled files pass every key check, so only their volume
+    gives them away. The default `factor` lies midway between an ordinary day and a doubled or halved one.
     """
     # The windows see one row per day, however large the log is.
     day, rows, typical = F.col("file_date"), F.col("row_count"), F.col("typical_rows")
@@ -61,7 +62,12 @@ def delivery_volumes(events: DataFrame, weeks: int = 4, factor: float = 2.0) ->
         .select(day, F.when(F.col("gap") == 0, F.col("count")).alias("row_count"))
     )
     earlier = F.array(*(F.lag(rows, 7 * week).over(by_day) for week in range(1, weeks + 1)))
-    verdict = F.when(rows == 0, "missing").when(rows * factor < typical, "low").when(rows > typical * factor, "high")
+    verdict = (
+        F.when(rows == 0, "missing")
+        .when(typical.isNull(), "unknown")
+        .when(rows * factor <= typical, "low")
+        .when(rows >= typical * factor, "high")
+    )
     return (
         calendar.withColumn("earlier", earlier)
         .select(day, F.zeroifnull(rows).alias("row_count"), F.explode("earlier").alias("earlier"))
