@@ -1,24 +1,27 @@
 """Each item's closest items, by the exact Jaccard similarity of the groups in which they occur.
 
-Counting shared groups means pairing the items of a group, which is cheap for ordinary groups and
-ruinous for one that holds much of the catalog. The widest groups are therefore not expanded. An item
-records its membership in them as a bit mask, and two masks tell how many of them two items share.
+Counting shared groups means pairing the items of a group, which is cheap for ordinary groups and ruinous for wide
+ones. The pairs of wide groups therefore never become rows. An item records its membership in all of them as a bit
+mask, and two masks tell how many of them two items share.
 
-That leaves the pairs that share wide groups only. Among items with the same mask, those in the fewest
-groups are the most similar to everything else, so only these few can reach anyone's top list.
+That leaves the pairs that share wide groups only. Items with the same mask and number of groups are alike, so they
+search as one, and of each mask only the few in the fewest groups can reach anyone's list. What remains is compared
+bit by bit in tiles, each of which passes on just its best few per searcher.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import both_ways, present
-from playlake.operators.joins import lookup, tiled_join
-from playlake.operators.ranking import top_per_key
-from playlake.sources.scratch import checkpoint, stage
+from playlake.operators.joins import lookup, sized_lookup, spread_lookup, tiled_join
+from playlake.operators.ranking import numbered, top_per_key
+from playlake.sources.scratch import stage
 
-_MASK_BITS = 64
+_TILE = 1_024
 
 
 def closest_items(
@@ -30,26 +33,26 @@ def closest_items(
     decides which groups are worth a mask bit, and never changes the result.
     """
     members = stage(occurrences.select(*group, F.col(item).alias("item")).distinct())
-    wide = checkpoint(_widest_groups(members, group, wide_above))
-    flagged = lookup(members, wide, group)
-    items = stage(
-        flagged.groupBy("item")
-        .agg(F.count("*").alias("groups"), F.zeroifnull(F.bit_or("bit")).alias("mask"))
-        .where(F.col("groups") >= min_shared)
-    )
-    if wide.isEmpty():
-        pairs = _paired(members, group, min_shared)
-    else:
+    wide = _wide_groups(members, group, wide_above)
+    bits = wide.count()
+    flagged = sized_lookup(members, wide, group, by=["item"]) if bits else members
+    mask = _mask(F.collect_list("bit"), bits) if bits else F.array().cast("array<long>")
+    items = flagged.groupBy("item").agg(F.count("*").alias("groups"), mask.alias("mask"))
+    items = stage(items.where(F.col("groups") >= min_shared))
+    if bits:
         pairs = (
             _paired(flagged.where(~present("bit")).drop("bit"), group, 1)
             .unionByName(_wide_contenders(items, size, min_shared).withColumn("count", F.lit(0)))
             .groupBy("item", "other")
             .agg(F.sum("count").alias("count"))
         )
+    else:
+        pairs = _paired(members, group, min_shared)
     shared = F.col("shared")
+    common_bits = F.zip_with("mask", "other_mask", lambda own, other: F.bit_count(own.bitwiseAND(other)))
     scored = (
         lookup(lookup(pairs, items, ["item"], "inner"), _as_other(items), ["other"], "inner")
-        .withColumn("shared", F.col("count") + F.bit_count(_common_bits()))
+        .withColumn("shared", F.aggregate(common_bits, "count", lambda total, more: total + more))
         .where(shared >= min_shared)
         .withColumn("similarity", shared / (F.col("groups") + F.col("other_groups") - shared))
     )
@@ -57,10 +60,17 @@ def closest_items(
     return closest.select("item", "rank", "other", "shared", "similarity")
 
 
-def _widest_groups(members: DataFrame, group: Sequence[str], wide_above: int) -> DataFrame:
-    widest_first = [F.desc("count"), *group]
-    wide = members.groupBy(*group).count().where(F.col("count") > wide_above).orderBy(*widest_first).limit(_MASK_BITS)
-    return wide.select(*group, F.element_at(_bits(), F.row_number().over(Window.orderBy(*widest_first))).alias("bit"))
+def _wide_groups(members: DataFrame, group: Sequence[str], wide_above: int) -> DataFrame:
+    """The groups that get a `bit`, widest first.
+
+    The n-th bit lengthens every mask, and pays only if it saves each member more than n pairs. So there is no limit
+    on their number, and yet it stays below the square root of the number of rows.
+    """
+    wide = stage(members.groupBy(*group).count().where(F.col("count") > wide_above))
+    if wide.isEmpty():
+        return wide
+    ranked = numbered(wide, [F.desc("count"), *group], "rank").where(F.col("rank") <= F.col("count"))
+    return stage(ranked.select(*group, (F.col("rank") - 1).cast("int").alias("bit")))
 
 
 def _paired(members: DataFrame, group: Sequence[str], at_least: int) -> DataFrame:
@@ -71,27 +81,75 @@ def _paired(members: DataFrame, group: Sequence[str], at_least: int) -> DataFram
 
 
 def _wide_contenders(items: DataFrame, size: int, min_shared: int) -> DataFrame:
-    """Each item with the best few of every mask that has enough wide groups in common with its own."""
-    eligible = items.where(F.bit_count("mask") >= min_shared)
-    # One more than the list holds, as an item may itself be among the best of its mask.
-    best = _as_other(top_per_key(eligible, ["mask"], ["groups", "item"], size + 1, "rank").drop("rank"))
-    meetings = tiled_join(_per_bit(eligible.select("mask").distinct(), "mask"), _per_bit(best, "other_mask"), ["bit"])
-    offers = checkpoint(meetings.where(F.bit_count(_common_bits()) >= min_shared).select("mask", "other").distinct())
-    pairs = tiled_join(eligible.select("mask", "item"), offers, ["mask"])
-    return pairs.where(F.col("item") != F.col("other")).select("item", "other")
+    """Each item with the `other` items that would be closest if they shared nothing but wide groups."""
+    # One more than the list holds, as an item may find itself.
+    keep = size + 1
+    # Two items that share enough groups must meet before the last few of either, which are the widest.
+    bits = _set_bits(F.col("mask"))
+    eligible = items.withColumn("bits", bits).where(F.size("bits") >= min_shared)
+    eligible = eligible.withColumn("bits", F.slice("bits", 1, F.size("bits") - min_shared + 1))
+    searchers = stage(eligible.groupBy("mask", "groups", "bits").agg(F.min("item").alias("item")))
+    offers = top_per_key(eligible, ["mask"], ["groups", "item"], keep, "rank").drop("rank")
+    sides = searchers.withColumn("searches", F.lit(True)).unionByName(offers.withColumn("searches", F.lit(False)))
+
+    def best_of_tile(tile: pa.Table) -> pa.Table:
+        searches = tile["searches"].to_numpy()
+        left, right = tile.filter(searches), tile.filter(~searches).sort_by("item")
+        shared = np.zeros((len(left), len(right)), np.int32)
+        words = (np.array(side["mask"].to_pylist(), np.int64).view(np.uint64).T for side in (left, right))
+        for own, other in zip(*words):
+            shared += np.bitwise_count(own[:, None] & other)
+        either = left["groups"].to_numpy()[:, None] + right["groups"].to_numpy() - shared
+        similarity = np.where(shared >= min_shared, shared / either, 0)
+        best = np.argsort(-similarity, axis=1, stable=True)[:, :keep]
+        rows, places = np.nonzero(np.take_along_axis(similarity, best, axis=1))
+        columns = best[rows, places]
+        found = left["item"].take(rows), right["item"].take(columns), similarity[rows, columns]
+        return pa.table(dict(zip(("searcher", "other", "similarity"), found)))
+
+    schema = items.selectExpr("item AS searcher", "item AS other", "double(null) AS similarity").schema
+    found = _tiles(stage(sides)).groupBy("bit", "row", "column").applyInArrow(best_of_tile, schema).distinct()
+    best = top_per_key(found, ["searcher"], [F.desc("similarity"), "other"], keep, "rank")
+    named = searchers.select("mask", "groups", F.col("item").alias("searcher"))
+    offered = stage(named.join(best.groupBy("searcher").agg(F.collect_list("other").alias("others")), "searcher"))
+    pairs = spread_lookup(items, offered, ["mask", "groups"], "inner", by=["item"])
+    return pairs.select("item", F.explode("others").alias("other")).where(F.col("item") != F.col("other"))
+
+
+def _tiles(sides: DataFrame) -> DataFrame:
+    """Deal each wide group's searchers to the `row`s of a grid and its offers to the `column`s."""
+    entries, searches = sides.withColumn("bit", F.explode("bits")).drop("bits"), F.col("searches")
+    grids = entries.groupBy("bit").agg(
+        F.ceil(F.count_if(searches) / _TILE).alias("rows"), F.ceil(F.count_if(~searches) / _TILE).alias("columns")
+    )
+
+    def lines(count: str, is_own: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("item"), count) + 1)
+        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(1), count)))
+
+    placed = sized_lookup(entries, grids, ["bit"], by=["item"])
+    return placed.withColumn("row", lines("rows", searches)).withColumn("column", lines("columns", ~searches))
 
 
 def _as_other(items: DataFrame) -> DataFrame:
     return items.withColumnsRenamed({"item": "other", "groups": "other_groups", "mask": "other_mask"})
 
 
-def _bits() -> Column:
-    return F.expr(f"transform(sequence(0, {_MASK_BITS - 1}), position -> shiftleft(1L, position))")
+def _mask(set_bits: Column, bits: int) -> Column:
+    """The 64-bit words in which the listed bits are set."""
+
+    def word(number: Column) -> Column:
+        own = F.filter(set_bits, lambda bit: F.shiftright(bit, 6) == number)
+        values = F.transform(own, lambda bit: F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64))
+        return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total.bitwiseOR(value))
+
+    return F.transform(F.sequence(F.lit(0), F.lit((bits - 1) // 64)), word)
 
 
-def _per_bit(rows: DataFrame, mask: str) -> DataFrame:
-    return rows.withColumn("bit", F.explode(F.filter(_bits(), lambda bit: bit.bitwiseAND(F.col(mask)) != 0)))
+def _set_bits(mask: Column) -> Column:
+    """The inverse of `_mask`, in ascending order."""
 
+    def of_word(word: Column, number: Column) -> Column:
+        return F.filter(F.sequence(64 * number, 64 * number + 63), lambda bit: F.getbit(word, bit % 64) == 1)
 
-def _common_bits() -> Column:
-    return F.col("mask").bitwiseAND(F.col("other_mask"))
+    return F.flatten(F.transform(mask, of_word))

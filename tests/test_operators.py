@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playlake.operators import cooccurrence
 from playlake.operators.communities import communities
 from playlake.operators.components import lowest_connected
 from playlake.operators.cooccurrence import closest_items
 from playlake.operators.diff import changed_rows
-from playlake.operators.joins import lookup, prefiltered, tiled_join, without
+from playlake.operators.joins import lookup, prefiltered, spread_lookup, tiled_join, without
 from playlake.operators.kmeans import refine_centres
 from playlake.operators.pagerank import pagerank
 from playlake.operators.ranking import numbered
@@ -43,6 +44,13 @@ def test_null_keys_match_only_on_request(spark):
     assert tuples(prefiltered(names, rows, ["key"])) == [(1, "one"), (None, "none")]
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_spread_lookup_equals_a_plain_one(unbroadcast_spark, chance, how):
+    rows = frame(unbroadcast_spark, [(chance.choice([0, 1, n, None]), n) for n in range(2_000)], "key int, n int")
+    names = frame(unbroadcast_spark, [(key, "a") for key in (0, 0, None, *range(2, 900))], "key int, name string")
+    assert tuples(spread_lookup(rows, names, ["key"], how, by=["n"])) == tuples(lookup(rows, names, ["key"], how))
+
+
 def test_a_tiled_join_equals_a_plain_one(spark, chance):
     left, right = ([(chance.choice([0, 0, 0, 1, 2, n, None]), n // 2) for n in range(size)] for size in (90, 50))
     joined = tiled_join(frame(spark, left, "key int, a int"), frame(spark, right, "key int, b int"), ["key"], tile=7)
@@ -86,20 +94,33 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark, chance):
     assert dict(lowest_connected(frame(spark, links, "a int, b int")).collect()) == expected
 
 
-@pytest.mark.parametrize(("wide_above", "min_shared"), [(1, 2), (12, 1), (12, 2), (1_000, 2)])
-def test_closest_items_are_exact_however_many_groups_count_as_wide(spark, chance, wide_above, min_shared):
-    widths = [60, 55, 40, 20, *(chance.randint(1, 5) for _ in range(110))]
-    rows = [(group, item) for group, width in enumerate(widths) for item in chance.sample(range(width + 25), width)]
-    rows += [(group, item) for group in range(200, 230) for item in (3, 90, 91)]
+def closest_three(rows: list[tuple], min_shared: int) -> list[tuple]:
     groups, expected = sets_by_first((item, group) for group, item in rows), []
     for item, own in groups.items():
         shared = {other: len(own & theirs) for other, theirs in groups.items() if other != item}
         scored = [(-count / len(own | groups[other]), other) for other, count in shared.items() if count >= min_shared]
         best = enumerate(sorted(scored)[:3], 1)
         expected += [(item, rank, other, shared[other], -score) for rank, (score, other) in best]
+    return expected
+
 
+@pytest.mark.parametrize(("wide_above", "min_shared"), [(1, 2), (12, 1), (12, 2), (1_000, 2)])
+def test_closest_items_are_exact_however_many_groups_count_as_wide(spark, chance, wide_above, min_shared):
+    widths = [60, 55, 40, 20, *(chance.randint(1, 5) for _ in range(110))]
+    rows = [(group, item) for group, width in enumerate(widths) for item in chance.sample(range(width + 25), width)]
+    rows += [(group, item) for group in range(200, 230) for item in (3, 90, 91)]
     occurrences = frame(spark, rows + rows[:50], "group int, item int")
-    assert_same_rows(tuples(closest_items(occurrences, ["group"], "item", 3, min_shared, wide_above)), expected)
+    found = closest_items(occurrences, ["group"], "item", 3, min_shared, wide_above)
+    assert_same_rows(tuples(found), closest_three(rows, min_shared))
+
+
+@pytest.mark.parametrize("wide_groups", [64, 200])
+def test_closest_items_are_exact_among_many_wide_groups(unbroadcast_spark, chance, monkeypatch, wide_groups):
+    monkeypatch.setattr(cooccurrence, "_TILE", 100)
+    widths = [270] * wide_groups + [5] * 300
+    rows = [(group, f"é{item}") for group, width in enumerate(widths) for item in chance.sample(range(700), width)]
+    found = closest_items(frame(unbroadcast_spark, rows, "group int, item string"), ["group"], "item", 3, 2)
+    assert_same_rows(tuples(found), closest_three(rows, 2))
 
 
 @pytest.mark.parametrize(("threshold", "min_size"), [(0.3, 1), (0.5, 4), (1.0, 1)])
