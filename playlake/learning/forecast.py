@@ -5,45 +5,47 @@ from pyspark.sql import functions as F
 
 from playlake.functions.instants import DAY_MS, HOUR_MS, calendar_parts, period_start
 from playlake.learning.holdout import Month, Prediction
-from playlake.operators.joins import lookup
 from playlake.sources.scratch import checkpoint
 
-# The volume follows the latest weeks. The rhythm of days and hours changes slowly, so it uses more.
-VOLUME_WEEKS = 4
-RHYTHM_WEEKS = 12
+# The weeks after which an hour counts half. The volume follows the latest weeks; the rhythm of days and hours
+# changes slowly, so it remembers more.
+VOLUME_HALF_LIFE = 1.5
+RHYTHM_HALF_LIFE = 8.0
 
 _WEEK_MS = 7 * DAY_MS
 
 
 def hourly_forecast(plays: DataFrame, month: Month) -> Prediction:
-    """Each hour of `month` gets the recent weekly volume times its weekday's and its hour's share.
+    """Each hour of `month` gets the weekly volume times its weekday's and its hour's share.
 
-    Only recent weeks are used, so stray plays from wrong clocks do not matter. The quality is the root
-    mean squared error, beside that of always forecasting the previous month's mean.
+    All earlier hours count, each less the older its week is, so stray plays from wrong clocks hardly matter.
+    The quality is the root mean squared error, beside that of always forecasting the previous month's mean.
     """
-    since_ms = month.start_ms - RHYTHM_WEEKS * _WEEK_MS
-    hours = _hourly_counts(plays, since_ms, month.end_ms).withColumns(calendar_parts("hour_start"))
-    past = F.when(month.follows("hour_start"), F.col("count"))
-    recent = F.when(F.unix_millis("hour_start") >= month.start_ms - VOLUME_WEEKS * _WEEK_MS, past)
+    hours = _hourly_counts(plays, month).withColumns(calendar_parts("hour_start"))
+    age = F.when(month.follows("hour_start"), F.floor((month.start_ms - 1 - F.unix_millis("hour_start")) / _WEEK_MS))
 
-    # These windows see one row per hour of four months.
-    everything = Window.partitionBy()
+    # These windows see one row per hour of the calendar, however large the log is.
+    def weighted(half_life: float, *per: str) -> Column:
+        return F.sum(F.col("count") * F.pow(0.5, age / half_life)).over(Window.partitionBy(*per))
 
     def share(part: str) -> Column:
-        return F.zeroifnull(F.try_divide(F.sum(past).over(Window.partitionBy(part)), F.sum(past).over(everything)))
+        return F.try_divide(weighted(RHYTHM_HALF_LIFE, part), weighted(RHYTHM_HALF_LIFE))
 
+    decay, everything = 0.5 ** (1 / VOLUME_HALF_LIFE), Window.partitionBy()
+    weeks = F.max(F.when(F.col("count") > 0, age)).over(everything) + 1
+    weekly_volume = weighted(VOLUME_HALF_LIFE) * (1 - decay) / (1 - F.pow(decay, weeks))
     forecasts = {
-        "forecast_plays": F.sum(recent).over(everything) / VOLUME_WEEKS * share("weekday") * share("hour"),
-        "baseline": F.avg(F.when(month.plus(-1).contains("hour_start"), past)).over(everything),
+        "forecast_plays": F.zeroifnull(weekly_volume * share("weekday") * share("hour")),
+        "baseline": F.avg(F.when(month.plus(-1).contains("hour_start"), F.col("count"))).over(everything),
     }
     scored = checkpoint(hours.withColumns(forecasts).where(month.contains("hour_start")))
     errors = scored.agg(*(F.sqrt(F.avg((F.col(name) - F.col("count")) ** 2)) for name in forecasts)).first()
     return Prediction(scored.select("hour_start", "forecast_plays"), dict(zip(("rmse", "baseline_rmse"), errors)))
 
 
-def _hourly_counts(plays: DataFrame, since_ms: int, until_ms: int) -> DataFrame:
-    """The `count` of plays in every hour of the span, silent ones included."""
-    within = plays.where(F.unix_millis("start_time").between(since_ms, until_ms - 1))
-    counts = within.groupBy(period_start("start_time", HOUR_MS).alias("hour_start")).count()
-    hours = plays.sparkSession.range(since_ms, until_ms, HOUR_MS, numPartitions=1)
-    return lookup(hours.select(F.timestamp_millis("id").alias("hour_start")), counts, ["hour_start"]).fillna(0)
+def _hourly_counts(plays: DataFrame, month: Month) -> DataFrame:
+    """The `count` of plays in every hour up to the end of `month`; in it and the month before, silent ones too."""
+    played = plays.where(month.plus(1).follows("start_time")).select(period_start("start_time", HOUR_MS), F.lit(1))
+    calendar = plays.sparkSession.range(month.plus(-1).start_ms, month.end_ms, HOUR_MS, numPartitions=1)
+    hours = played.union(calendar.select(F.timestamp_millis("id"), F.lit(0))).toDF("hour_start", "count")
+    return hours.groupBy("hour_start").agg(F.sum("count").alias("count"))

@@ -4,13 +4,19 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.instants import midnight_ms
+from playlake.sources.files import child, unique_name
+from playlake.sources.literals import literal_rows
+from playlake.sources.schemas import DOUBLE, INT, TEXT, TIMESTAMP, columns
+from playlake.sources.scratch import scratch_root
 
 log = logging.getLogger(__name__)
 
+_FIGURES = columns(model=TEXT, year=INT, month=INT, metric=TEXT, value=DOUBLE)
+
 
 @dataclass(frozen=True)
 class Month:
@@ -47,7 +53,24 @@ class Prediction:
     rows: DataFrame
     quality: dict[str, float | None]
 
-    def reported(self, subject: str) -> DataFrame:
-        """Log the quality, and return the rows."""
-        log.info("%s: %s", subject, ", ".join(f"{name}={value}" for name, value in self.quality.items()))
+    def reported(self, model: str, month: Month, root: str | None = None) -> DataFrame:
+        """Add the quality to the table that `model_quality` reads, and return the rows."""
+        spark = self.rows.sparkSession
+        figures = [(model, month.year, month.month, *entry) for entry in self.quality.items()]
+        path = child(_quality_folder(spark, root), unique_name("run"))
+        literal_rows(spark, figures, _FIGURES).withColumn("measured_at", F.current_timestamp()).write.parquet(path)
+        log.info("%s: %s, stored in %s", model, self.quality, path)
         return self.rows
+
+
+def model_quality(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """Every reported figure: `model`, `year`, `month`, `metric`, `value` and `measured_at`.
+
+    They are kept in `model_quality` below `root`, such as a lake's, and by default below the scratch folder.
+    """
+    reader = spark.read.schema(columns(_FIGURES, measured_at=TIMESTAMP))
+    return reader.parquet(_quality_folder(spark, root), recursiveFileLookup=True)
+
+
+def _quality_folder(spark: SparkSession, root: str | None) -> str:
+    return child(root or scratch_root(spark), "model_quality")

@@ -1,8 +1,9 @@
 """Who will stop listening, and who will start paying.
 
 Each user is described as of the first instant of a month, and labelled with what they did in it. A
-logistic regression learns from the months before the one to predict. That month's own labels are
-used for nothing but the quality report.
+logistic regression learns from the `training_months` before the one to predict. That parameter bounds
+the labelled examples to so many per user; the descriptions always cover a user's whole history. The
+predicted month's own labels are used for nothing but the quality report.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -19,13 +20,13 @@ from playlake.reports.audience import by_listeners
 from playlake.reports.subscriptions import OFFER_PAGE
 from playlake.sources.scratch import checkpoint
 
-TRAINING_MONTHS = 3
+TRAINING_MONTHS = 6
 RECENT_DAYS = 30
 
 
-def churn(plays: DataFrame, month: Month) -> Prediction:
+def churn(plays: DataFrame, month: Month, training_months: int = TRAINING_MONTHS) -> Prediction:
     """For every user who played before `month`, the probability of playing nothing in it."""
-    snapshots = _snapshots(_daily(plays), month, (~F.bool_or(_in_month())).alias("label"))
+    snapshots = _snapshots(_daily(plays), month, training_months, (~F.bool_or(_in_month())).alias("label"))
     prediction = _predict(snapshots, month, _engagement(), baseline=_days_idle())
     rows = prediction.rows.select(
         "user_id",
@@ -36,7 +37,7 @@ def churn(plays: DataFrame, month: Month) -> Prediction:
     return Prediction(rows, prediction.quality)
 
 
-def upgrade(plays: DataFrame, events: DataFrame, month: Month) -> Prediction:
+def upgrade(plays: DataFrame, events: DataFrame, month: Month, training_months: int = TRAINING_MONTHS) -> Prediction:
     """For every user whose last play before `month` was free, the probability of a paid play in it."""
     days = _daily(plays, F.bool_or(F.col("level") == "paid").alias("paid"))
     closing_levels = latest_user_rows(user_rows(by_listeners(plays), *MONTH), *MONTH)
@@ -48,6 +49,7 @@ def upgrade(plays: DataFrame, events: DataFrame, month: Month) -> Prediction:
     snapshots = _snapshots(
         moments,
         month,
+        training_months,
         (F.count_if(_in_month() & F.col("paid")) > 0).alias("label"),
         F.max(_past("closing"))["level"].alias("level"),
         F.count(_past("offer")).alias("offer_views"),
@@ -78,9 +80,9 @@ def _in_month() -> Column:
     return (F.col("ts") >= F.col("cutoff")) & (F.col("ts") < F.col("month_end"))
 
 
-def _snapshots(moments: DataFrame, month: Month, *extras: Column) -> DataFrame:
+def _snapshots(moments: DataFrame, month: Month, training_months: int, *extras: Column) -> DataFrame:
     """One row per user and `cutoff`, for `month` and the training months, once the user has played."""
-    months = [month.plus(-back) for back in range(TRAINING_MONTHS + 1)]
+    months = [month.plus(-back) for back in range(training_months + 1)]
     bounds = [F.struct(F.lit(each.start_ms).alias("cutoff"), F.lit(each.end_ms).alias("month_end")) for each in months]
     play_ts = F.when(present("plays"), _past("ts"))
     return (

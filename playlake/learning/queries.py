@@ -1,4 +1,7 @@
-"""The learning jobs, run on the archive in `data_dir`. Predictions log their quality on the month."""
+"""The learning jobs, run on the archive in `data_dir`.
+
+Predictions store their quality on the month, beside a baseline's, below `report_root`; see `holdout.model_quality`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,23 +43,48 @@ def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.daypart_segments(Star.from_archive(spark, data_dir).plays())
 
 
-def recommend_songs(spark: SparkSession, data_dir: str, month: Month = DECEMBER_2026) -> DataFrame:
-    """Ten unheard songs for every listener, from the plays before `month`."""
+def recommend_songs(
+    spark: SparkSession, data_dir: str, month: Month = DECEMBER_2026, report_root: str | None = None
+) -> DataFrame:
+    """Ten unheard songs for every listener, from all plays before `month`."""
     plays = Star.from_archive(spark, data_dir).identified_plays()
-    return recommender.recommend(plays, month).reported("song recommendations")
-
-
-def predict_churn(spark: SparkSession, data_dir: str, month: Month = DECEMBER_2026) -> DataFrame:
-    """Each listener's probability of playing nothing in `month`."""
-    return propensity.churn(Star.from_archive(spark, data_dir).plays(), month).reported("churn")
-
-
-def predict_upgrade(spark: SparkSession, data_dir: str, month: Month = DECEMBER_2026) -> DataFrame:
-    """Each free listener's probability of playing as a paying user in `month`."""
+    return recommender.recommend(plays, month).reported("recommend_songs", month, report_root)
+
+
+def predict_churn(
+    spark: SparkSession,
+    data_dir: str,
+    month: Month = DECEMBER_2026,
+    training_months: int = propensity.TRAINING_MONTHS,
+    report_root: str | None = None,
+) -> DataFrame:
+    """Each listener's probability of playing nothing in `month`.
+
+    The classifier is fitted on the outcomes of the `training_months` before it; its features cover all history.
+    """
+    plays = Star.from_archive(spark, data_dir).plays()
+    return propensity.churn(plays, month, training_months).reported("predict_churn", month, report_root)
+
+
+def predict_upgrade(
+    spark: SparkSession,
+    data_dir: str,
+    month: Month = DECEMBER_2026,
+    training_months: int = propensity.TRAINING_MONTHS,
+    report_root: str | None = None,
+) -> DataFrame:
+    """Each free listener's probability of playing as a paying user in `month`.
+
+    The classifier is fitted on the outcomes of the `training_months` before it; its features cover all history.
+    """
     star = Star.from_archive(spark, data_dir)
-    return propensity.upgrade(star.plays(*USER_ATTRIBUTES), star.events, month).reported("upgrades")
+    prediction = propensity.upgrade(star.plays(*USER_ATTRIBUTES), star.events, month, training_months)
+    return prediction.reported("predict_upgrade", month, report_root)
 
 
-def forecast_hourly_plays(spark: SparkSession, data_dir: str, month: Month = DECEMBER_2026) -> DataFrame:
-    """The expected plays in each hour of `month`."""
-    return forecast.hourly_forecast(Star.from_archive(spark, data_dir).plays(), month).reported("hourly plays")
+def forecast_hourly_plays(
+    spark: SparkSession, data_dir: str, month: Month = DECEMBER_2026, report_root: str | None = None
+) -> DataFrame:
+    """The expected plays in each hour of `month`, from all hours before it."""
+    plays = Star.from_archive(spark, data_dir).plays()
+    return forecast.hourly_forecast(plays, month).reported("forecast_hourly_plays", month, report_root)

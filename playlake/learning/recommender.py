@@ -1,28 +1,26 @@
-"""Unheard songs for every listener.
+"""Unheard songs for every listener, from a mixture of musical scenes.
 
-A song's score for a listener is the chance that it is heard next to one of their artists, weighted
-by how much of their listening each artist has, plus a part of its overall popularity. The best songs
-by that score are found exactly without scoring the catalog for everyone: outside a listener's
-neighbourhood only popularity counts, so the top of that one list is enough.
+Artists fall into scenes by the sessions they share. A song's score for a listener is the chance that their next
+new song is from its scene, times its share of that scene's listening. Every play of the history counts.
+
+The best songs by that score are found exactly without scoring the catalog for everyone. Within a scene, and
+across all the scenes that a listener has never heard, only popularity counts, so the top of each chart is enough.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import present
+from playlake.learning.affinity import scenes
 from playlake.learning.holdout import Month, Prediction
-from playlake.operators.joins import lookup, without
+from playlake.operators.joins import lookup, sized_lookup, without
 from playlake.operators.ranking import numbered, top_per_key
-from playlake.reports.sessions import matched_sequence
 from playlake.sources.scratch import checkpoint, stage
 
 _PAIR = ["user_id", "song_id"]
 
-# The confidence from which "next to this artist comes that song" counts as a rule rather than as noise.
-MIN_CHANCE = 0.01
-# Added to an artist's sightings, so that a chance encounter of a rare artist counts for little.
-SHRINKAGE = 10
-POPULARITY_WEIGHT = 0.5
+# Each listener's taste starts from that of everyone, which weighs as much as this many of their own songs.
+PRIOR_SONGS = 5
 
 _RANKS_PER_ROW = 10_000
 
@@ -34,58 +32,54 @@ def recommend(plays: DataFrame, month: Month, size: int = 10) -> Prediction:
     """
     matched = plays.where(present("user_id", "song_id", "start_time"))
     matched = stage(matched.select(*_PAIR, "artist_id", "session_id", "start_time", "ts", "iteminsession", "userid"))
-    history = matched.where(month.follows("start_time"))
-    heard = stage(history.select(*_PAIR, "artist_id").distinct())
-    listeners = heard.groupBy("user_id").agg(F.count("*").alias("songs"))
-    chart = stage(_popularity(heard))
-
-    popular = stage(without(_top_of_chart(listeners, chart, size), heard, _PAIR))
-    nearby = lookup(_tastes(heard, listeners), _neighbourhoods(history), ["artist_id"], "inner")
-    affinities = (
-        nearby.select(*_PAIR, (F.col("taste") * F.col("chance")).alias("affinity"))
-        .unionByName(popular.select(*_PAIR, F.lit(0.0).alias("affinity")))
-        .groupBy(*_PAIR)
-        .agg(F.sum("affinity").alias("affinity"))
+    heard = stage(_heard_in_scenes(matched.where(month.follows("start_time"))))
+    chart = stage(_charts(heard))
+    tastes = stage(heard.groupBy("user_id", "scene").agg(F.count("*").alias("songs")))
+    listeners = tastes.groupBy("user_id").agg(F.sum("songs").alias("songs"))
+    volumes = stage(chart.groupBy("scene").agg(F.sum("count").alias("volume"), F.min("scene_rank").alias("top")))
+
+    popular = stage(without(_top_of_chart(listeners.withColumn("top", F.lit(1)), chart, ["rank"], size), heard, _PAIR))
+    own_scenes = sized_lookup(tastes, volumes, ["scene"], by=["user_id"])
+    familiar = without(_top_of_chart(own_scenes, chart, ["scene_rank", "scene"], size), heard, _PAIR)
+    candidates = (
+        familiar.withColumn("affinity", F.col("songs") / F.col("volume"))
+        .unionByName(popular.withColumn("affinity", F.lit(0.0)), allowMissingColumns=True)
+        .groupBy(*_PAIR, "rank", "count")
+        .agg(F.max("affinity").alias("affinity"))
+        .withColumn("weight", F.col("count") * (F.col("affinity") + PRIOR_SONGS / max(heard.count(), 1)))
     )
-    # Rounding keeps the order of summation from deciding between songs that tie.
-    score = F.rint((F.col("affinity") + POPULARITY_WEIGHT * F.col("popularity")) * 1e13) / 1e13
-    scored = lookup(without(affinities, heard, _PAIR), chart, ["song_id"], "inner").withColumn("score", score)
-    lists = top_per_key(scored, ["user_id"], [F.desc("score"), "rank"], size, "list_rank")
-    lists = checkpoint(lists.select("user_id", "list_rank", "song_id", "score"))
+    best = top_per_key(candidates, ["user_id"], [F.desc("weight"), "rank"], size, "list_rank")
+    score = (F.col("weight") / (F.col("songs") + PRIOR_SONGS)).alias("score")
+    lists = checkpoint(lookup(best, listeners, ["user_id"], "inner").select("user_id", "list_rank", "song_id", score))
 
     played = matched.where(month.contains("start_time")).select(*_PAIR).distinct()
     offers = {"hits": lists, "baseline_hits": top_per_key(popular, ["user_id"], ["rank"], size, "list_rank")}
     return Prediction(lists, {name: lookup(rows, played, _PAIR, "semi").count() for name, rows in offers.items()})
 
 
-def _popularity(heard: DataFrame) -> DataFrame:
-    """Each song's `rank` by listeners, and its share of all pairs of listener and song."""
-    ranked = numbered(heard.groupBy("song_id").count(), [F.desc("count"), "song_id"], "rank")
-    return ranked.select("song_id", "rank", (F.col("count") / heard.agg(F.count("*")).scalar()).alias("popularity"))
-
+def _heard_in_scenes(history: DataFrame) -> DataFrame:
+    """Each listener's distinct songs with their `scene`. An artist tied to no other is a scene alone."""
+    heard = history.select(*_PAIR, "artist_id").distinct()
+    placed = sized_lookup(heard, stage(scenes(history)), ["artist_id"], by=["user_id"])
+    return placed.select(*_PAIR, F.coalesce("community_id", "artist_id").alias("scene"))
 
-def _top_of_chart(listeners: DataFrame, chart: DataFrame, size: int) -> DataFrame:
-    """For each listener, so much of the chart that it must hold their `size` most popular unheard songs."""
-    depth, first = F.col("songs") + size, F.col("first")
-    ranks = (
-        listeners.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .repartition("user_id", "first")
-        .select("user_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))).alias("rank"))
-    )
-    return lookup(ranks, chart.select("rank", "song_id"), ["rank"], "inner")
 
+def _charts(heard: DataFrame) -> DataFrame:
+    """Each song's `count` of listeners, its `rank` by that, and its `scene_rank` in the scenes' charts end to end."""
+    by_listeners = [F.desc("count"), "song_id"]
+    overall = numbered(heard.groupBy("song_id", "scene").count(), by_listeners, "rank")
+    return numbered(overall, ["scene", *by_listeners], "scene_rank")
 
-def _tastes(heard: DataFrame, listeners: DataFrame) -> DataFrame:
-    per_artist = lookup(heard.groupBy("user_id", "artist_id").count(), listeners, ["user_id"], "inner")
-    return per_artist.select("user_id", "artist_id", (F.col("count") / F.col("songs")).alias("taste"))
 
+def _top_of_chart(listeners: DataFrame, chart: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """So much of a chart from its `top` that it must hold `size` songs besides a listener's own `songs`.
 
-def _neighbourhoods(history: DataFrame) -> DataFrame:
-    """For each artist, every song whose `chance` of being heard directly before or after it makes a rule."""
-    sides = F.array(F.struct("artist_id", "next.song_id"), F.struct("next.artist_id", "song_id"))
-    steps = matched_sequence(history).where(F.col("song_id") != F.col("next.song_id"))
-    counts = checkpoint(steps.select(F.inline(sides)).groupBy("artist_id", "song_id").count())
-    totals = counts.groupBy("artist_id").agg(F.sum("count").alias("total"))
-    chance = (F.col("count") / (F.col("total") + SHRINKAGE)).alias("chance")
-    rules = lookup(counts, totals, ["artist_id"], "inner").select("artist_id", "song_id", chance)
-    return rules.where(F.col("chance") >= MIN_CHANCE)
+    The `keys` name the rank, and then whatever else tells the chart.
+    """
+    last, first = F.col("top") + F.col("songs") + size - 1, F.col("first")
+    ranks = (
+        listeners.withColumn("first", F.explode(F.sequence("top", last, F.lit(_RANKS_PER_ROW))))
+        .repartition("user_id", "first")
+        .withColumn(keys[0], F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
+    )
+    return sized_lookup(ranks, chart, keys, "inner", by=["user_id"])

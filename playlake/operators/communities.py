@@ -1,20 +1,28 @@
 """Communities by label propagation under the modularity objective (Barber and Clark, 2009)."""
 
+from itertools import count
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import both_ways
 from playlake.operators.joins import Hint, hint_for_size_of, lookup
-from playlake.sources.scratch import checkpoint, stage
+from playlake.sources.scratch import Stages, checkpoint
+
+# Far above what the order of summation can change, so that noise never counts as progress.
+_ROUNDING = 1e-9
 
 
-def communities(links: DataFrame, max_passes: int = 15, settled_share: float = 0.98) -> DataFrame:
+def communities(links: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """A `label` for each `node` of the undirected `links`, whose columns are two nodes and a weight.
 
     Nodes move to the community to which they are tied most, beyond what its size explains; this
-    keeps hubs from swallowing the graph. Passes end when `settled_share` of the nodes want to stay.
-    With whole-number weights, the result does not depend on partitioning. `links` is read twice.
+    keeps hubs from swallowing the graph. Only passes that raise the modularity are kept, and they end
+    once the next could add no more than `tolerance` to it. With whole-number weights, the result does
+    not depend on partitioning. `links` is read twice.
     """
+    stage = Stages(links.sparkSession)
     ends = links.toDF("node", "neighbour", "weight").select(both_ways("node", "neighbour"), "weight")
     state = stage(ends.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("label", F.col("node")))
     summary = state.agg(F.count("*"), F.sum("strength"), F.max_by("node", F.octet_length("node")))
@@ -25,18 +33,28 @@ def communities(links: DataFrame, max_passes: int = 15, settled_share: float = 0
     # No pass has more to send than every node with the longest of all labels.
     hint = hint_for_size_of(state.withColumn("label", F.lit(longest)))
     edges = checkpoint(lookup(ends, hint(state.select("node", "strength")), ["node"], "inner"))
-    for turn in range(max_passes):
-        # If all moved at once, neighbours would swap labels forever; one in eight sits each pass out.
-        rests = F.pmod(F.xxhash64("node", F.lit(str(turn))), F.lit(8)) == 0
-        label = F.when(rests, F.col("current")).otherwise(F.col("best"))
-        state = stage(_preferences(edges, state, total_strength, hint).withColumn("label", label))
-        if state.where(F.col("best") == F.col("current")).count() >= settled_share * node_count:
-            break
-    return state.select("node", "label")
+    # If all moved at once, neighbours would swap labels forever. After a setback, even fewer move.
+    settled, modularity, room, moving_share = state, -inf, inf, 0.8
+    for turn in count():
+        trial = stage(_preferences(edges, state, total_strength, hint))
+        reached, within_reach = (gain / total_strength for gain in trial.agg(F.sum("stay"), F.sum("move")).first())
+        if reached > modularity + _ROUNDING:
+            stage.release(settled)
+            settled, modularity, room = trial, reached, 2 * (within_reach - reached)
+        else:
+            stage.release(trial)
+            moving_share /= 2
+        if moving_share * room <= tolerance:
+            return settled.select("node", F.col("current").alias("label"))
+        moves = F.pmod(F.xxhash64("node", F.lit(str(turn))), F.lit(2**20)) < moving_share * 2**20
+        state = settled.withColumn("label", F.when(moves, F.col("best")).otherwise(F.col("current")))
 
 
 def _preferences(edges: DataFrame, state: DataFrame, total_strength: float, hint: Hint) -> DataFrame:
-    """Each node's strength, its `current` label, and the `best` among its own and its neighbours'."""
+    """Each node's `current` label and the `best` among that and its neighbours', with the gain to `stay` or `move`.
+
+    Up to a constant, the gains to stay add up to the modularity times the total strength.
+    """
     labels = state.select(F.col("node").alias("neighbour"), "label")
     offered = lookup(edges, hint(labels), ["neighbour"], "inner").drop("neighbour").withColumn("stays", F.lit(False))
     own = state.select("node", "strength", "label", F.lit(0).alias("weight"), F.lit(True).alias("stays"))
@@ -54,5 +72,7 @@ def _preferences(edges: DataFrame, state: DataFrame, total_strength: float, hint
         .agg(
             F.max_by("label", "stays").alias("current"),
             F.max_by("label", F.struct(gain, "stays", "label")).alias("best"),
+            F.max_by(gain, "stays").alias("stay"),
+            F.max(gain).alias("move"),
         )
     )

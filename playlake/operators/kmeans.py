@@ -1,7 +1,7 @@
 """k-means from given centres, which Spark ML's estimator does not accept."""
 
 from collections.abc import Sequence
-from math import dist
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +19,15 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Point]) -> Column:
 
 
 def refine_centres(
-    points: DataFrame, features: Sequence[str], centres: Sequence[Point], max_passes: int = 20, tolerance: float = 0.005
+    points: DataFrame, features: Sequence[str], centres: Sequence[Point], tolerance: float = 0.001
 ) -> list[Point]:
-    """Run Lloyd's algorithm until no centre moves further than `tolerance`. No pass raises the cost."""
-    for _ in range(max_passes):
-        clusters = points.groupBy(nearest_centre(features, centres)).avg(*features).collect()
-        means = {index: mean for index, *mean in clusters}
-        previous, centres = centres, [means.get(index, centre) for index, centre in enumerate(centres)]
-        if max(map(dist, previous, centres)) <= tolerance:
-            break
-    return list(centres)
+    """Run Lloyd's algorithm until a pass lowers the sum of squared distances by at most the share `tolerance`."""
+    summary = F.count("*") * sum(map(F.var_pop, features)), *map(F.avg, features)
+    cost = inf
+    while True:
+        clusters = points.groupBy(nearest_centre(features, centres)).agg(*summary).collect()
+        means = {index: mean for index, _, *mean in clusters}
+        centres = [means.get(index, centre) for index, centre in enumerate(centres)]
+        previous, cost = cost, sum(spread for _, spread, *_ in clusters)
+        if previous - cost <= tolerance * cost:
+            return centres

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.keys import present
 from playlake.operators.joins import hint_for_size_of, lookup
-from playlake.sources.scratch import checkpoint, stage
+from playlake.sources.scratch import Stages, checkpoint
 
 _STEPS_PER_CHECK = 4
 
@@ -25,7 +25,7 @@ def pagerank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     # A move to itself that is never taken keeps each node in every step, beside its previous score.
     idle = nodes.withColumns({"target": F.col("node"), "probability": F.lit(0.0)})
     moves = checkpoint(moves.unionByName(idle, allowMissingColumns=True).hint("rebalance", "target"))
-    hint = hint_for_size_of(nodes)
+    hint, stages = hint_for_size_of(nodes), Stages(moves.sparkSession)
 
     scores, jump = nodes.withColumns({"score": F.lit(1.0), "change": F.lit(0.0)}), 0.0
     while True:
@@ -38,10 +38,10 @@ def pagerank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
         ).first()
         if total is None or jump - fall < (jump - rise) * (1 + tolerance):
             return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
-        jump = next_jump
+        jump, previous = next_jump, scores
         for _ in range(_STEPS_PER_CHECK):
             scores = _step(moves, hint(scores.select("node", "score")), jump, damping)
-        scores = stage(scores)
+        scores = stages.replace(previous, scores)
 
 
 def _step(moves: DataFrame, scores: DataFrame, jump: float, damping: float) -> DataFrame:

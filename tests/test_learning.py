@@ -11,8 +11,10 @@ import pytest
 
 from playlake.functions.instants import HOUR_MS, MINUTE_MS
 from playlake.learning import queries
+from playlake.learning.affinity import scenes
 from playlake.learning.embeddings import song_vectors
-from playlake.learning.holdout import Month
+from playlake.learning.holdout import Month, model_quality
+from playlake.learning.recommender import PRIOR_SONGS
 from playlake.model.star import Star
 from tests.archives import write_archive
 from tests.comparing import assert_same_rows, select, tuples
@@ -31,6 +33,18 @@ def area_under_curve(scores, outcomes) -> float:
     return (np.sign(scores[outcomes, None] - scores[None, ~outcomes]).mean() + 1) / 2
 
 
+def reported(spark, model: str) -> dict[str, float]:
+    """The figures that the latest run of `model` has stored."""
+    rows = model_quality(spark).where(f"model = '{model}' AND {DECEMBER}").orderBy("measured_at").collect()
+    return {row.metric: row.value for row in rows}
+
+
+def assert_reported_ranking(spark, model: str, probabilities, baseline, outcomes) -> None:
+    areas = {"auc": area_under_curve(probabilities, outcomes), "baseline_auc": area_under_curve(baseline, outcomes)}
+    expected = {**areas, "mean_probability": np.mean(probabilities), "true_share": np.mean(outcomes)}
+    assert reported(spark, model) == pytest.approx(expected, abs=0.001)
+
+
 def songs_by_user(data_dir: str, period: str) -> dict[int, set[str]]:
     heard = select(
         data_dir,
@@ -86,7 +100,28 @@ def test_recommendations_hit_more_often_than_the_most_popular_songs(spark, large
     def hits(lists: dict[int, set[str]]) -> int:
         return sum(len(songs & december.get(user, set())) for user, songs in lists.items())
 
-    assert hits(checked_recommendations(spark, large_archive, history)) > 1.2 * hits(popular)
+    found = hits(checked_recommendations(spark, large_archive, history))
+    assert found > 1.2 * hits(popular)
+    assert reported(spark, "recommend_songs") == {"hits": found, "baseline_hits": hits(popular)}
+
+
+def test_recommendations_are_the_best_of_all_unheard_songs(spark, sample_archive):
+    plays = Star.from_archive(spark, sample_archive).identified_plays()
+    plays = plays.where(f"ts < {CUTOFF} AND user_id IS NOT NULL AND song_id IS NOT NULL AND start_time IS NOT NULL")
+    of_artist = dict(scenes(plays).select("artist_id", "community_id").collect())
+    scene = {song: of_artist.get(artist, artist) for song, artist in plays.select("song_id", "artist_id").collect()}
+    history = songs_by_user(sample_archive, BEFORE)
+    listeners = Counter(song for heard in history.values() for song in heard)
+    volumes = Counter(map(scene.get, listeners.elements()))
+
+    def best(user: int, heard: set[str]) -> list[tuple]:
+        own, prior = Counter(map(scene.get, heard)), PRIOR_SONGS / listeners.total()
+        weights = (listeners[song] * (own[scene[song]] / volumes[scene[song]] + prior) for song in scene.keys() - heard)
+        top = sorted(weights, reverse=True)[:10]
+        return [(user, rank, weight / (len(heard) + PRIOR_SONGS)) for rank, weight in enumerate(top, 1)]
+
+    expected = [row for user, heard in history.items() for row in best(user, heard)]
+    assert_same_rows(tuples(queries.recommend_songs(spark, sample_archive).drop("song_id")), expected)
 
 
 def test_recommendations_run_short_only_when_the_catalog_does(spark, awkward_archive):
@@ -104,6 +139,7 @@ def test_churn_is_calibrated_and_ranks_better_than_idleness(spark, large_archive
     probabilities, left = [row[3] for row in predicted], [row[3] for row in truth]
     assert area_under_curve(probabilities, left) > area_under_curve([-row[2] for row in truth], left)
     assert np.mean(probabilities) == pytest.approx(np.mean(left), abs=0.05)
+    assert_reported_ranking(spark, "predict_churn", probabilities, [-row[2] for row in truth], left)
 
 
 def test_upgrades_are_calibrated_and_rank_better_than_offer_views(spark, large_archive):
@@ -125,6 +161,7 @@ def test_upgrades_are_calibrated_and_rank_better_than_offer_views(spark, large_a
     probabilities, paid = [row[2] for row in predicted], [row[2] for row in truth]
     assert area_under_curve(probabilities, paid) > area_under_curve([row[1] for row in truth], paid)
     assert np.mean(probabilities) == pytest.approx(np.mean(paid), abs=0.03)
+    assert_reported_ranking(spark, "predict_upgrade", probabilities, [row[1] for row in truth], paid)
 
 
 def test_the_forecast_beats_last_months_mean(spark, large_archive):
@@ -135,6 +172,14 @@ def test_the_forecast_beats_last_months_mean(spark, large_archive):
     actual = np.array([counts.get(hour, 0) for hour in forecast])
     november = np.mean([counts.get(hour, 0) for hour in range(ms("2026-11-01"), CUTOFF, HOUR_MS)])
     assert np.linalg.norm(actual - list(forecast.values())) < 0.9 * np.linalg.norm(actual - november)
+    errors = [np.sqrt(np.mean((actual - guess) ** 2)) for guess in (list(forecast.values()), november)]
+    assert reported(spark, "forecast_hourly_plays") == pytest.approx(dict(zip(("rmse", "baseline_rmse"), errors)))
+
+
+def test_the_forecast_uses_plays_of_any_age(spark, tmp_path):
+    archive = write_archive(tmp_path, log_events=[event(ts=ms("2026-03-03T05:10"))])
+    hours = [hour for hour, plays in tuples(queries.forecast_hourly_plays(spark, archive)) if plays]
+    assert hours == [ms(f"2026-12-{day:02}T05:00") for day in (1, 8, 15, 22, 29)]
 
 
 @pytest.mark.parametrize("archive", ["large_archive", "awkward_archive"])
