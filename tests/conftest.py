@@ -5,8 +5,11 @@ import pytest
 
 from playlake.operators.joins import BROADCAST_LIMIT
 from playlake.plans.lake import Lake
+from playlake.registry import QUERIES
 from playlake.session import create_session
 from tests.archives import write_archive, write_awkward_archive, write_raw_zone
+from tests.comparing import assert_same_rows, tuples
+from tests.worked import CATALOG
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +64,17 @@ def raw(tmp_path):
     return write_raw_zone(tmp_path / "raw")
 
 
+@pytest.fixture
+def expect(spark, tmp_path):
+    """A function that runs a named query on some log rows and the tiny catalog, and compares its result."""
+
+    def compare(name: str, log: list[dict], expected: list[tuple], **tables: list) -> None:
+        archive = write_archive(tmp_path, **{"song_records": CATALOG, "log_events": log, **tables})
+        assert_same_rows(tuples(QUERIES[name](spark, archive)), expected)
+
+    return compare
+
+
 @pytest.fixture(scope="session")
 def test_data():
     return Path(os.environ["TEST_DATA_DIR"])
