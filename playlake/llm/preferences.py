@@ -65,7 +65,8 @@ def format_preferences(
     `rejected_turns` count the messages.
 
     There is one row per `conv_id` and `part`. A conversation whose turns are numbered from 0 to below `part_turns` is
-    one part, 0. A longer one, or one crowded with tied turns, goes on in further parts, whose texts add up to the whole.
+    one part, 0. A longer one, or one crowded with tied turns, goes on in further parts, whose texts add up to
+    the whole.
 
     Repeated rows count once. Messages that tie on a turn are all kept, those of the trained role last, and otherwise
     in the order of their digests. A null turn comes last, a null role is the template's `missing_role`, a null text

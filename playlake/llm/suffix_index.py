@@ -198,5 +198,5 @@ def _dealt(array: SuffixArray, labels: np.ndarray) -> Iterator[tuple[int, Suffix
 
 def _row(shard: int, part: int, array: SuffixArray, repeats: np.ndarray = np.zeros(0, SPAN)) -> Columns:
     spans = pa.StructArray.from_arrays([repeats[name].copy() for name in SPAN.names], SPAN.names)
-    listed = pa.ListArray.from_arrays([0, len(spans)], spans)
-    return {"shard": [shard], "part": [part], "windows": [len(array)], "suffix_array": [bytes(array)], "repeats": listed}
+    stored = {"shard": [shard], "part": [part], "windows": [len(array)], "suffix_array": [bytes(array)]}
+    return {**stored, "repeats": pa.ListArray.from_arrays([0, len(spans)], spans)}

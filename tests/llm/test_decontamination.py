@@ -59,7 +59,8 @@ def test_an_item_leaked_everywhere_is_found_and_its_common_opening_is_not_enough
 def test_long_texts_long_items_ties_and_odd_items(spark):
     random = Random(3)
     short, other, long, unnamed = (prose(random, size) for size in (20, 20, 500, 20))
-    items = [(5, short), (4, short.upper()), (4, short), (3, other), (6, long), (None, unnamed), (7, None), (8, "ka lo")]
+    items = [(5, short), (4, short.upper()), (4, short), (3, other), (6, long)]
+    items += [(None, unnamed), (7, None), (8, "ka lo")]
     excerpt = " ".join(long.split()[200:300])
     texts = [f"{prose(random, 200_000)} “{short}”", f"{short} {other} {short}", excerpt, unnamed, "ka lo", "", None]
     found = by_id(find_leaks(numbered(spark, texts), with_clashing_columns(spark.createDataFrame(items, ITEM))))

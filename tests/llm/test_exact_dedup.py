@@ -78,7 +78,8 @@ def test_an_insertion_that_stops_leaves_the_index_as_it_was(spark, open_index, m
 
 def test_only_runs_of_ascii_white_space_are_ignored(spark):
     long = "word " * 400_000
-    texts = ["a b", "a \t\r\n\x0b\x0c b", "a\nb", "A b", "a\xa0b", " a b", None, "", " ", "\n\n", f"{long}x", f"{long}y"]
+    texts = ["a b", "a \t\r\n\x0b\x0c b", "a\nb", "A b", "a\xa0b", " a b", None, "", " ", "\n\n"]
+    texts += [f"{long}x", f"{long}y"]
     found = by_id(find_copies(numbered(spark, texts)))
     assert [found[doc_id].keep_id for doc_id in range(len(texts))] == [0, 0, 0, 3, 4, 5, 6, 6, 8, 8, 10, 11]
 

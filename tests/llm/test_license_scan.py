@@ -30,7 +30,8 @@ def test_the_filters_lose_no_pair_of_block_and_template(unbroadcast_spark, perce
     ]
     texts = numbered(unbroadcast_spark, [".\n".join(map(" ".join, blocks)) for blocks in documents])
     rows = scan_licenses(texts, [("any", " ".join(template)) for template in templates], {}, percent / 100).collect()
-    assert bag((row.doc_id, own.block, own.template, own.overlap) for row in rows for own in row.notices) == bag(expected)
+    found = [(row.doc_id, own.block, own.template, own.overlap) for row in rows for own in row.notices]
+    assert bag(found) == bag(expected)
     assert len(expected) > 100
 
 
@@ -48,7 +49,8 @@ def test_notices_add_labels_to_those_of_the_phrases(spark):
 
 def test_odd_rows(spark):
     notice = "Released under the MIT License."
-    rows = [(1, None), (2, ""), (None, notice), (3, notice), (3, notice), (3, "x"), (4, "the mit.\n" * 100_000 + notice)]
+    rows = [(1, None), (2, ""), (None, notice), (3, notice), (3, notice), (3, "x")]
+    rows.append((4, "the mit.\n" * 100_000 + notice))
     found = scan_licenses(with_clashing_columns(spark.createDataFrame(rows, DOCUMENT))).collect()
     summaries = [(row.doc_id, row.n_words, len(row.notices), *row.mentions) for row in found]
     licensed = [(doc_id, 5, 1, (3, "mit")) for doc_id in (None, 3, 3)]

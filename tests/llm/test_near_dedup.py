@@ -45,7 +45,8 @@ def test_links_start_exactly_at_the_threshold_and_chain(spark):
     tie, miss, chain = (prose(random, 104) for _ in range(3))
     texts = [tie, first_words(tie, 79), miss, first_words(miss, 78)]
     texts += [first_words(chain, count) for count in (53, 104, 66, 84)]
-    texts += [None, "", " \n", "", "One two", "one\tTWO ", "one two three", "É", "é", "a b c d e " * 9, "a b c d e " * 2]
+    texts += [None, "", " \n", "", "One two", "one\tTWO ", "one two three", "É", "é"]
+    texts += ["a b c d e " * 9, "a b c d e " * 2]
     assert_brute_force(spark, texts)
 
 
