@@ -45,7 +45,8 @@ def scan_licenses(
     - `mentions` are the places where the words of one of the `phrases` stand in a row: first `word` and `label`.
     - `notices` are all pairs of a `block` of text and a `template`, both numbered from 0, in which the block holds
       at least the `threshold` share of the template's distinct words. `templates` are pairs of label and wording.
-    - `labels` are those of all mentions and of each block's best notices, distinct and sorted. Ties all count.
+    - `labels` are those of all mentions and notices, distinct and sorted. A notice gives no label if another
+      explains the same words of its block better, as the LGPL's does those of the GPL's. Ties all count.
     - `score` is the highest `containment` among the notices, or 0.
 
     A null or empty text has no words and no findings, and a template without words matches nothing. Null ids and
@@ -60,14 +61,7 @@ def scan_licenses(
 
     scanned = stage(_scan(documents, vocabulary, phrases))
     blocks = scanned.select("row", F.posexplode("blocks").alias("block", "tokens"))
-    notice = F.struct("block", "label", "template", "overlap", "containment")
-    matches = _containment_join(blocks, token_sets, _rarest_first(blocks, vocabulary), threshold)
-    is_best = F.col("containment") == F.max("containment").over(Window.partitionBy("row", "block"))
-    found = (
-        matches.withColumn("best", F.when(is_best, F.col("label")))
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(notice)).alias("notices"), F.collect_set("best").alias("best"))
-    )
+    found = _per_row(_containment_join(blocks, token_sets, _rarest_first(blocks, vocabulary), threshold))
     return scanned.join(found, "row", "left").select(
         "doc_id",
         "n_words",
@@ -78,6 +72,30 @@ def scan_licenses(
     )
 
 
+def _per_row(matches: DataFrame) -> DataFrame:
+    """Each row's `notices`, and the labels of the `best`. A block has at most one match for each template."""
+
+    def is_outdone(own: Column) -> Column:
+        def outdoes(other: Column) -> Column:
+            covers = F.size(F.array_except(own["common"], other["common"])) == 0
+            return covers & ((other["overlap"] > own["overlap"]) | (other["containment"] > own["containment"]))
+
+        return F.exists("matches", outdoes)
+
+    match = F.struct("block", "label", "template", "overlap", "containment", "common")
+    notices = F.transform("matches", lambda own: own.dropFields("common"))
+    best = F.filter("matches", lambda own: ~is_outdone(own))["label"]
+    return (
+        matches.groupBy("row", "block")
+        .agg(F.collect_list(match).alias("matches"))
+        .groupBy("row")
+        .agg(
+            F.sort_array(F.flatten(F.collect_list(notices))).alias("notices"),
+            F.flatten(F.collect_set(best)).alias("best"),
+        )
+    )
+
+
 def _words(text: str) -> list[str]:
     return re.findall(WORD, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
 
