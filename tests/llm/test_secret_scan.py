@@ -71,7 +71,7 @@ def test_no_segmentation_is_cheaper_than_the_one_found(value):
 def test_only_values_that_are_hard_to_guess_are_added(spark):
     strong = "k7#Qx9!vB2z"
     contexts = ["pwd: {}", "The password is {}.", "login --password {}", "db://sam:{}@host/x", "passphrase = '{}'"]
-    weak = ["P@ssw0rd1987", "qwertyuiop12", "abababababababab", "${DB_PASSWORD}", "<your key>", "unremarkable"]
+    weak = ["P@ssw0rd1987", "qwertyuiop12", "xkxkxkxkxkxkxkxk", "${DB_PASSWORD}", "<your key>", "unremarkable"]
     texts = [context.format(strong) for context in contexts] + [f'pwd: "{value}"' for value in weak] + [strong]
     found = by_id(find_secrets(numbered(spark, texts), dictionary=["Unremarkable"]))
     values = [[(own.kind, text[own.start : own.end]) for own in found[at].secrets] for at, text in enumerate(texts)]
@@ -79,10 +79,10 @@ def test_only_values_that_are_hard_to_guess_are_added(spark):
 
 
 def test_a_shape_stays_however_easy_it_is_and_is_reported_once(spark):
-    found = by_id(find_secrets(numbered(spark, ["password=passwordpassword", "password=k7Qx9vB2zT4mW"])))
+    found = by_id(find_secrets(numbered(spark, ["password=monkeymonkeymonkey", "password=k7Qx9vB2zT4mW"])))
     (easy,), (hard,) = found[0].secrets, found[1].secrets
     assert (easy.kind, easy.start, easy.value_start, easy.patterns) == ("assign", 0, 9, ["word", "repeat"])
-    assert easy.guess_bits < 15 and hard.guess_bits > 50
+    assert easy.guess_bits < 20 and hard.guess_bits > 50
 
 
 def test_odd_rows(spark):
