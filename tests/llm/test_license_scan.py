@@ -38,7 +38,7 @@ def test_the_filters_lose_no_pair_of_block_and_template(unbroadcast_spark, perce
 def test_notices_add_labels_to_those_of_the_phrases(spark):
     expected = {
         WRAPPED_LGPL: (["lgpl"], 1.0),
-        WRAPPED_LGPL.replace("modify", "change"): (["lgpl"], 21 / 22),
+        WRAPPED_LGPL.replace("modify", "change"): (["lgpl"], 22 / 23),
         "Licensed under CC BY-NC 4.0. All rights reserved.": (["all-rights-reserved", "cc-by", "cc-by-nc"], 1.0),
         "They discussed an Apache license.": (["apache"], 0.0),
         "All is well.\nRights matter.\n\nSeats are reserved.": ([], 0.0),
