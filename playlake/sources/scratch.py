@@ -65,6 +65,10 @@ class Stages:
         self._paths[staged] = path
         return staged
 
+    def folder(self, purpose: str) -> str:
+        """A new, empty folder for other files, which `release_all` removes too."""
+        return self._folders.make(purpose)
+
     def replace(self, previous: DataFrame, rows: DataFrame) -> DataFrame:
         """For a loop: stage the `rows` of this pass, then release those of the `previous` one."""
         staged = self(rows)
