@@ -21,7 +21,8 @@ from playlake.llm.license_notices import PHRASES, TEMPLATES
 from playlake.sources.literals import json_rows
 from playlake.sources.scratch import stage
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, small letters and all that is not ASCII. Java matches this far faster than the negated class of the rest.
+WORD = "[0-9a-z\x80-\U0010ffff]++"
 
 # A blank line, or a line break after the end of a sentence. The lines of a wrapped notice thus stay together.
 BLOCK_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)"
