@@ -8,11 +8,12 @@ sorted by digest. A filter that overflows is built again, larger, from its shard
 from collections.abc import Callable, Iterator
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm.batches import Columns, map_groups
+from playlake.llm.batches import Columns, map_batches, map_groups
 from playlake.llm.corpus import Corpus, pick, whole_text
 from playlake.llm.cuckoo import CuckooFilter
 from playlake.llm.index_folder import IndexFolder
@@ -114,10 +115,8 @@ class DigestIndex:
 
     def _probe(self, batch: DataFrame) -> DataFrame:
         """The digests that hit a filter, because of an earlier document or of another one in the batch."""
-        # Two arrivals of a digest make a hit as surely as a billion, so no task passes on more.
-        copies = batch.groupBy("shard", "digest").count()
-        arrivals = copies.select("shard", F.explode(F.array_repeat("digest", F.least("count", F.lit(2)).cast("int"))))
-        return self._per_shard(arrivals.toDF("shard", "digest"), _hits, "digest binary")
+        arrivals = map_batches(batch.select("shard", "digest"), _without_floods, "shard long, digest binary")
+        return self._per_shard(arrivals, _hits, "digest binary")
 
     def _change_filters(self, digests: DataFrame, change: Callable, live: DataFrame, stages: Stages) -> str:
         """Store the filters with `change` applied for all `digests`. One that overflows is rebuilt from `live`."""
@@ -174,6 +173,12 @@ def _digests(entries: DataFrame) -> DataFrame:
     return entries.select("shard", "digest").distinct()
 
 
+def _without_floods(arrivals: pa.RecordBatch) -> Columns:
+    """Of each run of equal digests the first two, which make a hit as surely as a billion would."""
+    digests = arrivals["digest"].to_numpy(zero_copy_only=False)
+    return arrivals.filter(np.concatenate([[True, True], digests[2:] != digests[:-2]])[: len(digests)]).to_pydict()
+
+
 def _hits(shard: int, stored: CuckooFilter, arrivals: list[bytes]) -> Columns:
     """Probe the stored filter and one of the arrivals so far, into which each miss is inserted."""
     seen, misses, hits = CuckooFilter.holding([], room=len(arrivals)), [], set()
