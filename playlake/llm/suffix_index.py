@@ -4,8 +4,8 @@ Each new batch gets suffix arrays of its own. These are merge-scanned against th
 then merged with the levels that are about as large, so that sizes grow geometrically and levels stay few.
 
 A level is a Parquet table of small suffix arrays. Windows are sharded by their anchors, so equal ones always share a
-shard, and Spark merges shard by shard. A shard that has grown too large for one task, because its anchor is
-everywhere, is dealt to several by a hash of the whole window.
+shard, and Spark merges shard by shard. A shard that is far above the usual size, because one of its anchors is
+everywhere, is dealt to several tasks by a hash of the whole window.
 """
 
 from collections.abc import Iterable, Iterator
@@ -71,7 +71,7 @@ class SuffixIndex:
             while staying and staying[-1]["size"] <= _EQUAL_ENOUGH * size:
                 merging.append(staying[-1]["table"])
                 size += staying.pop()["size"]
-            level = self._merge_scan([level["table"] for level in staying], [*merging, batch])
+            level = self._merge_scan([level["table"] for level in staying], [*merging, batch], incoming)
 
             repeats = stage(self._folder.read(_ARRAYS, batch, level).select(F.inline("repeats")))
             self._commit([*merging, batch], levels=[*staying, {"table": level, "size": size}])
@@ -123,7 +123,7 @@ class SuffixIndex:
         dealt = pieces.withColumn("shard", F.pmod("anchor", F.lit(self._state["shards"]))).hint("rebalance", "shard")
         return map_partitions(dealt.sortWithinPartitions("shard", "anchor"), sort, _ARRAYS)
 
-    def _merge_scan(self, staying: list[str], merging: list[str]) -> str:
+    def _merge_scan(self, staying: list[str], merging: list[str], incoming: int) -> str:
         """Scan all the tables together for repeats, and store the windows that only the `merging` ones have."""
 
         def read(tables: list[str]) -> DataFrame:
@@ -133,7 +133,8 @@ class SuffixIndex:
         old = read(staying).join(new.select("shard").distinct(), "shard", "semi")
         arrays = new.withColumn("merges", F.lit(True)).unionByName(old.withColumn("merges", F.lit(False)))
         with staging(self._folder.spark) as stages:
-            parts = F.ceil(F.sum("windows") / (2 * self._shard_windows)).alias("parts")
+            usual = max((sum(self.level_sizes) + incoming) / self._state["shards"], self._shard_windows / 8)
+            parts = F.ceil(F.sum("windows") / (2 * usual)).alias("parts")
             crowded = stages(read([*staying, *merging]).groupBy("shard").agg(parts).where(F.col("parts") > 1))
             whole = arrays.withColumn("part", F.lit(0).cast("long"))
             if not crowded.isEmpty():
