@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from playlake.operators.joins import broadcast_if_small
+from playlake.operators.joins import broadcast_if_small, spread_lookup
 from playlake.sources.files import child, size_in_bytes
 from playlake.sources.scratch import stage
 
@@ -53,21 +53,20 @@ class Corpus:
 
     rows: DataFrame
     columns: tuple[str, ...]
+    ids_are_keys: bool
 
     @classmethod
-    def of(cls, documents: "DataFrame | Corpus") -> "Corpus":
+    def of(cls, documents: DataFrame) -> "Corpus":
         """Unique whole-number ids serve as keys. With any others, the rows are numbered in a sorted copy."""
-        if isinstance(documents, Corpus):
-            return documents
         doc_id, text = _column(documents, "doc_id"), whole_text(_column(documents, "text"))
         rows = _by_position(documents)
-        if _are_keys(rows.select(doc_id.alias("id"))):
+        if ids_are_keys := _are_keys(rows.select(doc_id.alias("id"))):
             rows = rows.withColumn("key", doc_id.cast("bigint"))
         else:
             # Sorting by origin too lets a flood of equal rows span several partitions.
             ordered = rows.withColumn("key", F.spark_partition_id()).orderBy(doc_id.asc_nulls_last(), text, "key")
             rows = stage(ordered.withColumn("key", F.monotonically_increasing_id()))
-        return cls(rows.withColumns({"doc_id": doc_id, "text": text}), tuple(documents.columns))
+        return cls(rows.withColumns({"doc_id": doc_id, "text": text}), tuple(documents.columns), ids_are_keys)
 
     @property
     def spark(self) -> SparkSession:
@@ -81,6 +80,15 @@ class Corpus:
     def texts(self) -> DataFrame:
         return self.rows.select("key", "text")
 
+    def with_ids(self, results: DataFrame, **keys: str) -> DataFrame:
+        """Add to stored `results`, which have a `key`, the doc_id that each of the named columns of keys stands for."""
+        for name, column in keys.items():
+            if self.ids_are_keys:
+                results = results.withColumn(name, F.col(column).cast(self.rows.schema["doc_id"].dataType))
+            else:
+                results = spread_lookup(results, self.ids.toDF(column, name), [column], by=["key"])
+        return results
+
     def without(self, rejected: DataFrame) -> DataFrame:
         """The documents as they were given, except those whose `key` is `rejected`."""
         kept = self.rows.join(broadcast_if_small(stage(rejected.select("key"))), "key", "anti")

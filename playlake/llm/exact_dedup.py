@@ -1,8 +1,9 @@
 """Exact deduplication through a sharded cuckoo-filter index, into which documents are inserted and deleted.
 
 The filters hold one fingerprint for each live digest. A digest that misses them is certainly new, and its text is
-compared with nothing. Only the hits are verified, against the stored contents, which are bucketed by shard and
-sorted by digest. A filter that overflows is built again, larger, from its shard's stored digests.
+compared with nothing. Only the hits are verified, against the stored contents of their shards. Every file of those
+is bucketed by shard and sorted by digest, which takes no shuffle and lets a reader skip the other buckets. A filter
+that overflows is built again, larger, from its shard's stored digests.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,12 +19,16 @@ from playlake.llm.corpus import Corpus, pick, whole_text
 from playlake.llm.cuckoo import CuckooFilter
 from playlake.llm.index_folder import IndexFolder
 from playlake.operators.joins import sized_lookup, spread_lookup
-from playlake.sources.scratch import Stages, new_folder, releasing_shuffles, stage, staging
+from playlake.parallel import side_by_side
+from playlake.sources.scratch import Stages, releasing_shuffles, stage, staging
 
 _DIGESTS_PER_SHARD = 250_000
 _MIN_SHARDS = 1_024
+# Hits in more shards than this leave hardly a page of the contents that a reader could skip.
+_MAX_LISTED_SHARDS = 256
 
 _CONTENTS = "shard long, digest binary, batch int, key long, content string"
+_DIGESTS = "shard long, digest binary"
 _DELETED = "batch int, key long"
 _FILTERS = "shard long, filter binary"
 
@@ -64,24 +69,29 @@ class DigestIndex:
             live = self.live().unionByName(batch)
 
             hits = stages(self._probe(batch))
-            suspects = stages(sized_lookup(live, hits, ["digest"], "semi", by=["key"]))
+            buckets = live.where(_in_shards_of(hits))
+            suspects = stages(sized_lookup(buckets, hits.select("digest"), ["digest"], "semi", by=["key"]))
             classes = suspects.groupBy("digest", "content").agg(
                 F.min(F.struct("batch", "key"))["key"].alias("keep_key"), F.count("*").alias("group_size")
             )
             arrived = suspects.where(F.col("batch") == number)
             verified = spread_lookup(arrived, classes, ["digest", "content"], "inner", by=["key"])
-            verified = stage(verified.select("key", "keep_key", "group_size"))
+            verdicts = batch.join(verified.select("key", "keep_key", "group_size"), "key", "left").select(
+                "key",
+                "digest",
+                F.coalesce("keep_key", "key").alias("keep_key"),
+                F.coalesce("group_size", F.lit(1)).alias("group_size"),
+            )
 
             known = _digests(suspects.where(F.col("batch") < number))
             fresh = _digests(batch).join(known, ["shard", "digest"], "anti")
-            filters = self._change_filters(fresh, CuckooFilter.add, live, stages)
+            verdicts, filters = side_by_side(
+                self._folder.spark,
+                lambda: stage(verdicts),
+                lambda: self._change_filters(fresh, CuckooFilter.add, live, stages),
+            )
             self._commit(filters, contents=[*self._state["contents"], table])
-        return batch.join(verified, "key", "left").select(
-            "key",
-            "digest",
-            F.coalesce("keep_key", "key").alias("keep_key"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        )
+        return verdicts
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the documents with these `key`s; unknown ones are ignored. A digest goes with its last document."""
@@ -109,14 +119,13 @@ class DigestIndex:
             .select(F.col("key").cast("long"), normalized(whole_text("text")).alias("content"))
             .withColumns({"digest": self._digest(F.col("content")), "batch": F.lit(number)})
             .withColumn("shard", leading % self._state["shards"])
-            .hint("rebalance", "shard")
             .sortWithinPartitions("shard", "digest")
         )
 
     def _probe(self, batch: DataFrame) -> DataFrame:
         """The digests that hit a filter, because of an earlier document or of another one in the batch."""
-        arrivals = map_batches(batch.select("shard", "digest"), _without_floods, "shard long, digest binary")
-        return self._per_shard(arrivals, _hits, "digest binary")
+        arrivals = map_batches(batch.select("shard", "digest"), _without_floods, _DIGESTS)
+        return self._per_shard(arrivals, _hits, _DIGESTS)
 
     def _change_filters(self, digests: DataFrame, change: Callable, live: DataFrame, stages: Stages) -> str:
         """Store the filters with `change` applied for all `digests`. One that overflows is rebuilt from `live`."""
@@ -154,8 +163,7 @@ def find_copies(documents: DataFrame) -> DataFrame:
     Other columns are ignored, and an empty table gives no rows.
     """
     corpus = Corpus.of(documents)
-    verdicts = _verdicts(corpus).join(corpus.ids, "key")
-    named = spread_lookup(verdicts, corpus.ids.toDF("keep_key", "keep_id"), ["keep_key"], by=["key"])
+    named = corpus.with_ids(_verdicts(corpus), doc_id="key", keep_id="keep_key")
     return named.select("doc_id", "keep_id", "group_size", (F.col("key") == F.col("keep_key")).alias("kept"), "digest")
 
 
@@ -166,7 +174,14 @@ def drop_copies(documents: DataFrame) -> DataFrame:
 
 
 def _verdicts(corpus: Corpus) -> DataFrame:
-    return DigestIndex(corpus.spark, new_folder(corpus.spark, "digests"), corpus.ids.count()).insert(corpus.texts)
+    with staging(corpus.spark) as stages:
+        return DigestIndex(corpus.spark, stages.folder("digests"), corpus.ids.count()).insert(corpus.texts)
+
+
+def _in_shards_of(hits: DataFrame) -> Column:
+    """A condition for the scan that holds at least in all shards with a hit."""
+    shards = [shard for (shard,) in hits.select("shard").distinct().orderBy("shard").head(_MAX_LISTED_SHARDS + 1)]
+    return F.col("shard").isin(shards) if len(shards) <= _MAX_LISTED_SHARDS else F.lit(True)
 
 
 def _digests(entries: DataFrame) -> DataFrame:
@@ -189,7 +204,7 @@ def _hits(shard: int, stored: CuckooFilter, arrivals: list[bytes]) -> Columns:
             misses.append(digest)
             if not seen.add(digest):
                 seen = CuckooFilter.holding(misses, room=len(arrivals))
-    return {"digest": sorted(hits)}
+    return {"shard": [shard] * len(hits), "digest": sorted(hits)}
 
 
 def _rebuilt(stored: pa.Table) -> Iterator[Columns]:
