@@ -37,18 +37,35 @@ class MinHash:
         if self.bits not in (1, 2, 4, 8) or self.minima * self.bits % 64:
             raise ValueError("a signature must fill whole 64-bit words with 1, 2, 4 or 8 bits of each minimum")
 
-    def shingles(self, text: bytes) -> set[bytes]:
+    def shingles(self, text: str) -> set[bytes]:
         """The full set of a text. With too few words it is their whole sequence, and without any it is empty."""
-        words = text.lower().split()
+        words = text.encode().lower().split()
         return set(map(b" ".join, zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words)))))))
 
+    def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The sorted 64-bit hashes of the `shingles` of each text."""
+        words = Words.between_spaces(texts)
+        counts = words.counts()
+        # Zeros between the texts complete the one shingle of a text that has too few words.
+        starts = words.bounds[:-1] + self.shingle_words * np.arange(len(counts))
+        spaced = np.zeros(len(words.starts) + self.shingle_words * len(counts), np.uint64)
+        spaced[ranges(starts, counts)] = words.hashes()
+        grams = gram_hashes(spaced, self.shingle_words)
+        sizes = np.maximum(counts - self.shingle_words + 1, counts > 0)
+        ordered = (np.sort(grams[start : start + size]) for start, size in zip(starts.tolist(), sizes.tolist()))
+        return [np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]) for own in ordered]
+
+    def is_enough(self, common: int | Column, size: int | Column, other_size: int | Column) -> bool | Column:
+        """Whether two sets of these sizes are similar if they have so much in `common`. No rounding is involved."""
+        least = Fraction(str(self.threshold))
+        return common * least.denominator >= least.numerator * (size + other_size - common)
+
     def are_similar(self, first: set, second: set) -> bool:
-        common, least = len(first & second), Fraction(str(self.threshold))
-        return common * least.denominator >= least.numerator * (len(first) + len(second) - common)
+        return self.is_enough(len(first & second), len(first), len(second))
 
     def sketch(self, texts: pa.Array) -> Columns:
         """Each text's `n_shingles`, `digest` of its set, `bands` and packed `signature`; no bands for an empty set."""
-        sets = self._hashed_sets(texts)
+        sets = self.hashed_sets(texts)
         sizes = np.array(list(map(len, sets)))
         values, starts = np.concatenate(sets).astype(np.uint32), (np.cumsum(sizes) - sizes)[sizes > 0]
         seeds = mix(np.arange(1, self.minima + 1, dtype=np.uint64) * GOLDEN)
@@ -99,15 +116,3 @@ class MinHash:
     def _corrected(self, differing):
         """Unequal minima still agree in their low bits once in 2**bits times, which must be discounted."""
         return 1 - differing / (self.minima * (1 - 2**-self.bits))
-
-    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        words = Words.between_spaces(texts)
-        counts = words.counts()
-        # Zeros between the texts complete the one shingle of a text that has too few words.
-        starts = words.bounds[:-1] + self.shingle_words * np.arange(len(counts))
-        spaced = np.zeros(len(words.starts) + self.shingle_words * len(counts), np.uint64)
-        spaced[ranges(starts, counts)] = words.hashes()
-        grams = gram_hashes(spaced, self.shingle_words)
-        sizes = np.maximum(counts - self.shingle_words + 1, counts > 0)
-        ordered = (np.sort(grams[start : start + size]) for start, size in zip(starts.tolist(), sizes.tolist()))
-        return [np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]) for own in ordered]

@@ -5,32 +5,29 @@ No bucket is ever paired up as a whole:
 1. Documents with the same set are folded into one.
 2. Each member of a bucket is tried against the bucket's hub, its smallest key. This linear step connects most
    groups, however large.
-3. A bucket that then still spans several groups is searched in full, for pairs that would join two of them. Only
-   members outside its largest group need looking at. The search is cut into tiles of bounded size.
+3. A bucket that then still spans several groups is searched for pairs that would join two of them; see
+   `bucket_search`.
 
-So every pair that shares a band is either connected already or examined, and no candidate is capped away.
+So every pair that shares a band is connected already, ruled out by an exact bound, or examined. No candidate is
+capped away.
 """
 
 from collections.abc import Iterator
 from functools import cache
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.batches import Columns, annotate, map_groups
+from playlake.llm.bucket_search import crossing_trials
 from playlake.llm.corpus import Corpus
 from playlake.llm.minhash import MinHash
 from playlake.operators.components import lowest_connected
-from playlake.operators.joins import broadcast_if_small, hot_keys, spread_lookup
+from playlake.operators.joins import broadcast_if_small, hot_keys, sized_lookup, spread_lookup
 from playlake.operators.ranking import first_per_key
 from playlake.sources.scratch import Stages, releasing_shuffles, stage, staging
 
-# A document weighs its shingles plus a fixed amount. Each side of a tile holds about this much weight.
-_BASE_WEIGHT = 1_000
-_TILE_WEIGHT = 250_000
-
 
 def find_near_copies(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The `doc_id`, `n_shingles`, `component_id` and `kept` of every row, from its whole text however long.
@@ -41,9 +38,7 @@ def find_near_copies(documents: DataFrame, minhash: MinHash = MinHash()) -> Data
     Other columns are ignored, and an empty table gives no rows.
     """
     corpus = Corpus.of(documents)
-    components = _components(corpus, minhash)
-    names = corpus.ids.toDF("component", "component_id")
-    named = spread_lookup(components, names, ["component"], by=["key"]).join(corpus.ids, "key")
+    named = corpus.with_ids(_components(corpus, minhash), doc_id="key", component_id="component")
     return named.select("doc_id", "n_shingles", "component_id", (F.col("key") == F.col("component")).alias("kept"))
 
 
@@ -60,12 +55,13 @@ def _components(corpus: Corpus, minhash: MinHash) -> DataFrame:
         sketches = stages(annotate(corpus.texts, ["key"], lambda batch: minhash.sketch(batch["text"]), added))
         distinct = stages(first_per_key(sketches.where(F.col("n_shingles") > 0), ["digest"], ["key"]))
         members = stages(_bucket_members(distinct, stages))
+        involved = broadcast_if_small(stages(members.select("key").distinct()))
+        texts = stages(corpus.texts.join(involved, "key", "semi"))
 
-        near_hubs = stages(_hub_trials(members, distinct, minhash, stages))
-        by_hubs = lowest_connected(_confirmed(near_hubs, corpus, minhash, stages)).toDF("key", "group")
-        grouped = stages(_with_groups(members, by_hubs))
-        across = stages(_crossing_trials(grouped, distinct, minhash, stages))
-        joined = lowest_connected(_confirmed(across, corpus, minhash, stages)).toDF("group", "joined")
+        near_hubs = stages(_hub_trials(members, distinct, minhash))
+        by_hubs = lowest_connected(_confirmed(near_hubs, texts, minhash)).toDF("key", "group")
+        across = stages(crossing_trials(_with_groups(members, by_hubs), distinct, texts, minhash, stages))
+        joined = lowest_connected(_confirmed(across, texts, minhash)).toDF("group", "joined")
 
         sets = _with_groups(distinct.select("digest", "key"), by_hubs)
         sets = spread_lookup(sets, joined, ["group"], by=["key"], hot=hot_keys(by_hubs, ["group"]))
@@ -79,18 +75,15 @@ def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _bucket_members(sketches: DataFrame, stages: Stages) -> DataFrame:
-    """One row for each document in each bucket that has several: `band`, `bucket`, `key`, `weight` and `hub`."""
-    weight = (F.col("n_shingles") + _BASE_WEIGHT).alias("weight")
-    banded = sketches.select("key", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("key").alias("hub"), F.count("*").alias("size"))
-    shared = stages(buckets.where(F.col("size") > 1))
-    entries = sketches.select("key", weight, F.posexplode("bands").alias("band", "bucket"))
-    return spread_lookup(entries, shared, ["bucket"], "inner", by=["key"], hot=hot_keys(shared, ["bucket"], "size"))
+    """One row for each document in each bucket that has several, with the bucket's `size` and `hub`."""
+    entries = sketches.select("key", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("key").alias("hub"), F.count("*").alias("size"))
+    return sized_lookup(entries, stages(buckets.where(F.col("size") > 1)), ["bucket"], "inner", by=["key"])
 
 
-def _hub_trials(members: DataFrame, sketches: DataFrame, minhash: MinHash, stages: Stages) -> DataFrame:
+def _hub_trials(members: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """A trial for each document against those of its hubs that pass the estimate."""
-    pairs = stages(members.where(F.col("key") != F.col("hub")).select("key", "hub").distinct())
+    pairs = members.where(F.col("key") != F.col("hub")).select("key", "hub").distinct()
     signatures = sketches.select("key", "signature")
     signed = spread_lookup(pairs, signatures.toDF("hub", "hub_signature"), ["hub"], by=["key"]).join(signatures, "key")
     likely = signed.where(minhash.estimate("signature", "hub_signature") >= minhash.least_estimate())
@@ -103,71 +96,7 @@ def _hub_trials(members: DataFrame, sketches: DataFrame, minhash: MinHash, stage
     )
 
 
-def _crossing_trials(members: DataFrame, sketches: DataFrame, minhash: MinHash, stages: Stages) -> DataFrame:
-    """A trial for each tile, with its pairs that would join two groups and pass the estimate."""
-
-    def blocks(weight: Column, size: Column) -> Column:
-        return F.least(F.ceil(weight / _TILE_WEIGHT), size)
-
-    # The one pair of a bucket of two was tried with its hub.
-    members = members.where(F.col("size") > 2).select("bucket", "band", "key", "group", "weight")
-    groups = members.groupBy("bucket", "group").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
-    mixed = stages(
-        groups.groupBy("bucket")
-        .agg(
-            F.max(F.struct("weight", "group"))["group"].alias("main"),
-            F.sum("size").alias("size"),
-            blocks(F.sum("weight") - F.max("weight"), F.sum("size")).alias("rows"),
-            blocks(F.sum("weight"), F.sum("size")).alias("columns"),
-        )
-        .where(F.col("rows") > 0)
-    )
-    placed = spread_lookup(members, mixed, ["bucket"], "inner", by=["key"], hot=hot_keys(mixed, ["bucket"], "size"))
-
-    def tiles(count: str, row_and_column) -> Column:
-        numbers = F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
-        return F.transform(numbers, lambda number: F.xxhash64("bucket", *row_and_column(number)))
-
-    row, column = (F.pmod(F.xxhash64("key"), count) for count in ("rows", "columns"))
-    as_outsider = F.when(F.col("group") != F.col("main"), tiles("columns", lambda number: (row, number)))
-    sides = F.array(tiles("rows", lambda number: (number, column)), as_outsider)
-    tiled = (
-        placed.join(sketches.select("key", "bands", "signature"), "key")
-        .select("key", "group", "main", "band", "bands", "signature", F.posexplode(sides).alias("outside", "tiles"))
-        .withColumn("trial", F.explode("tiles"))
-        .drop("tiles")
-    )
-    least = minhash.least_estimate()
-    schema = "trial long, key long, group long, partners array<long>"
-    return map_groups(tiled, "trial", lambda tile: _search_tile(tile, minhash, least), schema)
-
-
-def _search_tile(tile: pa.Table, minhash: MinHash, least_estimate: float) -> Iterator[Columns]:
-    keys, groups, mains, band, outside = (tile[name].to_numpy() for name in ("key", "group", "main", "band", "outside"))
-    signatures = _matrix(tile["signature"])
-    left, right = np.flatnonzero(outside), np.flatnonzero(outside == 0)
-    rows, columns = np.nonzero(minhash.estimate_all(signatures[left], signatures[right]) >= least_estimate)
-    left, right = left[rows], right[columns]
-    # Two outsiders meet in both orders, and any pair meets in every band that it shares. Each counts once.
-    wanted = (groups[left] != groups[right]) & ((groups[right] == mains[right]) | (keys[left] < keys[right]))
-    left, right, bands = left[wanted], right[wanted], _matrix(tile["bands"])
-    first_here = np.argmax(bands[left] == bands[right], axis=1) == band[left]
-
-    partners: dict[tuple[int, int], list[int]] = {}
-    for one, other in zip(left[first_here].tolist(), right[first_here].tolist()):
-        partners.setdefault((keys[other], groups[other]), [])
-        partners.setdefault((keys[one], groups[one]), []).append(keys[other])
-    if partners:
-        involved, their_groups = zip(*partners)
-        trial = [tile["trial"][0].as_py()] * len(partners)
-        yield {"trial": trial, "key": involved, "group": their_groups, "partners": list(partners.values())}
-
-
-def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _confirmed(trials: DataFrame, corpus: Corpus, minhash: MinHash, stages: Stages) -> DataFrame:
+def _confirmed(trials: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The pairs of groups that are truly linked.
 
     A `trial` has a row for each document involved: its `key`, its `group` so far, and the `partners` to compare it
@@ -176,16 +105,21 @@ def _confirmed(trials: DataFrame, corpus: Corpus, minhash: MinHash, stages: Stag
 
     def confirm(trial: pa.Table) -> Iterator[Columns]:
         keys = trial["key"].to_pylist()
-        groups, texts = dict(zip(keys, trial["group"].to_pylist())), dict(zip(keys, trial["text"]))
-        shingles, links = cache(lambda key: minhash.shingles(texts[key].as_py())), set()
+        groups, text_of = dict(zip(keys, trial["group"].to_pylist())), dict(zip(keys, trial["text"]))
+        shingles, links = cache(lambda key: minhash.shingles(text_of[key].as_py())), {}
+
+        def root(key: int) -> int:
+            group = groups[key]
+            while group in links:
+                group = links[group]
+            return group
+
         for key, partners in zip(keys, trial["partners"].to_pylist()):
             for partner in partners:
-                link = groups[key], groups[partner]
-                if link not in links and minhash.are_similar(shingles(key), shingles(partner)):
-                    links.add(link)
+                low, high = sorted((root(key), root(partner)))
+                if low != high and minhash.are_similar(shingles(key), shingles(partner)):
+                    links[high] = low
         if links:
-            yield dict(zip(("one", "other"), zip(*sorted(links))))
+            yield {"one": list(links), "other": list(links.values())}
 
-    involved = broadcast_if_small(trials.select("key"))
-    texts = stages(corpus.texts.join(involved, "key", "semi").withColumn("text", F.col("text").cast("binary")))
     return map_groups(spread_lookup(trials, texts, ["key"], by=["trial"]), "trial", confirm, "one long, other long")

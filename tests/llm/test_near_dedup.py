@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playlake.llm import near_dedup
+from playlake.llm import bucket_search
 from playlake.llm.corpus import read_documents
 from playlake.llm.minhash import MinHash
 from playlake.llm.near_dedup import drop_near_copies, find_near_copies
@@ -50,8 +50,10 @@ def test_links_start_exactly_at_the_threshold_and_chain(spark):
     assert_brute_force(spark, texts)
 
 
-def test_a_crowded_group_with_outsiders_is_searched_in_tiles_without_losing_a_link(unbroadcast_spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "_TILE_WEIGHT", 20_000)
+@pytest.mark.parametrize("plain_rows", [0, 1_000], ids=["thinned out", "as it is"])
+def test_a_crowded_bucket_is_searched_in_tiles_without_losing_a_link(unbroadcast_spark, monkeypatch, plain_rows):
+    monkeypatch.setattr(bucket_search, "_TILE_WEIGHT", 20_000)
+    monkeypatch.setattr(bucket_search, "_MAX_PLAIN_ROWS", plain_rows)
     random = Random(3)
     original = prose(random, 80)
     variants = [edited(random, original, random.uniform(0.02, 0.09)) for _ in range(400)]
@@ -59,6 +61,18 @@ def test_a_crowded_group_with_outsiders_is_searched_in_tiles_without_losing_a_li
     assert_brute_force(unbroadcast_spark, texts)
 
 
+def test_texts_that_share_only_a_boilerplate_reach_no_tile_and_links_behind_them_are_found(spark, monkeypatch):
+    monkeypatch.setattr(bucket_search, "_TILE_WEIGHT", 20_000)
+    sizes, tiled = [], bucket_search._tiled
+    monkeypatch.setattr(bucket_search, "_tiled", lambda placed: sizes.append(placed.count()) or tiled(placed))
+    random = Random(5)
+    boilerplate = prose(random, 100)
+    # The first texts become the hubs of all large buckets, and are linked with nothing.
+    texts = [f"{boilerplate} {prose(random, words)}" for words in [40] * 800 + [30] * 20] + [boilerplate]
+    assert_brute_force(spark, texts)
+    assert sizes[0] <= 21 * 51
+
+
 def test_very_long_texts_are_compared_whole(spark):
     random = Random(4)
     start, one, other = (prose(random, 60_000) for _ in range(3))
