@@ -115,7 +115,8 @@ def _confirmed(trials: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
                 group = links[group]
             return group
 
-        for key, partners in zip(keys, trial["partners"].to_pylist()):
+        # In a fixed order, a task that is run again after a loss picks the same spanning links.
+        for key, partners in sorted(zip(keys, trial["partners"].to_pylist())):
             for partner in partners:
                 low, high = sorted((root(key), root(partner)))
                 if low != high and minhash.are_similar(shingles(key), shingles(partner)):
