@@ -33,7 +33,7 @@ BLOCKED_WORDS = frozenset("""
 # Words that are far more common in addresses than in running text.
 ADDRESS_WORDS = """
     www com org net edu gov info html htm php index example blog news shop store mail wiki forum docs help online
-    best free cheap buy win bonus top web site page home search track farm city school library science health
+    best free cheap buy win bonus top web site page home search city school library science health
 """.split()
 
 _MAX_WORD_CHARS = 24
