@@ -4,7 +4,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.anchors import all_pieces
@@ -13,7 +13,9 @@ from playlake.llm.batches import Columns, annotate, map_batches
 from playlake.llm.corpus import Corpus
 from playlake.llm.suffix_index import SuffixIndex
 from playlake.operators.joins import hot_keys, spread_lookup
-from playlake.sources.scratch import Stages, new_folder, releasing_shuffles, staging
+from playlake.sources.scratch import Stages, releasing_shuffles, staging
+
+_PASSAGES = "key long, batch long, offset long, text binary"
 
 
 def remove_repeats(
@@ -34,11 +36,11 @@ def remove_repeats(
     with releasing_shuffles(corpus.spark), staging(corpus.spark) as stages:
         passages = _suspect_passages(texts, min_bytes, batches, stages)
         size = passages.agg(F.zeroifnull(F.sum("size"))).first()[0]
-        index = SuffixIndex(corpus.spark, new_folder(corpus.spark, "suffixes"), min_bytes, size, shard_windows)
+        index = SuffixIndex(corpus.spark, stages.folder("suffixes"), min_bytes, size, shard_windows)
         found = [index.add(passages.where(F.col("batch") == batch)) for batch in range(batches)]
-    repeats = reduce(lambda earlier, later: earlier.union(later), found)
+    repeats = reduce(DataFrame.union, found).groupBy("key").agg(_sorted_spans())
     added = "n_bytes long, removed array<struct<start long, end long>>, kept binary"
-    return annotate(texts.join(_spans_per_key(repeats), "key", "left"), ["doc_id"], _cut, added)
+    return annotate(texts.join(repeats, "key", "left"), ["doc_id"], _cut, added)
 
 
 def _suspect_passages(texts: DataFrame, width: int, batches: int, stages: Stages) -> DataFrame:
@@ -59,16 +61,18 @@ def _suspect_passages(texts: DataFrame, width: int, batches: int, stages: Stages
     shared = stages(pieces.groupBy("anchor").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1))
     spans = pieces.select("key", "start", (F.col("start") + F.col("windows") + width - 1).alias("end"), "anchor")
     hot = hot_keys(shared, ["anchor"], "uses")
-    marked = stages(_spans_per_key(spread_lookup(spans, shared, ["anchor"], "semi", by=["key", "start"], hot=hot)))
+    suspects = spread_lookup(spans, shared, ["anchor"], "semi", by=["key", "start"], hot=hot)
+    # Copies mostly agree in their lowest anchor. In one batch they are stored once, and not once in every level.
+    batch = F.pmod(F.xxhash64(F.min("anchor")), batches).alias("batch")
+    marked = stages(suspects.groupBy("key").agg(_sorted_spans(), batch))
     stages.release(pieces, shared)
 
-    passages = map_batches(texts.drop("doc_id").join(marked, "key"), _extract, "key long, offset long, text binary")
-    described = passages.withColumns({"size": F.octet_length("text"), "batch": F.pmod(F.xxhash64("key"), batches)})
-    return stages.replace(marked, described.sortWithinPartitions("batch"))
+    passages = map_batches(texts.drop("doc_id").join(marked, "key"), _extract, _PASSAGES)
+    return stages.replace(marked, passages.withColumn("size", F.octet_length("text")).sortWithinPartitions("batch"))
 
 
-def _spans_per_key(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+def _sorted_spans() -> Column:
+    return F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
 
 
 def _united(spans: pa.ListScalar) -> list[tuple[int, int]]:
@@ -82,9 +86,9 @@ def _united(spans: pa.ListScalar) -> list[tuple[int, int]]:
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
-    rows = zip(batch["key"].to_pylist(), batch["text"].to_pylist(), batch["spans"])
-    passages = ((key, start, text[start:end]) for key, text, spans in rows for start, end in _united(spans))
-    return dict(zip(("key", "offset", "text"), zip(*passages)))
+    rows = zip(*(batch[name].to_pylist() for name in ("key", "batch", "text")), batch["spans"])
+    passages = ((*place, start, text[start:end]) for *place, text, spans in rows for start, end in _united(spans))
+    return dict(zip(("key", "batch", "offset", "text"), zip(*passages)))
 
 
 def _cut(batch: pa.RecordBatch) -> Columns:

@@ -22,7 +22,7 @@ from playlake.llm.arrays import flat_bytes, mix
 from playlake.llm.batches import Columns, equal_key_slices, map_batches, map_groups, map_partitions
 from playlake.llm.index_folder import IndexFolder
 from playlake.llm.suffix_arrays import SPAN, SuffixArray
-from playlake.operators.joins import sized_lookup
+from playlake.operators.joins import prefiltered, sized_lookup
 from playlake.sources.scratch import releasing_shuffles, stage, staging
 
 # A level is merged into the next one unless it is more than this many times as large.
@@ -52,7 +52,7 @@ class SuffixIndex:
 
     @property
     def level_sizes(self) -> list[int]:
-        """How many suffixes went into each level, oldest first."""
+        """How many bytes went into each level, oldest first."""
         return [level["size"] for level in self._state["levels"]]
 
     def add(self, passages: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ class SuffixIndex:
             return self._folder.read(_ARRAYS, *tables).where(F.col("windows") > 0).drop("part", "repeats")
 
         new = read(merging)
-        old = read(staying).join(new.select("shard").distinct(), "shard", "semi")
+        old = prefiltered(read(staying), new, ["shard"]) if staying else read([])
         arrays = new.withColumn("merges", F.lit(True)).unionByName(old.withColumn("merges", F.lit(False)))
         with staging(self._folder.spark) as stages:
             usual = max((sum(self.level_sizes) + incoming) / self._state["shards"], self._shard_windows / 8)
@@ -182,6 +182,8 @@ def _split_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _merge_tile(tile: pa.Table) -> Iterator[Columns]:
+    if not any(tile["merges"].to_pylist()):
+        return
     # The levels that stay come first, so a window that one of them holds is not stored again.
     stored = sorted(zip(tile["merges"].to_pylist(), tile["suffix_array"].to_pylist()))
     arrays = [SuffixArray.from_bytes(array) for _, array in stored]
