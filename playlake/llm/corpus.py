@@ -49,7 +49,7 @@ def texts(documents: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents with a `key`: a long that is unique to each row and ascends with doc_id (nulls last), then text."""
+    """Documents with a `key`: a long that is unique to each row and ascends with doc_id, nulls last."""
 
     rows: DataFrame
     columns: tuple[str, ...]
@@ -64,7 +64,8 @@ class Corpus:
             rows = rows.withColumn("key", doc_id.cast("bigint"))
         else:
             # Sorting by origin too lets a flood of equal rows span several partitions.
-            ordered = rows.withColumn("key", F.spark_partition_id()).orderBy(doc_id.asc_nulls_last(), text, "key")
+            order = doc_id.asc_nulls_last(), F.xxhash64(text), "key"
+            ordered = rows.withColumn("key", F.spark_partition_id()).orderBy(*order)
             rows = stage(ordered.withColumn("key", F.monotonically_increasing_id()))
         return cls(rows.withColumns({"doc_id": doc_id, "text": text}), tuple(documents.columns), ids_are_keys)
 
