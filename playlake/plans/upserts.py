@@ -1,12 +1,14 @@
 """Adding to and merging into stored tables. Repeating any of these steps changes nothing."""
 
 from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import all_of
 from playlake.operators.joins import broadcast_if_small, lookup, prefiltered, without
+from playlake.parallel import side_by_side
 from playlake.sources.scratch import checkpoint
 from playlake.sources.tables import ParquetTable, Partition
 
@@ -82,8 +84,9 @@ def exchange_rows(table: ParquetTable, leaving: DataFrame, arriving: DataFrame,
     """
     spec = table.spec
     table.recover()
-    gaining = spec.rows_per_partition(arriving).keys()
-    rewritten = spec.rows_per_partition(leaving).keys() | (gaining if label else set())
+    counting = (partial(spec.rows_per_partition, rows) for rows in (leaving, arriving))
+    losing, gaining = map(set, side_by_side(table.spark, *counting))
+    rewritten = losing | gaining if label else losing
     if rewritten:
         staying = without(table.read(rewritten), broadcast_if_small(leaving.select(*spec.key)), spec.key)
         table.rewrite(rewritten, staying.unionByName(arriving.where(spec.within(rewritten))), label=label)

@@ -26,8 +26,10 @@ def current_users(lake: Lake) -> DataFrame:
 def add_user_changes(lake: Lake, rows: DataFrame) -> None:
     """Store each user's latest among the traced `rows`. The users themselves are not read unless a fold is due."""
     users, changes = lake.table(TRACED_USERS), lake.table(USER_CHANGES)
-    changes.append(latest_user_rows(rows))
-    if size_in_bytes(lake.spark, changes.path) >= FOLD_SHARE * size_in_bytes(lake.spark, users.path):
+    users.recover()
+    stored_bytes = size_in_bytes(lake.spark, users.path)
+    (changes if stored_bytes else users).append(latest_user_rows(rows))
+    if size_in_bytes(lake.spark, changes.path) > FOLD_SHARE * stored_bytes:
         fold_user_changes(lake)
 
 
