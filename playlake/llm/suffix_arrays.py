@@ -7,6 +7,7 @@ sorted to that depth, and those with fewer bytes are left out.
 import struct
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from math import gcd
 
 import numpy as np
 import zstandard
@@ -77,9 +78,11 @@ class SuffixArray:
         tied = np.flatnonzero(_either_side(heads[1:] == heads[:-1], len(heads)))
         windows = overlapping(text, f"V{self.width}")[suffixes[tied]]
         order = np.argsort(windows, stable=True)
-        suffixes[tied], windows = suffixes[tied[order]], windows[order]
+        suffixes[tied] = suffixes[tied[order]]
 
-        equal = windows[1:] == windows[:-1]
+        unit = gcd(self.width, 8)
+        numbers = windows.view(f"u{unit}").reshape(-1, self.width // unit).take(order, axis=0)
+        equal = (numbers[1:] == numbers[:-1]).all(axis=1)
         repeated = suffixes[tied[_either_side(equal, len(tied))]]
         return replace(self, suffixes=np.delete(suffixes, tied[1:][equal])), self._spans(np.sort(repeated))
 
