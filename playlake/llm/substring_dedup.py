@@ -57,7 +57,8 @@ def _suspect_passages(texts: DataFrame, width: int, batches: int, stages: Stages
         place = {"key": batch["key"].take(pieces.owner), "start": starts, "windows": pieces.windows}
         return {**place, "anchor": pieces.anchor, "uses": pieces.uses}
 
-    pieces = stages(map_batches(texts.drop("doc_id"), cut, "key long, start long, windows int, anchor long, uses int"))
+    # Cutting twice costs about as much as storing the pieces, and takes no disk.
+    pieces = map_batches(texts.drop("doc_id"), cut, "key long, start long, windows int, anchor long, uses int")
     shared = stages(pieces.groupBy("anchor").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1))
     spans = pieces.select("key", "start", (F.col("start") + F.col("windows") + width - 1).alias("end"), "anchor")
     hot = hot_keys(shared, ["anchor"], "uses")
@@ -65,7 +66,7 @@ def _suspect_passages(texts: DataFrame, width: int, batches: int, stages: Stages
     # Copies mostly agree in their lowest anchor. In one batch they are stored once, and not once in every level.
     batch = F.pmod(F.xxhash64(F.min("anchor")), batches).alias("batch")
     marked = stages(suspects.groupBy("key").agg(_sorted_spans(), batch))
-    stages.release(pieces, shared)
+    stages.release(shared)
 
     passages = map_batches(texts.drop("doc_id").join(marked, "key"), _extract, _PASSAGES)
     return stages.replace(marked, passages.withColumn("size", F.octet_length("text")).sortWithinPartitions("batch"))
