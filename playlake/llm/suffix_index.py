@@ -27,6 +27,8 @@ from playlake.sources.scratch import releasing_shuffles, stage, staging
 
 # A level is merged into the next one unless it is more than this many times as large.
 _EQUAL_ENOUGH = 1.5
+# A shard is dealt to several tasks if it is more than this many times the average size.
+_CROWDED = 2.0
 
 _PIECES = "key long, offset long, anchor long, text binary"
 _SPANS = "array<struct<key long, start long, end long>>"
@@ -71,7 +73,7 @@ class SuffixIndex:
             while staying and staying[-1]["size"] <= _EQUAL_ENOUGH * size:
                 merging.append(staying[-1]["table"])
                 size += staying.pop()["size"]
-            level = self._merge_scan([level["table"] for level in staying], [*merging, batch], incoming)
+            level = self._merge_scan([level["table"] for level in staying], [*merging, batch])
 
             repeats = stage(self._folder.read(_ARRAYS, batch, level).select(F.inline("repeats")))
             self._commit([*merging, batch], levels=[*staying, {"table": level, "size": size}])
@@ -123,7 +125,7 @@ class SuffixIndex:
         dealt = pieces.withColumn("shard", F.pmod("anchor", F.lit(self._state["shards"]))).hint("rebalance", "shard")
         return map_partitions(dealt.sortWithinPartitions("shard", "anchor"), sort, _ARRAYS)
 
-    def _merge_scan(self, staying: list[str], merging: list[str], incoming: int) -> str:
+    def _merge_scan(self, staying: list[str], merging: list[str]) -> str:
         """Scan all the tables together for repeats, and store the windows that only the `merging` ones have."""
 
         def read(tables: list[str]) -> DataFrame:
@@ -133,9 +135,11 @@ class SuffixIndex:
         old = prefiltered(read(staying), new, ["shard"]) if staying else read([])
         arrays = new.withColumn("merges", F.lit(True)).unionByName(old.withColumn("merges", F.lit(False)))
         with staging(self._folder.spark) as stages:
-            usual = max((sum(self.level_sizes) + incoming) / self._state["shards"], self._shard_windows / 8)
-            parts = F.ceil(F.sum("windows") / (2 * usual)).alias("parts")
-            crowded = stages(read([*staying, *merging]).groupBy("shard").agg(parts).where(F.col("parts") > 1))
+            sizes = read([*staying, *merging]).groupBy("shard").agg(F.sum("windows").alias("windows"))
+            average = sizes.agg(F.least(F.avg("windows"), F.lit(self._shard_windows))).scalar()
+            usual = F.greatest(average, F.lit(self._shard_windows / 16))
+            parts = F.ceil(F.col("windows") / (_CROWDED * usual)).alias("parts")
+            crowded = stages(sizes.select("shard", parts).where(F.col("parts") > 1))
             whole = arrays.withColumn("part", F.lit(0).cast("long"))
             if not crowded.isEmpty():
                 sized = sized_lookup(whole, crowded, ["shard"], by=["suffix_array"])
