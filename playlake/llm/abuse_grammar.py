@@ -7,9 +7,13 @@ denied, or is merely reported. States count for how many more words a cue holds.
 from collections.abc import Hashable
 from typing import NamedTuple
 
-from playlake.llm.transducers import Arc, Transducer
+from playlake.llm.transducers import Arc, Step, Transducer
 
-WORD_CLASSES = OTHER, INSULT, HARM, FATE, INTENSIFIER, INTENT, TARGET, NEGATOR, CONTRAST, REPORTER = range(10)
+WORD_CLASSES = OTHER, INSULT, HARM, FATE, INTENSIFIER, INTENT, TARGET, SPEAKER, NEGATOR, CONTRAST, REPORTER = range(11)
+
+# What may stand between words: a comma or colon, and the two ends of a quotation that is ascribed to someone else.
+MARKS = PAUSE, QUOTE, UNQUOTE = range(11, 14)
+SYMBOLS = (*WORD_CLASSES, *MARKS)
 
 # A clause without a word of one of these classes cannot match.
 TRIGGERS = (INSULT, HARM, FATE)
@@ -26,6 +30,7 @@ ENGLISH = {
     INTENSIFIER: "total totally complete completely utter utterly absolute absolutely damn bloody fucking",
     INTENT: "will ll shall gonna going should must deserve deserves hope want wanna go",
     TARGET: "you your yourself yourselves u ur he she him her they them people",
+    SPEAKER: "i we",
     NEGATOR: "not no never nor neither nobody hardly cannot t dont wont isnt arent",
     CONTRAST: "but just yet however",
     REPORTER: "said says wrote writes called calls shouted yelled told quoted claimed tweeted posted replied",
@@ -35,6 +40,10 @@ _INTENT_REACH = 4
 _SUBJECT_REACH = 5
 _OBJECT_REACH = 3
 _NEGATION_REACH = 6
+_SPEAKER_REACH = 2
+
+_PERSONS = (TARGET, SPEAKER)
+_OWN, _INDIRECT, _QUOTED = "own words", "indirect speech", "quotation"
 
 
 class Finding(NamedTuple):
@@ -52,13 +61,25 @@ class Finding(NamedTuple):
 
 def abuse_transducers() -> list[Transducer]:
     """The insult, threat, target, negation and reported-speech transducers. Each reads what the one before writes."""
-    cascade, alphabet = [], WORD_CLASSES
-    for start, step in ((False, _insult), (1, _threat), ((0, 0), _target), (0, _negation), (False, _reported)):
+    machines = (
+        (False, _on_words(_insult)),
+        (1, _on_words(_threat)),
+        ((0, 0), _on_words(_target)),
+        ((0, False), _negation),
+        ((_OWN, 0), _reported),
+    )
+    cascade, alphabet = [], SYMBOLS
+    for start, step in machines:
         cascade.append(Transducer.build(start, alphabet, step))
         alphabet = cascade[-1].outputs()
     return cascade
 
 
+def _on_words(step: Step) -> Step:
+    """The same step, but letting marks pass without counting them."""
+    return lambda state, symbol: Arc(state, symbol) if symbol in MARKS else step(state, symbol)
+
+
 def _insult(intensified: bool, symbol: Hashable) -> Arc:
     if symbol == INSULT:
         return Arc(False, Finding("insult"), 1.5 if intensified else 1.0)
@@ -90,15 +111,34 @@ def _target(state: tuple[int, int], symbol: Hashable) -> Arc:
     return Arc(later, symbol if symbol.kind == "insult" else OTHER)
 
 
-def _negation(reach: int, symbol: Hashable) -> Arc:
-    if symbol in (NEGATOR, CONTRAST):
-        return Arc(_NEGATION_REACH if symbol == NEGATOR else 0, symbol)
-    if reach and isinstance(symbol, Finding):
-        return Arc(reach - 1, symbol.modified("negated"), 0.1)
-    return Arc(max(reach - 1, 0), symbol)
-
-
-def _reported(within: bool, symbol: Hashable) -> Arc:
-    if within and isinstance(symbol, Finding):
-        return Arc(within, symbol.modified("reported"), 0.25)
-    return Arc(within or symbol == REPORTER, symbol)
+def _negation(state: tuple[int, bool], symbol: Hashable) -> Arc:
+    """A denial carries over a comma, as in a list, unless a new person follows or it was a bare "no"."""
+    reach, paused = state
+    if symbol in MARKS:
+        return Arc((reach, reach > 0), symbol)
+    if symbol == NEGATOR:
+        return Arc((_NEGATION_REACH, False), symbol)
+    is_finding = isinstance(symbol, Finding)
+    starts_anew = paused and (symbol in _PERSONS or (is_finding and reach == _NEGATION_REACH))
+    if not reach or symbol == CONTRAST or starts_anew:
+        return Arc((0, False), symbol)
+    return Arc((reach - 1, False), symbol.modified("negated"), 0.1) if is_finding else Arc((reach - 1, False), symbol)
+
+
+def _reported(state: tuple[str, int], symbol: Hashable) -> Arc:
+    """Another's speech weighs less. "I told you" reports nothing, and "but you" returns to the writer's own words.
+
+    The cue is a recent "I" among the writer's own words, and a "but" just before in indirect speech.
+    """
+    voice, cue = state
+    if symbol in (QUOTE, UNQUOTE):
+        return Arc((_QUOTED if symbol == QUOTE else _OWN, 0), symbol)
+    if voice == _OWN:
+        if symbol in _PERSONS:
+            return Arc((_OWN, _SPEAKER_REACH if symbol == SPEAKER else 0), symbol)
+        return Arc((_INDIRECT, 0) if symbol == REPORTER and not cue else (_OWN, max(cue - 1, 0)), symbol)
+    if isinstance(symbol, Finding):
+        return Arc((voice, 0), symbol.modified("reported"), 0.25)
+    if cue and symbol in _PERSONS:
+        return _reported((_OWN, 0), symbol)
+    return Arc((voice, int(voice == _INDIRECT and symbol == CONTRAST)), symbol)

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.abuse_grammar import ENGLISH, INSULT, OTHER, TRIGGERS, Finding, abuse_transducers
+from playlake.llm.abuse_grammar import ENGLISH, INSULT, OTHER, Finding, abuse_transducers
 from playlake.llm.arrays import HashTable
 from playlake.llm.batches import Columns, annotate, list_column, share
+from playlake.llm.clauses import clauses_with_triggers
 from playlake.llm.corpus import Corpus, pick, texts
 from playlake.llm.insult_lexicon import STEM_BYTES, InsultLexicon, learn_insults
 from playlake.llm.transducers import Transducer
@@ -32,7 +33,6 @@ _PRIOR_STRENGTH = 0.2
 
 # A learned word that is less likely an insult than this is an ordinary word.
 _LEAST_BELIEF = 0.2
-_CLAUSE_ENDS = b".!?;\n"
 
 
 class Clause(NamedTuple):
@@ -65,15 +65,15 @@ class ClauseMatcher:
         words = Words.alphanumeric(batch)
         classes, beliefs = self._classify(words, np.zeros(len(batch)) if discounts is None else discounts)
         totals, clauses = np.zeros((2, len(batch))), [[] for _ in range(len(batch))]
-        for row, start, end in _clauses_with_triggers(words, classes):
+        for row, symbols, places in clauses_with_triggers(words, classes):
             found = []
-            for at, arc in enumerate(self._grammar.run(classes[start:end].tolist()), start):
+            for at, arc in zip(places, self._grammar.run(symbols)):
                 if isinstance(arc.output, Finding):
                     found.append((arc.weight * beliefs.get(at, 1.0), arc.output))
                     totals[int(at in beliefs), row] += found[-1][0]
             if found:
-                first, weight = start - int(words.bounds[row]), sum(weight for weight, _ in found)
-                clauses[row].append(Clause(first, first + end - start - 1, str(max(found)[1]), weight))
+                offset, weight = int(words.bounds[row]), sum(weight for weight, _ in found)
+                clauses[row].append(Clause(places[0] - offset, places[-1] - offset, str(max(found)[1]), weight))
         density = 100 * totals[1] / np.maximum(words.counts(), 100)
         return np.column_stack([np.ones(len(batch)), *np.log1p([*totals, density])]), clauses
 
@@ -158,15 +158,6 @@ def _word_table(values: Mapping[str, float]) -> HashTable:
     return HashTable(words.hashes(), np.array(list(values.values())))
 
 
-def _clauses_with_triggers(words: Words, classes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """The text, first word and end of each clause that could match."""
-    marks = np.flatnonzero(reduce(np.logical_or, (words.data == mark for mark in _CLAUSE_ENDS)))
-    cuts = np.union1d(words.bounds, np.searchsorted(words.starts, marks))
-    after = np.unique(np.searchsorted(cuts, np.flatnonzero(np.isin(classes, TRIGGERS)), "right"))
-    rows = np.searchsorted(words.bounds, cuts[after - 1], "right") - 1
-    return zip(rows.tolist(), cuts[after - 1].tolist(), cuts[after].tolist())
-
-
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 

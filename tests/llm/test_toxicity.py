@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playlake.llm.abuse_grammar import WORD_CLASSES, abuse_transducers
+from playlake.llm.abuse_grammar import SYMBOLS, abuse_transducers
 from playlake.llm.corpus import read_table
 from playlake.llm.queries import toxicity_scores
 from playlake.llm.toxicity import THRESHOLD, ClauseMatcher, ToxicityModel, drop_toxic, score_toxicity, train_toxicity
@@ -21,6 +21,7 @@ from tests.llm.corpora import DOCUMENT, bag, by_id, numbered, prose, with_clashi
 LABEL = "doc_id long, toxic int"
 CASCADE = abuse_transducers()
 COMPOSED = reduce(Transducer.compose, CASCADE)
+MATCHER = ClauseMatcher()
 
 
 def scores(spark, texts, model):
@@ -29,7 +30,7 @@ def scores(spark, texts, model):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(WORD_CLASSES), min_size=1, max_size=20))
+@given(st.lists(st.sampled_from(SYMBOLS), min_size=1, max_size=20))
 def test_the_composition_equals_running_the_transducers_in_turn(classes):
     symbols, weights = classes, []
     for transducer in CASCADE:
@@ -52,13 +53,42 @@ def test_the_composition_equals_running_the_transducers_in_turn(classes):
         ("You deserve to suffer", [("aimed ill wish", 3.0)]),
         ("I will kill the process. You may restart it", []),
         ("The battery will die soon", []),
+        ("No, you are an idiot", [("aimed insult", 2.0)]),
+        ("No, idiot", [("insult", 1.0)]),
+        ("I don't care, I will hurt you", [("aimed threat", 3.0)]),
+        ("You are not stupid, dumb", [("negated aimed insult", 0.4)]),
+        ("I will never, ever hurt you", [("negated aimed threat", pytest.approx(0.3))]),
+        ("I told you I will kill you", [("aimed threat", 3.0)]),
+        ("We already said you are an idiot", [("aimed insult", 2.0)]),
+        ("I hear she said you are an idiot", [("reported aimed insult", 0.5)]),
+        ("He said hello but you are an idiot", [("aimed insult", 2.0)]),
+        ("He said you are just an idiot", [("reported aimed insult", 0.5)]),
+        ('"You are an idiot," she said', [("reported aimed insult", 0.5)]),
+        ("“You are an idiot!” the witness shouted", [("reported aimed insult", 0.5)]),
+        ("She wrote: «Go away. You idiot. You clown.»", [("reported aimed insult", 0.5)] * 2),
+        ('She said "hello" and you are an idiot', [("aimed insult", 2.0)]),
+        ('"You are an idiot," I said', [("aimed insult", 2.0)]),
+        ('"You are an idiot"', [("aimed insult", 2.0)]),
+        ('She said "hello. You are an idiot', [("aimed insult", 2.0)]),
     ],
 )
 def test_clauses_are_weighed_by_their_pattern(text, expected):
-    _, (clauses,) = ClauseMatcher().measure(pa.array([text]))
+    _, (clauses,) = MATCHER.measure(pa.array([text]))
     assert [(clause.pattern, clause.weight) for clause in clauses] == expected
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(['"', "”", ",", ".", "\n", "said", "I", "you", "not", "idiot"])), min_size=1))
+def test_no_quotation_or_cue_reaches_into_a_neighbouring_text(token_lists):
+    texts = list(map(" ".join, token_lists))
+    assert MATCHER.measure(pa.array(texts))[1] == [MATCHER.measure(pa.array([text]))[1][0] for text in texts]
+
+
+def test_marks_do_not_count_as_words():
+    _, (_, clauses) = MATCHER.measure(pa.array(["Fine, thanks", 'Well, yes. "No, you idiot," she said. Bye']))
+    assert clauses == [(2, 6, "reported aimed insult", 0.5)]
+
+
 def test_the_untrained_model_rejects_abuse_but_not_the_same_words_elsewhere(spark):
     abusive = ["You are an idiot.", "I will hurt you.", prose(Random(1), 200_000) + ". You moron"]
     harmless = ["You are not an idiot.", "She called him an idiot.", "Take out the trash.", "", None]
