@@ -54,7 +54,8 @@ class DigestIndex:
         self._folder = IndexFolder(spark, path)
         self._digest = digest
         shards = max(ceil(expected_documents / _DIGESTS_PER_SHARD), _MIN_SHARDS)
-        self._state = self._folder.load() or {"shards": shards, "contents": [], "deleted": [], "filters": []}
+        empty = {"shards": shards, "batches": 0, "contents": [], "deleted": [], "filters": []}
+        self._state = self._folder.load() or empty
 
     def insert(self, documents: DataFrame) -> DataFrame:
         """Add documents with a `text` and a long `key` that no live document has.
@@ -63,7 +64,7 @@ class DigestIndex:
         Of these the one from the earliest insertion is kept, and among those the smallest key.
         """
         with releasing_shuffles(self._folder.spark), staging(self._folder.spark) as stages:
-            number = len(self._state["contents"])
+            number = self._state["batches"]
             table = self._folder.write(self._bucketed(documents, number), "contents")
             batch = self._folder.read(_CONTENTS, table)
             live = self.live().unionByName(batch)
@@ -90,7 +91,7 @@ class DigestIndex:
                 lambda: stage(verdicts),
                 lambda: self._change_filters(fresh, CuckooFilter.add, live, stages),
             )
-            self._commit(filters, contents=[*self._state["contents"], table])
+            self._commit(filters=[filters], contents=[*self._state["contents"], table], batches=number + 1)
         return verdicts
 
     def delete(self, keys: DataFrame) -> None:
@@ -101,7 +102,20 @@ class DigestIndex:
             dead = _digests(leaving).join(_digests(staying), ["shard", "digest"], "anti")
             filters = self._change_filters(dead, CuckooFilter.remove, staying, stages)
             table = self._folder.write(leaving.select("batch", "key"), "deleted")
-            self._commit(filters, deleted=[*self._state["deleted"], table])
+            self._commit(filters=[filters], deleted=[*self._state["deleted"], table])
+
+    def compact(self) -> list[str]:
+        """Rewrite the live documents as one table in shard order, without deleted texts. No later verdict changes.
+
+        Tables that this object wrote and no longer needs are removed. The paths of the other unneeded ones, from
+        earlier runs or stopped changes, are returned for the owner to remove; only then is every deleted text gone.
+        """
+        # The key lets a flood of copies span several tasks.
+        order = "shard", "digest", "key"
+        with releasing_shuffles(self._folder.spark):
+            table = self._folder.write(self.live().repartitionByRange(*order).sortWithinPartitions(*order), "contents")
+        self._commit(contents=[table], deleted=[])
+        return self._folder.tables_besides(_tables(self._state))
 
     def live(self) -> DataFrame:
         """The stored `key`, `digest` and `content` of all documents that were not deleted."""
@@ -149,9 +163,9 @@ class DigestIndex:
 
         return map_groups(digests.unionByName(self.filters(), allowMissingColumns=True), "shard", run, schema)
 
-    def _commit(self, filters: str, **tables: list[str]) -> None:
-        state = {**self._state, **tables, "filters": [filters]}
-        self._folder.commit(state, *self._state["filters"])
+    def _commit(self, **changes) -> None:
+        state = {**self._state, **changes}
+        self._folder.commit(state, *(_tables(self._state) - _tables(state)))
         self._state = state
 
 
@@ -178,6 +192,10 @@ def _verdicts(corpus: Corpus) -> DataFrame:
         return DigestIndex(corpus.spark, stages.folder("digests"), corpus.ids.count()).insert(corpus.texts)
 
 
+def _tables(state: dict) -> set[str]:
+    return {*state["contents"], *state["deleted"], *state["filters"]}
+
+
 def _in_shards_of(hits: DataFrame) -> Column:
     """A condition for the scan that holds at least in all shards with a hit."""
     shards = [shard for (shard,) in hits.select("shard").distinct().orderBy("shard").head(_MAX_LISTED_SHARDS + 1)]

@@ -43,6 +43,11 @@ class IndexFolder:
         """The rows of the named tables together; none without a name."""
         return self.spark.read.schema(schema).parquet(*(child(self.path, name) for name in names))
 
+    def tables_besides(self, names: set[str]) -> list[str]:
+        """The paths of all stored tables but the named ones."""
+        others = set(subfolders(self.spark, self.path)) - names - {_MANIFESTS}
+        return [child(self.path, name) for name in sorted(others)]
+
     def _numbers(self) -> list[str]:
         return subfolders(self.spark, child(self.path, _MANIFESTS))
 

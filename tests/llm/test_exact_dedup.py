@@ -62,6 +62,26 @@ def test_a_digest_lives_as_long_as_one_of_its_documents(spark, open_index):
     assert insert(spark, open_index(), {3: "once", 4: "twice"}) == {3: (3, 1), 4: (2, 2)}
 
 
+def test_compacting_erases_deleted_texts_and_keeps_the_order_of_insertions(spark, open_index, tmp_path):
+    index = open_index()
+    insert(spark, index, {7: "early", 8: "deleted"})
+    insert(spark, index, {5: "early", 6: "late"})
+    index.delete(spark.createDataFrame([(8,)], "key long"))
+    assert index.compact() == []
+    stored = spark.read.parquet(f"{tmp_path}/index/contents_*").select("key", "content")
+    assert bag(stored) == bag([(7, "early"), (5, "early"), (6, "late")])
+    assert insert(spark, open_index(), {1: "early", 2: "late", 8: "deleted"}) == {1: (7, 3), 2: (6, 2), 8: (8, 1)}
+
+
+def test_compacting_names_the_tables_of_earlier_runs_and_leaves_them(spark, open_index, tmp_path):
+    assert open_index().compact() == []
+    insert(spark, open_index(), {1: "kept"})
+    earlier = sorted((tmp_path / "index").glob("contents_*"))
+    assert open_index().compact() == list(map(str, earlier))
+    assert all(folder.exists() for folder in earlier)
+    assert bag(open_index().live().select("key", "content")) == bag([(1, "kept")])
+
+
 def test_contents_decide_where_digests_collide(spark, open_index):
     index = open_index(digest=lambda content: sha256(F.left(content, F.lit(1))))
     assert insert(spark, index, {1: "ab", 2: "ac", 3: "ab"}) == {1: (1, 2), 2: (2, 1), 3: (1, 2)}
