@@ -5,8 +5,9 @@ looks back more than a fixed distance, which keeps the work linear in the length
 """
 
 import re
+from array import array
 from collections.abc import Iterator, Mapping
-from itertools import chain
+from itertools import chain, pairwise
 from math import log2
 from typing import NamedTuple
 
@@ -32,6 +33,12 @@ _KEY_PLACES = {
 }
 _SHIFTED_KEYS = frozenset("".join(_SHIFTED_ROWS))
 _NEIGHBOUR_STEPS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
+_KEY_STEPS = {
+    (key, other): (other_row - row, other_column - column)
+    for key, (row, column) in _KEY_PLACES.items()
+    for other, (other_row, other_column) in _KEY_PLACES.items()
+    if (other_row - row, other_column - column) in _NEIGHBOUR_STEPS
+}
 
 # Signs and digits that commonly stand in for letters.
 _LOOKALIKES = str.maketrans("@4310$57!", "aaeiossti")
@@ -44,7 +51,8 @@ _DATE = re.compile(
 )
 _DATE_LENGTHS = (4, 6, 8, 10)
 
-# What it costs to pick one of the four patterns.
+_PATTERNS = ("brute", "word", "date", "repeat", "walk")
+# What it costs to pick one of the four patterns other than brute force.
 _CHOICE_BITS = 2.0
 
 
@@ -60,17 +68,22 @@ def cheapest_segments(value: str, ranks: Mapping[str, int]) -> list[Segment]:
 
     `ranks` gives each lower-case dictionary word its place in the order of guessing, from 1.
     """
-    costs, last = [0.0], []
+    # Flat arrays hold the last segment of each prefix, so that a blob of megabytes needs tens of bytes a character.
+    costs, patterns, starts, prices = array("d", [0.0]), array("b"), array("i"), array("d")
     candidates = zip(_words(value, ranks), _dates(value), _repeats(value), _walks(value))
     for end, found in enumerate(candidates, 1):
-        brute = Segment("brute", end - 1, end, _character_bits(value[end - 1]))
-        best = min(chain([brute], *found), key=lambda segment: costs[segment.start] + segment.bits)
-        costs.append(costs[best.start] + best.bits)
-        last.append(best)
+        pattern, start, bits = "brute", end - 1, _character_bits(value[end - 1])
+        for segment in chain(*found):
+            if costs[segment.start] + segment.bits < costs[start] + bits:
+                pattern, start, _, bits = segment
+        costs.append(costs[start] + bits)
+        patterns.append(_PATTERNS.index(pattern))
+        starts.append(start)
+        prices.append(bits)
 
     path, end = [], len(value)
     while end:
-        segment = last[end - 1]
+        segment = Segment(_PATTERNS[patterns[end - 1]], starts[end - 1], end, prices[end - 1])
         if path and segment.pattern == path[-1].pattern == "brute":
             following = path.pop()
             segment = segment._replace(end=following.end, bits=segment.bits + following.bits)
@@ -116,10 +129,11 @@ def _dates(value: str) -> Iterator[list[Segment]]:
 
 def _repeats(value: str) -> Iterator[list[Segment]]:
     """Further copies of the characters just before. The first copy is paid for as whatever it is."""
-    copied = dict.fromkeys(range(1, min(MAX_PATTERN_CHARS, len(value) // 2) + 1), 0)
+    longest, copied = min(MAX_PATTERN_CHARS, len(value) // 2), {}
     for at, character in enumerate(value):
-        for period in copied:
-            copied[period] = copied[period] + 1 if period <= at and character == value[at - period] else 0
+        before, copied, source = copied, {}, at
+        while (source := value.rfind(character, max(at - longest, 0), source)) >= 0:
+            copied[at - source] = before.get(at - source, 0) + 1
         yield [
             Segment("repeat", at + 1 - length, at + 1, _CHOICE_BITS + log2(period * length))
             for period, length in copied.items()
@@ -129,7 +143,7 @@ def _repeats(value: str) -> Iterator[list[Segment]]:
 
 def _walks(value: str) -> Iterator[list[Segment]]:
     """Runs of neighbouring keys. The first key, the length, each turn and each use of shift must be guessed."""
-    steps = list(map(_key_step, value, value[1:]))
+    steps = list(map(_KEY_STEPS.get, pairwise(value)))
     for end in range(1, len(value) + 1):
         found, bits = [], _CHOICE_BITS + log2(len(_KEY_PLACES))
         for start in range(end - 2, max(end - MAX_PATTERN_CHARS, 0) - 1, -1):
@@ -140,10 +154,3 @@ def _walks(value: str) -> Iterator[list[Segment]]:
             bits += (value[start] in _SHIFTED_KEYS) != (value[start + 1] in _SHIFTED_KEYS)
             found.append(Segment("walk", start, end, bits + log2(end - start)))
         yield found
-
-
-def _key_step(first: str, second: str) -> tuple[int, int] | None:
-    if first not in _KEY_PLACES or second not in _KEY_PLACES:
-        return None
-    step = tuple(to - start for start, to in zip(_KEY_PLACES[first], _KEY_PLACES[second]))
-    return step if step in _NEIGHBOUR_STEPS else None

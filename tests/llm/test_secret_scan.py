@@ -1,9 +1,11 @@
 """Every password, key and token here is made up for the tests."""
 
 import re
+import tracemalloc
 from functools import cache
 from hashlib import sha256
 from itertools import chain
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -103,3 +105,15 @@ def test_the_query_equals_plain_regular_expressions(spark, sample_archive, tmp_p
         counts = [sum(span[1] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert found[doc_id][1:5] == (*counts, sha256(",".join(listed).encode()).hexdigest())
         assert set(listed) <= set(found[doc_id].spans.split(","))
+
+
+def test_a_long_blob_is_segmented_whole_in_little_memory():
+    blob = Random(1).randbytes(10_000).hex()
+    tracemalloc.start()
+    try:
+        segments = cheapest_segments(blob, RANKS)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert "".join(blob[segment.start : segment.end] for segment in segments) == blob
+    assert peak < 60 * len(blob)
