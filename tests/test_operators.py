@@ -65,8 +65,8 @@ def test_positions_continue_across_ranges(spark):
     assert dict(positions.collect()) == {value: 500 - value for value in range(500)}
 
 
-@pytest.mark.parametrize("slice_width", [1, 7, 1_000])
-def test_a_sliced_timeline_equals_a_whole_one(spark, chance, slice_width):
+@pytest.mark.parametrize("slicing", [(1,), (7,), (1_000,), (1_000, 1), (7, 5)], ids=str)
+def test_a_sliced_timeline_equals_a_whole_one(spark, chance, slicing):
     rows = [(chance.choice([0, 0, 1, n]), chance.randint(-40, 40), n, chance.choice([1, 5, None])) for n in range(200)]
     expected = []
     for _, history in groupby(sorted(rows), key=lambda row: row[0]):
@@ -75,12 +75,20 @@ def test_a_sliced_timeline_equals_a_whole_one(spark, chance, slice_width):
             earlier, known = (list(filter(None, part)) for part in (values[:place], values))
             expected.append((own, following, sum(earlier), max(earlier, default=None), sum(known) or None))
 
-    timeline, value = Timeline(["key"], ["at", "id"], slice_width), F.col("value")
+    timeline, value = Timeline(["key"], ["at", "id"], *slicing), F.col("value")
     linked = timeline.with_next(frame(spark, rows, "key int, at bigint, id int, value int"), "id")
     totals = timeline.with_running(linked, total=sum_before(value), top=max_before(value), overall=sum_overall(value))
     assert tuples(totals.select("id", "next.id", "total", "top", "overall")) == ordered(expected)
 
 
+def test_a_timeline_is_cut_within_one_instant_also_at_nulls_and_beside_long_values(spark):
+    places = [(item, name) for item in (None, -1, 2) for name in (None, "", "a", "b" * 1_000, "é")]
+    schema = "key int, at bigint, item int, name string, id int"
+    rows = frame(spark, [(0, 5, *place, number) for number, place in enumerate(places)][::-1], schema)
+    placed = Timeline(["key"], ["at", "item", "name"], slice_rows=1).with_running(rows, before=sum_before(F.lit(1)))
+    assert tuples(placed.select("id", "before")) == ordered((number, number) for number in range(len(places)))
+
+
 def test_changed_rows_compares_nulls_as_equal(spark):
     old = frame(spark, [(1, None), (2, "b"), (None, "c"), (5, "gone")], "id int, text string")
     new = frame(spark, [(1, None), (2, None), (None, "c"), (4, None)], "id int, text string")

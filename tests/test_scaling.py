@@ -10,6 +10,7 @@ from playlake.model.songs import max_track_bytes
 from playlake.model.star import Star
 from playlake.operators import joins
 from playlake.operators.joins import BROADCAST_LIMIT, fits_broadcast, lookup, row_bytes
+from playlake.operators.timeline import Timeline
 from playlake.parallel import side_by_side
 from playlake.registry import QUERIES
 from playlake.sources.scratch import checkpoint, scratch_root, stage
@@ -111,6 +112,14 @@ def test_both_halves_of_a_timeline_share_one_shuffle(spark, sample_archive, fina
     assert sum("_slice" in shuffle for shuffle in shuffles(plan)) == 1
 
 
+def test_a_stuck_clock_with_a_third_of_the_rows_is_sorted_by_many_tasks(spark):
+    rows = spark.range(3_000_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "0L AS at", "id")
+    timeline = Timeline(["key"], ["at", "id"])
+    assert timeline.sliced(rows).groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 200_000
+    steps = timeline.with_next(rows, "id").where("key = 0").groupBy(F.col("next.id") - F.col("id")).count()
+    assert dict(steps.collect()) == {3: 999_999, None: 1}
+
+
 def test_a_hot_key_is_split_even_against_a_freshly_grouped_dimension(skew_sensitive_spark, final_plan):
     session = skew_sensitive_spark
     rows = session.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
