@@ -1,14 +1,20 @@
 """PageRank with a guaranteed relative error for every node."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import present
-from playlake.operators.joins import hint_for_size_of, lookup
-from playlake.sources.scratch import Stages, checkpoint
+from playlake.operators.joins import lookup
+from playlake.sources.scratch import Stages, stage, staging
 
 _STEPS_PER_CHECK = 4
 
+# A node's moves are cut into shares of about this many, so that those of a hub lie in many tasks.
+_MOVES_PER_SHARE = 20_000
+_MOVES_PER_TASK = 2_000_000
+
 
 def pagerank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
     """The long-run `score` of each `node` in `moves`, whose columns are source, target and probability.
@@ -18,21 +24,47 @@ def pagerank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     Up to scale, the scores solve `score = jump + damping * inflow` for any constant `jump`. An
     estimate solves it exactly for jumps that are off by its last change. Once those agree within
     `tolerance` across nodes, so does every score with its true value.
+
+    The moves are partitioned once and stay where they are. Each step shuffles the scores to them, under
+    numbers instead of names; a broadcast would take every score through the driver in every step.
     """
-    moves = checkpoint(moves.toDF("node", "target", "probability"))
-    ends = moves.select(F.posexplode(F.array("target", "node")).alias("exits", "node"))
-    nodes = checkpoint(ends.groupBy("node").agg(F.max("exits").alias("exits")))
+    with staging(moves.sparkSession) as stages:
+        moves = stages(moves.toDF("source", "target", "probability"))
+        ends = moves.select(F.posexplode(F.array("target", "source")).alias("exits", "name"))
+        nodes = ends.groupBy("name").agg(F.ceil(F.sum("exits") / _MOVES_PER_SHARE).alias("shares"))
+        nodes = stages(nodes.withColumn("node", F.monotonically_increasing_id()))
+        placed = _placed(moves, nodes).persist()
+        try:
+            # Joins rely on the partitioning of a cache only once it is filled.
+            placed.count()
+            scores = _settled(placed, nodes.drop("name"), damping, tolerance, stages)
+            return stage(lookup(nodes, scores, ["node"], "inner").select(F.col("name").alias("node"), "score"))
+        finally:
+            placed.unpersist()
+
+
+def _placed(moves: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The moves between numbered nodes, partitioned by the `node` they leave and their `share` of its moves."""
+    sources = nodes.withColumnRenamed("name", "source")
+    targets = nodes.select(F.col("name").alias("target"), F.col("node").alias("to"))
+    share = F.pmod(F.xxhash64("target"), F.col("shares")).alias("share")
+    leaving = lookup(moves, sources, ["source"], "inner", nulls_match=True)
+    leaving = leaving.select("node", share, "target", "probability")
+    taken = lookup(leaving, targets, ["target"], "inner", nulls_match=True).drop("target")
     # A move to itself that is never taken keeps each node in every step, beside its previous score.
-    idle = nodes.withColumns({"target": F.col("node"), "probability": F.lit(0.0)})
-    moves = checkpoint(moves.unionByName(idle, allowMissingColumns=True).hint("rebalance", "target"))
-    hint, stages = hint_for_size_of(nodes), Stages(moves.sparkSession)
+    idle = nodes.drop("name").withColumns({"share": F.lit(0), "to": F.col("node"), "probability": F.lit(0.0)})
+    count, cores = moves.count(), moves.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2, min(cores, ceil(count / _MOVES_PER_SHARE)), ceil(count / _MOVES_PER_TASK))
+    return taken.unionByName(idle, allowMissingColumns=True).repartition(tasks, "node", "share")
+
 
+def _settled(moves: DataFrame, nodes: DataFrame, damping: float, tolerance: float, stages: Stages) -> DataFrame:
     scores, jump = nodes.withColumns({"score": F.lit(1.0), "change": F.lit(0.0)}), 0.0
     while True:
         total, next_jump, fall, rise = scores.agg(
             F.sum("score"),
             # This jump returns exactly what a step loses, which spares waiting for the total to settle.
-            F.avg(F.col("score") * (1 - damping * F.col("exits"))),
+            F.avg(F.col("score") * (1 - damping * F.sign("shares"))),
             F.min("change"),
             F.max("change"),
         ).first()
@@ -40,15 +72,16 @@ def pagerank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
             return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
         jump, previous = next_jump, scores
         for _ in range(_STEPS_PER_CHECK):
-            scores = _step(moves, hint(scores.select("node", "score")), jump, damping)
+            scores = _step(moves, scores, jump, damping)
         scores = stages.replace(previous, scores)
 
 
 def _step(moves: DataFrame, scores: DataFrame, jump: float, damping: float) -> DataFrame:
     score = jump + damping * F.sum(F.col("score") * F.col("probability"))
-    previous = F.max(F.when(present("exits"), F.col("score")))
+    previous = F.max(F.when(present("shares"), F.col("score")))
+    share = F.explode(F.sequence(F.lit(0), F.greatest(F.col("shares") - 1, F.lit(0)))).alias("share")
     return (
-        lookup(moves, scores, ["node"], "inner", nulls_match=True)
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.max("exits").alias("exits"), score.alias("score"), (score - previous).alias("change"))
+        moves.join(scores.select("node", "score", share).hint("shuffle_hash"), ["node", "share"])
+        .groupBy(F.col("to").alias("node"))
+        .agg(F.max("shares").alias("shares"), score.alias("score"), (score - previous).alias("change"))
     )
