@@ -9,7 +9,8 @@ from playlake.functions.instants import calendar_parts, instant, month_parts
 from playlake.functions.keys import integer_id, stable_id
 from playlake.model.songs import match_tracks
 from playlake.model.specs import PLAY_KEY, RECENCY, SONGPLAYS, TRACED_USERS, USERS
-from playlake.operators.ranking import first_per_key, nulls_last
+from playlake.operators.joins import is_broadcast
+from playlake.operators.ranking import first_per_key, first_per_key_in_place, nulls_last
 from playlake.sources.schemas import EVENT
 
 PLAY_PAGE = "NextSong"
@@ -65,18 +66,26 @@ def play_deliveries(events: DataFrame) -> DataFrame:
 
 
 def distinct_plays(
-    events: DataFrame, attributes: Sequence[str] = ATTRIBUTES, *, earliest_file_wins: bool = False
+    events: DataFrame,
+    attributes: Sequence[str] = ATTRIBUTES,
+    *,
+    earliest_file_wins: bool = False,
+    to_match: DataFrame | None = None,
 ) -> DataFrame:
     """One row per play: its key, its identity and the `attributes` of its first delivery.
 
     This is the one shuffle of the whole log, so ask only for the attributes you need: columns that
     rank below the last of them cannot change the answer, and are not even read.
+
+    Name the tracks that the plays are going `to_match`, if any. Where those are not broadcast, the match
+    is that one shuffle, and only the plays with several deliveries are moved here.
     """
     order = _deciding(attributes)
     if earliest_file_wins:
         order = ["file_date", *(name for name in order if name != "file_date")]
     deliveries = events.where(is_play()).select(*PLAY_KEY, *order)
-    plays = first_per_key(deliveries, PLAY_KEY, nulls_last(order)) if order else deliveries.distinct()
+    first = first_per_key if to_match is None or is_broadcast(to_match) else first_per_key_in_place
+    plays = first(deliveries, PLAY_KEY, nulls_last(order)) if order else deliveries.distinct()
     return with_identity(plays.select(*PLAY_KEY, *attributes))
 
 

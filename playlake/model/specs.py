@@ -1,6 +1,10 @@
 """Columns, keys and folder layout of the curated tables."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from playlake.functions.instants import MONTH
+from playlake.functions.keys import present, stable_id
 from playlake.sources.schemas import DOUBLE, EVENT, INT, LONG, TEXT, TIMESTAMP, columns
 from playlake.sources.tables import TableSpec
 
@@ -11,6 +15,15 @@ PLAY_KEY = ("ts", "sessionid", "iteminsession", "userid")
 # What makes one play of a user later than another.
 RECENCY = ("ts", "sessionid", "iteminsession")
 
+# The columns of the fact that hold what a play's id was made from.
+ID_PARTS = ("start_time", "session_id", "user_id")
+
+
+def implied_songplay_id() -> Column:
+    """The id of a fact row that has all the `ID_PARTS`; otherwise null."""
+    return F.when(present(*ID_PARTS), stable_id("user_id", "session_id", F.unix_millis("start_time")))
+
+
 SONGS = TableSpec(
     "songs",
     columns(song_id=TEXT, title=TEXT, artist_id=TEXT, year=INT, duration=DOUBLE),
@@ -54,6 +67,7 @@ SONGPLAYS = TableSpec(
     ),
     key=("songplay_id",),
     partition_by=MONTH,
+    implied=(("songplay_id", implied_songplay_id),),
 )
 
 # In the order in which the tables are checked and published.
@@ -69,6 +83,7 @@ TRACED_SONGPLAYS = TableSpec(
     columns(SONGPLAYS.schema, **{field.name: field.dataType for field in EVENT if field.name not in _IMPLIED}),
     key=("ts", "session_id", "iteminsession", "userid"),
     partition_by=MONTH,
+    implied=SONGPLAYS.implied,
 )
 
 # The users as incremental jobs keep them: with the position of the play each row comes from.

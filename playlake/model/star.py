@@ -81,7 +81,8 @@ class Star:
 
     @cached_property
     def songplays(self) -> DataFrame:
-        return songplay_fact(distinct_plays(self.events), self.bounded_tracks, self.deliveries)
+        tracks = self.bounded_tracks
+        return songplay_fact(distinct_plays(self.events, to_match=tracks), tracks, self.deliveries)
 
     def tables(self) -> list[tuple[TableSpec, DataFrame]]:
         """The five tables, each after its spec."""

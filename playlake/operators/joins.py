@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import all_of, present
+from playlake.sources.scratch import checkpoint
 
 Hint = Callable[[DataFrame], DataFrame]
 
@@ -136,13 +137,31 @@ def without(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame
     return lookup(rows, known.select(*keys), keys, "anti", nulls_match=True)
 
 
+def key_hashes(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """For `sifted`: the hash of each row's key, taken in the types that the keys have in `like`, if given."""
+    typed = keys if like is None else [F.col(key).try_cast(like.schema[key].dataType) for key in keys]
+    return rows.select(F.xxhash64(*typed).alias("_hash"))
+
+
+def sifted(rows: DataFrame, hashes: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
+    """The rows whose key has one of the `key_hashes`, or with 'anti' the others.
+
+    Different keys can share a hash, so this only narrows down the rows that an exact step has to move.
+    """
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), how)
+
+
 def prefiltered(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those `stored` rows whose key is among the `arriving`; nulls compare equal.
 
-    If the arriving keys fit a broadcast, a join that follows moves only the matches instead of the table.
+    If the arriving keys fit a broadcast, or else the hashes of the keys that both sides have, a join that
+    follows moves only the matches instead of the table. Both sides may be read twice.
     """
     wanted = arriving.select(*keys)
-    return lookup(stored, F.broadcast(wanted), keys, "semi", nulls_match=True) if fits_broadcast(wanted) else stored
+    if fits_broadcast(wanted):
+        return lookup(stored, F.broadcast(wanted), keys, "semi", nulls_match=True)
+    common = checkpoint(key_hashes(stored, keys).distinct().join(key_hashes(wanted, keys, stored).distinct(), "_hash"))
+    return sifted(stored, F.broadcast(common), keys) if fits_broadcast(common) else stored
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 2_000) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.operators.joins import lookup
+from playlake.operators.joins import fits_broadcast, key_hashes, lookup, sifted
 from playlake.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -31,6 +31,19 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def first_per_key_in_place(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The rows of `first_per_key`, for wide `rows` that are cheap to read three times.
+
+    A shuffle of hashes finds the keys that repeat. If those fit a broadcast, only their rows are moved.
+    """
+    counts = key_hashes(rows, keys).groupBy("_hash").count()
+    repeated = checkpoint(counts.where(F.col("count") > 1).drop("count"))
+    if not fits_broadcast(repeated):
+        return first_per_key(rows, keys, order)
+    single, contested = (sifted(rows, F.broadcast(repeated), keys, how) for how in ("anti", "semi"))
+    return single.unionByName(first_per_key(contested, keys, order))
+
+
 def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """All rows with their position from 1 by `order`, which must leave no ties.
 

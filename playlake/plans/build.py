@@ -83,7 +83,7 @@ def build_lake(
             lambda: lake.quarantine.replace_by_day(malformed_lines(events, "file_date")),
             lambda: checkpoint(traced_users(events)),
             lambda: checkpoint(time_dimension(play_deliveries(events))),
-            lambda: stage(with_fact_columns(distinct_plays(events), tracks).select(*fact.schema.names)),
+            lambda: stage(with_fact_columns(distinct_plays(events, to_match=tracks), tracks).select(fact.schema.names)),
         )
         tables = {SONGS.name: songs, ARTISTS.name: artists, USERS.name: users, TIME.name: time, fact.name: songplays}
         report = _audit(spark, tables)

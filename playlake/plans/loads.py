@@ -10,7 +10,7 @@ from playlake.functions.instants import MONTH, instant, month_parts
 from playlake.functions.keys import present
 from playlake.model.plays import distinct_plays, with_fact_columns
 from playlake.model.songs import match_tracks, song_dimension
-from playlake.model.specs import RECENCY, SONGPLAYS
+from playlake.model.specs import ID_PARTS, RECENCY, SONGPLAYS
 from playlake.operators.joins import broadcast_if_small
 from playlake.operators.ranking import first_per_key, nulls_last
 from playlake.plans.upserts import exchange_rows, unseen_rows, upsert
@@ -55,9 +55,14 @@ def month_growth(fact: ParquetTable, added: DataFrame, day: date) -> list[MonthG
 
 
 def one_row_per_id(songplays: DataFrame) -> DataFrame:
-    """The first of the fact rows that share an id, so that the id can serve as a merge key."""
+    """The first of the fact rows that share an id, so that the id can serve as a merge key.
+
+    Where a row has all the parts of its id, they stand in for it, since the id is half of what a shuffle would move.
+    """
     others = [name for name in SONGPLAYS.schema.names if name not in SONGPLAYS.key]
-    return first_per_key(songplays, SONGPLAYS.key, nulls_last(others))
+    parts = {f"_{name}": F.when(F.isnull("songplay_id"), F.col(name)) for name in ID_PARTS}
+    firsts = first_per_key(SONGPLAYS.packed(songplays).withColumns(parts), [*parts, *SONGPLAYS.key], nulls_last(others))
+    return SONGPLAYS.unpacked(firsts.drop(*parts))
 
 
 def merge_plays(fact: ParquetTable, songplays: DataFrame) -> DataFrame:

@@ -130,4 +130,4 @@ def _both_facts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The fact rows of the log and of the later log, matched with one lookup."""
     tracks = Star.from_archive(spark, data_dir).measured_tracks
     logs = (read_archive(spark, data_dir, name) for name in ("log_events", "log_increment"))
-    return [songplay_fact(distinct_plays(log), tracks, play_deliveries(log)) for log in logs]
+    return [songplay_fact(distinct_plays(log, to_match=tracks), tracks, play_deliveries(log)) for log in logs]

@@ -7,13 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import all_of
-from playlake.operators.joins import broadcast_if_small, lookup, prefiltered, without
+from playlake.operators.joins import broadcast_if_small, fits_broadcast, key_hashes, lookup, prefiltered, sifted, without
 from playlake.parallel import side_by_side
 from playlake.sources.scratch import checkpoint
 from playlake.sources.tables import ParquetTable, Partition
 
 INSERTED, MOVED, UPDATED, UNCHANGED = "inserted", "moved", "updated", "unchanged"
 
+# A partition with more than this share of changed rows is worth shuffling whole.
+_BUSY_SHARE = 0.1
+
 
 def unseen_rows(table: ParquetTable, rows: DataFrame) -> DataFrame:
     """Those of `rows` whose key is not stored yet.
@@ -95,6 +98,22 @@ def exchange_rows(table: ParquetTable, leaving: DataFrame, arriving: DataFrame,
 
 
 def with_change_type(table: ParquetTable, changes: DataFrame) -> DataFrame:
-    """The stored rows, each with what the `upsert` that returned `changes` did to it."""
-    marked = lookup(table.read(), broadcast_if_small(changes), table.spec.key, nulls_match=True)
-    return marked.fillna(UNCHANGED, "change_type")
+    """The stored rows, each with what the `upsert` that returned `changes` did to it.
+
+    If the changes do not fit a broadcast, the partitions in which they crowd are joined apart from the others.
+    """
+    spec, stored = table.spec, table.read()
+
+    def marked(rows: DataFrame, marks: DataFrame) -> DataFrame:
+        return lookup(rows, marks, spec.key, nulls_match=True).fillna(UNCHANGED, "change_type")
+
+    if fits_broadcast(changes):
+        return marked(stored, F.broadcast(changes))
+    if not spec.partition_by:
+        return marked(stored, changes)
+    places = stored.select(F.xxhash64(*spec.key).alias("_hash"), *spec.partition_by)
+    changed = checkpoint(lookup(places, key_hashes(changes, spec.key, stored), ["_hash"], "semi"))
+    sizes, counts = spec.rows_per_partition(stored), spec.rows_per_partition(changed)
+    busy = {partition for partition, count in counts.items() if count > _BUSY_SHARE * sizes[partition]}
+    scattered = broadcast_if_small(checkpoint(sifted(changes, changed.where(~spec.within(busy))[["_hash"]], spec.key)))
+    return marked(table.read(busy), changes).unionByName(marked(table.read(sizes.keys() - busy), scattered))

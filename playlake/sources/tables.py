@@ -8,7 +8,7 @@ import json
 import logging
 import math
 import secrets
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -35,12 +35,16 @@ class TableError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns in order, the key it should have, and the integer columns that name its folders."""
+    """A table's columns in order, the key it should have, and the integer columns that name its folders.
+
+    `implied` pairs bulky columns, such as digests, with a rule that normally gives their value from the others.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    implied: tuple[tuple[str, Callable[[], Column]], ...] = ()
 
     def folder(self, partition: Partition) -> str:
         """The path of a partition below the table, such as `year=2026/month=9`."""
@@ -56,6 +60,16 @@ class TableSpec:
         counts = rows.groupBy(*self.partition_by).count().collect()
         return {tuple(partition): count for *partition, count in counts if count}
 
+    def packed(self, rows: DataFrame) -> DataFrame:
+        """`rows` for a shuffle: an `implied` value is null where its rule gives it, and else kept in an array."""
+        kept = {name: F.when(F.col(name) == rule(), None).otherwise(F.array(name)) for name, rule in self.implied}
+        return rows.withColumns(kept)
+
+    def unpacked(self, rows: DataFrame) -> DataFrame:
+        """The inverse of `packed`."""
+        values = {name: F.when(F.isnull(name), rule()).otherwise(F.col(name)[0]) for name, rule in self.implied}
+        return rows.withColumns(values)
+
 
 def parse_folder(folder: str) -> Partition:
     """The inverse of `TableSpec.folder`."""
@@ -229,13 +243,13 @@ class ParquetTable:
             no_rows.write.mode("overwrite").parquet(files.child(self.path, self.spec.folder(emptied)))
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *self.spec.partition_by)
+        return self.spec.unpacked(self.spec.packed(rows).hint("rebalance", *self.spec.partition_by))
 
     def _replace(self, rows: DataFrame) -> None:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(list(self.spec.partition_by))
+        return rows.write.option("compression", "zstd").partitionBy(list(self.spec.partition_by))
 
     def _pending(self, *names: str) -> str:
         return files.child(self.root, "_pending", self.spec.name, *names)

@@ -3,9 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from playlake.model.plays import distinct_plays, songplay_fact
+from playlake.model.specs import SONGPLAYS
 from playlake.operators import pagerank
-from tests.rows import frame
+from playlake.operators.joins import prefiltered
+from playlake.registry import QUERIES
+from tests.comparing import tuples
+from tests.large_catalog import assert_only_redeliveries_are_ranked, tight_session
+from tests.rows import event, events_frame, frame, record, tracks_frame
 
 MOVES = "source string, target string, probability double"
 HUB = [*(("hub", f"S{n}", 1 / 12) for n in range(12)), ("S0", "hub", 1.0), ("S1", None, 1.0), (None, "S0", 1.0)]
@@ -29,3 +36,21 @@ def test_cutting_the_moves_of_a_hub_into_shares_changes_no_score(spark, monkeypa
     whole = dict(pagerank.pagerank(frame(spark, HUB, MOVES)).collect())
     monkeypatch.setattr(pagerank, "_MOVES_PER_SHARE", 3)
     assert dict(pagerank.pagerank(frame(spark, HUB, MOVES)).collect()) == pytest.approx(whole)
+
+
+def test_a_merge_against_a_large_catalog_ranks_only_redeliveries(spark, tmp_path):
+    assert_only_redeliveries_are_ranked(spark, tmp_path, QUERIES["merge_songplays"])
+
+
+def test_a_table_is_narrowed_even_if_the_arriving_keys_do_not_fit_a_broadcast(spark):
+    session = tight_session(spark)
+    arriving = session.range(997, 2_000).selectExpr("int(id) AS id")
+    assert tuples(prefiltered(session.range(1_000), arriving, ["id"])) == [(997,), (998,), (999,)]
+
+
+def test_only_ids_that_a_row_does_not_imply_travel_with_it(spark):
+    plays = distinct_plays(events_frame(spark, event(), event(ts=2**62), event(userid="guest")))
+    fact = songplay_fact(plays, tracks_frame(spark, record()))
+    rows = fact.union(fact.withColumn("songplay_id", F.when(F.isnull("start_time"), "foreign")))
+    assert SONGPLAYS.packed(rows).where("songplay_id IS NULL").count() == 1
+    assert tuples(SONGPLAYS.unpacked(SONGPLAYS.packed(rows))) == tuples(rows)
