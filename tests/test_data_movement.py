@@ -11,7 +11,12 @@ from playlake.operators import pagerank
 from playlake.operators.joins import prefiltered
 from playlake.registry import QUERIES
 from tests.comparing import tuples
-from tests.large_catalog import assert_only_redeliveries_are_ranked, tight_session
+from tests.large_catalog import (
+    assert_only_redeliveries_are_ranked,
+    most_deliveries_ranked,
+    tight_session,
+    write_catalog_archive,
+)
 from tests.rows import event, events_frame, frame, record, tracks_frame
 
 MOVES = "source string, target string, probability double"
@@ -54,3 +59,11 @@ def test_only_ids_that_a_row_does_not_imply_travel_with_it(spark):
     rows = fact.union(fact.withColumn("songplay_id", F.when(F.isnull("start_time"), "foreign")))
     assert SONGPLAYS.packed(rows).where("songplay_id IS NULL").count() == 1
     assert tuples(SONGPLAYS.unpacked(SONGPLAYS.packed(rows))) == tuples(rows)
+
+
+def test_song_vectors_from_a_large_catalog_rank_only_redeliveries(spark, tmp_path):
+    archive, query = write_catalog_archive(tmp_path), QUERIES["song_embeddings"]
+    ranked, vectors = most_deliveries_ranked(spark, archive, query)
+    assert vectors and ranked < 100
+    expected = {song: pytest.approx(vector, abs=1e-4) for song, vector in query(spark, archive).collect()}
+    assert {song: list(vector) for song, vector in vectors} == expected
