@@ -15,7 +15,7 @@ from playlake.operators.joins import broadcast_if_small
 from playlake.operators.ranking import first_per_key, nulls_last
 from playlake.plans.upserts import exchange_rows, unseen_rows, upsert
 from playlake.sources.schemas import DATE, INT, LONG, columns
-from playlake.sources.scratch import checkpoint
+from playlake.sources.scratch import Keep, checkpoint
 from playlake.sources.tables import ParquetTable, Partition
 
 LOAD_REPORT = columns(file_date=DATE, year=INT, month=INT, added_plays=LONG, added_matched=LONG, stored_plays=LONG)
@@ -32,9 +32,9 @@ class MonthGrowth(NamedTuple):
     stored_plays: int
 
 
-def missing_plays(fact: ParquetTable, plays: DataFrame, tracks: DataFrame) -> DataFrame:
+def missing_plays(fact: ParquetTable, plays: DataFrame, tracks: DataFrame, keep: Keep = checkpoint) -> DataFrame:
     """The rows that a traced fact lacks for `plays`. Appending just these makes a load safe to repeat."""
-    return with_fact_columns(unseen_rows(fact, plays), tracks).select(*fact.spec.schema.names)
+    return with_fact_columns(unseen_rows(fact, plays, keep), tracks).select(*fact.spec.schema.names)
 
 
 def load_day(fact: ParquetTable, events: DataFrame, tracks: DataFrame, day: date) -> list[MonthGrowth]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playlake.functions.keys import all_of
 from playlake.operators.joins import broadcast_if_small, fits_broadcast, key_hashes, lookup, prefiltered, sifted, without
 from playlake.parallel import side_by_side
-from playlake.sources.scratch import checkpoint
+from playlake.sources.scratch import Keep, checkpoint
 from playlake.sources.tables import ParquetTable, Partition
 
 INSERTED, MOVED, UPDATED, UNCHANGED = "inserted", "moved", "updated", "unchanged"
@@ -18,15 +18,16 @@ INSERTED, MOVED, UPDATED, UNCHANGED = "inserted", "moved", "updated", "unchanged
 _BUSY_SHARE = 0.1
 
 
-def unseen_rows(table: ParquetTable, rows: DataFrame) -> DataFrame:
-    """Those of `rows` whose key is not stored yet.
+def unseen_rows(table: ParquetTable, rows: DataFrame, keep: Keep = checkpoint) -> DataFrame:
+    """Those of `rows` whose key is not stored yet. They are computed once, by `keep`.
 
-    The key must determine the partition: only the partitions of `rows` are searched.
+    The key must determine the partition: only the partitions of `rows` are searched. If the keys
+    found there fit a broadcast, `rows` are not shuffled.
     """
     table.recover()
-    rows = checkpoint(rows)
-    stored = table.read(table.spec.rows_per_partition(rows))
-    return without(rows, prefiltered(stored, rows, table.spec.key), table.spec.key)
+    rows, key = keep(rows), table.spec.key
+    stored = table.read(table.spec.rows_per_partition(rows)).select(*key)
+    return without(rows, broadcast_if_small(checkpoint(prefiltered(stored, rows, key))), key)
 
 
 def append_unseen(table: ParquetTable, rows: DataFrame) -> Collection[Partition]:

@@ -5,13 +5,16 @@ DataFrames read from there lazily, so what they need is left to that folder's re
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.sources.files import OwnFolders, child, unique_name
 
+# A way to compute rows once for several readers: `checkpoint`, `stage` or a `Stages`.
+Keep = Callable[[DataFrame], DataFrame]
+
 _SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playlake.sources.archive import delivery_days
 from playlake.sources.files import child
-from playlake.sources.scratch import new_folder
+from playlake.sources.scratch import COMPACT_PARQUET, new_folder
 
 
 def start(writer: DataStreamWriter, root: str, name: str, every: str | None) -> StreamingQuery:
@@ -42,5 +42,6 @@ def replay(events: DataFrame, catch_up: Callable[[DataFrame], None], deliveries:
     inbox = new_folder(spark, "inbox")
     days = delivery_days(events)
     for run in batched(days, max(1, ceil(len(days) / deliveries))):
-        events.where(F.col("file_date").between(run[0], run[-1])).write.parquet(child(inbox, run[0].isoformat()))
+        delivery = events.where(F.col("file_date").between(run[0], run[-1]))
+        delivery.write.options(**COMPACT_PARQUET).parquet(child(inbox, run[0].isoformat()))
         catch_up(spark.readStream.schema(events.schema).parquet(inbox, recursiveFileLookup=True))

@@ -13,6 +13,7 @@ from playlake.model.specs import TRACED_SONGPLAYS, TRACED_USERS
 from playlake.plans.lake import Lake
 from playlake.plans.loads import missing_plays
 from playlake.plans.user_changes import add_user_changes
+from playlake.sources.scratch import staging
 from playlake.streaming.runner import start
 
 
@@ -28,7 +29,9 @@ def maintain_songplays(
     tracks = lake.tracks() if tracks is None else tracks
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        fact.append(missing_plays(fact, distinct_plays(batch, earliest_file_wins=True), tracks))
+        plays = distinct_plays(batch, earliest_file_wins=True, to_match=tracks)
+        with staging(lake.spark) as stage:
+            fact.append(missing_plays(fact, plays, tracks, stage))
 
     return start(events.writeStream.foreachBatch(load), lake.root, TRACED_SONGPLAYS.name, every)
 

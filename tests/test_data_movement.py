@@ -67,3 +67,7 @@ def test_song_vectors_from_a_large_catalog_rank_only_redeliveries(spark, tmp_pat
     assert vectors and ranked < 100
     expected = {song: pytest.approx(vector, abs=1e-4) for song, vector in query(spark, archive).collect()}
     assert {song: list(vector) for song, vector in vectors} == expected
+
+
+def test_a_stream_against_a_large_catalog_ranks_only_redeliveries(spark, tmp_path):
+    assert_only_redeliveries_are_ranked(spark, tmp_path, QUERIES["stream_songplays"])
