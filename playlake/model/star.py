@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from playlake.functions.keys import MATCH_KEYS
 from playlake.model.plays import (
+    ATTRIBUTES,
     TRACK_ATTRIBUTES,
     distinct_plays,
     play_deliveries,
     songplay_fact,
     time_dimension,
     user_dimension,
+    with_fact_columns,
 )
 from playlake.model.songs import (
     artist_dimension,
@@ -97,6 +99,11 @@ class Star:
         plays = distinct_plays(self.events, (*TRACK_ATTRIBUTES, *attributes), to_match=self.bounded_tracks)
         return match_tracks(plays, self.bounded_tracks, demand=self.deliveries)
 
+    def traced_plays(self, tracks: DataFrame, *further: str) -> DataFrame:
+        """One row per play, matched to `tracks`, with the columns of the traced fact and `further` ones of the log."""
+        plays = distinct_plays(self.events, (*ATTRIBUTES, *further), to_match=tracks)
+        return with_fact_columns(plays, tracks, self.deliveries)
+
     def demand(self, *per: str) -> DataFrame:
         """The `plays` of each track as clients named it, overall or `per` further columns, with its catalog ids.
 

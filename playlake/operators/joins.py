@@ -164,6 +164,18 @@ def prefiltered(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) ->
     return sifted(stored, F.broadcast(common), keys) if fits_broadcast(common) else stored
 
 
+def sized_without(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`without` for stored sides. As long as the known keys or their hashes fit a broadcast, other rows stay put."""
+    known = known.select(*keys)
+    if fits_broadcast(known):
+        return without(rows, F.broadcast(known), keys)
+    hashes = key_hashes(known, keys, rows)
+    if not fits_broadcast(hashes):
+        return without(rows, known, keys)
+    clear, suspect = (sifted(rows, F.broadcast(hashes), keys, how) for how in ("anti", "semi"))
+    return clear.unionByName(without(suspect, known, keys))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 2_000) -> DataFrame:
     """Inner join of two tables that may both have many rows for one key.
 

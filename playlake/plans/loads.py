@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.instants import MONTH, instant, month_parts
-from playlake.functions.keys import present
+from playlake.functions.keys import MATCH_KEYS, present
 from playlake.model.plays import distinct_plays, with_fact_columns
-from playlake.model.songs import match_tracks, song_dimension
+from playlake.model.songs import match_tracks, song_dimension, with_match_keys
 from playlake.model.specs import ID_PARTS, RECENCY, SONGPLAYS
-from playlake.operators.joins import broadcast_if_small
+from playlake.operators.joins import broadcast_if_small, is_broadcast, prefiltered
 from playlake.operators.ranking import first_per_key, nulls_last
 from playlake.plans.upserts import exchange_rows, unseen_rows, upsert
 from playlake.sources.schemas import DATE, INT, LONG, columns
@@ -94,7 +94,10 @@ def rematch(fact: ParquetTable, tracks: DataFrame) -> DataFrame:
     """
     fact.require_columns()
     unmatched = fact.read().where(F.isnull("song_id")).drop("song_id", "artist_id")
-    found = checkpoint(match_tracks(unmatched, broadcast_if_small(checkpoint(tracks)), "inner"))
+    tracks = broadcast_if_small(checkpoint(tracks))
+    if not is_broadcast(tracks):
+        unmatched = prefiltered(with_match_keys(unmatched), tracks, MATCH_KEYS).drop(*MATCH_KEYS)
+    found = checkpoint(match_tracks(unmatched, tracks, "inner"))
     exchange_rows(fact, leaving=found, arriving=found)
     return found
 

@@ -106,7 +106,7 @@ def artists_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def rematch_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, and return the plays that get their ids from the later catalog delivery."""
     star, later = Star.from_archive(spark, data_dir), Star.from_archive(spark, data_dir, records="song_updates")
-    fact = scratch_table(TRACED_SONGPLAYS, with_fact_columns(distinct_plays(star.events), star.bounded_tracks))
+    fact = scratch_table(TRACED_SONGPLAYS, star.traced_plays(star.bounded_tracks))
     songs = without(star.songs, later.songs, SONGS.key).unionByName(later.songs)
     tracks = track_lookup(songs, artist_dimension(star.records.unionByName(later.records)))
     return rematch(fact, tracks).select("songplay_id", "start_time", "user_id", "song_id", "artist_id")

@@ -7,7 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import all_of
-from playlake.operators.joins import broadcast_if_small, fits_broadcast, key_hashes, lookup, prefiltered, sifted, without
+from playlake.operators.joins import (
+    broadcast_if_small,
+    fits_broadcast,
+    key_hashes,
+    lookup,
+    prefiltered,
+    sifted,
+    sized_without,
+    without,
+)
 from playlake.parallel import side_by_side
 from playlake.sources.scratch import Keep, checkpoint
 from playlake.sources.tables import ParquetTable, Partition
@@ -92,7 +101,7 @@ def exchange_rows(table: ParquetTable, leaving: DataFrame, arriving: DataFrame,
     losing, gaining = map(set, side_by_side(table.spark, *counting))
     rewritten = losing | gaining if label else losing
     if rewritten:
-        staying = without(table.read(rewritten), broadcast_if_small(leaving.select(*spec.key)), spec.key)
+        staying = sized_without(table.read(rewritten), leaving, spec.key)
         table.rewrite(rewritten, staying.unionByName(arriving.where(spec.within(rewritten))), label=label)
     if gaining - rewritten:
         table.append(arriving.where(~spec.within(rewritten)))

@@ -5,8 +5,8 @@ DataFrames read from there lazily, so what they need is left to that folder's re
 """
 
 import tempfile
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,14 +97,23 @@ def staging(spark: SparkSession) -> Iterator[Stages]:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark drops a job's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, the session has these `settings`."""
+    before = {name: spark.conf.get(name) for name in settings}
+    # Of blocks that overlap in several threads, only the one that changed a setting puts it back.
+    changed = [name for name, value in settings.items() if value != before[name]]
+    for name in changed:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name in changed:
+            spark.conf.set(name, before[name])
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark drops a job's shuffle files when it ends, not at some later garbage collection."""
+    return configured(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
 def _through_parquet(rows: DataFrame, path: str) -> DataFrame:

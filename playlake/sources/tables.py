@@ -11,6 +11,7 @@ import secrets
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from playlake.sources import files
 from playlake.sources.layout import deal, position_among
 from playlake.sources.literals import literal_rows
-from playlake.sources.scratch import new_folder
+from playlake.sources.scratch import COMPACT_PARQUET, configured, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,13 @@ Partition = tuple[int | None, ...]
 NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 ROWS_PER_FILE = 2_000_000
 
+# A partition with fewer rows is not worth a scan of its own.
+_FEW_ROWS = 10_000
+
+# A task of a rewrite meets few partitions, so it keeps a file open for each instead of sorting its rows.
+# And partitions of one file each would otherwise all be written by the same task.
+_REWRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8", "spark.sql.unionOutputPartitioning": "false"}
+
 
 class TableError(RuntimeError):
     """A table is absent, lacks columns, or would lose rows in a rewrite. It has been left as it was."""
@@ -165,7 +173,9 @@ class ParquetTable:
         before that leaves the table as it was; after it, `recover` completes the change.
         """
         with self._preparing(label) as (folder, intent):
-            rows.select(*self.spec.schema.names).write.parquet(folder, mode="append")
+            writer = self._writer(rows.select(*self.spec.schema.names)).options(**COMPACT_PARQUET)
+            with configured(rows.sparkSession, _REWRITE_SETTINGS):
+                writer.parquet(folder, mode="append")
             counts = self.spec.rows_per_partition(self._prepared_rows(folder))
             if expect is not None and counts != dict(expect):
                 raise TableError(f"{self.spec.name}: expected rows {dict(expect)}, prepared {counts}")
@@ -233,15 +243,31 @@ class ParquetTable:
         files.write_note(self.spark, self._pending("published"), intent["id"])
 
     def _replace_from(self, folder: str, sizes: Mapping[Partition, int]) -> None:
-        file_counts = {partition: self.files_needed(count) for partition, count in sizes.items() if count}
-        if file_counts:
-            # A row's place in its file tells identical rows apart and is the same when a task is retried.
-            lot = F.hash("_metadata.file_path", "_metadata.row_index")
-            self._replace(deal(self._prepared_rows(folder), self.spec.partition_by, file_counts, lot))
+        filled = {partition: count for partition, count in sizes.items() if count}
+        if filled:
+            with configured(self.spark, _REWRITE_SETTINGS):
+                self._replace(self._one_task_per_file(self._prepared_rows(folder), filled))
         no_rows = literal_rows(self.spark, [], self.spec.schema).drop(*self.spec.partition_by)
-        for emptied in sizes.keys() - file_counts.keys():
+        for emptied in sizes.keys() - filled.keys():
             no_rows.write.mode("overwrite").parquet(files.child(self.path, self.spec.folder(emptied)))
 
+    def _one_task_per_file(self, prepared: DataFrame, sizes: Mapping[Partition, int]) -> DataFrame:
+        """Merge the splits of each large partition as they are read. Only the remaining partitions are shuffled."""
+        parts, remaining = [], {}
+        for partition, count in sizes.items():
+            needed = self.files_needed(count)
+            if count >= _FEW_ROWS:
+                rows = prepared.where(self.spec.within([partition]))
+                if needed == 1 or rows.rdd.getNumPartitions() >= needed:
+                    parts.append(rows.coalesce(needed))
+                    continue
+            remaining[partition] = needed
+        if remaining:
+            # A row's place in its file tells identical rows apart and is the same when a task is retried.
+            lot = F.hash("_metadata.file_path", "_metadata.row_index")
+            parts.append(deal(prepared.where(self.spec.within(remaining)), self.spec.partition_by, remaining, lot))
+        return reduce(DataFrame.unionByName, parts)
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
         return self.spec.unpacked(self.spec.packed(rows).hint("rebalance", *self.spec.partition_by))
 

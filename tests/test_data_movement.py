@@ -1,6 +1,8 @@
 """Jobs move no more through shuffles, sorts and broadcasts than they must."""
 
 import re
+from itertools import permutations
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +10,11 @@ from pyspark.sql import functions as F
 from playlake.model.plays import distinct_plays, songplay_fact
 from playlake.model.specs import SONGPLAYS
 from playlake.operators import pagerank
-from playlake.operators.joins import prefiltered
+from playlake.operators.joins import prefiltered, sized_without
+from playlake.plans.compaction import compact, file_census
 from playlake.registry import QUERIES
+from playlake.sources import tables
+from playlake.sources.schemas import INT, LONG, columns
 from tests.comparing import tuples
 from tests.large_catalog import (
     assert_only_redeliveries_are_ranked,
@@ -71,3 +76,29 @@ def test_song_vectors_from_a_large_catalog_rank_only_redeliveries(spark, tmp_pat
 
 def test_a_stream_against_a_large_catalog_ranks_only_redeliveries(spark, tmp_path):
     assert_only_redeliveries_are_ranked(spark, tmp_path, QUERIES["stream_songplays"])
+
+
+def test_a_rematch_against_a_large_catalog_ranks_only_redeliveries(spark, tmp_path):
+    assert_only_redeliveries_are_ranked(spark, tmp_path, QUERIES["rematch_plays"])
+
+
+def test_a_rewrite_shuffles_only_small_partitions(spark, lake, monkeypatch):
+    spec = tables.TableSpec("numbers", columns(id=LONG, year=INT), partition_by=("year",))
+    table = tables.ParquetTable(spark, lake.root, spec, rows_per_file=20_000)
+    rows = spark.range(11_000).selectExpr("id", "CASE WHEN id < 5 THEN 1999 WHEN id < 8000 THEN 2000 END AS year")
+    for _ in range(4):
+        table.append(rows)
+    before, dealing = tuples(table.read()), Mock(side_effect=tables.deal)
+    monkeypatch.setattr(tables, "deal", dealing)
+    compact(table)
+    assert [call.args[2] for call in dealing.call_args_list] == [{(1999,): 1}]
+    assert tuples(file_census(table)) == [(1999, 20, 1), (2000, 31_980, 2), (None, 12_000, 1)]
+    assert tuples(table.read()) == before
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("known", [10, 100, 200])
+def test_a_row_that_only_shares_its_hash_with_a_known_key_stays(spark, known):
+    numbers = tight_session(spark).range(known)
+    left, right = (numbers.selectExpr(*pair).toDF("a", "b") for pair in permutations(["id", "bigint(NULL)"]))
+    assert tuples(sized_without(left.union(right), left, ["a", "b"])) == tuples(right)
