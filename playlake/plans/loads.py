@@ -11,7 +11,7 @@ from playlake.functions.keys import MATCH_KEYS, present
 from playlake.model.plays import distinct_plays, with_fact_columns
 from playlake.model.songs import match_tracks, song_dimension, with_match_keys
 from playlake.model.specs import ID_PARTS, RECENCY, SONGPLAYS
-from playlake.operators.joins import broadcast_if_small, is_broadcast, prefiltered
+from playlake.operators.joins import broadcast_if_small, fits_broadcast, is_broadcast, key_hashes, prefiltered, sifted
 from playlake.operators.ranking import first_per_key, nulls_last
 from playlake.plans.upserts import exchange_rows, unseen_rows, upsert
 from playlake.sources.schemas import DATE, INT, LONG, columns
@@ -40,7 +40,13 @@ def missing_plays(fact: ParquetTable, plays: DataFrame, tracks: DataFrame, keep:
 def load_day(fact: ParquetTable, events: DataFrame, tracks: DataFrame, day: date) -> list[MonthGrowth]:
     """Add the new plays in one day's files to a traced fact, each in its own month. Stored plays never change."""
     fact.require_columns()
-    plays = distinct_plays(events.where(F.col("file_date") == day))
+    delivered = events.where(F.col("file_date") == day)
+    if not is_broadcast(tracks):
+        # A day asks for a small part of a large catalog, and only that part needs to be shuffled.
+        asked = checkpoint(key_hashes(with_match_keys(delivered), MATCH_KEYS, tracks).distinct())
+        if fits_broadcast(asked):
+            tracks = sifted(tracks, F.broadcast(asked), MATCH_KEYS)
+    plays = distinct_plays(delivered)
     added = checkpoint(missing_plays(fact, plays, tracks))
     fact.append(added)
     return month_growth(fact, added, day)

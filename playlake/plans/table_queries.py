@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.instants import MONTH
 from playlake.functions.keys import present
-from playlake.model.plays import distinct_plays, play_deliveries, songplay_fact, traced_users, with_fact_columns
+from playlake.model.plays import distinct_plays, play_deliveries, songplay_fact, traced_users
 from playlake.model.songs import artist_dimension, track_lookup
 from playlake.model.specs import ARTISTS, SONGPLAYS, SONGS, TRACED_SONGPLAYS, TRACED_USERS, USERS
 from playlake.model.star import Star
@@ -63,7 +63,7 @@ def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, load the later log one day at a time, and report what each day added."""
     star, increment = Star.from_archive(spark, data_dir), read_archive(spark, data_dir, "log_increment")
     tracks = star.measured_tracks
-    fact = scratch_table(TRACED_SONGPLAYS, with_fact_columns(distinct_plays(star.events), tracks))
+    fact = scratch_table(TRACED_SONGPLAYS, star.traced_plays(tracks))
     growth = [month for day in delivery_days(increment) for month in load_day(fact, increment, tracks, day)]
     return literal_rows(spark, growth, LOAD_REPORT)
 

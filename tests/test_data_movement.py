@@ -102,3 +102,7 @@ def test_a_row_that_only_shares_its_hash_with_a_known_key_stays(spark, known):
     numbers = tight_session(spark).range(known)
     left, right = (numbers.selectExpr(*pair).toDF("a", "b") for pair in permutations(["id", "bigint(NULL)"]))
     assert tuples(sized_without(left.union(right), left, ["a", "b"])) == tuples(right)
+
+
+def test_daily_loads_against_a_large_catalog_never_rank_the_whole_log(spark, tmp_path):
+    assert_only_redeliveries_are_ranked(spark, tmp_path, QUERIES["daily_incremental_load"])
