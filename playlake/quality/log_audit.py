@@ -142,8 +142,10 @@ def field_census(lines: DataFrame) -> DataFrame:
     type_name = F.substring_index(F.schema_of_variant("value"), "<", 1)
     known_types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
     json_type = F.coalesce(F.try_element_at(known_types, type_name), F.lit("number"))
-    census = members.groupBy(F.col("key").alias("field"), json_type.alias("json_type")).agg(
-        F.count("*").alias("line_count"), F.min("file_path").alias("first_file")
+    # Spark sorts its input to take the minimum of a text, so the members are first counted per file, by hashing.
+    per_file = members.groupBy(F.col("key").alias("field"), json_type.alias("json_type"), "file_path").count()
+    census = per_file.groupBy("field", "json_type").agg(
+        F.sum("count").alias("line_count"), F.min("file_path").alias("first_file")
     )
     declared = F.col("field").isin(EVENT_JSON.names)
     return census.select("field", "json_type", "line_count", declared.alias("declared"), "first_file")

@@ -15,6 +15,7 @@ from playlake.plans.compaction import compact, file_census
 from playlake.registry import QUERIES
 from playlake.sources import tables
 from playlake.sources.schemas import INT, LONG, columns
+from tests.archives import write_archive
 from tests.comparing import tuples
 from tests.large_catalog import (
     assert_only_redeliveries_are_ranked,
@@ -106,3 +107,12 @@ def test_a_row_that_only_shares_its_hash_with_a_known_key_stays(spark, known):
 
 def test_daily_loads_against_a_large_catalog_never_rank_the_whole_log(spark, tmp_path):
     assert_only_redeliveries_are_ranked(spark, tmp_path, QUERIES["daily_incremental_load"])
+
+
+def test_the_field_census_counts_before_it_sorts(spark, tmp_path, capsys):
+    files = ("b.json", "a.json", "b.json")
+    lines = [{"file_path": name, "line_no": n, "line": '{"ts": 1}'} for n, name in enumerate(files)]
+    census = QUERIES["log_schema_drift"](spark, write_archive(tmp_path, log_lines=lines))
+    census.explain()
+    assert "Sort" not in capsys.readouterr().out.rpartition("- Exchange")[2]
+    assert tuples(census) == [("ts", "number", 3, True, "a.json")]
