@@ -38,22 +38,25 @@ def recommend(plays: DataFrame, month: Month, size: int = 10) -> Prediction:
     listeners = tastes.groupBy("user_id").agg(F.sum("songs").alias("songs"))
     volumes = stage(chart.groupBy("scene").agg(F.sum("count").alias("volume"), F.min("scene_rank").alias("top")))
 
-    popular = stage(without(_top_of_chart(listeners.withColumn("top", F.lit(1)), chart, ["rank"], size), heard, _PAIR))
+    unheard = without(_top_of_chart(listeners.withColumn("top", F.lit(1)), chart, ["rank"], size), heard, _PAIR)
+    popular = stage(top_per_key(unheard.select(*_PAIR, "rank", "count"), ["user_id"], ["rank"], size, "list_rank"))
     own_scenes = sized_lookup(tastes, volumes, ["scene"], by=["user_id"])
     familiar = without(_top_of_chart(own_scenes, chart, ["scene_rank", "scene"], size), heard, _PAIR)
+    prior, by_weight = PRIOR_SONGS / max(heard.count(), 1), [F.desc("weight"), "rank"]
+    familiar = familiar.withColumn("weight", F.col("count") * (F.col("songs") / F.col("volume") + prior))
+    # Merging the two lists lowers no weight, so a song that is among the best of neither cannot win.
     candidates = (
-        familiar.withColumn("affinity", F.col("songs") / F.col("volume"))
-        .unionByName(popular.withColumn("affinity", F.lit(0.0)), allowMissingColumns=True)
-        .groupBy(*_PAIR, "rank", "count")
-        .agg(F.max("affinity").alias("affinity"))
-        .withColumn("weight", F.col("count") * (F.col("affinity") + PRIOR_SONGS / max(heard.count(), 1)))
+        top_per_key(familiar, ["user_id"], by_weight, size, "list_rank")
+        .unionByName(popular.withColumn("weight", F.col("count") * prior), allowMissingColumns=True)
+        .groupBy(*_PAIR, "rank")
+        .agg(F.max("weight").alias("weight"))
     )
-    best = top_per_key(candidates, ["user_id"], [F.desc("weight"), "rank"], size, "list_rank")
+    best = top_per_key(candidates, ["user_id"], by_weight, size, "list_rank")
     score = (F.col("weight") / (F.col("songs") + PRIOR_SONGS)).alias("score")
     lists = checkpoint(lookup(best, listeners, ["user_id"], "inner").select("user_id", "list_rank", "song_id", score))
 
     played = matched.where(month.contains("start_time")).select(*_PAIR).distinct()
-    offers = {"hits": lists, "baseline_hits": top_per_key(popular, ["user_id"], ["rank"], size, "list_rank")}
+    offers = {"hits": lists, "baseline_hits": popular}
     return Prediction(lists, {name: lookup(rows, played, _PAIR, "semi").count() for name, rows in offers.items()})
 
 

@@ -116,3 +116,7 @@ def test_the_field_census_counts_before_it_sorts(spark, tmp_path, capsys):
     census.explain()
     assert "Sort" not in capsys.readouterr().out.rpartition("- Exchange")[2]
     assert tuples(census) == [("ts", "number", 3, True, "a.json")]
+
+
+def test_recommending_from_a_large_catalog_ranks_only_redeliveries(spark, tmp_path):
+    assert_only_redeliveries_are_ranked(spark, tmp_path, QUERIES["recommend_songs"])
