@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from playlake.sources import files
 from playlake.sources.layout import deal, position_among
 from playlake.sources.literals import literal_rows
-from playlake.sources.scratch import COMPACT_PARQUET, configured, new_folder
+from playlake.sources.scratch import COMPACT_PARQUET, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +32,6 @@ ROWS_PER_FILE = 2_000_000
 # A partition with fewer rows is not worth a scan of its own.
 _FEW_ROWS = 10_000
 
-# A task of a rewrite meets few partitions, so it keeps a file open for each instead of sorting its rows.
-# And partitions of one file each would otherwise all be written by the same task.
-_REWRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8", "spark.sql.unionOutputPartitioning": "false"}
-
 
 class TableError(RuntimeError):
     """A table is absent, lacks columns, or would lose rows in a rewrite. It has been left as it was."""
@@ -174,8 +170,7 @@ class ParquetTable:
         """
         with self._preparing(label) as (folder, intent):
             writer = self._writer(rows.select(*self.spec.schema.names)).options(**COMPACT_PARQUET)
-            with configured(rows.sparkSession, _REWRITE_SETTINGS):
-                writer.parquet(folder, mode="append")
+            writer.parquet(folder, mode="append")
             counts = self.spec.rows_per_partition(self._prepared_rows(folder))
             if expect is not None and counts != dict(expect):
                 raise TableError(f"{self.spec.name}: expected rows {dict(expect)}, prepared {counts}")
@@ -245,15 +240,15 @@ class ParquetTable:
     def _replace_from(self, folder: str, sizes: Mapping[Partition, int]) -> None:
         filled = {partition: count for partition, count in sizes.items() if count}
         if filled:
-            with configured(self.spark, _REWRITE_SETTINGS):
-                self._replace(self._one_task_per_file(self._prepared_rows(folder), filled))
+            self._replace(self._one_task_per_file(self._prepared_rows(folder), filled))
         no_rows = literal_rows(self.spark, [], self.spec.schema).drop(*self.spec.partition_by)
         for emptied in sizes.keys() - filled.keys():
             no_rows.write.mode("overwrite").parquet(files.child(self.path, self.spec.folder(emptied)))
 
     def _one_task_per_file(self, prepared: DataFrame, sizes: Mapping[Partition, int]) -> DataFrame:
         """Merge the splits of each large partition as they are read. Only the remaining partitions are shuffled."""
-        parts, remaining = [], {}
+        # Spark runs a union of one-task parts as a single task. A scan of no partition among them keeps them apart.
+        parts, remaining = [prepared.where(self.spec.within([]))], {}
         for partition, count in sizes.items():
             needed = self.files_needed(count)
             if count >= _FEW_ROWS:
