@@ -123,7 +123,8 @@ def time_dimension(plays: DataFrame) -> DataFrame:
 
 def with_fact_columns(plays: DataFrame, tracks: DataFrame, demand: DataFrame | None = None) -> DataFrame:
     """Add the fact's remaining columns to `plays`, keeping the raw fields that a traced fact stores."""
-    matched = match_tracks(plays, tracks, demand=demand)
+    # Derived anew after the match, the identity does not cross its shuffle beside the raw fields.
+    matched = with_identity(match_tracks(plays, tracks, demand=demand))
     return matched.withColumns({"songplay_id": songplay_id(), "user_agent": F.col("useragent")})
 
 

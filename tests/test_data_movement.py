@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playlake.model.plays import distinct_plays, songplay_fact
 from playlake.model.specs import SONGPLAYS
+from playlake.model.star import Star
 from playlake.operators import pagerank
 from playlake.operators.joins import prefiltered, sized_without
 from playlake.plans.compaction import compact, file_census
@@ -29,6 +30,13 @@ MOVES = "source string, target string, probability double"
 HUB = [*(("hub", f"S{n}", 1 / 12) for n in range(12)), ("S0", "hub", 1.0), ("S1", None, 1.0), (None, "S0", 1.0)]
 
 
+def shuffled_columns(rows, capsys, dealt_by: str) -> list[set[str]]:
+    """The columns that cross each shuffle of `rows` whose partitioning mentions `dealt_by`."""
+    rows.explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", capsys.readouterr().out)
+    return [set(re.findall(r"(\w+)#", moved)) for moved, partitioning in exchanges if dealt_by in partitioning]
+
+
 def test_no_step_of_pagerank_broadcasts_the_scores(spark, monkeypatch, capsys):
     step, joins = pagerank._step, set()
 
@@ -120,3 +128,12 @@ def test_the_field_census_counts_before_it_sorts(spark, tmp_path, capsys):
 
 def test_recommending_from_a_large_catalog_ranks_only_redeliveries(spark, tmp_path):
     assert_only_redeliveries_are_ranked(spark, tmp_path, QUERIES["recommend_songs"])
+
+
+def test_only_the_raw_identity_of_a_play_travels_to_the_match(spark, unbroadcast_spark, tmp_path, capsys):
+    archive = write_catalog_archive(tmp_path)
+    star = Star.from_archive(unbroadcast_spark, archive)
+    fact = star.traced_plays(star.measured_tracks).select(*SONGPLAYS.schema.names)
+    plays, _ = shuffled_columns(fact, capsys, "title_key")
+    assert "ts" in plays and not plays & {"user_id", "session_id", "start_time", "year", "month"}
+    assert tuples(fact) == tuples(QUERIES["fact_songplays"](spark, archive))
