@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.instants import MONTH
 from playlake.operators.joins import lookup
+from playlake.operators.ranking import first_per_key_in_place
 from playlake.sources.scratch import checkpoint
 from playlake.sources.tables import ParquetTable, Partition
 
@@ -43,9 +44,14 @@ def compact_fact(fact: ParquetTable) -> DataFrame:
     before = checkpoint(file_census(fact).select(*MONTH, F.col("files").alias("files_before")))
     compact(fact)
     after = file_census(fact).select(*MONTH, F.col("files").alias("files_after"))
-    content = fact.read().groupBy(*MONTH).agg(
-        F.count("*").alias("plays"),
-        F.count_distinct("songplay_id").alias("distinct_ids"),
-        F.count("song_id").alias("matched_plays"),
-    )
+    content = _monthly_content(fact.read())
     return lookup(lookup(content, before, MONTH, nulls_match=True), after, MONTH, nulls_match=True)
+
+
+def _monthly_content(songplays: DataFrame) -> DataFrame:
+    """Each month's plays, distinct ids and matches. Ids are long and rarely repeat, so their hashes are moved first."""
+    key = [*MONTH, "songplay_id"]
+    ids = first_per_key_in_place(songplays.select(*key), key, key)
+    distinct = ids.groupBy(*MONTH).agg(F.count("songplay_id").alias("distinct_ids"))
+    counts = songplays.groupBy(*MONTH).agg(F.count("*").alias("plays"), F.count("song_id").alias("matched_plays"))
+    return lookup(counts, distinct, MONTH, nulls_match=True).select(*MONTH, "plays", "distinct_ids", "matched_plays")

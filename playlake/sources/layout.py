@@ -22,4 +22,6 @@ def deal(rows: DataFrame, keys: Sequence[str], tasks: Mapping[tuple, int], lot:
     position = position_among(keys, tasks)
     *first_tasks, total = accumulate(tasks.values(), initial=0)
     offset = F.pmod(lot, F.element_at(F.lit(list(tasks.values())), position))
-    return rows.repartitionById(total, F.element_at(F.lit(first_tasks), position) + offset)
+    # With the task as a column, those that only decide it need not cross the shuffle.
+    assigned = rows.withColumn("_task", F.element_at(F.lit(first_tasks), position) + offset)
+    return assigned.repartitionById(total, "_task").drop("_task")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from playlake.model.plays import distinct_plays, songplay_fact
 from playlake.model.specs import SONGPLAYS
 from playlake.model.star import Star
-from playlake.operators import pagerank
+from playlake.operators import pagerank, ranking
 from playlake.operators.joins import prefiltered, sized_without
-from playlake.plans.compaction import compact, file_census
+from playlake.plans.compaction import compact, compact_fact, file_census
 from playlake.registry import QUERIES
 from playlake.sources import tables
+from playlake.sources.layout import deal
 from playlake.sources.schemas import INT, LONG, columns
 from tests.archives import write_archive
 from tests.comparing import tuples
@@ -137,3 +138,23 @@ def test_only_the_raw_identity_of_a_play_travels_to_the_match(spark, unbroadcast
     plays, _ = shuffled_columns(fact, capsys, "title_key")
     assert "ts" in plays and not plays & {"user_id", "session_id", "start_time", "year", "month"}
     assert tuples(fact) == tuples(QUERIES["fact_songplays"](spark, archive))
+
+
+def test_columns_that_only_choose_a_task_do_not_travel_to_it(spark, capsys):
+    rows = spark.range(12).selectExpr("id", "id % 2 AS day", "int(id DIV 2) AS lot")
+    dealt = deal(rows, ["day"], {(0,): 1, (1,): 2}, F.col("lot")).select("id", F.spark_partition_id())
+    assert shuffled_columns(dealt, capsys, "REPARTITION") == [{"id", "_task"}]
+    assert dict(dealt.collect()) == {n: (0, 1, 0, 2)[n % 4] for n in range(12)}
+
+
+def test_the_compaction_report_moves_only_the_ids_that_repeat_within_a_month(spark, lake, monkeypatch):
+    ids = [*((str(n), 2026, 9) for n in range(200)), ("7", 2026, 9), ("7", 2026, 10), (None, 2026, 11)]
+    ids += [("7", None, None), (None, None, None), ("8", 9, None), ("8", None, 9)]
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in SONGPLAYS.schema[1:-2]}
+    fact, ranked = lake.table(SONGPLAYS), Mock(side_effect=ranking.top_per_key)
+    fact.overwrite(frame(spark, ids, "songplay_id string, year int, month int").withColumns(absent))
+    monkeypatch.setattr(ranking, "top_per_key", ranked)
+    counted = set(tuples(compact_fact(fact).select("year", "month", "plays", "distinct_ids")))
+    undated = {(None, None, 2, 1), (9, None, 1, 1), (None, 9, 1, 1)}
+    assert counted == {(2026, 9, 201, 200), (2026, 10, 1, 1), (2026, 11, 1, 0), *undated}
+    assert [call.args[0].count() for call in ranked.call_args_list] == [4]
