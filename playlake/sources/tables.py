Publish rewritten months without sorting them in rematch_plays

Symptom: Publishing a rewrite held a whole output file, up to two million wide rows, in one task's memory, so large months spill to disk.
Evidence: The writer sorted each task's rows by year and month, although they all belong to one month. With 1.2 million plays that stage had the query's largest task, 143 MB.
Fix: Each large partition is published by a write of its own, side by side, with its year and month as constants, so Spark drops the sort and streams the rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1475 -> 1230 s, shuffle 5.39 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.81 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 1141 -> 705 MB; at 6 GB of input CPU 5563 -> 5779 s, shuffle 53.69 -> 53.69 GB, spill 10.81 -> 0.00 GB, read 31.14 -> 31.14 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 1216 -> 1205 s, shuffle 5.20 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 4.77 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1141 -> 671 MB.

@@ -11,12 +11,14 @@ import secrets
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playlake.parallel import side_by_side
 from playlake.sources import files
 from playlake.sources.layout import deal, position_among
 from playlake.sources.literals import literal_rows
@@ -59,6 +61,11 @@ class TableSpec:
         """True for the rows that belong in one of `partitions`."""
         return position_among(self.partition_by, partitions) > 0
 
+    def placed_in(self, partition: Partition, rows: DataFrame) -> DataFrame:
+        """`rows` with their `partition` as constants. Without that, a task sorts all its rows before it writes one."""
+        values = zip(self.partition_by, partition)
+        return rows.withColumns({name: F.lit(value).cast(self.schema[name].dataType) for name, value in values})
+
     def rows_per_partition(self, rows: DataFrame) -> dict[Partition, int]:
         """How many of `rows` belong in each partition; those without rows are absent."""
         counts = rows.groupBy(*self.partition_by).count().collect()
@@ -240,28 +247,32 @@ class ParquetTable:
     def _replace_from(self, folder: str, sizes: Mapping[Partition, int]) -> None:
         filled = {partition: count for partition, count in sizes.items() if count}
         if filled:
-            self._replace(self._one_task_per_file(self._prepared_rows(folder), filled))
+            parts = self._one_task_per_file(self._prepared_rows(folder), filled)
+            for some in batched(parts, self.spark.sparkContext.defaultParallelism):
+                side_by_side(self.spark, *(partial(self._replace, rows) for rows in some))
         no_rows = literal_rows(self.spark, [], self.spec.schema).drop(*self.spec.partition_by)
         for emptied in sizes.keys() - filled.keys():
             no_rows.write.mode("overwrite").parquet(files.child(self.path, self.spec.folder(emptied)))
 
-    def _one_task_per_file(self, prepared: DataFrame, sizes: Mapping[Partition, int]) -> DataFrame:
-        """Merge the splits of each large partition as they are read. Only the remaining partitions are shuffled."""
-        # Spark runs a union of one-task parts as a single task. A scan of no partition among them keeps them apart.
-        parts, remaining = [prepared.where(self.spec.within([]))], {}
+    def _one_task_per_file(self, prepared: DataFrame, sizes: Mapping[Partition, int]) -> list[DataFrame]:
+        """The rows in parts that share no partition, each for a write of its own.
+
+        The splits of a large partition are merged as they are read. Only the remaining partitions are shuffled.
+        """
+        parts, remaining = [], {}
         for partition, count in sizes.items():
             needed = self.files_needed(count)
             if count >= _FEW_ROWS:
                 rows = prepared.where(self.spec.within([partition]))
                 if needed == 1 or rows.rdd.getNumPartitions() >= needed:
-                    parts.append(rows.coalesce(needed))
+                    parts.append(self.spec.placed_in(partition, rows.coalesce(needed)))
                     continue
             remaining[partition] = needed
         if remaining:
             # A row's place in its file tells identical rows apart and is the same when a task is retried.
             lot = F.hash("_metadata.file_path", "_metadata.row_index")
             parts.append(deal(prepared.where(self.spec.within(remaining)), self.spec.partition_by, remaining, lot))
-        return reduce(DataFrame.unionByName, parts)
+        return parts
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         return self.spec.unpacked(self.spec.packed(rows).hint("rebalance", *self.spec.partition_by))

@@ -19,6 +19,8 @@ from playlake.sources.layout import deal
 from playlake.sources.schemas import INT, LONG, columns
 from tests.archives import write_archive
 from tests.comparing import tuples
+from tests.executions import executed_plans
+from tests.faults import crash_at
 from tests.large_catalog import (
     assert_only_redeliveries_are_ranked,
     most_deliveries_ranked,
@@ -107,6 +109,33 @@ def test_a_rewrite_shuffles_only_small_partitions(spark, lake, monkeypatch):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+@pytest.fixture
+def large_years(spark, lake):
+    """A table of two large partitions, one without a year, with null and repeated ids."""
+    table = lake.table(tables.TableSpec("numbers", columns(id=LONG, year=INT), partition_by=("year",)))
+    table.append(spark.range(24_000).selectExpr("nullif(id % 7, 0) AS id", "IF(id < 13000, 2000, NULL) AS year"))
+    return table
+
+
+def test_a_rewrite_publishes_large_partitions_without_sorting_them(spark, large_years):
+    before = tuples(large_years.read())
+    with executed_plans(spark) as plans:
+        large_years.rewrite(large_years.partitions(), large_years.read())
+    publishing = [plan for plan in plans if "partitionOverwriteMode=dynamic" in plan]
+    assert publishing and not any("Sort" in plan for plan in publishing)
+    assert tuples(file_census(large_years)) == [(2000, 13_000, 1), (None, 11_000, 1)]
+    assert tuples(large_years.read()) == before
+
+
+def test_a_rewrite_that_publishes_only_some_large_partitions_is_completed_by_recover(large_years):
+    negated = large_years.read().withColumn("id", -F.col("id"))
+    expected = tuples(negated)
+    with crash_at(tables.ParquetTable, "_replace", lambda table, rows: not rows.where("year = 2000").isEmpty()):
+        large_years.rewrite(large_years.partitions(), negated)
+    large_years.recover()
+    assert tuples(large_years.read()) == expected
+
+
 @pytest.mark.parametrize("known", [10, 100, 200])
 def test_a_row_that_only_shares_its_hash_with_a_known_key_stays(spark, known):
     numbers = tight_session(spark).range(known)
