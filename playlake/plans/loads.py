@@ -32,9 +32,19 @@ class MonthGrowth(NamedTuple):
     stored_plays: int
 
 
-def missing_plays(fact: ParquetTable, plays: DataFrame, tracks: DataFrame, keep: Keep = checkpoint) -> DataFrame:
-    """The rows that a traced fact lacks for `plays`. Appending just these makes a load safe to repeat."""
-    return with_fact_columns(unseen_rows(fact, plays, keep), tracks).select(*fact.spec.schema.names)
+def missing_plays(
+    fact: ParquetTable,
+    plays: DataFrame,
+    tracks: DataFrame,
+    keep: Keep = checkpoint,
+    deliveries: DataFrame | None = None,
+) -> DataFrame:
+    """The rows that a traced fact lacks for `plays`. Appending just these makes a load safe to repeat.
+
+    Given the plays' `deliveries`, keys and hit songs are read from those, and no copy of the plays is kept.
+    """
+    unseen = unseen_rows(fact, plays, keep, deliveries)
+    return with_fact_columns(unseen, tracks, deliveries).select(*fact.spec.schema.names)
 
 
 def load_day(fact: ParquetTable, events: DataFrame, tracks: DataFrame, day: date) -> list[MonthGrowth]:

@@ -27,16 +27,28 @@ INSERTED, MOVED, UPDATED, UNCHANGED = "inserted", "moved", "updated", "unchanged
 _BUSY_SHARE = 0.1
 
 
-def unseen_rows(table: ParquetTable, rows: DataFrame, keep: Keep = checkpoint) -> DataFrame:
+def unseen_rows(
+    table: ParquetTable, rows: DataFrame, keep: Keep = checkpoint, keys: DataFrame | None = None
+) -> DataFrame:
     """Those of `rows` whose key is not stored yet. They are computed once, by `keep`.
 
     The key must determine the partition: only the partitions of `rows` are searched. If the keys
     found there fit a broadcast, `rows` are not shuffled.
+
+    If the key and partition of every row can be read more cheaply from `keys`, repeats allowed, pass
+    those. Then just the keys that fall in a stored partition are kept, and `rows` are not computed here.
     """
+    spec = table.spec
     table.recover()
-    rows, key = keep(rows), table.spec.key
-    stored = table.read(table.spec.rows_per_partition(rows)).select(*key)
-    return without(rows, broadcast_if_small(checkpoint(prefiltered(stored, rows, key))), key)
+    if keys is None:
+        keys = rows = keep(rows)
+    else:
+        existing = table.partitions() if spec.partition_by else [()]
+        if not existing:
+            return rows
+        keys = keep(keys.where(spec.within(existing)).select(*dict.fromkeys(spec.key + spec.partition_by)))
+    stored = table.read(spec.rows_per_partition(keys)).select(*spec.key)
+    return without(rows, broadcast_if_small(checkpoint(prefiltered(stored, keys, spec.key))), spec.key)
 
 
 def append_unseen(table: ParquetTable, rows: DataFrame) -> Collection[Partition]:

@@ -31,7 +31,7 @@ def maintain_songplays(
     def load(batch: DataFrame, batch_id: int) -> None:
         plays = distinct_plays(batch, earliest_file_wins=True, to_match=tracks)
         with staging(lake.spark) as stage:
-            fact.append(missing_plays(fact, plays, tracks, stage))
+            fact.append(missing_plays(fact, plays, tracks, stage, play_deliveries(batch)))
 
     return start(events.writeStream.foreachBatch(load), lake.root, TRACED_SONGPLAYS.name, every)
 

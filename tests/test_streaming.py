@@ -6,6 +6,7 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from playlake.functions.instants import HOUR_MS, MINUTE_MS
 from playlake.model.specs import SONGPLAYS, USERS
@@ -14,6 +15,7 @@ from playlake.sources import files
 from playlake.sources.quarantine import Quarantine
 from playlake.sources.raw_zone import RawZone
 from playlake.sources.schemas import DELIVERED_EVENT
+from playlake.sources.scratch import Stages
 from playlake.sources.tables import ParquetTable
 from playlake.streaming.hourly import HOURLY_PLAYS, UNTIMELY_PLAYS, count_hours, set_untimely_aside
 from playlake.streaming.ingest import EVENTS, ingest_events
@@ -23,6 +25,7 @@ from playlake.streaming.star import maintain_songplays, maintain_users
 from playlake.streaming.trending import HEARINGS, TRENDING, maintain_trending
 from tests.archives import CUT_OFF_LINE
 from tests.comparing import tuples
+from tests.executions import executed_plans
 from tests.faults import crash_at
 from tests.rows import arrow_table, data_files, event, event_json, ms, record, tracks_frame, write_lines
 
@@ -80,6 +83,37 @@ def test_the_fact_keeps_the_first_arrival_of_each_play(spark, lake, deliver):
     assert tuples(stored) == [(1970, "free", "S1"), (2026, "paid", "S1"), (None, "free", "S1")]
 
 
+def test_the_first_batch_of_the_fact_is_scanned_once(spark, lake, deliver):
+    tracks = F.broadcast(tracks_frame(spark, record()))
+    with executed_plans(spark) as plans:
+        await_all(maintain_songplays(deliver(event(), event()), lake, tracks))
+    assert sum(plan.count(") Scan parquet") for plan in plans) == 1
+    assert tuples(lake.table(SONGPLAYS).read().select("song_id")) == [("S1",)]
+
+
+def test_a_batch_stages_only_the_keys_that_fall_in_stored_months(spark, lake, deliver, monkeypatch):
+    tracks, stage, staged = tracks_frame(spark, record()), Stages.__call__, []
+    await_all(maintain_songplays(deliver(event(ts=NOON)), lake, tracks))
+
+    def recording(stages, rows):
+        staged.extend(tuples(rows))
+        return stage(stages, rows)
+
+    monkeypatch.setattr(Stages, "__call__", recording)
+    await_all(maintain_songplays(deliver(event(ts=NOON), event(ts=ms("2026-10-01"))), lake, tracks))
+    assert staged == [(NOON, 30, 0, "12", 2026, 9)]
+    assert tuples(lake.table(SONGPLAYS).read().select("month")) == [(10,), (9,)]
+
+
+@pytest.mark.parametrize("hint", [F.broadcast, lambda tracks: tracks])
+def test_the_fact_keeps_each_play_with_gaps_once_across_batches(spark, lake, deliver, hint):
+    gaps = [{"ts": None}, {"ts": 2**62}, {"sessionid": None}, {"iteminsession": None}, {"userid": "x", "song": None}]
+    first, again = ([event(level=level, **gap) for gap in gaps] * 2 for level in ("paid", "free"))
+    for batch in ([event(page="Home")], first, [], [*again, event(ts=None, sessionid=None)]):
+        await_all(maintain_songplays(deliver(*batch), lake, hint(tracks_frame(spark, record()))))
+    assert tuples(lake.table(SONGPLAYS).read().groupBy("level").count()) == [("free", 1), ("paid", 5)]
+
+
 def test_a_late_row_never_replaces_a_newer_user(lake, deliver):
     await_all(maintain_users(deliver(event(ts=9, level="paid")), lake))
     events = deliver(event(ts=3), event(userid="13"), event(userid="guest"))
