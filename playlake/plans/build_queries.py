@@ -135,8 +135,9 @@ def lake_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(QualityGateError):
         build_lake(spark, raw.root, lake.root, traced=True)
         raw.land_by_day(lines.where(is_new), "daily")
+        tracks = lake.tracks()
         for day in (*_NEW_DAYS, _RELOADED_DAY):
-            load_raw_day(spark, raw.root, lake.root, day)
+            load_raw_day(spark, raw.root, lake.root, day, tracks=tracks)
 
     plays, users, time = (lake.table(spec).read() for spec in (SONGPLAYS, USERS, TIME))
     wholes = {"user_rows": users, "time_rows": time, "quarantined_lines": lake.quarantine.read()}

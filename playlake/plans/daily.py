@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.functions.instants import MONTH
 from playlake.model.plays import (
     as_deliveries,
     distinct_plays,
     latest_user_rows,
+    songplay_id,
     time_dimension,
     user_rows,
     with_fact_columns,
@@ -29,13 +31,21 @@ log = logging.getLogger(__name__)
 
 
 def load_raw_day(
-    spark: SparkSession, raw_root: str, lake_root: str, day: date, database: str | None = None
+    spark: SparkSession,
+    raw_root: str,
+    lake_root: str,
+    day: date,
+    database: str | None = None,
+    *,
+    tracks: DataFrame | None = None,
 ) -> list[MonthGrowth]:
     """Add the log files of `day`, leaving quarantine and tables as a full build of all files so far would.
 
     The day's malformed lines are quarantined first. If its plays, together with the stored ones, fail a key check,
     `QualityGateError` is raised and no table has changed. A day without files changes nothing, and a day can be
     run again, also after a stop halfway. With a `database`, the tables are refreshed there afterwards.
+
+    A day never changes the catalog, so a run of several days can compute `Lake.tracks` once and pass it as `tracks`.
     """
     lake, events = Lake(spark, lake_root), RawZone(spark, raw_root).events_of(day)
     for spec in (TRACED_USERS, TRACED_SONGPLAYS):
@@ -44,13 +54,13 @@ def load_raw_day(
         log.warning("there are no log files of %s", day)
         return []
     with staging(spark) as stage:
-        events, tracks = side_by_side(spark, lambda: stage(events), lake.tracks)
-        _, plays = side_by_side(
+        events, tracks = side_by_side(spark, lambda: stage(events), lambda: lake.tracks() if tracks is None else tracks)
+        _, ids = side_by_side(
             spark,
             lambda: lake.quarantine.add_day(malformed_lines(events), day),
-            lambda: stage(_fact_rows(events, tracks)),
+            lambda: stage(distinct_plays(events, ()).select(songplay_id().alias("songplay_id"), *MONTH)),
         )
-        growth = [] if plays.isEmpty() else _store(lake, plays, tracks, day)
+        growth = _store(lake, events, ids, tracks, day)
     if database:
         lake.refresh(database)
     return growth
@@ -60,15 +70,18 @@ def _fact_rows(events: DataFrame, tracks: DataFrame) -> DataFrame:
     return with_fact_columns(distinct_plays(events), tracks).select(*TRACED_SONGPLAYS.schema.names)
 
 
-def _store(lake: Lake, plays: DataFrame, tracks: DataFrame, day: date) -> list[MonthGrowth]:
-    """Settle the day's plays against the stored ones with the same ids, check the keys, and store what changes.
+def _store(lake: Lake, events: DataFrame, ids: DataFrame, tracks: DataFrame, day: date) -> list[MonthGrowth]:
+    """Settle the day's plays against the stored ones with the same `ids`, check the keys, and store what changes.
 
     An id ends in the play's time, so only the months of the day's plays can hold it.
     """
     fact, time = lake.table(TRACED_SONGPLAYS), lake.table(TIME)
-    nearby = prefiltered(fact.read(fact.spec.rows_per_partition(plays)), plays, SONGPLAYS.key)
-    stored = checkpoint(lookup(nearby, plays.select(*SONGPLAYS.key), SONGPLAYS.key, "semi"))
-    settled = checkpoint(_fact_rows(as_deliveries(plays.unionByName(stored)), tracks))
+    months = fact.spec.rows_per_partition(ids)
+    if not months:
+        return []
+    nearby = prefiltered(fact.read(months), ids, SONGPLAYS.key)
+    stored = checkpoint(lookup(nearby, ids.select(*SONGPLAYS.key), SONGPLAYS.key, "semi"))
+    settled = checkpoint(_fact_rows(events.drop("file_date").unionByName(as_deliveries(stored)), tracks))
     users = checkpoint(latest_user_rows(user_rows(settled.withColumnRenamed("session_id", "sessionid"))))
     instants = time_dimension(settled)
     touched = (USERS, users), (TIME, instants), (SONGPLAYS, settled)
@@ -79,10 +92,19 @@ def _store(lake: Lake, plays: DataFrame, tracks: DataFrame, day: date) -> list[M
         lambda: upsert(lake.table(TRACED_USERS), users, replaces=_is_current),
         lambda: time.append(unseen_rows(time, instants)),
     )
-    exchange_rows(fact, checkpoint(stored.subtract(settled)), checkpoint(settled.subtract(stored)))
+    exchange_rows(fact, *_differences(stored, settled))
     return month_growth(fact, without(settled, stored, SONGPLAYS.key), day)
 
 
+def _differences(before: DataFrame, after: DataFrame) -> list[DataFrame]:
+    """The distinct rows that only `before` has and those that only `after` has, from one pass over both."""
+    old = F.col("_old")
+    both = before.withColumn("_old", F.lit(True)).unionByName(after.withColumn("_old", F.lit(False)))
+    sides = both.groupBy(*before.columns).agg(F.bool_or(old).alias("_before"), F.bool_or(~old).alias("_after"))
+    changed = checkpoint(sides.where(F.col("_before") != F.col("_after")))
+    return [changed.where(side).select(*before.columns) for side in ("_before", "_after")]
+
+
 def _is_current(new: Column, old: Column) -> Column:
     """A user's row gives way to a later play, and to another delivery that now counts for the same play."""
     return differs(new, old) & (F.array(*(new[name] for name in RECENCY)) >= F.array(*(old[name] for name in RECENCY)))

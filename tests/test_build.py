@@ -1,5 +1,6 @@
 """The full build and the daily run, from raw files to stored tables."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -11,16 +12,18 @@ from playlake.plans.daily import load_raw_day
 from playlake.plans.lake import Lake
 from playlake.plans.repair import RECOVERED_PLAYS, replay_quarantine
 from playlake.quality.gate import QualityGateError
+from playlake.registry import QUERIES
 from playlake.reports.charts import top_titles
 from playlake.sources.files import unique_name
 from playlake.sources.quarantine import malformed_lines
 from playlake.sources.raw_zone import RawZone
 from playlake.sources.scratch import scratch_root
 from playlake.sources.tables import ParquetTable, TableError
-from tests.archives import CUT_OFF_LINE, write_raw_zone
+from tests.archives import CUT_OFF_LINE, write_archive, write_raw_zone
 from tests.comparing import ordered, tuples
+from tests.executions import executed_plans
 from tests.faults import crash_at, on_table
-from tests.rows import data_files, event_json, ms, write_lines
+from tests.rows import data_files, event_json, ms, record, write_lines
 
 NEXT_DAY = date(2026, 11, 5)
 
@@ -123,6 +126,32 @@ def test_a_redelivery_that_ranks_first_replaces_the_stored_play_and_its_user(spa
     assert content(lake)["users"][0][:2] == (12, "Zed") and september < data_files(lake.root)
 
 
+def test_a_day_with_gaps_and_repeats_is_matched_once_and_ends_like_a_full_build(spark, raw, lake, tmp_path):
+    gaps = [{"ts": 1, "sessionid": None}, {"ts": 2, "iteminsession": None}, {"ts": 3, "song": None, "length": None}]
+    write_lines(raw / "log_data/2026/10/2026-10-03-events.json", *(event_json(level=None, **gap) for gap in gaps))
+    build_lake(spark, str(raw), lake.root, traced=True)
+    better, same, new = event_json(**gaps[0]), event_json(level=None, **gaps[2]), event_json(ts=4, artist=None)
+    deliver(raw, *[better, same, new, event_json(ts=4)] * 2)
+    with executed_plans(spark) as plans:
+        growth = load_raw_day(spark, str(raw), lake.root, NEXT_DAY)
+
+    rebuilt = Lake(spark, str(tmp_path / "rebuilt"))
+    build_lake(spark, str(raw), rebuilt.root, traced=True)
+    assert growth == [(NEXT_DAY, 1970, 1, 1, 1, 4)]
+    assert content(lake, TRACED_STAR) == content(rebuilt, TRACED_STAR)
+    assert sum("_lookup_title_key" in plan for plan in plans) == 1
+
+
+def test_a_run_of_several_days_reads_the_stored_catalog_once(spark, tmp_path):
+    songs = [("song_data/A/songs.json", 1, json.dumps(record()))]
+    pages = {"2026-09-14": "NextSong", "2027-01-01": "Home", "2027-01-02": "Home"}
+    log = [(f"log_data/{day}-events.json", 1, event_json(page=page)) for day, page in pages.items()]
+    with executed_plans(spark) as plans:
+        plays = QUERIES["lake_daily_run"](spark, write_archive(tmp_path, song_lines=songs, log_lines=log))
+    assert tuples(plays.select("song_id")) == [("S1",)]
+    assert sum("/songs]" in plan and "Scan parquet" in plan for plan in plans) == 1
+
+
 def test_an_id_clash_with_a_stored_play_fails_before_any_table_changes(spark, raw, lake):
     build_lake(spark, str(raw), lake.root, traced=True)
     before = data_files(lake.root)
